@@ -11,6 +11,8 @@ from feverline.functions import ColumnOrName, as_column
 
 # A decimal in ASCII digits with optional sign, fraction, exponent and outer spaces or tabs.
 _DECIMAL = r"\A[ \t]*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[ \t]*+\z"
+# The usual case, which is quicker to match and cannot overflow.
+_PLAIN_COUNT = r"\A[0-9]{1,15}+\z"
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -26,7 +28,8 @@ def parse_number(text: ColumnOrName) -> Column:
     A cast alone is too lenient: it reads `12d` and `7f` as Java literals and accepts `NaN`.
     """
     text = as_column(text)
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_PLAIN_COUNT), number).when(text.rlike(_DECIMAL), finite(number))
 
 
 def parse_integer(text: ColumnOrName) -> Column:

@@ -23,7 +23,10 @@ _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 def name_key(name: ColumnOrName) -> Column:
     """The name without outer white space and in lower case. Accents and inner spaces stay."""
-    return F.lower(F.btrim(name, F.lit(WHITE_SPACE)))
+    blanks = F.lit(WHITE_SPACE)
+    # Trimming the end decodes the whole name, so it is left out where the end is not blank.
+    padded = blanks.contains(F.substring(name, -1, 1))
+    return F.lower(F.ltrim(F.when(padded, F.rtrim(name, blanks)).otherwise(as_column(name)), blanks))
 
 
 def null_if_token(text: ColumnOrName) -> Column:

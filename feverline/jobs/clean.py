@@ -17,6 +17,7 @@ from feverline.operators import cleaning, risk
 from feverline.operators.census import mark_in_census
 from feverline.operators.cleaning import DEFAULT_STATE_FILTER
 from feverline.operators.districts import keep_official
+from feverline.primitives.concurrency import concurrently
 from feverline.sources.lookups import read_allowed_districts, read_census, read_spellings
 from feverline.sources.scratch import checkpoint
 from feverline.sources.tables import read_csv, write_csv, write_parquet
@@ -33,18 +34,19 @@ def clean_reports(
     raw = load_reports(spark, reports)
     typed = cleaning.type_reports(cleaning.filter_state(raw, state_filter)).drop("temp")
     missing_cells = sum(F.count("*") - F.count(name) for name in typed.columns)
-    filtered_rows, missing_before = typed.agg(F.count("*"), missing_cells).first()
-
-    saved = Observation()
-    ordered = cleaning.clean(raw, read_census(spark, census), state_filter).orderBy(
-        *cleaning.table_order()
+    loaded_rows, (filtered_rows, missing_before), cleaned = concurrently(
+        spark,
+        raw.count,
+        typed.agg(F.count("*"), missing_cells).first,
+        lambda: cleaning.clean(raw, read_census(spark, census), state_filter),
     )
+    saved = Observation()
     counts = F.count("*").alias("saved_rows"), missing_cells.alias("missing_cells_after")
-    write_csv(ordered.observe(saved, *counts), output)
+    write_csv(cleaned.orderBy(*cleaning.table_order()).observe(saved, *counts), output)
     return finish(
         "clean",
         read_csv(spark, output, schemas.CLEAN_REPORTS),
-        loaded_rows=raw.count(),
+        loaded_rows=loaded_rows,
         filtered_rows=filtered_rows,
         missing_cells_before=missing_before,
         **saved.get,

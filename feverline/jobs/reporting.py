@@ -12,7 +12,28 @@ from feverline.jobs import JobResult, finish
 from feverline.jobs.ingest import load_reports
 from feverline.operators import cleaning, correlation, profiling, risk, summaries, surges
 from feverline.sources.scratch import scratch_path
-from feverline.sources.tables import read_table, write_parquet
+from feverline.sources.tables import read_table, write_parquet, write_tables
+
+_PROFILE_TABLES = {
+    "overview": profiling.overview,
+    "columns": profiling.null_profile,
+    "numeric_summary": profiling.describe,
+    "climate_ranges": profiling.climate_ranges,
+    "disease_counts": profiling.disease_counts,
+    "yearly_totals": profiling.yearly_totals,
+    "temperature_histogram": profiling.temperature_histogram,
+    "top_states": profiling.top_states,
+}
+
+_CHART_TABLES = {
+    "monthly": summaries.monthly_totals,
+    "district": summaries.top_districts,
+    "trend": correlation.linear_trend,
+    "trend_points": correlation.trend_points,
+    "correlation": correlation.correlation_matrix,
+    "season": summaries.season_disease_totals,
+    "risk": risk.alert_bands,
+}
 
 # How each chart's table is listed as figures: SQL for the label, and for figures by their detail.
 _FIGURES = {
@@ -25,25 +46,10 @@ _FIGURES = {
 }
 
 
-def write_tables(tables: dict[str, DataFrame], output: str) -> dict[str, DataFrame]:
-    """Write each table to `<output>/<name>`, and return them as stored."""
-    return {name: write_parquet(table, f"{output}/{name}") for name, table in tables.items()}
-
-
 def profile_reports(spark: SparkSession, reports: str, output: str) -> JobResult:
     """Profile raw reports before any cleaning, save the profile tables and return the overview."""
     raw = load_reports(spark, reports)
-    profile = {
-        "overview": profiling.overview(raw),
-        "columns": profiling.null_profile(raw),
-        "numeric_summary": profiling.describe(raw),
-        "climate_ranges": profiling.climate_ranges(raw),
-        "disease_counts": profiling.disease_counts(raw),
-        "yearly_totals": profiling.yearly_totals(raw),
-        "temperature_histogram": profiling.temperature_histogram(raw),
-        "top_states": profiling.top_states(raw),
-    }
-    overview = write_tables(profile, output)["overview"]
+    overview = write_tables(raw, _PROFILE_TABLES, output)["overview"]
     return finish("profile", overview, **overview.first().asDict())
 
 
@@ -53,17 +59,7 @@ def publish_charts(spark: SparkSession, curated: str, output: str) -> JobResult:
     saved = read_table(spark, curated, schemas.CURATED_REPORTS).select(*needed)
     # Parsed once here, so that each chart reads only its own columns.
     reports = write_parquet(saved, scratch_path(spark, "charts"))
-    scores = risk.risk_scores(reports).withColumn("alert_band", risk.alert_band("ors"))
-    charts = {
-        "monthly": summaries.monthly_totals(reports),
-        "district": summaries.top_districts(reports),
-        "trend": correlation.linear_trend(reports),
-        "trend_points": correlation.trend_points(reports),
-        "correlation": correlation.correlation_matrix(reports),
-        "season": summaries.season_disease_totals(reports),
-        "risk": scores,
-    }
-    stored = write_tables(charts, output)
+    stored = write_tables(reports, _CHART_TABLES, output)
     listed = [
         stored[chart].selectExpr(
             f"'{chart}' AS chart", f"{label} AS label", f"explode({figures}) AS (detail, figure)"

@@ -7,19 +7,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline import schemas
 from feverline.jobs import JobResult, finish
-from feverline.jobs.reporting import write_tables
 from feverline.ml import DEFAULT_SEED, evaluation, experiments
 from feverline.ml.experiments import Experiment
 from feverline.ml.forest import SurgeModel
 from feverline.ml.sampling import TEST_SHARE
 from feverline.operators.surges import class_balance
-from feverline.sources.tables import read_table, write_parquet
+from feverline.sources.tables import read_table, write_parquet, write_tables
 
 
 def train_standard_model(
@@ -82,21 +82,21 @@ def evaluate(
     columns = ["record_id", "surge", "split", "probability", "threshold", "prediction"]
     scored = write_parquet(predictions.select(*columns), f"{output}/predictions")
 
-    held_out, threshold = replace(experiment, scored=scored).held_out, experiment.threshold
-    in_scopes = scored.withColumn("split", F.explode(F.array(F.lit("all"), "split")))
     tables = {
-        "class_balance": class_balance(in_scopes, by=["split"]),
-        "confusion_matrix": evaluation.confusion_matrix(held_out, threshold=threshold),
-        "class_scores": evaluation.classification_report(held_out, threshold=threshold),
-        "roc_auc": evaluation.roc_auc(held_out),
+        "confusion_matrix": partial(evaluation.confusion_matrix, threshold=experiment.threshold),
+        "class_scores": partial(evaluation.classification_report, threshold=experiment.threshold),
+        "roc_auc": evaluation.roc_auc,
+        **more_tables,
     }
-    stored = write_tables(tables | {name: of(held_out) for name, of in more_tables.items()}, output)
+    stored = write_tables(replace(experiment, scored=scored).held_out, tables, output)
+    in_scopes = scored.withColumn("split", F.explode(F.array(F.lit("all"), "split")))
+    balance = write_parquet(class_balance(in_scopes, by=["split"]), f"{output}/class_balance")
     confusion = stored["confusion_matrix"].first().asDict()
     return finish(
         job,
         scored,
-        class_balance={(r.split, r.surge): r.records for r in sorted(stored["class_balance"].collect())},
-        threshold=threshold,
+        class_balance=[row.asDict() for row in sorted(balance.collect())],
+        threshold=experiment.threshold,
         accuracy=confusion.pop("accuracy"),
         roc_auc=stored["roc_auc"].first().auc,
         class_scores=[row.asDict() for row in stored["class_scores"].collect()],

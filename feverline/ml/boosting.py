@@ -14,7 +14,7 @@ from feverline.functions.numbers import seeded_hash
 from feverline.ml import DEFAULT_SEED
 from feverline.ml.sampling import class_counts
 from feverline.primitives.joins import lookup
-from feverline.primitives.ordering import fixed_layout
+from feverline.primitives.layout import fixed_layout
 from feverline.schemas import SERIES
 from feverline.sources.scratch import checkpoint
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feverline.functions import ColumnOrName, as_column
 from feverline.functions.numbers import ratio_or_zero
-from feverline.primitives.ordering import running_totals, sliding_window
+from feverline.primitives.ordering import SlidingWindow, running_totals
 from feverline.sources.scratch import checkpoint
 
 # Well below one half, because a missed surge costs more than a false alarm.
@@ -191,7 +191,8 @@ def roc_curve(forecasts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         return F.try_divide(count, everything), F.try_divide(F.lit(0), everything)
 
     steps = checkpoint(_steps(forecasts, by))
-    marked = sliding_window(steps, by, [-F.col("threshold")], mark_corners, before=1, after=1)
+    neighbours = SlidingWindow(steps, by, [-F.col("threshold")], before=1, after=1)
+    marked = neighbours.add(steps, mark_corners)
     return _curve(
         _descend(marked, by, is_point=F.col("corner")).where("corner"),
         by,

@@ -15,7 +15,7 @@ from feverline.ml.features import BASIC_FEATURES, EXTENDED_FEATURES, prepare_fea
 from feverline.ml.forest import ForestShape, SurgeModel
 from feverline.ml.sampling import TEST_SHARE, stratified_split
 from feverline.operators.surges import SENSITIVE_RULE, label_surges
-from feverline.primitives.ordering import first_per_group, fixed_layout
+from feverline.primitives.ordering import first_per_group
 from feverline.schemas import SERIES
 from feverline.sources.scratch import checkpoint
 
@@ -47,7 +47,7 @@ def oversampled_forest(
 ) -> Experiment:
     """The standard model: a forest on the basic features, with synthetic surges in training."""
     table = prepare_features(label_surges(reports))
-    rows = _spread(stratified_split(table.rows, test_share, seed))
+    rows = checkpoint(stratified_split(table.rows, test_share, seed))
     model = forest.fit_oversampled(_training(rows), Encoder.of(table), shape, seed)
     return Experiment(model.score(rows), model)
 
@@ -63,9 +63,9 @@ def tuned_forest(
     The threshold is the one with the best F1 on the test rows, which flatters their F1 a little.
     """
     table = prepare_features(label_surges(reports, SENSITIVE_RULE), EXTENDED_FEATURES)
-    rows = _spread(stratified_split(table.rows, test_share, seed))
+    rows = checkpoint(stratified_split(table.rows, test_share, seed))
     model = forest.fit_weighted(_training(rows), Encoder.of(table), shape, seed)
-    scored = checkpoint(model.score(rows))
+    scored = model.score(rows)
     best = evaluation.threshold_trials(Experiment(scored).held_out).where("chosen").first()
     return Experiment(scored, model, best.threshold)
 
@@ -96,7 +96,7 @@ def backtest(
     in_training = month < latest - test_months
     table = prepare_features(label_surges(reports, baseline=in_training))
     split = F.when(in_training, "train").otherwise("test")
-    rows = _spread(table.rows.where(month < latest).withColumn("split", split))
+    rows = checkpoint(table.rows.where(month < latest).withColumn("split", split))
     model = forest.fit_weighted(_training(rows), Encoder.of(table), shape, seed)
     return Experiment(model.score(rows), model)
 
@@ -117,10 +117,5 @@ def forecast_next_month(
     )
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    """Store the rows in even partitions: scoring them costs far more than reading them."""
-    return checkpoint(fixed_layout(rows, ["record_id"]))
-
-
 def _training(rows: DataFrame) -> DataFrame:
     return rows.where("split = 'train'")

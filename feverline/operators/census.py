@@ -33,25 +33,30 @@ def with_district_key(reports: DataFrame) -> DataFrame:
     return reports.withColumn("district_key", name_key("district"))
 
 
-def join_census(reports: DataFrame, census: DataFrame) -> DataFrame:
-    """Add `population`, `area_sq_km`, `density_per_sqkm` and `cases_per_100k`.
+class CensusLookup:
+    """The usable census rows, and the medians that stand in for districts without one."""
 
-    A district that the census lacks gets the census's median population and median density, and no
-    area. The reports may be a stream.
-    """
-    figures = census_density(census).selectExpr(
-        "district_key",
-        "CAST(population AS double) AS population",
-        "CAST(area_sq_km AS double) AS area_sq_km",
-        "density_per_sqkm",
-    )
-    fallback = column_medians(figures, ["population", "density_per_sqkm"])
-    return (
-        lookup(with_district_key(reports), figures, ["district_key"])
-        .drop("district_key")
-        .fillna(fallback)
-        .withColumn("cases_per_100k", round_half_even(per_100k("cases", "population"), 4))
-    )
+    def __init__(self, census: DataFrame) -> None:
+        self._figures = census_density(census).selectExpr(
+            "district_key",
+            "double(population) AS population",
+            "double(area_sq_km) AS area_sq_km",
+            "density_per_sqkm",
+        )
+        self._fallback = column_medians(self._figures, ["population", "density_per_sqkm"])
+
+    def enrich(self, reports: DataFrame) -> DataFrame:
+        """Add `population`, `area_sq_km`, `density_per_sqkm` and `cases_per_100k`.
+
+        A district that the census lacks gets the median population and the median density, and no
+        area. The reports may be a stream.
+        """
+        return (
+            lookup(with_district_key(reports), self._figures, ["district_key"])
+            .drop("district_key")
+            .fillna(self._fallback)
+            .withColumn("cases_per_100k", round_half_even(per_100k("cases", "population"), 4))
+        )
 
 
 def mark_in_census(rows: DataFrame, census: DataFrame, column: str = "district") -> DataFrame:

@@ -16,10 +16,11 @@ from feverline.functions.dates import date_from_parts, quarter_of_month, season_
 from feverline.functions.numbers import finite, parse_number, round_half_even
 from feverline.functions.text import name_key
 from feverline.functions.units import kelvin_to_celsius
-from feverline.operators.census import join_census
+from feverline.operators.census import CensusLookup
 from feverline.operators.districts import keep_official
+from feverline.primitives.concurrency import concurrently
 from feverline.primitives.joins import lookup
-from feverline.primitives.ordering import nulls_last, sliding_window, top
+from feverline.primitives.ordering import SlidingWindow, nulls_last, top
 from feverline.primitives.quantiles import column_medians, group_medians
 from feverline.schemas import SERIES
 
@@ -94,10 +95,13 @@ def fill_counts(typed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def fill_missing(typed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """`fill_counts`, and fill each climate column with its median, overall or `within` groups."""
-    filled = fill_counts(typed, within)
+    filled, medians = concurrently(
+        typed.sparkSession,
+        lambda: fill_counts(typed, within),
+        lambda: group_medians(typed, within, CLIMATE) if within else column_medians(typed, CLIMATE),
+    )
     if not within:
-        return filled.fillna(column_medians(typed, CLIMATE))
-    medians = group_medians(typed, within, CLIMATE)
+        return filled.fillna(medians)
     return (
         lookup(filled, medians.select(*within, F.struct(*CLIMATE).alias("_medians")), within)
         .withColumns({name: F.coalesce(name, f"_medians.{name}") for name in CLIMATE})
@@ -105,45 +109,53 @@ def fill_missing(typed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def fill_and_enrich(typed: DataFrame, census: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """`fill_missing`, and add the census figures and the rate."""
+    filled, figures = concurrently(
+        typed.sparkSession, lambda: fill_missing(typed, within), lambda: CensusLookup(census)
+    )
+    return figures.enrich(filled)
+
+
 def add_calendar(reports: DataFrame) -> DataFrame:
     """Add `season` and `quarter`. They follow the month alone, so an invalid day does no harm."""
     return reports.withColumns({"season": season_of_month("mon"), "quarter": quarter_of_month("mon")})
 
 
-def time_order() -> list[Column]:
-    """The order of a series: by date parts with missing ones last, then by arrival."""
-    return [*nulls_last("year"), *nulls_last("mon"), *nulls_last("day"), F.col("record_id")]
-
-
 def table_order() -> list[Column]:
-    """The order of a saved table: by series, then in `time_order`."""
+    """The order of a saved table: by series and date parts, missing ones last, then by arrival."""
     return [F.asc_nulls_last(name) for name in (*SERIES, "year", "mon", "day", "record_id")]
 
 
-def add_rolling_mean(
-    reports: DataFrame, within: Sequence[str] = (), outline: DataFrame | None = None
-) -> DataFrame:
+def series_window(reports: DataFrame, within: Sequence[str] = ()) -> SlidingWindow:
+    """The window of the rolling mean: each series in the order of `table_order`."""
+    order = [*nulls_last("year"), *nulls_last("mon"), *nulls_last("day"), "record_id"]
+    return SlidingWindow(reports, [*within, *SERIES], order, before=ROLLING_REPORTS - 1)
+
+
+def add_rolling_mean(reports: DataFrame, window: SlidingWindow | None = None) -> DataFrame:
     """Add `cases_4wk_avg`: the mean cases of a report and the three before it in its series.
 
     Despite its name it counts reports, not weeks; `timelines.weekly_series` has a calendar average.
-    `outline` may give the same reports from before any joins, which are cheaper to sample.
+    `window` may be the `series_window` of the same reports at an earlier, cheaper stage.
     """
     in_series = F.col("district").isNotNull() & F.col("disease").isNotNull()
 
-    def rolling_mean(window: WindowSpec) -> dict[str, Column]:
-        recent = F.avg("cases").over(window.rowsBetween(1 - ROLLING_REPORTS, 0))
+    def rolling_mean(ordered: WindowSpec) -> dict[str, Column]:
+        recent = F.avg("cases").over(ordered.rowsBetween(1 - ROLLING_REPORTS, 0))
         return {"cases_4wk_avg": F.when(in_series, round_half_even(recent, 2))}
 
-    series = [*within, *SERIES]
-    return sliding_window(
-        reports, series, time_order(), rolling_mean, before=ROLLING_REPORTS - 1, outline=outline
-    )
+    return (window or series_window(reports)).add(reports, rolling_mean)
 
 
 def complete(typed: DataFrame, census: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Run every step that follows typing. Medians and series never reach across `within` groups."""
-    enriched = add_calendar(join_census(fill_missing(typed, within), census))
-    return add_rolling_mean(enriched, within, outline=typed)
+    enriched, window = concurrently(
+        typed.sparkSession,
+        lambda: fill_and_enrich(typed, census, within),
+        lambda: series_window(typed, within),
+    )
+    return add_calendar(add_rolling_mean(enriched, window))
 
 
 def clean(raw: DataFrame, census: DataFrame, state_filter: str = DEFAULT_STATE_FILTER) -> DataFrame:

@@ -14,7 +14,7 @@ from feverline.functions.units import per_100k
 from feverline.operators.census import census_density, with_district_key
 from feverline.operators.districts import repair_spellings
 from feverline.primitives.joins import lookup, with_aggregates
-from feverline.primitives.ordering import fixed_layout
+from feverline.primitives.layout import fixed_layout
 from feverline.primitives.proximity import cluster_events
 from feverline.primitives.quantiles import group_medians
 from feverline.sources.scratch import checkpoint

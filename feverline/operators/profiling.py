@@ -71,24 +71,25 @@ def describe(raw: DataFrame, measures: Sequence[str] = MEASURES, places: int = 3
     """Count, mean, sample deviation, extremes and exact quartiles of each measure."""
     parsed = parse_measures(raw)
     quartiles = column_quantiles(parsed, measures, [percent / 100 for percent in QUARTILE_PERCENTS])
-    summaries = [
-        F.struct(
+
+    def summary(name: str) -> Column:
+        q1, median, q3 = (F.lit(value).cast("double") for value in quartiles.get(name, [None] * 3))
+        figures = {
+            "mean": mean(name),
+            "std": F.stddev_samp(name),
+            "min_value": F.min(name),
+            "q1": q1,
+            "median": median,
+            "q3": q3,
+            "max_value": F.max(name),
+        }
+        return F.struct(
             F.lit(name).alias("measure"),
             F.count(name).alias("value_count"),
-            mean(name).alias("mean"),
-            F.stddev_samp(name).alias("std"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
+            *[round_half_even(figure, places).alias(label) for label, figure in figures.items()],
         )
-        for name in measures
-    ]
-    figures = ("mean", "std", "min_value", "q1", "median", "q3", "max_value")
-    return (
-        parsed.agg(F.inline(F.array(*summaries)))
-        .join(quartiles.unpivot([], list(measures), "measure", "quartiles"), "measure")
-        .withColumns({name: F.col("quartiles")[i] for i, name in enumerate(("q1", "median", "q3"))})
-        .select("measure", "value_count", *[round_half_even(f, places).alias(f) for f in figures])
-    )
+
+    return parsed.agg(F.inline(F.array(*map(summary, measures))))
 
 
 def approximate_quartiles(

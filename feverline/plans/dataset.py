@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feverline import schemas
 from feverline.operators import cleaning
-from feverline.operators.census import join_census
 from feverline.operators.districts import keep_official
 from feverline.sources.tables import read_parquet
 
@@ -69,7 +68,7 @@ class Dataset:
 
     def enriched(self) -> DataFrame:
         """`filled`, with census figures and rates."""
-        return join_census(self.filled(), self.census())
+        return cleaning.fill_and_enrich(self.typed(), self.census())
 
     def cleaned(self) -> DataFrame:
         """The whole clean table."""

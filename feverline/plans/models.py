@@ -88,7 +88,7 @@ def surge_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probabilities of a forest that has seen nothing of the last twelve known months."""
     experiment = experiments.backtest(Dataset(spark, data_dir).filled())
     evaluated = training.evaluate("backtest", experiment, scratch_path(spark, "model"))
-    return evaluated.table.drop("threshold", "prediction")
+    return evaluated.table.select("record_id", "split", "surge", "probability")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Exact nearest neighbours over numeric and one-hot encoded columns, without comparing all pairs.
 
-One-hot columns add a fixed penalty to a squared distance: 0 for equal values, 1 if just one is
-null, and 2 otherwise. So a row's neighbours lie in a few *pools* (rows with its own value, with no
-value, with any value) and are among the numerically nearest in each.
+A one-hot column adds a fixed penalty to a squared distance: 0 for equal values, 1 if just one is
+null, and 2 otherwise. So a row's neighbours lie in a few *pools* (the rows with its own value, with
+no value, with any value) and are among the numerically nearest in each.
 
 Every pool is sorted along a Z-order curve, cut into small leaves and covered by a tree of bounding
 boxes (a packed R-tree; Kamel and Faloutsos, CIKM 1993). The leaf at a row's own place on the curve
 gives a radius that surely holds its neighbours. The row then descends the tree, one join for each
 level, into just those boxes that the radius touches.
+
+Inside this module a row is its `id`, its numeric axes `x0`, `x1`, ... and its categories `c0`, ...
 """
 
 from __future__ import annotations
@@ -21,44 +23,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.primitives.joins import lookup
+from feverline.primitives.layout import spread
 from feverline.primitives.ordering import first_per_group, running_totals
 from feverline.sources.scratch import checkpoint
 
 LEAF_ROWS = 32
 BRANCHES = 32
 _CURVE_BITS = 48
-# One character holds a bit of each axis. Further axes still count in every distance.
-_CURVE_AXES = 8
 
 
 @dataclass(frozen=True)
 class _Space:
-    """The names of the numeric and one-hot fields of a point, and the distance between points."""
-
-    numeric: Sequence[str]
-    categorical: Sequence[str]
-
-    def squared_distance(self, one: Column, other: Column) -> Column:
-        gaps = [one[name] - other[name] for name in self.numeric]
-        penalty = sum(
-            F.when(one[name].eqNullSafe(other[name]), 0)
-            .when(one[name].isNull() | other[name].isNull(), 1)
-            .otherwise(2)
-            for name in self.categorical
-        )
-        return sum(gap * gap for gap in gaps) + penalty
-
-    def squared_distance_to_box(self, point: Column) -> Column:
-        zero = F.lit(0.0)
-        gaps = [
-            F.greatest(F.col(f"low_{name}") - point[name], point[name] - F.col(f"high_{name}"), zero)
-            for name in self.numeric
-        ]
-        return sum(gap * gap for gap in gaps)
+    """SQL for the squared distances from a row to another row and to a box.
+
+    Both add the same terms in the same order, so rounding never makes a box seem the farther one.
+    """
+
+    axes: Sequence[str]
+    categories: Sequence[str]
+
+    @property
+    def columns(self) -> list[str]:
+        return ["id", *self.axes, *self.categories]
+
+    @property
+    def to_other(self) -> str:
+        return " + ".join(f"(other.{x} - {x}) * (other.{x} - {x})" for x in self.axes)
 
-    def box(self, low_prefix: str, high_prefix: str) -> list[Column]:
-        lows = [F.min(low_prefix + name).alias(f"low_{name}") for name in self.numeric]
-        return lows + [F.max(high_prefix + name).alias(f"high_{name}") for name in self.numeric]
+    @property
+    def to_box(self) -> str:
+        gaps = [f"greatest(low_{x} - {x}, {x} - high_{x}, 0D)" for x in self.axes]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    @property
+    def penalty_to_other(self) -> str:
+        terms = [
+            f"if(other.{c} <=> {c}, 0, int(isnotnull(other.{c})) + int(isnotnull({c})))"
+            for c in self.categories
+        ]
+        return f"({' + '.join(['0', *terms])})"
 
 
 def nearest_neighbours(
@@ -76,42 +79,36 @@ def nearest_neighbours(
     unique and numeric columns finite. The choice among equally distant rows depends only on the set
     of rows, not on their order or partitioning.
     """
-    space = _Space(numeric, categorical)
-    points = checkpoint(
-        rows.select(
-            F.struct(
-                F.col(id_column).alias("id"),
-                *[F.col(name).cast("double").alias(name) for name in numeric],
-                *categorical,
-            ).alias("point")
-        )
-    )
-    point = F.col("point")
-    extent = points.agg(
-        F.count("*").alias("rows"),
-        F.array(*[F.min(point[name]) for name in numeric]).alias("lows"),
-        F.array(*[F.max(point[name]) for name in numeric]).alias("highs"),
-        F.array(*[F.bool_or(point[name].isNull()) for name in categorical]).alias("has_nulls"),
+    space = _Space([f"x{i}" for i in range(len(numeric))], [f"c{i}" for i in range(len(categorical))])
+    doubles = [F.col(name).cast("double") for name in numeric]
+    points = checkpoint(rows.select(id_column, *doubles, *categorical).toDF(*space.columns))
+    count, lows, highs, has_nulls = points.agg(
+        F.count("*"),
+        F.array(*[F.coalesce(F.min(x), F.lit(0.0)) for x in space.axes]),
+        F.array(*[F.coalesce(F.max(x), F.lit(0.0)) for x in space.axes]),
+        F.array(*[F.bool_or(F.isnull(c)) for c in space.categories]),
     ).first()
-    pools = F.inline(_pools(point, categorical, extent.has_nulls))
-    curve = _z_order(point, numeric, extent.lows, extent.highs) if extent.rows else F.lit("")
+    pools = _pools(space, has_nulls)
 
-    placed = points.withColumn("curve", curve).select("*", pools)
+    placed = points.withColumn("curve", _z_order(space, lows, highs)).select("*", pools)
     placed = checkpoint(_assign_leaves(placed, space, k, max(leaf_rows, k + 1)))
-    levels = _build_tree(placed.where("member"), space, extent.rows // leaf_rows, branches)
+    levels = _build_tree(placed.where("member"), space, count // leaf_rows, branches)
 
-    searches = _radii(placed, levels[0], space, k).select("*", pools).where("penalty <= radius")
-    searches = searches.select("point", "radius", "pool", "penalty", F.lit(0).cast("long").alias("node"))
-    touches_box = space.squared_distance_to_box(point) + F.col("penalty") <= F.col("radius")
+    searches = (
+        _radii(placed.where("NOT member"), levels[0], space, k)
+        .select("*", pools, F.lit(0).cast("long").alias("node"))
+        .where("penalty <= radius")
+    )
+    touches_box = F.expr(f"{space.to_box} + penalty <= radius")
     for nodes in reversed(levels):
-        searches = searches.select("point", "radius", "pool", "penalty", F.col("node").alias("parent"))
+        searches = searches.selectExpr(*space.columns, "radius", "pool", "penalty", "node AS parent")
         searches = lookup(searches, nodes, ["pool", "parent"], "inner", touches_box)
 
     found = (
-        searches.select("point", "radius", F.explode("members").alias("other"))
-        .withColumn("squared", space.squared_distance(point, F.col("other")))
-        .where("squared <= radius AND other.id != point.id")
-        .select("point.id", F.col("other.id").alias("other_id"), "squared")
+        searches.withColumn("other", F.explode("members"))
+        .withColumn("squared", F.expr(f"{space.to_other} + {space.penalty_to_other}"))
+        .where("squared <= radius AND other.id != id")
+        .selectExpr("id", "other.id AS other_id", "squared")
         .distinct()
     )
     return first_per_group(found, ["id"], ["squared", "other_id"], k, "neighbour_rank").select(
@@ -122,88 +119,86 @@ def nearest_neighbours(
     )
 
 
-def _pools(point: Column, categorical: Sequence[str], has_nulls: Sequence[bool]) -> Column:
-    """The pools that a point searches, each with its penalty and whether the point belongs in it."""
-    yes, no = F.lit(True), F.lit(False)
+def _pools(space: _Space, has_nulls: Sequence[bool]) -> Column:
+    """Generates each `pool` that a row searches, its `penalty`, and whether the row is a `member`."""
     choices = []
-    for name, nullable in zip(categorical, has_nulls):
-        value = point[name]
-        own = F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit("none"))
-        options = [(own, F.lit(0), yes), (F.lit("any"), F.when(value.isNull(), 1).otherwise(2), yes)]
-        if nullable:
-            options.append((F.lit("none"), F.when(value.isNotNull(), 1), no))
-        choices.append(options)
-
-    pools = [
-        F.struct(
-            F.xxhash64(F.lit(0), *[key for key, _, _ in chosen]).alias("pool"),
-            sum((penalty for _, penalty, _ in chosen), F.lit(0)).alias("penalty"),
-            F.least(yes, yes, *[member for _, _, member in chosen]).alias("member"),
-        )
-        for chosen in itertools.product(*choices)
-    ]
-    return F.filter(F.array(*pools), lambda pool: pool["penalty"].isNotNull())
-
-
-def _z_order(
-    point: Column, numeric: Sequence[str], lows: Sequence[float], highs: Sequence[float]
-) -> Column:
-    """A text that sorts nearby points together: the interleaved bits of their coordinates."""
+    for c, nullable in zip(space.categories, has_nulls):
+        own = (f"coalesce('=' || string({c}), 'none')", "0", True)
+        every = ("'any'", f"if(isnull({c}), 1, 2)", True)
+        none = ("'none'", f"if(isnull({c}), NULL, 1)", False)
+        choices.append([own, every, none] if nullable else [own, every])
+
+    pools = []
+    for chosen in itertools.product([("''", "0", True)], *choices):
+        keys, penalties, memberships = zip(*chosen)
+        pool = F.expr(f"xxhash64({', '.join(keys)})").alias("pool")
+        penalty = F.expr(" + ".join(penalties)).alias("penalty")
+        pools.append(F.struct(pool, penalty, F.lit(all(memberships)).alias("member")))
+    return F.inline(F.array(*pools))
+
+
+def _z_order(space: _Space, lows: Sequence[float], highs: Sequence[float]) -> Column:
+    """A key that sorts nearby rows together: their interleaved bits, as a few whole numbers."""
     width = max(high - low for low, high in zip(lows, highs)) or 1.0
-    steps = [
-        ((point[name] - low) / width * (2**_CURVE_BITS - 1)).try_cast("long")
-        for name, low in zip(numeric[:_CURVE_AXES], lows)
-    ]
+    axes = space.axes[:62]
+    word_bits, padding = 62 // len(axes), "0" * (len(axes) - 1)
 
-    def digit(bit: Column) -> Column:
-        return F.char(sum(F.getbit(step, bit) * 2**axis for axis, step in enumerate(steps)))
+    def spaced_bits(axis: int, shift: int) -> str:
+        share = f"({axes[axis]} - double('{lows[axis]}')) / double('{width}')"
+        step = f"try_cast({share} * {2**_CURVE_BITS - 1} AS bigint)"
+        bits = f"bin(shiftright({step}, {shift}) & {2**word_bits - 1})"
+        spaced = f"replace(replace({bits}, '0', '{padding}0'), '1', '{padding}1')"
+        return f"shiftleft(bigint(conv({spaced}, 2, 10)), {axis})"
 
-    return F.array_join(F.transform(F.sequence(F.lit(_CURVE_BITS - 1), F.lit(0)), digit), "")
+    shifts = reversed(range(0, _CURVE_BITS, word_bits))
+    words = [" + ".join(spaced_bits(axis, shift) for axis in range(len(axes))) for shift in shifts]
+    return F.array(*map(F.expr, words))
 
 
 def _assign_leaves(placed: DataFrame, space: _Space, k: int, leaf_rows: int) -> DataFrame:
-    """Give a `leaf` to each pool's members and, in separate rows, to the points that search it.
+    """Give a leaf (`node`) to each pool's members and, in rows of their own, to its searchers.
 
     Of the members at one position only k + 1 are kept, since no search can need more. That keeps a
     mass of copies from filling leaves which every nearby search would have to open.
     """
-    position = F.array(*[F.col("point")[name] for name in space.numeric])
-    members = placed.where("member").withColumn("position", position)
-    members = first_per_group(members, ["pool", "position"], ["point.id"], k + 1, "copy")
-    columns = ["pool", "curve", "point"]
+    members = first_per_group(placed.where("member"), ["pool", *space.axes], ["id"], k + 1, "copy")
+    searchers = placed.where("penalty IS NOT NULL").withColumn("member", F.lit(False))
     counted = running_totals(
-        members.select(*columns, "member").union(placed.select(*columns, F.lit(False))),
+        members.drop("copy").unionByName(searchers),
         by=["pool"],
-        order=["curve", "point.id", ~F.col("member")],
+        order=["curve", "id", ~F.col("member")],
         running={"passed": F.col("member").cast("int")},
         overall={"size": F.col("member").cast("int")},
     )
     # A short last leaf is merged into the one before, so that it still yields a radius.
-    leaf = f"greatest(least((passed - 1) div {leaf_rows}, size div {leaf_rows} - 1), 0)"
-    return counted.select("pool", F.expr(leaf).alias("node"), "point", "member")
+    leaf = f"greatest(least((passed - 1) div {leaf_rows}, size div {leaf_rows} - 1), 0) AS node"
+    return counted.selectExpr(*space.columns, "pool", "penalty", "member", leaf)
 
 
 def _build_tree(members: DataFrame, space: _Space, leaves: int, branches: int) -> list[DataFrame]:
     """The boxes of every level, leaves first. The parent of the last level's boxes is node 0."""
+
+    def box(low_prefix: str, high_prefix: str) -> list[Column]:
+        lows = [F.min(low_prefix + x).alias(f"low_{x}") for x in space.axes]
+        return lows + [F.max(high_prefix + x).alias(f"high_{x}") for x in space.axes]
+
     parent = F.expr(f"node div {branches}")
-    nodes = members.groupBy("pool", "node").agg(
-        *space.box("point.", "point."), F.collect_list("point").alias("members")
-    )
+    contents = F.collect_list(F.struct(*space.columns)).alias("members")
+    nodes = members.groupBy("pool", "node").agg(*box("", ""), contents)
     levels = [checkpoint(nodes.withColumn("parent", parent))]
     while branches ** len(levels) < leaves:
-        grouped = levels[-1].groupBy("pool", F.col("parent").alias("node"))
-        nodes = grouped.agg(*space.box("low_", "high_"))
+        nodes = levels[-1].groupBy("pool", F.col("parent").alias("node")).agg(*box("low_", "high_"))
         levels.append(checkpoint(nodes.withColumn("parent", parent)))
     return levels
 
 
-def _radii(placed: DataFrame, leaves: DataFrame, space: _Space, k: int) -> DataFrame:
-    """Per point, a squared distance that holds at least k other points; infinite if none does."""
-    point = F.col("point")
-    others = F.filter("members", lambda other: other["id"] != point["id"])
-    distances = F.sort_array(F.transform(others, lambda other: space.squared_distance(point, other)))
-    return (
-        lookup(placed.where("NOT member"), leaves, ["pool", "node"], "inner")
-        .groupBy("point")
-        .agg(F.coalesce(F.min(F.get(distances, k - 1)), F.lit(math.inf)).alias("radius"))
+def _radii(searchers: DataFrame, leaves: DataFrame, space: _Space, k: int) -> DataFrame:
+    """Per row, a squared distance that holds at least k other rows; infinite if none does."""
+    distances = f"transform(members, other -> if(other.id = id, double('inf'), {space.to_other}))"
+    kth_distance = F.expr(f"get(sort_array({distances}), {k - 1}) + penalty")
+    radii = (
+        lookup(spread(searchers), leaves, ["pool", "node"], "inner")
+        .groupBy(*space.columns)
+        .agg(F.coalesce(F.min(kth_distance), F.lit(math.inf)).alias("radius"))
     )
+    return spread(checkpoint(radii))

@@ -59,18 +59,6 @@ def first_per_group(
     return rows.withColumn(name, position).where(F.col(name) <= limit)
 
 
-def fixed_layout(
-    rows: DataFrame, keys: Sequence[str], min_partitions: int = 8, partition_rows: int = 100_000
-) -> DataFrame:
-    """Partition and sort the rows by their unique keys, in a way that depends on the rows alone.
-
-    Spark's learners seed their random draws per partition, so a seed repeats a model only if the
-    layout repeats too, whatever the cluster and the input files.
-    """
-    partitions = max(min_partitions, math.ceil(rows.count() / partition_rows))
-    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
-
-
 def number_rows(
     rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = (), name: str = "ranking"
 ) -> DataFrame:
@@ -124,35 +112,40 @@ def running_totals(
     )
 
 
-def sliding_window(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[ColumnOrName],
-    columns: Callable[[WindowSpec], dict[str, Column]],
-    before: int = 0,
-    after: int = 0,
-    outline: DataFrame | None = None,
-) -> DataFrame:
-    """Add `columns(window)`, which may look `before` rows back and `after` rows ahead.
+class SlidingWindow:
+    """A window whose frames reach at most `before` rows back and `after` rows ahead.
 
     Rows near a cut are lent to the slice on its other side and dropped there afterwards, so the
-    rows are shuffled once. Finding the cuts reads them twice more. If that is costly, pass as
-    `outline` a cheaper table with exactly the same rows in the `by` and `order` columns.
+    rows are shuffled once. The cuts are found at once, from the `by` and `order` columns alone. The
+    window fits any table with exactly the same rows in those columns, whatever has been joined on.
     """
-    cuts = _find_cuts(rows if outline is None else outline, by, order, before, after)
-    if not cuts:
-        return rows.withColumns(columns(Window.partitionBy(*by).orderBy(*order)))
 
-    key, home = F.col("_key"), F.col("_slice")
-    first = F.when(key < F.get(cuts.array, home - 1)["end"], home - 1).otherwise(home)
-    last = F.when(key >= F.get(cuts.array, home)["start"], home + 1).otherwise(home)
-    return (
-        cuts.assign_slices(rows)
-        .withColumn("_host", F.explode(F.sequence(first, last)))
-        .withColumns(columns(Window.partitionBy(*by, "_host").orderBy(*order)))
-        .where(F.col("_host") == home)
-        .drop("_key", "_slice", "_host")
-    )
+    def __init__(
+        self,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[ColumnOrName],
+        before: int = 0,
+        after: int = 0,
+    ) -> None:
+        self._by, self._order = by, order
+        self._cuts = _find_cuts(rows, by, order, before, after)
+
+    def add(self, rows: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
+        """Add the columns that `columns` builds over the ordered window."""
+        if not self._cuts:
+            return rows.withColumns(columns(Window.partitionBy(*self._by).orderBy(*self._order)))
+
+        key, home, cuts = F.col("_key"), F.col("_slice"), self._cuts.array
+        first = F.when(key < F.get(cuts, home - 1)["end"], home - 1).otherwise(home)
+        last = F.when(key >= F.get(cuts, home)["start"], home + 1).otherwise(home)
+        return (
+            self._cuts.assign_slices(rows)
+            .withColumn("_host", F.explode(F.sequence(first, last)))
+            .withColumns(columns(Window.partitionBy(*self._by, "_host").orderBy(*self._order)))
+            .where(F.col("_host") == home)
+            .drop("_key", "_slice", "_host")
+        )
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,9 @@
-"""Exact, interpolated quantiles that never hold a group's values in one task.
+"""Exact, interpolated quantiles that never hold an unbounded number of values in one task.
 
-Spark's own `median` and `percentile` keep every distinct value of a group in the memory of one
-task. Here equal values are counted first, and the counts are added up in order across tasks.
+The quantile for p lies at position (n - 1) * p of the n sorted non-null values. Spark's
+`percentile` finds it by keeping a count for every distinct value of a group in one task's memory,
+so it is used only where the distinct values are known to be few. Otherwise the counts stay in a
+table and are added up in order across tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +15,10 @@ from pyspark.sql import functions as F
 
 from feverline.primitives.ordering import running_totals
 
+# The most distinct values that one task may count for one group.
+TASK_VALUES_SETTING = "spark.feverline.valuesPerTask"
+DEFAULT_TASK_VALUES = 20_000
+
 # A sketch of this accuracy misplaces a rank by at most one part in so many. Three such parts on
 # either side cover that error and both neighbours of an interpolated rank.
 _SKETCH_ACCURACY = 10_000
@@ -20,18 +26,69 @@ _MARGIN = 3 / _SKETCH_ACCURACY
 
 
 def group_medians(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per group that has any value, with each column's median under the column's name."""
-    quantiles = group_quantiles(rows, by, columns, [0.5])
+    """At most one row per group, with each column's median under the column's name.
+
+    A group without any value may be absent.
+    """
+    distinct_values = max(rows.agg(*map(F.approx_count_distinct, columns)).first())
+    quantiles = _quantiles(rows, by, columns, [0.5], distinct_values)
     return quantiles.withColumns({name: F.col(name)[0] for name in columns})
 
 
-def group_quantiles(
-    rows: DataFrame, by: Sequence[str], columns: Sequence[str], probabilities: Sequence[float]
-) -> DataFrame:
-    """One row per group that has any value, with an array of quantiles in place of each column.
+def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The median of each column that has a value, in the form that `fillna` takes."""
+    return {name: median for name, (median,) in column_quantiles(rows, columns, [0.5]).items()}
+
 
-    The quantile for p lies at position (n - 1) * p of the n sorted non-null values.
+def column_quantiles(
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+) -> dict[str, list[float]]:
+    """The quantiles over the whole table of each column that has a value.
+
+    A first pass sketches a narrow range around each quantile. Moving every other value to the edge
+    of a range changes no quantile, and leaves under a thousandth of the values per range distinct.
     """
+    around = [min(max(p + side, 0.0), 1.0) for p in probabilities for side in (-_MARGIN, _MARGIN)]
+    doubles = [F.col(name).cast("double") for name in columns]
+    sketches = rows.agg(
+        *[F.struct(F.count(v), F.percentile_approx(v, around, _SKETCH_ACCURACY)) for v in doubles]
+    ).first()
+    narrowed = [
+        (_snap_to_ranges(value, edges) if count > _SKETCH_ACCURACY else value).alias(name)
+        for name, value, (count, edges) in zip(columns, doubles, sketches)
+    ]
+    most = max(count for count, _ in sketches)
+    in_ranges = most * len(around) * (_MARGIN + 1 / _SKETCH_ACCURACY)
+    distinct_values = max(min(most, _SKETCH_ACCURACY), in_ranges)
+    found = _quantiles(rows.select(*narrowed), [], columns, probabilities, distinct_values).first()
+    return {name: found[name] for name, (count, _) in zip(columns, sketches) if count}
+
+
+def _snap_to_ranges(value: Column, edges: Sequence[float]) -> Column:
+    """Keep values in the ranges (low, high, low, high, ...) and move the rest, keeping order."""
+    lows, highs = edges[0::2], edges[1::2]
+    reached = [F.when(value >= low, F.least(value, F.lit(high))) for low, high in zip(lows, highs)]
+    return F.when(value.isNotNull(), F.greatest(F.lit(min(lows)), *reached))
+
+
+def _quantiles(
+    rows: DataFrame,
+    by: Sequence[str],
+    columns: Sequence[str],
+    probabilities: Sequence[float],
+    distinct_values: float,
+) -> DataFrame:
+    """Per group, an array of quantiles in place of each column of at most so many values."""
+    limit = int(rows.sparkSession.conf.get(TASK_VALUES_SETTING, str(DEFAULT_TASK_VALUES)))
+    if distinct_values > limit:
+        return _quantiles_across_tasks(rows, by, columns, probabilities)
+    wanted = [float(p) for p in probabilities]
+    return rows.groupBy(*by).agg(*[F.percentile(name, wanted).alias(name) for name in columns])
+
+
+def _quantiles_across_tasks(
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str], probabilities: Sequence[float]
+) -> DataFrame:
     values = F.array(*[F.col(name).cast("double") for name in columns])
     counts = (
         rows.select(*by, F.posexplode(values).alias("_column", "_value"))
@@ -57,47 +114,13 @@ def group_quantiles(
         share = F.col("_weights")[index]
         return F.sum(F.when((F.col("_column") == column) & (share > 0), share * F.col("_value")))
 
+    arrays = [
+        F.array(*[quantile(column, index) for index in range(len(probabilities))]).alias(name)
+        for column, name in enumerate(columns)
+    ]
     return (
         placed.withColumn("_weights", F.array(*map(weight, probabilities)))
         .where(F.array_max("_weights") > 0)
         .groupBy(*by)
-        .agg(
-            *[
-                F.array(*[quantile(column, i) for i in range(len(probabilities))]).alias(name)
-                for column, name in enumerate(columns)
-            ]
-        )
+        .agg(*arrays)
     )
-
-
-def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The median of each column that has a value, in the form that `fillna` takes."""
-    quantiles = column_quantiles(rows, columns, [0.5]).first().asDict()
-    return {name: median for name, (median,) in quantiles.items() if median is not None}
-
-
-def column_quantiles(
-    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
-) -> DataFrame:
-    """A single row with an array of quantiles of the whole table in place of each column.
-
-    A first pass sketches a narrow range around each quantile. Moving every other value to the edge
-    of a range changes no quantile, and leaves very few distinct values to shuffle.
-    """
-    around = [min(max(p + side, 0.0), 1.0) for p in probabilities for side in (-_MARGIN, _MARGIN)]
-    doubles = [F.col(name).cast("double") for name in columns]
-    sketches = rows.agg(
-        *[F.struct(F.count(v), F.percentile_approx(v, around, _SKETCH_ACCURACY)) for v in doubles]
-    ).first()
-    narrowed = [
-        (_snap_to_ranges(value, edges) if count > _SKETCH_ACCURACY else value).alias(name)
-        for name, value, (count, edges) in zip(columns, doubles, sketches)
-    ]
-    return group_quantiles(rows.select(*narrowed), [], columns, probabilities)
-
-
-def _snap_to_ranges(value: Column, edges: Sequence[float]) -> Column:
-    """Keep values in the ranges (low, high, low, high, ...) and move the rest, keeping order."""
-    lows, highs = edges[0::2], edges[1::2]
-    reached = [F.when(value >= low, F.least(value, F.lit(high))) for low, high in zip(lows, highs)]
-    return F.when(value.isNotNull(), F.greatest(F.lit(min(lows)), *reached))

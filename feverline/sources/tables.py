@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from feverline.errors import UnsafeOutputError
 from feverline.functions.text import null_if_token
+from feverline.primitives.concurrency import concurrently
 from feverline.schemas import Schema, conform, require_columns
 from feverline.sources import files
 
@@ -70,6 +72,18 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_tables(
+    rows: DataFrame, tables: Mapping[str, Callable[[DataFrame], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    """Derive several tables from the rows, write each to `<folder>/<name>`, and return them."""
+
+    def write(name: str) -> DataFrame:
+        return write_parquet(tables[name](rows), f"{folder}/{name}")
+
+    steps = [partial(write, name) for name in tables]
+    return dict(zip(tables, concurrently(rows.sparkSession, *steps)))
+
+
 def rebalance(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather the rows of each output folder into few files, splitting oversized folders."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows

@@ -21,4 +21,4 @@ def monitor_forecasts(
         .agg(*evaluation.confusion_counts(threshold), pending.alias("pending"))
         .withColumn("f1_score", f1_score)
     )
-    return sink.upsert(counts, ["forecaster", "month_start"], partition_by="month_start")
+    return sink.upsert_months(counts, ["forecaster"])

@@ -9,7 +9,7 @@ from feverline.functions.aggregates import total
 from feverline.functions.numbers import round_half_even
 from feverline.functions.units import kelvin_to_celsius
 from feverline.operators import cleaning, risk, surges
-from feverline.operators.census import join_census
+from feverline.operators.census import CensusLookup
 from feverline.primitives.ordering import first_per_group
 from feverline.schemas import SERIES
 from feverline.sources.scratch import checkpoint
@@ -44,7 +44,8 @@ _SCORE_TABLE = "district string, reports bigint, ors double, risk_level string"
 def enrich_reports(reports: DataFrame, census: DataFrame, sink: Sink) -> RunningStream:
     """Append each report with its types, census figures, rate and season."""
     typed = cleaning.type_reports(reports).fillna({"deaths": 0.0})
-    return sink.append(cleaning.add_calendar(join_census(typed, census)).select(*ENRICHED_COLUMNS))
+    enriched = cleaning.add_calendar(CensusLookup(census).enrich(typed))
+    return sink.append(enriched.select(*ENRICHED_COLUMNS))
 
 
 def surge_alerts(reports: DataFrame, history: DataFrame, sink: Sink) -> RunningStream:
@@ -65,7 +66,7 @@ def monthly_totals(reports: DataFrame, sink: Sink) -> RunningStream:
             total("deaths").alias("total_deaths"),
         )
     )
-    return sink.upsert(totals, [*SERIES, "month_start"], partition_by="month_start")
+    return sink.upsert_months(totals, SERIES)
 
 
 def rolling_means(reports: DataFrame, sink: Sink) -> RunningStream:
@@ -125,7 +126,7 @@ def risk_scores(
     """
     typed = cleaning.type_reports(cleaning.filter_state(reports, state_filter))
     unrounded = typed.withColumn("temp_celsius", kelvin_to_celsius("temp"))
-    means = risk.risk_factors(join_census(unrounded, census))
+    means = risk.risk_factors(CensusLookup(census).enrich(unrounded))
     table = StoredTable(reports.sparkSession, sink.output, _SCORE_TABLE)
 
     def publish(all_means: DataFrame) -> None:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feverline.sources.stored import StoredTable
@@ -41,11 +42,15 @@ class Sink:
         query = self._start(rows.writeStream.format("parquet").option("path", path))
         return RunningStream(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
-    def upsert(self, totals: DataFrame, keys: Sequence[str], partition_by: str) -> RunningStream:
-        """Store the changed rows of a streaming aggregate in place of their earlier values."""
-        table = StoredTable(totals.sparkSession, self.output, totals.schema, partition_by)
+    def upsert_months(self, totals: DataFrame, by: Sequence[str]) -> RunningStream:
+        """Store the changed rows of an aggregate per group and `month_start` over the old ones.
+
+        The table has a folder per year, and a batch rewrites only the years that it changes.
+        """
+        totals, keys = totals.withColumn("year", F.year("month_start")), [*by, "month_start"]
+        table = StoredTable(totals.sparkSession, self.output, totals.schema, partition_by="year")
         query = self.for_each_batch(totals, "update", lambda changed: table.upsert(changed, keys))
-        return RunningStream(query, table.read)
+        return RunningStream(query, lambda: table.read().drop("year"))
 
     def for_each_batch(
         self, rows: DataFrame, mode: str, store: Callable[[DataFrame], None]
