@@ -1,4 +1,4 @@
-"""Batch jobs: they read paths, run the operators, write their results and report what they did.
+"""Jobs: they read paths, run the operators, write their results and report what they did.
 
 Every job can be run again after a stop or a success, and ends with the same output.
 """

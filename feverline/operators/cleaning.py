@@ -78,7 +78,9 @@ def type_reports(raw: DataFrame) -> DataFrame:
         "temp_celsius": round_half_even(kelvin_to_celsius("temp"), 2),
         "date": date_from_parts("year", "mon", "day"),
     }
-    return parse_measures(raw).withColumnsRenamed(RENAMES).withColumns(derived)
+    # Every field is renamed, if only to itself, so that a header such as `Disease` loses its case.
+    names = {name: RENAMES.get(name, name) for name in schemas.REPORT_FIELDS}
+    return parse_measures(raw).withColumnsRenamed(names).withColumns(derived)
 
 
 def fill_counts(typed: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -38,6 +38,10 @@ class Dataset:
         """Where a table lies."""
         return f"{self.folder}/{table}.parquet"
 
+    def paths(self, *tables: str) -> list[str]:
+        """Where each of several tables lies."""
+        return [self.path(table) for table in tables]
+
     def read(self, table: str) -> DataFrame:
         """A table, with its declared columns and types."""
         return read_parquet(self.spark, self.path(table), TABLES[table])

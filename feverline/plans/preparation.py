@@ -26,22 +26,22 @@ def rejected_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table, as the cleaning job saves it."""
-    path, output = Dataset(spark, data_dir).path, scratch_path(spark, "clean")
-    return clean.clean_reports(spark, path("outbreak_reports"), output, path("district_census")).table
+    reports, lookup = Dataset(spark, data_dir).paths("outbreak_reports", "district_census")
+    return clean.clean_reports(spark, reports, scratch_path(spark, "clean"), lookup).table
 
 
 def curate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table: clean rows of official districts, under their repaired names."""
-    path, output = Dataset(spark, data_dir).path, scratch_path(spark, "curated")
-    lookups = map(path, ("district_census", "district_spellings", "allowed_districts"))
-    return clean.curate_reports(spark, path("outbreak_reports"), output, *lookups).table
+    reports, *lookups = Dataset(spark, data_dir).paths(
+        "outbreak_reports", "district_census", "district_spellings", "allowed_districts"
+    )
+    return clean.curate_reports(spark, reports, scratch_path(spark, "curated"), *lookups).table
 
 
 def clean_every_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of all states, each with its own medians, as stored by state and year."""
-    path, output = Dataset(spark, data_dir).path, scratch_path(spark, "states")
-    job = clean.clean_every_state(spark, path("outbreak_reports"), output, path("district_census"))
-    return job.table
+    reports, lookup = Dataset(spark, data_dir).paths("outbreak_reports", "district_census")
+    return clean.clean_every_state(spark, reports, scratch_path(spark, "states"), lookup).table
 
 
 def reload_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,15 +58,17 @@ def preview_clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw reports after all corrections, additions and withdrawals."""
-    inputs = map(Dataset(spark, data_dir).path, ("outbreak_reports", "report_corrections"))
+    inputs = Dataset(spark, data_dir).paths("outbreak_reports", "report_corrections")
     return corrections.upsert_corrections(spark, *inputs, scratch_path(spark, "reports")).table
 
 
 def refresh_clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the clean table that the corrections insert, update or delete."""
-    path, output = Dataset(spark, data_dir).path, scratch_path(spark, "refresh")
-    inputs = map(path, ("outbreak_reports", "report_corrections"))
-    return corrections.refresh_clean_reports(spark, *inputs, output, path("district_census")).table
+    *inputs, lookup = Dataset(spark, data_dir).paths(
+        "outbreak_reports", "report_corrections", "district_census"
+    )
+    output = scratch_path(spark, "refresh")
+    return corrections.refresh_clean_reports(spark, *inputs, output, lookup).table
 
 
 def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:

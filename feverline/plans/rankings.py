@@ -41,5 +41,5 @@ def yearly_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_ranking_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked districts from the delivered CSV lines: load, clean, save and score."""
-    path, output = Dataset(spark, data_dir).path, scratch_path(spark, "clean")
-    return clean.rank_districts(spark, path("report_lines"), output, path("district_census")).table
+    lines, census = Dataset(spark, data_dir).paths("report_lines", "district_census")
+    return clean.rank_districts(spark, lines, scratch_path(spark, "clean"), census).table

@@ -4,50 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feverline.plans.dataset import TABLES, Dataset
+from feverline.jobs import streams
+from feverline.plans.dataset import Dataset
 from feverline.sources.scratch import scratch_path
-from feverline.streaming import forecasts, reports
-from feverline.streaming.sinks import Sink
-from feverline.streaming.sources import read_stream
-
-
-def _arriving(spark: SparkSession, data_dir: str, table: str = "outbreak_reports") -> DataFrame:
-    return read_stream(spark, Dataset(spark, data_dir).path(table), TABLES[table])
-
-
-def _new_sink(spark: SparkSession) -> Sink:
-    return Sink(scratch_path(spark, "stream"))
 
 
 def stream_enrich_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arrived report, typed and with census figures, rate and season."""
-    census = Dataset(spark, data_dir).census()
-    return reports.enrich_reports(_arriving(spark, data_dir), census, _new_sink(spark)).result()
+    reports, census = Dataset(spark, data_dir).paths("outbreak_reports", "district_census")
+    return streams.enrich_reports(spark, reports, scratch_path(spark, "stream"), census).table
 
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly reports, cases and deaths per district and disease, late reports included."""
-    return reports.monthly_totals(_arriving(spark, data_dir), _new_sink(spark)).result()
+    reports = Dataset(spark, data_dir).path("outbreak_reports")
+    return streams.monthly_totals(spark, reports, scratch_path(spark, "stream")).table
 
 
 def stream_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest report of each district and disease, and the mean of its latest four."""
-    return reports.rolling_means(_arriving(spark, data_dir), _new_sink(spark)).result()
+    reports = Dataset(spark, data_dir).path("outbreak_reports")
+    return streams.rolling_means(spark, reports, scratch_path(spark, "stream")).table
 
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrived reports that are far above what their district sent in earlier years."""
-    history = Dataset(spark, data_dir).raw()
-    return reports.surge_alerts(_arriving(spark, data_dir), history, _new_sink(spark)).result()
+    reports = Dataset(spark, data_dir).path("outbreak_reports")
+    return streams.surge_alerts(spark, reports, reports, scratch_path(spark, "stream")).table
 
 
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district risk scores over all arrived reports, with nothing filled in."""
-    census = Dataset(spark, data_dir).census()
-    return reports.risk_scores(_arriving(spark, data_dir), census, _new_sink(spark)).result()
+    reports, census = Dataset(spark, data_dir).paths("outbreak_reports", "district_census")
+    return streams.risk_scores(spark, reports, scratch_path(spark, "stream"), census).table
 
 
 def stream_forecast_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecaster's hits, misses, false alarms and pending forecasts, month by month."""
-    logged = _arriving(spark, data_dir, "forecast_log")
-    return forecasts.monitor_forecasts(logged, _new_sink(spark)).result()
+    log = Dataset(spark, data_dir).path("forecast_log")
+    return streams.monitor_forecasts(spark, log, scratch_path(spark, "stream")).table

@@ -24,7 +24,7 @@ _CSV_DIALECT = {
 }
 
 # Spark tells an empty field (null) from a quoted empty text only if its null marker is neither.
-_UNUSED_NULL_MARKER = "\ufdd0null\ufdd0"
+_UNUSED_TEXT = "\ufdd0null\ufdd0"
 
 # The names that Spark's writers leave directly inside a table's folder.
 _TABLE_ENTRY = re.compile(r"part-.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc|\w+=.*")
@@ -45,9 +45,11 @@ def read_csv(
     would read them. Files whose headers disagree with each other are an error.
     """
     files.first_data_file(spark, path)
-    text = spark.read.csv(
-        path, multiLine=True, enforceSchema=False, nullValue=_UNUSED_NULL_MARKER, **_CSV_DIALECT
-    )
+    options = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False, "nullValue": _UNUSED_TEXT}
+    text = spark.read.csv(path, **options)
+    if text.columns and text.columns[-1].endswith("\r"):
+        # Written on Windows. Detecting line ends is not the default, as it alters those in values.
+        text = spark.read.csv(path, **{**options, "lineSep": None})
     if null_tokens:
         require_columns(text, schema, path)
         text = text.select(*[null_if_token(name).alias(name) for name in schema])
