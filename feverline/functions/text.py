@@ -17,8 +17,10 @@ WHITE_SPACE = (
 # The ways in which spreadsheets and scripts write a missing value into a CSV file.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
-# One RFC 4180 field. The quantifiers are possessive so that long lines never backtrack.
-_CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+# RFC 4180 fields. The quantifiers are possessive so that long lines never backtrack.
+_IN_QUOTES, _BARE = r'(?:[^"]++|"")*+', r'[^",]*+'
+_CSV_FIELD = f'"{_IN_QUOTES}"|{_BARE}'
+_COMMA_AND_CONTENT = f',"?+((?<="){_IN_QUOTES}|{_BARE})'
 
 
 def name_key(name: ColumnOrName) -> Column:
@@ -41,14 +43,9 @@ def is_well_quoted(line: ColumnOrName) -> Column:
 
 
 def csv_fields(line: ColumnOrName) -> Column:
-    """The fields of a well-quoted CSV line, unquoted, as an array.
+    """The values in a well-quoted CSV line, as an array.
 
     `from_csv` cannot stand in: it needs the number of fields beforehand and repairs bad quoting.
     """
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})"))
-    return F.transform(fields, _unquote)
-
-
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    contents = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_CONTENT))
+    return F.transform(contents, lambda content: F.replace(content, F.lit('""'), F.lit('"')))

@@ -38,7 +38,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Every non-empty line below a header, with its report `fields` or the `reason` it has none.
+    """Every non-empty line below a header, split into `fields`, with any `reason` to reject it.
 
     Each file is read by its own header, which Spark's CSV source cannot do for a folder of files
     whose columns differ. Short lines and junk values are no reason to reject a line.
@@ -47,23 +47,20 @@ def split_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("positions").isNull(), "bad_header")
         .when(~is_well_quoted("line_text"), "bad_quoting")
-        .when(F.size("all_fields") > F.col("width"), "too_many_fields")
-    )
-    fields = F.transform("positions", lambda position: F.get("all_fields", position))
-    return (
-        lookup(body, file_layouts(lines), ["file_name"])
-        .withColumn("all_fields", csv_fields("line_text"))
-        .select(*lines.columns, reason.alias("reason"), fields.alias("fields"))
+        .when(F.size("fields") > F.col("width"), "too_many_fields")
     )
+    laid_out = lookup(body, file_layouts(lines), ["file_name"])
+    return laid_out.withColumn("fields", csv_fields("line_text")).withColumn("reason", reason)
 
 
 def accepted_reports(split: DataFrame) -> DataFrame:
     """The loadable lines of `split_lines` as raw reports, with their `line_id` and `file_name`."""
-    typed = [
-        _PARSERS[data_type](F.col("fields")[position]).alias(name)
-        for position, (name, data_type) in enumerate(REPORT_FIELDS.items())
-    ]
-    return split.where("reason IS NULL").select("line_id", "file_name", *typed)
+    texts = [f"get(fields, positions[{i}]) AS `{name}`" for i, name in enumerate(REPORT_FIELDS)]
+    return (
+        split.where("reason IS NULL")
+        .selectExpr("line_id", "file_name", *texts)
+        .withColumns({name: _PARSERS[kind](name) for name, kind in REPORT_FIELDS.items()})
+    )
 
 
 def rejected_lines(split: DataFrame) -> DataFrame:

@@ -30,15 +30,12 @@ def find_problems(
 
 
 def repeated_reports(reports: DataFrame) -> DataFrame:
-    """The reports that equal an earlier one in every field, nulls included."""
-    fields = list(REPORT_FIELDS)
-    originals = (
-        reports.groupBy(*fields)
-        .agg(F.min("record_id").alias("original_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    is_later = F.col("record_id") > F.col("original_id")
-    return lookup(reports, originals, fields, "left_semi", is_later)
+    """The reports that equal an earlier one in every field, nulls included.
+
+    Copies collapse before they are shuffled, and the join is by id, so they never meet in one task.
+    """
+    originals = reports.groupBy(*REPORT_FIELDS).agg(F.min("record_id").alias("record_id"))
+    return reports.join(originals.select("record_id"), "record_id", "left_anti")
 
 
 def _problems_of_values(reports: DataFrame) -> DataFrame:

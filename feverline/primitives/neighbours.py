@@ -90,8 +90,8 @@ def nearest_neighbours(
     ).first()
     pools = _pools(space, has_nulls)
 
-    placed = points.withColumn("curve", _z_order(space, lows, highs)).select("*", pools)
-    placed = checkpoint(_assign_leaves(placed, space, k, max(leaf_rows, k + 1)))
+    points = checkpoint(spread(points).withColumn("curve", _z_order(space, lows, highs)))
+    placed = checkpoint(_assign_leaves(points.select("*", pools), space, k, max(leaf_rows, k + 1)))
     levels = _build_tree(placed.where("member"), space, count // leaf_rows, branches)
 
     searches = (

@@ -23,10 +23,12 @@ from feverline.functions import ColumnOrName, as_column
 from feverline.primitives.joins import lookup
 from feverline.sources.scratch import checkpoint
 
-# Groups above this many rows are cut. Slices grow beyond it where there would be too many.
+# Groups above this many rows are cut. Slices grow beyond it where there would otherwise be more of
+# them than the shuffle partitions need, or more than MAX_CUTS.
 SLICE_ROWS_SETTING = "spark.feverline.sliceRows"
 DEFAULT_SLICE_ROWS = 5000
 MAX_CUTS = 8192
+_SLICES_PER_PARTITION = 16
 _SAMPLES_PER_SLICE = 32
 
 
@@ -162,17 +164,17 @@ class _Cuts:
     is_cut_group: Column
 
     def assign_slices(self, rows: DataFrame) -> DataFrame:
-        """Add each row's `_key`, and as `_slice` the number of cuts up to it (-1 if uncut)."""
+        """Add each row's `_key`, and as `_slice` the number of cuts up to that key.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self.array, passed + stride - 1)["at"] <= F.col("_key")
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        strides = [2**power for power in reversed(range(self.size.bit_length()))]
-        binary_search = F.aggregate(F.lit(strides), F.lit(0), advance)
-        return rows.withColumn("_key", self.key).withColumn(
-            "_slice", F.when(self.is_cut_group, binary_search).otherwise(-1)
-        )
+        The binary search is one projection per step: as a loop in `aggregate` it would run outside
+        the generated code, and take several times as long as the rest of the window.
+        """
+        passed, keys = F.col("_slice"), self.array["at"]
+        rows = rows.withColumns({"_key": self.key, "_slice": F.lit(0)})
+        for power in reversed(range(self.size.bit_length())):
+            reached = F.get(keys, passed + (2**power - 1)) <= F.col("_key")
+            rows = rows.withColumn("_slice", passed + F.when(reached, 2**power).otherwise(0))
+        return rows
 
 
 def _find_cuts(
@@ -187,11 +189,12 @@ def _find_cuts(
     Sampled rows are real rows, so the `before`-th sampled row before a cut has at least that many
     rows between itself and the cut. That makes it a safe `start`, and likewise for `end`.
     """
-    row_count = rows.count()
-    smallest = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    row_count, settings = rows.count(), rows.sparkSession.conf
+    smallest = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     if row_count <= smallest:
         return None
-    slice_rows = max(smallest, math.ceil(row_count / MAX_CUTS))
+    slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    slice_rows = max(smallest, math.ceil(row_count / min(slices, MAX_CUTS)))
     step = max(min(_SAMPLES_PER_SLICE, slice_rows), before, after)
 
     key = F.struct(*[as_column(term).alias(f"k{i}") for i, term in enumerate([*by, *order])])

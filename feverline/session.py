@@ -12,6 +12,7 @@ DEFAULT_SETTINGS = {
     # Lookups leave the choice between a broadcast and a skew-split shuffle to measured sizes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # No report is ever too late, so stream state grows with the districts and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
