@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,10 +33,10 @@ def parse_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_PLAIN_COUNT), number).when(text.rlike(_DECIMAL), finite(number))
 
 
-def parse_integer(text: ColumnOrName) -> Column:
-    """The text's number if it is whole and fits 32 bits, else null. `7.0` and `1e3` are whole."""
-    number = parse_number(text)
-    return F.when(number % 1 == 0, number.try_cast("int"))
+def whole_number(number: ColumnOrName) -> Column:
+    """The double as an integer if it is whole and fits 32 bits, else null."""
+    number = as_column(number)
+    return F.when(F.rint(number) == number, number.try_cast("int"))
 
 
 def round_half_even(value: ColumnOrName, places: int) -> Column:
@@ -64,3 +65,8 @@ def seeded_hash(seed: int, purpose: str, key: ColumnOrName) -> Column:
 def seeded_uniform(seed: int, purpose: str, key: ColumnOrName) -> Column:
     """`seeded_hash` as a double in [0, 1)."""
     return F.shiftrightunsigned(seeded_hash(seed, purpose, key), 11) / float(2**53)
+
+
+def null_cells(columns: Iterable[str]) -> Column:
+    """How many of the named columns are null in the row."""
+    return F.expr(" + ".join(f"int(isnull(`{name}`))" for name in columns))

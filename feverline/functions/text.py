@@ -21,14 +21,12 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 _IN_QUOTES, _BARE = r'(?:[^"]++|"")*+', r'[^",]*+'
 _CSV_FIELD = f'"{_IN_QUOTES}"|{_BARE}'
 _COMMA_AND_CONTENT = f',"?+((?<="){_IN_QUOTES}|{_BARE})'
+_NO_SEPARATOR = r'"[^"]*+"|[^",]++'
 
 
 def name_key(name: ColumnOrName) -> Column:
     """The name without outer white space and in lower case. Accents and inner spaces stay."""
-    blanks = F.lit(WHITE_SPACE)
-    # Trimming the end decodes the whole name, so it is left out where the end is not blank.
-    padded = blanks.contains(F.substring(name, -1, 1))
-    return F.lower(F.ltrim(F.when(padded, F.rtrim(name, blanks)).otherwise(as_column(name)), blanks))
+    return F.lower(F.btrim(name, F.lit(WHITE_SPACE)))
 
 
 def null_if_token(text: ColumnOrName) -> Column:
@@ -39,7 +37,15 @@ def null_if_token(text: ColumnOrName) -> Column:
 
 def is_well_quoted(line: ColumnOrName) -> Column:
     """Whether the quotes of a CSV line follow RFC 4180."""
-    return as_column(line).rlike(rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z")
+    line = as_column(line)
+    return ~line.contains('"') | line.rlike(rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z")
+
+
+def csv_field_count(line: ColumnOrName) -> Column:
+    """The number of values in a well-quoted CSV line, found without splitting it."""
+    line = as_column(line)
+    commas = F.when(line.contains('"'), F.length(F.regexp_replace(line, _NO_SEPARATOR, "")))
+    return 1 + commas.otherwise(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))))
 
 
 def csv_fields(line: ColumnOrName) -> Column:
@@ -48,4 +54,5 @@ def csv_fields(line: ColumnOrName) -> Column:
     `from_csv` cannot stand in: it needs the number of fields beforehand and repairs bad quoting.
     """
     contents = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_CONTENT))
-    return F.transform(contents, lambda content: F.replace(content, F.lit('""'), F.lit('"')))
+    unquoted = F.transform(contents, lambda content: F.replace(content, F.lit('""'), F.lit('"')))
+    return F.when(as_column(line).contains('"'), unquoted).otherwise(F.split(line, ","))

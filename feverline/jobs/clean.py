@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feverline import schemas
+from feverline.functions.numbers import null_cells
 from feverline.functions.text import name_key
 from feverline.jobs import JobResult, finish
 from feverline.jobs.ingest import load_reports
@@ -33,23 +34,26 @@ def clean_reports(
     """Clean the reports of the matching states and save them as CSV, by series and date."""
     raw = load_reports(spark, reports)
     typed = cleaning.type_reports(cleaning.filter_state(raw, state_filter)).drop("temp")
-    missing_cells = sum(F.count("*") - F.count(name) for name in typed.columns)
-    loaded_rows, (filtered_rows, missing_before), cleaned = concurrently(
-        spark,
-        raw.count,
-        typed.agg(F.count("*"), missing_cells).first,
-        lambda: cleaning.clean(raw, read_census(spark, census), state_filter),
+    typed = typed.withColumn("gaps_before", null_cells(typed.columns))
+    loaded_rows, cleaned = concurrently(
+        spark, raw.count, lambda: cleaning.complete(typed, read_census(spark, census))
+    )
+    tally = Observation()
+    cleaned = cleaned.observe(
+        tally,
+        F.count("*").alias("rows"),
+        F.sum("gaps_before").alias("before"),
+        F.sum(null_cells(schemas.CLEAN_REPORTS.keys() & typed.columns)).alias("after"),
     )
-    saved = Observation()
-    counts = F.count("*").alias("saved_rows"), missing_cells.alias("missing_cells_after")
-    write_csv(cleaned.orderBy(*cleaning.table_order()).observe(saved, *counts), output)
+    write_csv(cleaned.select(*schemas.CLEAN_REPORTS), output)
     return finish(
         "clean",
         read_csv(spark, output, schemas.CLEAN_REPORTS),
         loaded_rows=loaded_rows,
-        filtered_rows=filtered_rows,
-        missing_cells_before=missing_before,
-        **saved.get,
+        filtered_rows=tally.get["rows"],
+        missing_cells_before=tally.get["before"] or 0,
+        saved_rows=tally.get["rows"],
+        missing_cells_after=tally.get["after"] or 0,
     )
 
 
@@ -65,20 +69,26 @@ def curate_reports(
     """Clean the reports, repair district names, keep official districts and save them as CSV."""
     raw, census_table = load_reports(spark, reports), read_census(spark, census)
     names = read_spellings(spark, spellings), read_allowed_districts(spark, allowed)
-    curated = cleaning.curate(raw, census_table, *names, state_filter)
-    write_csv(curated.orderBy(*cleaning.table_order()), output)
+    _, figures = concurrently(
+        spark,
+        lambda: write_csv(cleaning.curate(raw, census_table, *names, state_filter), output),
+        lambda: _repair_figures(cleaning.filter_state(raw, state_filter), census_table, *names),
+    )
+    return finish("curate", read_csv(spark, output, schemas.CURATED_REPORTS), **figures)
+
 
-    per_district = cleaning.filter_state(raw, state_filter).groupBy("district").count()
-    per_district = checkpoint(mark_in_census(per_district, census_table))
+def _repair_figures(
+    reports: DataFrame, census: DataFrame, spellings: DataFrame, allowed: DataFrame
+) -> dict[str, int]:
+    per_district = checkpoint(mark_in_census(reports.groupBy("district").count(), census))
     before = per_district.selectExpr(
         "sum(count) AS rows_before_repair",
         "sum(count) FILTER (WHERE NOT in_census) AS rows_without_census",
     )
-    after = keep_official(per_district, *names).selectExpr(
+    after = keep_official(per_district, spellings, allowed).selectExpr(
         "sum(count) AS rows_after_repair", "count(DISTINCT district) AS districts_kept"
     )
-    figures = before.fillna(0).first().asDict() | after.fillna(0).first().asDict()
-    return finish("curate", read_csv(spark, output, schemas.CURATED_REPORTS), **figures)
+    return before.fillna(0).first().asDict() | after.fillna(0).first().asDict()
 
 
 def clean_every_state(

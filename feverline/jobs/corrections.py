@@ -15,9 +15,9 @@ from feverline.operators.corrections import (
     changed_rows,
     current_reports,
 )
+from feverline.primitives.concurrency import concurrently
 from feverline.sources import files
 from feverline.sources.lookups import read_census
-from feverline.sources.scratch import checkpoint
 from feverline.sources.stored import StoredTable
 from feverline.sources.tables import read_table, write_parquet
 
@@ -61,15 +61,19 @@ def refresh_clean_reports(
     """
     census_table = read_census(spark, census)
     table = StoredTable(spark, f"{output}/clean", schemas.ddl(schemas.CLEAN_REPORTS))
-    if table.exists():
-        old = table.read()
-    else:
-        old = clean(load_reports(spark, reports), census_table, state_filter)
 
-    corrected = upsert_corrections(spark, reports, corrections, f"{output}/reports").table
-    new = checkpoint(clean(corrected, census_table, state_filter))
+    def before() -> DataFrame:
+        if table.exists():
+            return table.read()
+        return clean(load_reports(spark, reports), census_table, state_filter)
+
+    def after() -> DataFrame:
+        corrected = upsert_corrections(spark, reports, corrections, f"{output}/reports").table
+        return clean(corrected, census_table, state_filter)
+
+    old, new = concurrently(spark, before, after)
     entry = len(files.children(spark, f"{output}/changes")) + 1
-    changes = write_parquet(changed_rows(old, new), f"{output}/changes/refresh={entry}")
-    table.replace(new)
+    with table.replacing(new) as stored:
+        changes = write_parquet(changed_rows(old, stored), f"{output}/changes/refresh={entry}")
     by_kind = dict(sorted(changes.groupBy("change").count().collect()))
     return finish("refresh", changes, changed_rows=by_kind)

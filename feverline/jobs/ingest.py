@@ -8,15 +8,17 @@ from feverline import schemas
 from feverline.errors import SchemaError
 from feverline.jobs import JobResult, finish
 from feverline.operators import ingestion
+from feverline.primitives.concurrency import concurrently
+from feverline.primitives.layout import spread
 from feverline.sources import files
 from feverline.sources.deliveries import read_lines
-from feverline.sources.scratch import scratch_path
+from feverline.sources.scratch import scratch_path, stash
 from feverline.sources.tables import write_parquet
 
 
 def quarantine_lines(spark: SparkSession, deliveries: str, output: str) -> JobResult:
     """Write only the lines that cannot be loaded, each with its reason, for senders to fix."""
-    return _quarantine(ingestion.split_lines(read_lines(spark, deliveries)), output)
+    return _quarantine(_judged_lines(spark, deliveries), output)
 
 
 def ingest_files(spark: SparkSession, deliveries: str, output: str) -> JobResult:
@@ -24,15 +26,23 @@ def ingest_files(spark: SparkSession, deliveries: str, output: str) -> JobResult
 
     Both tables are rebuilt from the deliveries, so no rerun can load a line twice.
     """
-    split = ingestion.split_lines(read_lines(spark, deliveries))
-    quarantined = _quarantine(split, f"{output}/quarantine")
-    reports = write_parquet(ingestion.accepted_reports(split), f"{output}/reports")
+    judged = _judged_lines(spark, deliveries)
+    quarantined, reports = concurrently(
+        spark,
+        lambda: _quarantine(judged, f"{output}/quarantine"),
+        lambda: write_parquet(ingestion.accepted_reports(judged), f"{output}/reports"),
+    )
     loaded = finish("ingest", reports, loaded_rows=reports.count())
     return JobResult(reports, quarantined.figures | loaded.figures)
 
 
-def _quarantine(split: DataFrame, path: str) -> JobResult:
-    rejected = write_parquet(ingestion.rejected_lines(split), path)
+def _judged_lines(spark: SparkSession, deliveries: str) -> DataFrame:
+    lines = read_lines(spark, deliveries)
+    return ingestion.judge_lines(spread(lines), stash(ingestion.file_layouts(lines)))
+
+
+def _quarantine(judged: DataFrame, path: str) -> JobResult:
+    rejected = write_parquet(ingestion.rejected_lines(judged), path)
     by_reason = dict(sorted(rejected.groupBy("reason").count().collect()))
     return finish("quarantine", rejected, rejected_lines=by_reason)
 

@@ -14,7 +14,7 @@ from feverline.functions.numbers import seeded_hash
 from feverline.ml import DEFAULT_SEED
 from feverline.ml.sampling import class_counts
 from feverline.primitives.joins import lookup
-from feverline.primitives.layout import fixed_layout
+from feverline.primitives.layout import MIN_TASKS, TASK_ROWS, fixed_layout
 from feverline.schemas import SERIES
 from feverline.sources.scratch import checkpoint
 
@@ -43,7 +43,8 @@ def score_with_boosted_trees(
     history = [f"{name}_{figure}" for name in _GROUPINGS for figure in ("reports", "rate")]
     assembler = VectorAssembler(inputCols=[*numeric, *history], outputCol="features")
     encoded = assembler.transform(with_history(rows, counts[1] / sum(counts.values()), seed))
-    encoded = checkpoint(fixed_layout(checkpoint(encoded.drop(*history)), ["record_id"]))
+    tasks = max(MIN_TASKS, sum(counts.values()) // TASK_ROWS)
+    encoded = checkpoint(fixed_layout(encoded.drop(*history), ["record_id"], tasks))
     learner = GBTClassifier(
         labelCol="surge", maxIter=trees, maxDepth=max_depth, stepSize=0.2, seed=seed
     )

@@ -14,7 +14,7 @@ from feverline.ml.features import FeatureTable, with_level_values
 from feverline.primitives.joins import lookup
 from feverline.primitives.ordering import top
 from feverline.schemas import SERIES
-from feverline.sources.scratch import checkpoint
+from feverline.sources.scratch import stash
 
 MAX_PLAIN_WIDTH = 2048
 _FREQUENT_LEVELS = 128
@@ -64,7 +64,7 @@ class Encoder:
             .withColumn("slots", slots.cast("array<int>"))
             .drop("ranking")
         )
-        return cls(checkpoint(features), table.numeric, first_shared + len(SERIES) * digits * base)
+        return cls(stash(features), table.numeric, first_shared + len(SERIES) * digits * base)
 
     def with_slots(self, rows: DataFrame) -> DataFrame:
         """Add the `slots` that a row's district and disease set. An unknown level sets none."""

@@ -12,9 +12,11 @@ from feverline.ml import DEFAULT_SEED, evaluation, forest
 from feverline.ml.boosting import score_with_boosted_trees
 from feverline.ml.encoding import Encoder
 from feverline.ml.features import BASIC_FEATURES, EXTENDED_FEATURES, prepare_features
-from feverline.ml.forest import ForestShape, SurgeModel
+from feverline.ml.forest import SurgeModel
+from feverline.ml.growing import ForestShape
 from feverline.ml.sampling import TEST_SHARE, stratified_split
 from feverline.operators.surges import SENSITIVE_RULE, label_surges
+from feverline.primitives.layout import spread
 from feverline.primitives.ordering import first_per_group
 from feverline.schemas import SERIES
 from feverline.sources.scratch import checkpoint
@@ -47,7 +49,7 @@ def oversampled_forest(
 ) -> Experiment:
     """The standard model: a forest on the basic features, with synthetic surges in training."""
     table = prepare_features(label_surges(reports))
-    rows = checkpoint(stratified_split(table.rows, test_share, seed))
+    rows = checkpoint(spread(stratified_split(table.examples, test_share, seed)))
     model = forest.fit_oversampled(_training(rows), Encoder.of(table), shape, seed)
     return Experiment(model.score(rows), model)
 
@@ -63,7 +65,7 @@ def tuned_forest(
     The threshold is the one with the best F1 on the test rows, which flatters their F1 a little.
     """
     table = prepare_features(label_surges(reports, SENSITIVE_RULE), EXTENDED_FEATURES)
-    rows = checkpoint(stratified_split(table.rows, test_share, seed))
+    rows = checkpoint(spread(stratified_split(table.examples, test_share, seed)))
     model = forest.fit_weighted(_training(rows), Encoder.of(table), shape, seed)
     scored = model.score(rows)
     best = evaluation.threshold_trials(Experiment(scored).held_out).where("chosen").first()
@@ -75,7 +77,7 @@ def boosted_trees(
 ) -> Experiment:
     """Gradient-boosted trees on the labels and split of `oversampled_forest`."""
     table = prepare_features(label_surges(reports))
-    rows = checkpoint(stratified_split(table.rows, test_share, seed))
+    rows = checkpoint(spread(stratified_split(table.examples, test_share, seed)))
     return Experiment(score_with_boosted_trees(rows, table.numeric, seed=seed))
 
 
@@ -96,7 +98,7 @@ def backtest(
     in_training = month < latest - test_months
     table = prepare_features(label_surges(reports, baseline=in_training))
     split = F.when(in_training, "train").otherwise("test")
-    rows = checkpoint(table.rows.where(month < latest).withColumn("split", split))
+    rows = checkpoint(spread(table.examples.where(month < latest).withColumn("split", split)))
     model = forest.fit_weighted(_training(rows), Encoder.of(table), shape, seed)
     return Experiment(model.score(rows), model)
 

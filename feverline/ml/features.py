@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from feverline.primitives.joins import lookup
 from feverline.primitives.ordering import number_rows
 from feverline.schemas import SERIES, available_columns
-from feverline.sources.scratch import checkpoint
+from feverline.sources.scratch import checkpoint, stash
 
 BASIC_FEATURES = ("temp_celsius", "rainfall_mm", "leaf_area_index", "mon", "cases")
 EXTENDED_FEATURES = (*BASIC_FEATURES, "cases_4wk_avg", "density_per_sqkm")
@@ -20,28 +21,48 @@ INDICATOR_COLUMNS = tuple(f"{name}_feature" for name in SERIES)
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """Labelled examples and the list of their features.
+    """Stored, labelled reports, seen as examples and as the list of their features."""
 
-    Indicators are never laid out as columns, since there are as many as there are districts. A row
-    has the numbers of the two that are 1, as `district_feature` and `disease_feature`.
+    labelled: DataFrame
+    numeric: tuple[str, ...]
 
-    `features` has every feature's `number`, from 0, and its name as `feature`. An indicator also has
-    its `source` column, its `level` there, and the number of `reports` with that level.
-    """
+    @property
+    def examples(self) -> DataFrame:
+        """The reports that have every numeric feature."""
+        return self.labelled.dropna(subset=self.numeric)
 
-    rows: DataFrame
-    numeric: tuple[str, ...]
-    features: DataFrame
-    size: int
+    @property
+    def rows(self) -> DataFrame:
+        """The `examples`, `with_indicators`."""
+        return with_indicators(self.examples, self.features)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        """Every feature's `number`, from 0, and its name as `feature`.
+
+        An indicator also has its `source` column, its `level` there, and that level's `reports`.
+        """
+        return stash(_list_features(self.labelled, self.numeric))
+
+    @cached_property
+    def size(self) -> int:
+        """The number of features."""
+        return self.features.count()
 
 
 def prepare_features(labelled: DataFrame, numeric: Sequence[str] = BASIC_FEATURES) -> FeatureTable:
-    """Number the features, and keep the reports that have every numeric feature of the table."""
+    """The feature table of labelled reports, with those of the numeric features that they have."""
     numeric = tuple(available_columns(labelled, numeric))
-    labelled = checkpoint(labelled.select("record_id", *SERIES, "date", *numeric, "surge"))
-    features = checkpoint(_list_features(labelled, numeric))
-    rows = with_level_values(labelled.dropna(subset=numeric), features, "number", "feature")
-    return FeatureTable(rows, numeric, features, features.count())
+    needed = labelled.select("record_id", *SERIES, "date", *numeric, "surge")
+    return FeatureTable(checkpoint(needed), numeric)
+
+
+def with_indicators(rows: DataFrame, features: DataFrame) -> DataFrame:
+    """Add the numbers of a row's two indicators that are 1: `district_feature`, `disease_feature`.
+
+    Indicators are never laid out as columns, since there are as many as there are districts.
+    """
+    return with_level_values(rows, features, "number", "feature")
 
 
 def with_level_values(rows: DataFrame, features: DataFrame, value: str, suffix: str) -> DataFrame:

@@ -1,0 +1,90 @@
+"""Growing a random forest with Spark's learner, at a cost that suits any number of examples.
+
+The learner walks every example down every tree once per level. A tree of bounded depth has a bounded
+number of leaves, so beyond some number of examples that work buys nothing. Larger tables are dealt
+at random into shares, and each share grows its own part of the forest (Chawla et al., "Learning
+ensembles from bites", JMLR 2004). Every example is still learned from, by fewer trees.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feverline.functions.numbers import seeded_hash
+from feverline.primitives.concurrency import concurrently
+from feverline.primitives.layout import MIN_TASKS, TASK_ROWS, fixed_layout
+from feverline.sources.scratch import checkpoint, stash
+
+# Tells Spark that there are two classes, even if the training rows show only one.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+
+class ForestShape(NamedTuple):
+    """The size of a forest and of its trees, and how its examples are dealt out.
+
+    There are at most `max_shares` shares, of at least `min_share_rows` examples on average. With a
+    single share this is the classical forest, in which every tree draws from all examples.
+    """
+
+    trees: int
+    max_depth: int
+    min_leaf_rows: int
+    min_share_rows: int = 15_000
+    max_shares: int = 25
+
+
+def grow_forest(
+    examples: DataFrame, keys: Sequence[str], vector: Column, shape: ForestShape, seed: int
+) -> RandomForestClassificationModel | None:
+    """Learn `surge` from examples with a `weight` and unique `keys`; None if there are none.
+
+    The forest depends only on the set of examples and the seed, not on the cluster.
+    """
+    spark, examples = examples.sparkSession, checkpoint(examples)
+    if not (count := examples.count()):
+        return None
+    shares = max(1, min(count // shape.min_share_rows, shape.max_shares, shape.trees))
+    tasks_per_share = max(math.ceil(MIN_TASKS / shares), count // (shares * TASK_ROWS))
+    task = F.pmod(seeded_hash(seed, "share", F.struct(*keys)), F.lit(shares * tasks_per_share))
+    encoded = examples.repartitionById(shares * tasks_per_share, task.cast("int")).select(
+        *keys, vector.alias("features"), "surge", "weight", (task % shares).alias("share")
+    )
+    encoded = stash(encoded, partition_by=["share"])
+
+    def grow_share(number: int) -> RandomForestClassificationModel:
+        own = encoded.where(F.col("share") == number).withMetadata("surge", _TWO_CLASSES)
+        learner = RandomForestClassifier(
+            labelCol="surge",
+            weightCol="weight",
+            numTrees=len(range(number, shape.trees, shares)),
+            maxDepth=shape.max_depth,
+            minInstancesPerNode=shape.min_leaf_rows,
+            featureSubsetStrategy="sqrt",
+            seed=seed + number,
+        )
+        return learner.fit(fixed_layout(own, keys, tasks_per_share))
+
+    return _unite(spark, concurrently(spark, *[partial(grow_share, n) for n in range(shares)]))
+
+
+def _unite(
+    spark: SparkSession, parts: Sequence[RandomForestClassificationModel]
+) -> RandomForestClassificationModel:
+    """One ordinary Spark model with all trees of the parts, built by its JVM constructor.
+
+    It also leaves the parts' training summaries behind, which would travel to every scoring task.
+    """
+    package = spark._jvm.org.apache.spark.ml.classification
+    trees = [tree for part in parts for tree in part._java_obj.trees()]
+    gateway = spark.sparkContext._gateway
+    array = gateway.new_array(package.DecisionTreeClassificationModel, len(trees))
+    array[:] = trees
+    united = package.RandomForestClassificationModel(parts[0].uid, array, parts[0].numFeatures, 2)
+    return RandomForestClassificationModel(united.set(united.numTrees(), len(trees)))

@@ -23,6 +23,7 @@ from feverline.primitives.joins import lookup
 from feverline.primitives.ordering import SlidingWindow, nulls_last, top
 from feverline.primitives.quantiles import column_medians, group_medians
 from feverline.schemas import SERIES
+from feverline.sources.scratch import stash
 
 DEFAULT_STATE_FILTER = "Tamil"
 CLIMATE = ("temp_celsius", "rainfall_mm", "leaf_area_index")
@@ -97,11 +98,14 @@ def fill_counts(typed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def fill_missing(typed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """`fill_counts`, and fill each climate column with its median, overall or `within` groups."""
-    filled, medians = concurrently(
-        typed.sparkSession,
-        lambda: fill_counts(typed, within),
-        lambda: group_medians(typed, within, CLIMATE) if within else column_medians(typed, CLIMATE),
-    )
+
+    def climate_medians() -> DataFrame | dict[str, float]:
+        if within:
+            return stash(group_medians(typed, within, CLIMATE))
+        return column_medians(typed, CLIMATE)
+
+    spark = typed.sparkSession
+    filled, medians = concurrently(spark, lambda: fill_counts(typed, within), climate_medians)
     if not within:
         return filled.fillna(medians)
     return (
@@ -151,7 +155,10 @@ def add_rolling_mean(reports: DataFrame, window: SlidingWindow | None = None) ->
 
 
 def complete(typed: DataFrame, census: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Run every step that follows typing. Medians and series never reach across `within` groups."""
+    """Run every step that follows typing. Medians and series never reach across `within` groups.
+
+    The rows come sorted by those groups and then in `table_order`.
+    """
     enriched, window = concurrently(
         typed.sparkSession,
         lambda: fill_and_enrich(typed, census, within),
@@ -161,7 +168,7 @@ def complete(typed: DataFrame, census: DataFrame, within: Sequence[str] = ()) ->
 
 
 def clean(raw: DataFrame, census: DataFrame, state_filter: str = DEFAULT_STATE_FILTER) -> DataFrame:
-    """The clean table: one row for every raw report of the matching states."""
+    """The clean table: one row for every raw report of the matching states, in `table_order`."""
     typed = type_reports(filter_state(raw, state_filter))
     return complete(typed, census).select(*schemas.CLEAN_REPORTS)
 

@@ -25,23 +25,28 @@ def official_names(allowed: DataFrame) -> DataFrame:
     return allowed.select("district").dropna().distinct()
 
 
+def accepted_spellings(spellings: DataFrame, allowed: DataFrame) -> DataFrame:
+    """Each `district` text that is an allowed name once repaired, with that name as `_official`."""
+    written = allowed.select("district").union(spellings.select("spelling")).dropna().distinct()
+    repaired = repair_spellings(written.withColumn("_written", F.col("district")), spellings)
+    accepted = lookup(repaired, official_names(allowed), ["district"], "left_semi")
+    return accepted.selectExpr("_written AS district", "district AS _official")
+
+
 def keep_official(rows: DataFrame, spellings: DataFrame, allowed: DataFrame) -> DataFrame:
-    """Repair the spellings, and keep the rows whose district is then exactly an allowed name."""
-    repaired = repair_spellings(rows, spellings)
-    return lookup(repaired, official_names(allowed), ["district"], "left_semi")
+    """Repair the spellings, and keep the rows whose district is then exactly an allowed name.
+
+    The two lists are combined first, so that the rows go through a single join.
+    """
+    official = lookup(rows, accepted_spellings(spellings, allowed), ["district"], "inner")
+    return official.withColumn("district", F.col("_official")).drop("_official")
 
 
 def unknown_spellings(reports: DataFrame, spellings: DataFrame, allowed: DataFrame) -> DataFrame:
     """Each district text (`spelling`) that `keep_official` drops, with its number of `reports`."""
-    written = (
-        reports.dropna(subset=["district"])
-        .groupBy("district")
-        .agg(F.count("*").alias("reports"))
-        .withColumn("spelling", F.col("district"))
-    )
-    repaired = repair_spellings(written, spellings)
-    unknown = lookup(repaired, official_names(allowed), ["district"], "left_anti")
-    return unknown.select("spelling", "reports")
+    written = reports.dropna(subset=["district"]).groupBy("district").count()
+    unknown = lookup(written, accepted_spellings(spellings, allowed), ["district"], "left_anti")
+    return unknown.selectExpr("district AS spelling", "count AS reports")
 
 
 def suggest_spellings(reports: DataFrame, spellings: DataFrame, allowed: DataFrame) -> DataFrame:

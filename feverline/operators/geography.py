@@ -57,7 +57,7 @@ def district_regions(typed: DataFrame, regions: int = 8, seed: int = 42) -> Data
     located = with_district_key(typed.dropna(subset=["district", *LOCATION]))
     totals = located.groupBy("district_key").agg(total("cases").alias("total_cases"))
     districts = group_medians(located, ["district_key"], LOCATION).join(totals, "district_key")
-    districts = checkpoint(fixed_layout(checkpoint(districts), ["district_key"], min_partitions=1))
+    districts = checkpoint(fixed_layout(checkpoint(districts), ["district_key"]))
 
     wanted = districts.select(*LOCATION).distinct().limit(regions).count()
     centres = _settle(districts, _first_centres(districts, wanted, seed), wanted)

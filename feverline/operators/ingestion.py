@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feverline.functions.numbers import parse_integer, parse_number
-from feverline.functions.text import csv_fields, is_well_quoted, null_if_token
+from feverline.functions.numbers import parse_number, whole_number
+from feverline.functions.text import csv_field_count, csv_fields, is_well_quoted, null_if_token
 from feverline.primitives.joins import lookup
 from feverline.schemas import REPORT_FIELDS
 
-_PARSERS = {"string": null_if_token, "double": parse_number, "int": parse_integer}
+_NUMBER_FIELDS = [name for name, kind in REPORT_FIELDS.items() if kind != "string"]
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
@@ -37,8 +37,8 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Every non-empty line below a header, split into `fields`, with any `reason` to reject it.
+def judge_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Every non-empty line below a header, with its `file_layouts` row and any `reason` to reject it.
 
     Each file is read by its own header, which Spark's CSV source cannot do for a folder of files
     whose columns differ. Short lines and junk values are no reason to reject a line.
@@ -47,23 +47,32 @@ def split_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("positions").isNull(), "bad_header")
         .when(~is_well_quoted("line_text"), "bad_quoting")
-        .when(F.size("fields") > F.col("width"), "too_many_fields")
+        .when(csv_field_count("line_text") > F.col("width"), "too_many_fields")
     )
-    laid_out = lookup(body, file_layouts(lines), ["file_name"])
-    return laid_out.withColumn("fields", csv_fields("line_text")).withColumn("reason", reason)
+    return lookup(body, layouts, ["file_name"]).withColumn("reason", reason)
 
 
-def accepted_reports(split: DataFrame) -> DataFrame:
-    """The loadable lines of `split_lines` as raw reports, with their `line_id` and `file_name`."""
-    texts = [f"get(fields, positions[{i}]) AS `{name}`" for i, name in enumerate(REPORT_FIELDS)]
+def accepted_reports(judged: DataFrame) -> DataFrame:
+    """The loadable lines of `judge_lines` as raw reports, with their `line_id` and `file_name`."""
+    texts = {name: F.expr(f"get(fields, positions[{i}])") for i, name in enumerate(REPORT_FIELDS)}
+
+    def value(name: str) -> Column:
+        if name not in _NUMBER_FIELDS:
+            return null_if_token(texts[name])
+        number = F.col("numbers")[_NUMBER_FIELDS.index(name)]
+        return whole_number(number) if REPORT_FIELDS[name] == "int" else number
+
+    # One parser over an array: nine in a row make a method too long for the JVM to compile.
+    numbers = F.transform(F.array(*[texts[name] for name in _NUMBER_FIELDS]), parse_number)
     return (
-        split.where("reason IS NULL")
-        .selectExpr("line_id", "file_name", *texts)
-        .withColumns({name: _PARSERS[kind](name) for name, kind in REPORT_FIELDS.items()})
+        judged.where("reason IS NULL")
+        .withColumn("fields", csv_fields("line_text"))
+        .withColumn("numbers", numbers)
+        .select("line_id", "file_name", *[value(name).alias(name) for name in REPORT_FIELDS])
     )
 
 
-def rejected_lines(split: DataFrame) -> DataFrame:
-    """The other lines of `split_lines`, unchanged and with their reason."""
-    rejected = split.where("reason IS NOT NULL")
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """The other lines of `judge_lines`, unchanged and with their reason."""
+    rejected = judged.where("reason IS NOT NULL")
     return rejected.select("line_id", "file_name", "line_no", "reason", "line_text")

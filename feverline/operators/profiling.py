@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions.aggregates import mean, total
-from feverline.functions.numbers import finite, parse_number, round_half_even
+from feverline.functions.numbers import finite, null_cells, parse_number, round_half_even
 from feverline.functions.units import kelvin_to_celsius
 from feverline.operators.cleaning import DEFAULT_STATE_FILTER, parse_measures, state_matches
 from feverline.primitives.ordering import descending, number_rows, top
 from feverline.primitives.quantiles import column_quantiles
-from feverline.schemas import REPORT_FIELDS
+from feverline.schemas import REPORT_FIELDS, SERIES
 
 MEASURES = ("cases", "deaths", "temp", "preci", "lai")
 QUARTILE_PERCENTS = (25, 50, 75)
@@ -21,23 +21,39 @@ QUARTILE_PERCENTS = (25, 50, 75)
 
 def overview(raw: DataFrame) -> DataFrame:
     """A single row: the size, coverage and totals of the table, and its missing cells."""
-    missing = sum(F.count("*") - F.count(name) for name in REPORT_FIELDS)
-    return parse_measures(raw).agg(
-        F.count("*").alias("records"),
+    return _series_tallies(raw).agg(
+        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
         F.count_distinct("state_ut").alias("states"),
         *_coverage(),
         total("cases").alias("total_cases"),
         total("deaths").alias("total_deaths"),
-        missing.alias("missing_cells"),
+        F.coalesce(F.sum("missing_cells"), F.lit(0)).alias("missing_cells"),
     )
 
 
 def state_overview(raw: DataFrame, state_filter: str = DEFAULT_STATE_FILTER) -> DataFrame:
     """The size and coverage of each spelling of a state, and whether the state filter keeps it."""
+    kept = state_matches(state_filter).alias("kept")
     return (
-        raw.dropna(subset=["state_ut"])
+        _series_tallies(raw.dropna(subset=["state_ut"]))
         .groupBy("state_ut")
-        .agg(state_matches(state_filter).alias("kept"), F.count("*").alias("records"), *_coverage())
+        .agg(kept, F.sum("records").alias("records"), *_coverage())
+    )
+
+
+def _series_tallies(raw: DataFrame) -> DataFrame:
+    """Totals per state and series. Spark copies each row once per distinct count, so these go first."""
+    return (
+        parse_measures(raw)
+        .groupBy("state_ut", *SERIES)
+        .agg(
+            F.count("*").alias("records"),
+            F.min("year").alias("min_year"),
+            F.max("year").alias("max_year"),
+            F.sum("cases").alias("cases"),
+            F.sum("deaths").alias("deaths"),
+            F.sum(null_cells(REPORT_FIELDS)).alias("missing_cells"),
+        )
     )
 
 
@@ -45,8 +61,8 @@ def _coverage() -> list[Column]:
     return [
         F.count_distinct("district").alias("districts"),
         F.count_distinct("disease").alias("diseases"),
-        F.min("year").alias("min_year"),
-        F.max("year").alias("max_year"),
+        F.min("min_year").alias("min_year"),
+        F.max("max_year").alias("max_year"),
     ]
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions.dates import date_from_parts
-from feverline.functions.numbers import parse_number
+from feverline.functions.numbers import null_cells, parse_number
 from feverline.operators import cleaning
 from feverline.operators.census import mark_in_census
 from feverline.operators.districts import keep_official, unknown_spellings
@@ -40,11 +40,11 @@ def repeated_reports(reports: DataFrame) -> DataFrame:
 
 def _problems_of_values(reports: DataFrame) -> DataFrame:
     checks = {
-        "missing_key": _null_cells(["state_ut", "district", "disease"]) > 0,
+        "missing_key": null_cells(["state_ut", "district", "disease"]) > 0,
         "missing_cases": F.col("cases").isNull(),
         "bad_cases": F.col("cases").isNotNull() & parse_number("cases").isNull(),
         "bad_date": date_from_parts("year", "mon", "day").isNull(),
-        "missing_climate": _null_cells(["preci", "lai", "temp"]) > 0,
+        "missing_climate": null_cells(["preci", "lai", "temp"]) > 0,
     }
     problems = F.array(*[F.when(applies, problem) for problem, applies in checks.items()])
     return reports.select("record_id", F.explode(problems).alias("problem")).dropna()
@@ -82,7 +82,7 @@ def audit_cleaning(
 
     def tally(stage: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return rows.groupBy(F.lit(stage).alias("stage"), "district").agg(
-            F.count("*").alias("records"), F.sum(_null_cells(columns)).alias("missing_cells")
+            F.count("*").alias("records"), F.sum(null_cells(columns)).alias("missing_cells")
         )
 
     tallies = (
@@ -107,7 +107,3 @@ def audit_cleaning(
         "VALUES ('raw', 1), ('filtered', 2), ('typed', 3), ('filled', 4), ('curated', 5)"
     ).toDF("stage", "stage_no")
     return stages.join(totals, "stage", "left").fillna(0).orderBy("stage_no")
-
-
-def _null_cells(columns: Sequence[str]) -> Column:
-    return sum(F.col(name).isNull().cast("int") for name in columns)

@@ -14,7 +14,7 @@ from feverline.operators.surges import label_surges
 from feverline.plans.dataset import Dataset
 from feverline.schemas import SERIES
 from feverline.sources.scratch import scratch_path
-from feverline.sources.tables import write_csv
+from feverline.sources.tables import write_parquet
 
 
 def _features(spark: SparkSession, data_dir: str) -> FeatureTable:
@@ -39,7 +39,7 @@ def surge_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples, split 80/20 into training and test rows with the same share of surges."""
-    split = sampling.stratified_split(_features(spark, data_dir).rows)
+    split = sampling.stratified_split(_features(spark, data_dir).examples)
     return split.select("record_id", "surge", "split")
 
 
@@ -65,7 +65,7 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 def surge_model_smote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of the standard forest, from the job that trains, evaluates and saves it."""
     clean, output = scratch_path(spark, "clean"), scratch_path(spark, "model")
-    write_csv(Dataset(spark, data_dir).cleaned(), clean)
+    write_parquet(Dataset(spark, data_dir).cleaned(), clean)
     return training.train_standard_model(spark, clean, output).table.drop("threshold")
 
 
@@ -73,7 +73,7 @@ def surge_model_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of the class-weighted forest on curated reports, at its best threshold."""
     data = Dataset(spark, data_dir)
     curated, output = scratch_path(spark, "curated"), scratch_path(spark, "model")
-    write_csv(curate(data.raw(), data.census(), *data.names()), curated)
+    write_parquet(curate(data.raw(), data.census(), *data.names()), curated)
     return training.train_tuned_model(spark, curated, output).table
 
 

@@ -16,6 +16,6 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     One job's last, small stage then no longer leaves the cluster idle. The steps keep the caller's
     job group and tags, so cancelling the caller's jobs cancels theirs.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(2 * spark.sparkContext.defaultParallelism) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in started]

@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+# A learner gets a task for every so many rows, and at least so many tasks.
+TASK_ROWS = 100_000
+MIN_TASKS = 8
+
 
 def spread(stored: DataFrame) -> DataFrame:
     """Give every core a share of stored rows that are few in bytes but costly to work on.
 
-    Spark sizes tasks by bytes alone. Rows that already fill the cluster are left as they are.
+    Spark sizes tasks by bytes alone, and a small file is often a single block, which one task reads
+    however the file is split. Rows that already make several tasks per core are left as they are.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < 3 * cores else stored
 
 
-def fixed_layout(
-    stored: DataFrame, keys: Sequence[str], min_partitions: int = 8, partition_rows: int = 100_000
-) -> DataFrame:
+def fixed_layout(stored: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Partition and sort stored rows by their unique keys, in a way that depends on them alone.
 
     Spark's learners seed their random draws per partition, so a seed repeats a model only if the
     layout repeats too, whatever the cluster and the input files.
     """
-    partitions = max(min_partitions, math.ceil(stored.count() / partition_rows))
+    partitions = partitions or stored.count() // TASK_ROWS + 1
     return stored.repartition(partitions, *keys).sortWithinPartitions(*keys)

@@ -5,9 +5,9 @@ null, and 2 otherwise. So a row's neighbours lie in a few *pools* (the rows with
 no value, with any value) and are among the numerically nearest in each.
 
 Every pool is sorted along a Z-order curve, cut into small leaves and covered by a tree of bounding
-boxes (a packed R-tree; Kamel and Faloutsos, CIKM 1993). The leaf at a row's own place on the curve
-gives a radius that surely holds its neighbours. The row then descends the tree, one join for each
-level, into just those boxes that the radius touches.
+boxes (a packed R-tree; Kamel and Faloutsos, CIKM 1993). The rows beside a row on the curve give a
+radius that surely holds its neighbours. The row then descends the tree, one join for each level,
+into just those boxes that the radius touches.
 
 Inside this module a row is its `id`, its numeric axes `x0`, `x1`, ... and its categories `c0`, ...
 """
@@ -15,21 +15,24 @@ Inside this module a row is its `id`, its numeric axes `x0`, `x1`, ... and its c
 from __future__ import annotations
 
 import itertools
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feverline.primitives.concurrency import concurrently
 from feverline.primitives.joins import lookup
 from feverline.primitives.layout import spread
-from feverline.primitives.ordering import first_per_group, running_totals
-from feverline.sources.scratch import checkpoint
+from feverline.primitives.ordering import first_per_group
+from feverline.sources.scratch import checkpoint, stash
 
 LEAF_ROWS = 32
-BRANCHES = 32
-_CURVE_BITS = 48
+BRANCHES = 40
+# A row's first radius comes from this many members on either side of it on the curve.
+_CURVE_REACH = 64
 
 
 @dataclass(frozen=True)
@@ -82,40 +85,48 @@ def nearest_neighbours(
     space = _Space([f"x{i}" for i in range(len(numeric))], [f"c{i}" for i in range(len(categorical))])
     doubles = [F.col(name).cast("double") for name in numeric]
     points = checkpoint(rows.select(id_column, *doubles, *categorical).toDF(*space.columns))
-    count, lows, highs, has_nulls = points.agg(
+    crowds = points.groupBy(*space.axes).count().where(F.col("count") > k + 1)
+    extent = points.agg(
         F.count("*"),
         F.array(*[F.coalesce(F.min(x), F.lit(0.0)) for x in space.axes]),
         F.array(*[F.coalesce(F.max(x), F.lit(0.0)) for x in space.axes]),
         F.array(*[F.bool_or(F.isnull(c)) for c in space.categories]),
-    ).first()
-    pools = _pools(space, has_nulls)
-
-    points = checkpoint(spread(points).withColumn("curve", _z_order(space, lows, highs)))
-    placed = checkpoint(_assign_leaves(points.select("*", pools), space, k, max(leaf_rows, k + 1)))
-    levels = _build_tree(placed.where("member"), space, count // leaf_rows, branches)
+    )
+    spark = rows.sparkSession
+    (count, lows, highs, has_nulls), no_crowds = concurrently(spark, extent.first, crowds.isEmpty)
 
-    searches = (
-        _radii(placed.where("NOT member"), levels[0], space, k)
-        .select("*", pools, F.lit(0).cast("long").alias("node"))
-        .where("penalty <= radius")
+    pools = _pools(space, has_nulls)
+    points = points.withColumn("curve", _z_order(space, lows, highs))
+    if no_crowds:
+        pooled = points.select("*", pools)
+    else:
+        pooled = _thin_crowds(checkpoint(points), stash(crowds), pools, space, k)
+    placed = checkpoint(_walk_curve(pooled.where("penalty IS NOT NULL"), space, k))
+    radii = placed.groupBy(*space.columns).agg(F.expr("min(reach + penalty) AS radius"))
+    levels, radii = concurrently(
+        spark,
+        lambda: _build_tree(placed.where("member"), space, count, leaf_rows, branches),
+        lambda: checkpoint(radii),
     )
+
+    root = F.lit(0).cast("long").alias("node")
+    searches = spread(radii).select("*", pools, root).where("penalty <= radius")
     touches_box = F.expr(f"{space.to_box} + penalty <= radius")
     for nodes in reversed(levels):
         searches = searches.selectExpr(*space.columns, "radius", "pool", "penalty", "node AS parent")
         searches = lookup(searches, nodes, ["pool", "parent"], "inner", touches_box)
 
-    found = (
+    # A neighbour that was found in several pools takes one rank.
+    rank = F.dense_rank().over(Window.partitionBy("id").orderBy("squared", "other_id"))
+    return (
         searches.withColumn("other", F.explode("members"))
         .withColumn("squared", F.expr(f"{space.to_other} + {space.penalty_to_other}"))
         .where("squared <= radius AND other.id != id")
         .selectExpr("id", "other.id AS other_id", "squared")
+        .select("id", rank.alias("rank"), "other_id", F.sqrt("squared"))
+        .where(F.col("rank") <= k)
         .distinct()
-    )
-    return first_per_group(found, ["id"], ["squared", "other_id"], k, "neighbour_rank").select(
-        F.col("id").alias(id_column),
-        "neighbour_rank",
-        F.col("other_id").alias(f"neighbour_{id_column}"),
-        F.sqrt("squared").alias("distance"),
+        .toDF(id_column, "neighbour_rank", f"neighbour_{id_column}", "distance")
     )
 
 
@@ -138,67 +149,84 @@ def _pools(space: _Space, has_nulls: Sequence[bool]) -> Column:
 
 
 def _z_order(space: _Space, lows: Sequence[float], highs: Sequence[float]) -> Column:
-    """A key that sorts nearby rows together: their interleaved bits, as a few whole numbers."""
-    width = max(high - low for low, high in zip(lows, highs)) or 1.0
-    axes = space.axes[:62]
-    word_bits, padding = 62 // len(axes), "0" * (len(axes) - 1)
+    """A key that sorts nearby rows together: the interleaved bits of their places on each axis."""
+    origin, width = np.array(lows), max(np.subtract(highs, lows)) or 1.0
 
-    def spaced_bits(axis: int, shift: int) -> str:
-        share = f"({axes[axis]} - double('{lows[axis]}')) / double('{width}')"
-        step = f"try_cast({share} * {2**_CURVE_BITS - 1} AS bigint)"
-        bits = f"bin(shiftright({step}, {shift}) & {2**word_bits - 1})"
-        spaced = f"replace(replace({bits}, '0', '{padding}0'), '1', '{padding}1')"
-        return f"shiftleft(bigint(conv({spaced}, 2, 10)), {axis})"
+    def interleave(*axes: pa.Array) -> pa.Array:
+        shares = np.nan_to_num((np.column_stack(axes) - origin) / width)
+        places = (shares * (2**48 - 1)).astype(">u8")
+        bits = np.unpackbits(places[:, :, None].view(np.uint8)[:, :, 2:], axis=2)
+        keys = np.packbits(bits.transpose(0, 2, 1).reshape(len(places), -1), axis=1)
+        return pa.array(map(bytes, keys), pa.binary())
 
-    shifts = reversed(range(0, _CURVE_BITS, word_bits))
-    words = [" + ".join(spaced_bits(axis, shift) for axis in range(len(axes))) for shift in shifts]
-    return F.array(*map(F.expr, words))
+    return F.arrow_udf(interleave, "binary")(*space.axes)
 
 
-def _assign_leaves(placed: DataFrame, space: _Space, k: int, leaf_rows: int) -> DataFrame:
-    """Give a leaf (`node`) to each pool's members and, in rows of their own, to its searchers.
+def _thin_crowds(
+    points: DataFrame, crowds: DataFrame, pools: Column, space: _Space, k: int
+) -> DataFrame:
+    """Each row in each of its pools. At a position in `crowds` only k + 1 rows are members.
 
-    Of the members at one position only k + 1 are kept, since no search can need more. That keeps a
-    mass of copies from filling leaves which every nearby search would have to open.
+    No search can need more, and a mass of copies would fill leaves that every nearby search opens.
     """
-    members = first_per_group(placed.where("member"), ["pool", *space.axes], ["id"], k + 1, "copy")
-    searchers = placed.where("penalty IS NOT NULL").withColumn("member", F.lit(False))
-    counted = running_totals(
-        members.drop("copy").unionByName(searchers),
-        by=["pool"],
-        order=["curve", "id", ~F.col("member")],
-        running={"passed": F.col("member").cast("int")},
-        overall={"size": F.col("member").cast("int")},
+    alone, crowded = (
+        lookup(points, crowds, space.axes, how).select("*", pools)
+        for how in ("left_anti", "left_semi")
     )
-    # A short last leaf is merged into the one before, so that it still yields a radius.
-    leaf = f"greatest(least((passed - 1) div {leaf_rows}, size div {leaf_rows} - 1), 0) AS node"
-    return counted.selectExpr(*space.columns, "pool", "penalty", "member", leaf)
+    members = first_per_group(crowded.where("member"), ["pool", *space.axes], ["id"], k + 1, "copy")
+    searchers = crowded.withColumn("member", F.lit(False))
+    return alone.unionByName(members.drop("copy")).unionByName(searchers)
+
 
+def _walk_curve(pooled: DataFrame, space: _Space, k: int) -> DataFrame:
+    """Sort the pools along the curve into stretches, and go through each `stretch` in order.
 
-def _build_tree(members: DataFrame, space: _Space, leaves: int, branches: int) -> list[DataFrame]:
+    Adds the number of members `passed` in the stretch, and the row's `reach`: a squared distance,
+    without penalties, that holds k + 1 members of its pool. It is infinite if too few are near.
+    """
+    axes, span = list(space.axes), max(_CURVE_REACH, k + 1)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passed = 0
+        for batch in batches:
+            member = batch["member"].to_numpy(zero_copy_only=False)
+            place = np.cumsum(member) - member
+
+            def beside(name: str, padding: float) -> tuple[np.ndarray, np.ndarray]:
+                values = batch[name].to_numpy()
+                members = np.pad(values[member], span, constant_values=padding)
+                windows = np.lib.stride_tricks.sliding_window_view(members, 2 * span)
+                return windows[place], values[:, None]
+
+            squared = sum(np.subtract(*beside(x, np.inf)) ** 2 for x in axes)
+            squared[np.not_equal(*beside("pool", 0))] = np.inf
+            reach = np.partition(squared, k, axis=1)[:, k]
+            batch = batch.append_column("passed", pa.array(passed + place))
+            yield batch.append_column("reach", pa.array(reach))
+            passed += member.sum()
+
+    order = ["pool", "curve", "id"]
+    ordered = pooled.repartitionByRange(*order).sortWithinPartitions(*order).drop("curve")
+    schema = ordered.selectExpr("*", "0L AS passed", "0D AS reach").schema
+    return ordered.mapInArrow(walk, schema).withColumn("stretch", F.spark_partition_id())
+
+
+def _build_tree(
+    members: DataFrame, space: _Space, largest_pool: int, leaf_rows: int, branches: int
+) -> list[DataFrame]:
     """The boxes of every level, leaves first. The parent of the last level's boxes is node 0."""
 
     def box(low_prefix: str, high_prefix: str) -> list[Column]:
         lows = [F.min(low_prefix + x).alias(f"low_{x}") for x in space.axes]
         return lows + [F.max(high_prefix + x).alias(f"high_{x}") for x in space.axes]
 
+    longest_stretch = (members.agg(F.max("passed")).first()[0] or 0) // leaf_rows + 1
+    leaf = F.expr(f"stretch * {longest_stretch}L + passed div {leaf_rows} AS node")
     parent = F.expr(f"node div {branches}")
     contents = F.collect_list(F.struct(*space.columns)).alias("members")
-    nodes = members.groupBy("pool", "node").agg(*box("", ""), contents)
-    levels = [checkpoint(nodes.withColumn("parent", parent))]
-    while branches ** len(levels) < leaves:
-        nodes = levels[-1].groupBy("pool", F.col("parent").alias("node")).agg(*box("low_", "high_"))
-        levels.append(checkpoint(nodes.withColumn("parent", parent)))
-    return levels
-
-
-def _radii(searchers: DataFrame, leaves: DataFrame, space: _Space, k: int) -> DataFrame:
-    """Per row, a squared distance that holds at least k other rows; infinite if none does."""
-    distances = f"transform(members, other -> if(other.id = id, double('inf'), {space.to_other}))"
-    kth_distance = F.expr(f"get(sort_array({distances}), {k - 1}) + penalty")
-    radii = (
-        lookup(spread(searchers), leaves, ["pool", "node"], "inner")
-        .groupBy(*space.columns)
-        .agg(F.coalesce(F.min(kth_distance), F.lit(math.inf)).alias("radius"))
-    )
-    return spread(checkpoint(radii))
+    levels = [stash(members.groupBy("pool", leaf).agg(*box("", ""), contents))]
+    while leaf_rows * branches ** len(levels) < largest_pool:
+        parents = levels[-1].groupBy("pool", parent.alias("node"))
+        levels.append(stash(parents.agg(*box("low_", "high_"))))
+    top = levels.pop().withColumn("parent", F.lit(0).cast("long"))
+    return [*[nodes.withColumn("parent", parent) for nodes in levels], top]

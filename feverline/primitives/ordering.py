@@ -1,9 +1,9 @@
 """Ordered windows over groups of any size: ranks, running totals and sliding frames.
 
 A plain window sorts each group in one task, and a window without groups sorts the whole table
-there. These functions cut large groups into slices of consecutive rows, run the window inside each
-slice and make up for what lies across the cuts. A sample decides where the cuts fall, which affects
-only the balance of the work, never the result.
+there. These functions cut the sorted table into even slices, across groups where need be, run the
+window inside each slice and make up for what lies beyond the cuts. A sample decides where the cuts
+fall, which affects only the balance of the work, never the result.
 
 An `order` is a list of columns that each sort ascending with nulls first (see `nulls_last` and
 `descending` for other orders). It must leave no ties within a group.
@@ -23,13 +23,12 @@ from feverline.functions import ColumnOrName, as_column
 from feverline.primitives.joins import lookup
 from feverline.sources.scratch import checkpoint
 
-# Groups above this many rows are cut. Slices grow beyond it where there would otherwise be more of
-# them than the shuffle partitions need, or more than MAX_CUTS.
+# There is one slice per shuffle partition, unless that would leave fewer than this many rows in
+# each. The cuts travel with every task, hence their limit.
 SLICE_ROWS_SETTING = "spark.feverline.sliceRows"
 DEFAULT_SLICE_ROWS = 5000
-MAX_CUTS = 8192
-_SLICES_PER_PARTITION = 16
-_SAMPLES_PER_SLICE = 32
+MAX_CUTS = 32_767
+_SAMPLES_PER_SLICE = 100
 
 
 def nulls_last(value: ColumnOrName) -> list[Column]:
@@ -80,16 +79,14 @@ def running_totals(
     rows = checkpoint(rows)
     cuts = _find_cuts(rows, by, order)
     parts = [*by, "_slice"] if cuts else list(by)
-    sliced = cuts.assign_slices(rows) if cuts else rows
+    sliced = cuts.assign_slices(rows).drop("_key") if cuts else rows
 
     whole = Window.partitionBy(*parts)
     so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = sliced.withColumns(
-        {name: F.sum(values).over(so_far) for name, values in running.items()}
-        | {name: F.sum(values).over(whole) for name, values in overall.items()}
-    )
+    in_slice = {name: F.sum(values).over(so_far) for name, values in running.items()}
+    in_slice |= {name: F.sum(values).over(whole) for name, values in overall.items()}
     if not cuts:
-        return summed
+        return rows.withColumns(in_slice)
 
     sums = {**running, **overall}
     group = Window.partitionBy(*by)
@@ -104,13 +101,14 @@ def running_totals(
         .agg(*[F.sum(values).alias(name) for name, values in sums.items()])
         .select(*parts, in_other_slices.alias("_carried"))
     )
+    summed = sliced.repartitionById(cuts.size + 1, "_slice").withColumns(in_slice)
     # One row per slice of a cut group makes at most 2 * MAX_CUTS rows.
     return (
         lookup(summed, F.broadcast(carried), parts)
         .withColumns(
             {name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in sums}
         )
-        .drop("_key", "_slice", "_carried")
+        .drop("_slice", "_carried")
     )
 
 
@@ -130,29 +128,34 @@ class SlidingWindow:
         before: int = 0,
         after: int = 0,
     ) -> None:
-        self._by, self._order = by, order
+        self._window = Window.partitionBy(*_group_order(by), "_host").orderBy(*order)
         self._cuts = _find_cuts(rows, by, order, before, after)
 
     def add(self, rows: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
-        """Add the columns that `columns` builds over the ordered window."""
-        if not self._cuts:
-            return rows.withColumns(columns(Window.partitionBy(*self._by).orderBy(*self._order)))
+        """Add the columns that `columns` builds over the ordered window.
 
-        key, home, cuts = F.col("_key"), F.col("_slice"), self._cuts.array
-        first = F.when(key < F.get(cuts, home - 1)["end"], home - 1).otherwise(home)
-        last = F.when(key >= F.get(cuts, home)["start"], home + 1).otherwise(home)
+        The result is sorted across its partitions by group, with nulls last, and then by the order.
+        Written as it is, it needs no second shuffle to make a sorted table.
+        """
+        if self._cuts:
+            key, home, cuts = F.col("_key"), F.col("_slice"), self._cuts.array
+            first = F.when(key < F.get(cuts["end"], home - 1), home - 1).otherwise(home)
+            last = F.when(key >= F.get(cuts["start"], home), home + 1).otherwise(home)
+            hosts = F.explode(F.sequence(first, last))
+            hosted = self._cuts.assign_slices(rows).withColumn("_host", hosts).drop("_key")
+        else:
+            hosted = rows.withColumns({"_slice": F.lit(0), "_host": F.lit(0)})
         return (
-            self._cuts.assign_slices(rows)
-            .withColumn("_host", F.explode(F.sequence(first, last)))
-            .withColumns(columns(Window.partitionBy(*self._by, "_host").orderBy(*self._order)))
-            .where(F.col("_host") == home)
-            .drop("_key", "_slice", "_host")
+            hosted.repartitionById(self._cuts.size + 1 if self._cuts else 1, "_host")
+            .withColumns(columns(self._window))
+            .where("_host = _slice")
+            .drop("_slice", "_host")
         )
 
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Where the large groups of a table are cut.
+    """Where a sorted table is cut.
 
     `array` is a sorted constant with one struct of keys per cut. The row `at` begins a new slice;
     the rows from `start` up to it and from it up to `end` are those that the other side may need.
@@ -177,6 +180,10 @@ class _Cuts:
         return rows
 
 
+def _group_order(by: Sequence[str]) -> list[Column]:
+    return [term for name in by for term in nulls_last(name)]
+
+
 def _find_cuts(
     rows: DataFrame,
     by: Sequence[str],
@@ -184,33 +191,35 @@ def _find_cuts(
     before: int = 0,
     after: int = 0,
 ) -> _Cuts | None:
-    """Cut each group at every few of its sampled rows; None if all groups are small enough.
+    """Cut the table at every few of its sampled rows; None if it is small enough for one slice.
 
     Sampled rows are real rows, so the `before`-th sampled row before a cut has at least that many
     rows between itself and the cut. That makes it a safe `start`, and likewise for `end`.
     """
     row_count, settings = rows.count(), rows.sparkSession.conf
     smallest = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    if row_count <= smallest:
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    slices = min(row_count // smallest, partitions, MAX_CUTS + 1)
+    if slices < 2:
         return None
-    slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(smallest, math.ceil(row_count / min(slices, MAX_CUTS)))
+    slice_rows = math.ceil(row_count / slices)
     step = max(min(_SAMPLES_PER_SLICE, slice_rows), before, after)
 
-    key = F.struct(*[as_column(term).alias(f"k{i}") for i, term in enumerate([*by, *order])])
-    group = F.xxhash64(F.lit(0), *by)
-    in_group = Window.partitionBy("group").orderBy("key")
+    terms = [*_group_order(by), *order]
+    key = F.struct(*[as_column(term).alias(f"k{i}") for i, term in enumerate(terms)])
+    group, in_order = F.xxhash64(F.lit(0), *by), Window.orderBy("key")
     cut = F.struct(
         F.col("key").alias("at"),
-        F.lag("key", before).over(in_group).alias("start"),
-        F.lead("key", after).over(in_group).alias("end"),
+        F.lag("key", before).over(in_order).alias("start"),
+        F.lead("key", after).over(in_order).alias("end"),
     )
+    # The sample has about `step` keys per slice, however large the table is.
     chosen = (
         rows.select(group.alias("group"), key.alias("key"))
         .sample(min(1.0, step / slice_rows), seed=0)
-        .select("group", cut.alias("cut"), F.row_number().over(in_group).alias("position"))
-        .where(f"position % {step} = 0 AND cut.start IS NOT NULL AND cut.end IS NOT NULL")
-        .limit(MAX_CUTS)
+        .select("group", cut.alias("cut"), F.row_number().over(in_order).alias("position"))
+        .where(f"position % {step} = 0 AND position < {step * slices}")
+        .where("cut.start IS NOT NULL AND cut.end IS NOT NULL")
     )
     size, cuts_json, groups = chosen.agg(
         F.count("*"), F.to_json(F.sort_array(F.collect_list("cut"))), F.collect_set("group")

@@ -2,27 +2,32 @@
 
 The quantile for p lies at position (n - 1) * p of the n sorted non-null values. Spark's
 `percentile` finds it by keeping a count for every distinct value of a group in one task's memory,
-so it is used only where the distinct values are known to be few. Otherwise the counts stay in a
-table and are added up in order across tasks.
+so it is used only where the distinct values are known to be few.
+
+A histogram first finds a narrow range around each quantile. Moving every other value to the edge of
+a range changes no quantile, and leaves few values distinct. If they are still too many, their
+counts stay in a table and are added up in order across tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feverline.primitives.joins import lookup
 from feverline.primitives.ordering import running_totals
+from feverline.sources.scratch import stash
 
 # The most distinct values that one task may count for one group.
 TASK_VALUES_SETTING = "spark.feverline.valuesPerTask"
-DEFAULT_TASK_VALUES = 20_000
+DEFAULT_TASK_VALUES = 100_000
 
-# A sketch of this accuracy misplaces a rank by at most one part in so many. Three such parts on
-# either side cover that error and both neighbours of an interpolated rank.
-_SKETCH_ACCURACY = 10_000
-_MARGIN = 3 / _SKETCH_ACCURACY
+# Histogram bins are equal steps of the logarithm, so they need no pass to find the extremes, and
+# all doubles together have under twelve million of them.
+_BINS_PER_LOG = 4096
+_LOWEST_LOG = -746
 
 
 def group_medians(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -31,6 +36,14 @@ def group_medians(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
     A group without any value may be absent.
     """
     distinct_values = max(rows.agg(*map(F.approx_count_distinct, columns)).first())
+    if distinct_values > _values_per_task(rows):
+        of_columns = F.map_from_entries(F.collect_list(F.struct("_column", "_ranges")))
+        ranges = _ranges(rows, by, columns, [0.5]).groupBy(*by)
+        ranges = stash(ranges.agg(of_columns.alias("_ranges"), F.max("_values").alias("_values")))
+        distinct_values = ranges.agg(F.max("_values")).first()[0]
+        rows = lookup(rows, ranges, by).withColumns(
+            {name: _snap(name, [F.col("_ranges")[i][0]]) for i, name in enumerate(columns)}
+        )
     quantiles = _quantiles(rows, by, columns, [0.5], distinct_values)
     return quantiles.withColumns({name: F.col(name)[0] for name in columns})
 
@@ -43,32 +56,72 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
 def column_quantiles(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float]]:
-    """The quantiles over the whole table of each column that has a value.
+    """The quantiles over the whole table of each column that has a value."""
+    ranges = {columns[r["_column"]]: r for r in _ranges(rows, [], columns, probabilities).collect()}
+    if not ranges:
+        return {}
+    narrowed = rows.select(*[_snap(name, r["_ranges"]).alias(name) for name, r in ranges.items()])
+    distinct_values = max(r["_values"] for r in ranges.values())
+    return _quantiles(narrowed, [], list(ranges), probabilities, distinct_values).first().asDict()
+
+
+def _values_per_task(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(TASK_VALUES_SETTING, str(DEFAULT_TASK_VALUES)))
 
-    A first pass sketches a narrow range around each quantile. Moving every other value to the edge
-    of a range changes no quantile, and leaves under a thousandth of the values per range distinct.
+
+def _unpivot(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each non-null `_value`, with the index of its `_column`."""
+    values = F.array(*[F.col(name).cast("double") for name in columns])
+    return rows.select(*by, F.posexplode(values).alias("_column", "_value")).dropna(subset="_value")
+
+
+def _weights(probabilities: Sequence[float]) -> Column:
+    """How much a run of `_copies` values that ends at place `_through` adds to each quantile.
+
+    It is 1 if the run covers the quantile's position, and 0 or less from a whole step away.
     """
-    around = [min(max(p + side, 0.0), 1.0) for p in probabilities for side in (-_MARGIN, _MARGIN)]
-    doubles = [F.col(name).cast("double") for name in columns]
-    sketches = rows.agg(
-        *[F.struct(F.count(v), F.percentile_approx(v, around, _SKETCH_ACCURACY)) for v in doubles]
-    ).first()
-    narrowed = [
-        (_snap_to_ranges(value, edges) if count > _SKETCH_ACCURACY else value).alias(name)
-        for name, value, (count, edges) in zip(columns, doubles, sketches)
+    positions = [f"(_size - 1) * {float(p)!r}D" for p in probabilities]
+    gaps = [f"greatest(_through - _copies - {at}, {at} - (_through - 1), 0D)" for at in positions]
+    return F.array(*[1 - F.expr(gap) for gap in gaps])
+
+
+def _ranges(
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str], probabilities: Sequence[float]
+) -> DataFrame:
+    """Per group and `_column`: `_ranges` that hold the quantiles, and their most distinct `_values`."""
+    keys, value = [*by, "_column"], F.col("_value")
+    step = F.rint((F.log(F.abs(value)) - _LOWEST_LOG) * _BINS_PER_LOG)
+    group = Window.partitionBy(*keys)
+    ranges = [
+        F.struct(
+            F.expr(f"min(_low) FILTER (WHERE _weights[{i}] > 0)").alias("low"),
+            F.expr(f"max(_high) FILTER (WHERE _weights[{i}] > 0)").alias("high"),
+        )
+        for i in range(len(probabilities))
     ]
-    most = max(count for count, _ in sketches)
-    in_ranges = most * len(around) * (_MARGIN + 1 / _SKETCH_ACCURACY)
-    distinct_values = max(min(most, _SKETCH_ACCURACY), in_ranges)
-    found = _quantiles(rows.select(*narrowed), [], columns, probabilities, distinct_values).first()
-    return {name: found[name] for name, (count, _) in zip(columns, sketches) if count}
+    return (
+        _unpivot(rows, by, columns)
+        .groupBy(*keys, (F.signum(value) * step).try_cast("int"))
+        .agg(F.count("*").alias("_copies"), F.min(value).alias("_low"), F.max(value).alias("_high"))
+        .withColumns(
+            {
+                "_through": F.sum("_copies").over(group.orderBy("_low")),
+                "_size": F.sum("_copies").over(group),
+            }
+        )
+        .withColumn("_weights", _weights(probabilities))
+        .where("array_max(_weights) > 0")
+        .groupBy(*keys)
+        .agg(F.array(*ranges).alias("_ranges"), F.expr("sum(if(_low < _high, _copies, 1)) _values"))
+    )
 
 
-def _snap_to_ranges(value: Column, edges: Sequence[float]) -> Column:
-    """Keep values in the ranges (low, high, low, high, ...) and move the rest, keeping order."""
-    lows, highs = edges[0::2], edges[1::2]
-    reached = [F.when(value >= low, F.least(value, F.lit(high))) for low, high in zip(lows, highs)]
-    return F.when(value.isNotNull(), F.greatest(F.lit(min(lows)), *reached))
+def _snap(name: str, ranges: Sequence) -> Column:
+    """Keep the values inside the ranges, each with a `low` and `high`; move the rest, in order."""
+    value = F.col(name).cast("double")
+    reached = [F.when(value >= r["low"], F.least(value, F.lit(r["high"]))) for r in ranges]
+    lowest = F.array_min(F.array(*[F.lit(r["low"]) for r in ranges]))
+    return F.when(value.isNotNull(), F.greatest(lowest, *reached))
 
 
 def _quantiles(
@@ -76,11 +129,10 @@ def _quantiles(
     by: Sequence[str],
     columns: Sequence[str],
     probabilities: Sequence[float],
-    distinct_values: float,
+    distinct_values: int,
 ) -> DataFrame:
     """Per group, an array of quantiles in place of each column of at most so many values."""
-    limit = int(rows.sparkSession.conf.get(TASK_VALUES_SETTING, str(DEFAULT_TASK_VALUES)))
-    if distinct_values > limit:
+    if distinct_values > _values_per_task(rows):
         return _quantiles_across_tasks(rows, by, columns, probabilities)
     wanted = [float(p) for p in probabilities]
     return rows.groupBy(*by).agg(*[F.percentile(name, wanted).alias(name) for name in columns])
@@ -89,26 +141,14 @@ def _quantiles(
 def _quantiles_across_tasks(
     rows: DataFrame, by: Sequence[str], columns: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
-    values = F.array(*[F.col(name).cast("double") for name in columns])
-    counts = (
-        rows.select(*by, F.posexplode(values).alias("_column", "_value"))
-        .where(F.col("_value").isNotNull())
-        .groupBy(*by, "_column", "_value")
-        .agg(F.count("*").alias("_copies"))
-    )
+    counts = _unpivot(rows, by, columns).groupBy(*by, "_column", "_value")
     placed = running_totals(
-        counts,
+        counts.agg(F.count("*").alias("_copies")),
         by=[*by, "_column"],
         order=["_value"],
         running={"_through": "_copies"},
         overall={"_size": "_copies"},
     )
-    first, last = F.col("_through") - F.col("_copies"), F.col("_through") - 1
-
-    def weight(probability: float) -> Column:
-        """How much a value adds to the quantile: 1 on the position, nothing a whole step away."""
-        position = (F.col("_size") - 1) * float(probability)
-        return 1 - F.greatest(first - position, position - last, F.lit(0.0))
 
     def quantile(column: int, index: int) -> Column:
         share = F.col("_weights")[index]
@@ -119,8 +159,8 @@ def _quantiles_across_tasks(
         for column, name in enumerate(columns)
     ]
     return (
-        placed.withColumn("_weights", F.array(*map(weight, probabilities)))
-        .where(F.array_max("_weights") > 0)
+        placed.withColumn("_weights", _weights(probabilities))
+        .where("array_max(_weights) > 0")
         .groupBy(*by)
         .agg(*arrays)
     )

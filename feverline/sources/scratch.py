@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feverline.errors import SettingError
+from feverline.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,6 +35,20 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/feverline-{purpose}-{uuid.uuid4().hex}"
 
 
+def stash(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store the rows as Parquet in a new folder, which is removed when the application ends.
+
+    It costs more than a `checkpoint`, but readers skip the columns and partitions that they do not
+    need, and Spark knows its size: a join broadcasts it if it is small, before shuffling anything.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stash")
+    rows.write.partitionBy(*partition_by).parquet(path)
+    file_system, location = files.locate(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them in the shared folder and forget their lineage."""
     spark = rows.sparkSession

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,10 @@ from pyspark.sql.types import StructType
 from feverline.primitives.joins import lookup
 from feverline.sources import files
 from feverline.sources.scratch import checkpoint
-from feverline.sources.tables import rebalance
+from feverline.sources.tables import rebalance, write_parquet
 
-_COMPLETE = "_SUCCESS"
+_CREATED = "_CREATED"
+_COMPLETE = "_COMPLETE"
 _PUBLISHED = "_PUBLISHED"
 
 
@@ -25,7 +27,8 @@ class StoredTable:
 
     Overwriting is not atomic, and a stop halfway would lose rows that exist nowhere else. An update
     is therefore written in full to `<path>/staged` first. Whoever opens the table next finishes an
-    update that was staged but not published, and ignores one that was not completely staged.
+    update that was staged but not published, and ignores one that was not completely staged. The
+    first rows have nothing to lose, and are written straight to their place.
 
     With `partition_by`, an update rewrites only the partitions that it has rows for. That column
     must have few values, such as months or hash buckets, and no nulls.
@@ -44,7 +47,7 @@ class StoredTable:
     def exists(self) -> bool:
         """Whether an update has ever been made."""
         self._finish_interrupted_update()
-        return files.exists(self.spark, self.current_path)
+        return files.exists(self.spark, f"{self.path}/{_CREATED}")
 
     def read(self) -> DataFrame:
         """The current rows, readable until the next update. A new table has none."""
@@ -55,9 +58,22 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into, or all of an unpartitioned table."""
-        self._finish_interrupted_update()
+        with self.replacing(rows):
+            pass
+
+    @contextmanager
+    def replacing(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """`replace`, with a pause in which both the new rows, as stored, and the old can be read.
+
+        If the block fails, the update does not happen.
+        """
+        if not self.exists():
+            yield write_parquet(rows, self.current_path, self._partitions)
+            files.touch(self.spark, f"{self.path}/{_CREATED}")
+            return
+
         staged = f"{self.path}/staged/{uuid.uuid4().hex}"
-        rows.write.parquet(staged)
+        yield write_parquet(rows, staged)
         files.touch(self.spark, f"{staged}/{_COMPLETE}")
         self._publish(staged)
         # The marker goes first, so that a half-removed folder is never taken for a staged update.
@@ -69,11 +85,12 @@ class StoredTable:
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Rewrite the partitions that the changes touch as `combine(stored rows, changes)`."""
-        changes = checkpoint(changes)
         stored = self.read()
-        if self.partition_by:
-            touched = changes.agg(F.collect_set(self.partition_by)).first()[0]
-            stored = stored.where(F.col(self.partition_by).isin(touched))
+        if self.exists():
+            changes = checkpoint(changes)
+            for column in self._partitions:
+                touched = changes.agg(F.collect_set(column)).first()[0]
+                stored = stored.where(F.col(column).isin(touched))
         self.replace(combine(stored, changes))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -84,13 +101,16 @@ class StoredTable:
 
         self.merge(changes, prefer_changes)
 
+    @property
+    def _partitions(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
     def _publish(self, staged: str) -> None:
-        partitions = [self.partition_by] if self.partition_by else []
         (
-            rebalance(self.spark.read.schema(self.schema).parquet(staged), partitions)
+            rebalance(self.spark.read.schema(self.schema).parquet(staged), self._partitions)
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic" if partitions else "static")
-            .partitionBy(*partitions)
+            .option("partitionOverwriteMode", "dynamic" if self.partition_by else "static")
+            .partitionBy(*self._partitions)
             .parquet(self.current_path)
         )
         files.touch(self.spark, f"{staged}/{_PUBLISHED}")

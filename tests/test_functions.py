@@ -42,9 +42,9 @@ def test_parse_number_rejects_everything_else(spark):
     check(spark, numbers.parse_number, "string", dict.fromkeys([*junk, "\N{FULLWIDTH DIGIT TWO}"]))
 
 
-def test_parse_integer_needs_a_whole_32_bit_number(spark):
+def test_a_whole_number_has_no_fraction_and_fits_32_bits(spark):
     cases = {"7.0": 7, "1e3": 1000, "7.5": None, "2147483647": 2**31 - 1, "2147483648": None}
-    check(spark, numbers.parse_integer, "string", cases)
+    check(spark, lambda text: numbers.whole_number(numbers.parse_number(text)), "string", cases)
 
 
 def test_finite_blanks_nan_and_infinities(spark):

@@ -119,8 +119,8 @@ def test_corrections_in_any_batches_give_the_same_table(spark, awkward_dir, path
 def test_a_refresh_that_was_stopped_still_ends_as_a_full_rebuild(
     spark, awkward_dir, path, tmp_path, monkeypatch
 ):
-    def refresh():
-        inputs = path("outbreak_reports"), path("report_corrections")
+    def refresh(batch: str = path("report_corrections")):
+        inputs = path("outbreak_reports"), batch
         return corrections.refresh_clean_reports(spark, *inputs, str(output), path("district_census"))
 
     def stop_at_clean_table(table: StoredTable, staged: str) -> None:
@@ -129,6 +129,7 @@ def test_a_refresh_that_was_stopped_still_ends_as_a_full_rebuild(
         publish(table, staged)
 
     output, publish = tmp_path / "out", StoredTable._publish
+    assert refresh(write_table(tmp_path / "none.parquet", [], schemas.CORRECTIONS)).table.isEmpty()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(StoredTable, "_publish", stop_at_clean_table)
         refresh()

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from feverline.ml import boosting, evaluation, experiments, forest, sampling
 from feverline.ml.encoding import Encoder
 from feverline.ml.features import BASIC_FEATURES, prepare_features
-from feverline.ml.forest import ForestShape, SurgeModel
+from feverline.ml.forest import SurgeModel
+from feverline.ml.growing import ForestShape
 from feverline.plans import models
 from feverline.plans.dataset import Dataset
 from feverline.sources.scratch import checkpoint
@@ -194,6 +195,18 @@ class TestModels:
         again = forest.fit_weighted(shuffled, Encoder.of(table), SMALL_FOREST)
         assert column(again.score(split), "probability") == column(model.score(split), "probability")
 
+    def test_a_forest_grown_in_shares_is_one_repeatable_model(self, spark, table, split, tmp_path):
+        def fit(rows):
+            shape = SMALL_FOREST._replace(min_share_rows=100, max_shares=3)
+            return forest.fit_weighted(rows.where("split = 'train'"), Encoder.of(table), shape)
+
+        model = fit(split)
+        assert model.forest.getNumTrees == len(model.forest.trees) == SMALL_FOREST.trees
+        assert auc(model.score(split)) > 0.97
+        fit(split.orderBy(F.desc("cases")).repartition(3)).save(str(tmp_path))
+        again = SurgeModel.load(spark, str(tmp_path))
+        assert column(again.score(split), "probability") == column(model.score(split), "probability")
+
     def test_a_saved_model_replaces_the_last_and_scores_alike(self, spark, model, split, tmp_path):
         model.save(str(tmp_path))
         loaded = SurgeModel.load(spark, str(tmp_path))

@@ -82,7 +82,9 @@ def test_sliding_window_equals_a_plain_window(crowded, before, after):
 
 
 def test_no_window_partition_holds_a_hot_group_of_copies(spark):
-    rows = spark.range(150_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS g", "7 AS day", "id")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    rows = session.range(150_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS g", "7 AS day", "id")
     whole = Window.unboundedPreceding, Window.unboundedFollowing
     sized = ordering.SlidingWindow(rows, ["g"], ["day", "id"], before=3).add(
         rows, lambda window: {"rows": F.count("*").over(window.rowsBetween(*whole))}
@@ -91,6 +93,23 @@ def test_no_window_partition_holds_a_hot_group_of_copies(spark):
     assert kept == 150_000 and largest < 2 * ordering.DEFAULT_SLICE_ROWS
 
 
+def test_a_sliding_window_loads_all_tasks_evenly_in_one_shuffle(spark):
+    rows = spark.range(150_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS g", "id")
+    window = ordering.SlidingWindow(rows, ["g"], ["id"], before=1)
+    added = window.add(rows, lambda ordered: {"previous": F.lag("id").over(ordered)})
+    loads = [size for _, size in added.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) == 8 and max(loads) < 1.5 * 150_000 / 8
+    assert added._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+@pytest.mark.parametrize("session", ["spark", "crowded"])
+def test_a_sliding_window_leaves_the_table_sorted(request, session):
+    rows = skewed(request.getfixturevalue(session))
+    window = ordering.SlidingWindow(rows, ["g"], [*ordering.nulls_last("x"), "id"], before=1)
+    added = window.add(rows, lambda ordered: {"previous": F.lag("id").over(ordered)})
+    assert added.collect() == added.orderBy(*map(F.asc_nulls_last, ["g", "x", "id"])).collect()
+
+
 def test_slices_grow_when_there_would_be_too_many(crowded, monkeypatch):
     monkeypatch.setattr(ordering, "MAX_CUTS", 4)
     ranked = ordering.number_rows(skewed(crowded), ["id"])
@@ -120,6 +139,20 @@ def test_column_quantiles_are_exact(request, session, size):
         assert values == pytest.approx(np.quantile(rows.toArrow()[name], probabilities), rel=1e-9)
 
 
+def test_quantiles_of_values_that_share_a_bin_or_span_all_magnitudes(crowded):
+    rng = random.Random(4)
+    extremes = [0.0, -0.0, 5e-324, -5e-324, 1e-300, -1e-300, 1.0, -1.0, 1e300, -1e300]
+    rows = [(i % 3, 1e9 + rng.random(), rng.choice(extremes)) for i in range(1000)]
+    table = frame(crowded, "g int, close double, far double", rows)
+    probabilities = [i / 10 for i in range(11)]
+    for name, found in quantiles.column_quantiles(table, ["close", "far"], probabilities).items():
+        expected = np.quantile(table.toArrow()[name], probabilities)
+        assert found == pytest.approx(expected, rel=1e-13, abs=0)
+    for row in quantiles.group_medians(table, ["g"], ["close", "far"]).collect():
+        expected = np.median([values for group, *values in rows if group == row.g], axis=0)
+        assert [row.close, row.far] == pytest.approx(expected, rel=1e-13, abs=0)
+
+
 def groups_of(nodes, links) -> set[frozenset]:
     """Connected components by brute force."""
     group = {node: frozenset([node]) for node in nodes}
@@ -223,7 +256,7 @@ def test_ties_among_neighbours_do_not_depend_on_the_layout(spark, crowded):
 
 def test_fixed_layout_ignores_how_rows_arrive(spark):
     def layout(rows):
-        return fixed_layout(rows, ["id"]).select("id", F.spark_partition_id()).collect()
+        return fixed_layout(rows, ["id"], 8).select("id", F.spark_partition_id()).collect()
 
     assert layout(skewed(spark)) == layout(skewed(spark).orderBy(F.desc("x")).coalesce(1))
 

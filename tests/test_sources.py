@@ -144,6 +144,15 @@ class TestStoredTable:
         assert self.values(table) == [("a", 1), ("b", 3), ("c", 1)]
 
     def test_an_incompletely_staged_update_is_ignored(self, table, tmp_path):
-        (tmp_path / "staged" / "stopped").mkdir()
+        (tmp_path / "staged" / "stopped").mkdir(parents=True)
         (tmp_path / "staged" / "stopped" / "part-0.parquet").write_text("cut short")
         assert self.values(table) == [("a", 1), ("b", 1), ("c", 1)]
+
+    def test_a_stop_before_an_update_takes_effect_leaves_the_table_as_it_was(self, table, tmp_path):
+        new = StoredTable(table.spark, str(tmp_path / "new"), self.COLUMNS, partition_by="part")
+        for stored, kept in ((table, self.values(table)), (new, [])):
+            rows = frame(table.spark, self.COLUMNS, [(1, "lost", 9)])
+            with pytest.raises(InterruptedError), stored.replacing(rows):
+                raise InterruptedError
+            self.upsert(stored, (3, "d", 2))
+            assert self.values(stored) == [*kept, ("d", 2)]
