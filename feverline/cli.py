@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
+import typing
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,7 @@ COMMANDS: dict[str, tuple[Callable[..., JobResult], dict[str, str]]] = {
     "refresh": (corrections.refresh_clean_reports, {"reports": _RAW, "output": "data/refreshed"}),
     "surges": (reporting.list_surges, {"reports": _RAW, "output": "results/surges"}),
     "charts": (reporting.publish_charts, {"curated": _CURATED, "output": "results/charts"}),
+    "features": (training.export_features, {"clean": _CLEAN, "output": "data/features"}),
     "train": (training.train_standard_model, {"clean": _CLEAN, "output": "results/standard"}),
     "tune": (training.train_tuned_model, {"curated": _CURATED, "output": "results/tuned"}),
     "boost": (training.train_boosted_model, {"clean": _CLEAN, "output": "results/boosted"}),
@@ -77,7 +79,7 @@ _OPTION_HELP = {
     "state_filter": "regular expression that a report's state must contain, in any case",
     "test_months": "number of months to test on",
     "test_share": "share of the rows to test on",
-    "threshold": "lowest probability that raises an alert",
+    "threshold": "lowest probability that raises an alert; the model's own if left out",
 }
 
 
@@ -89,18 +91,23 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter.name, default_paths.get(parameter.name, parameter.default))
+        _spark, *parameters = inspect.signature(job, eval_str=True).parameters.values()
+        for parameter in parameters:
+            _add_option(command, parameter, default_paths.get(parameter.name, parameter.default))
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
-    settings = {"help": _OPTION_HELP[name], "metavar": name.upper()}
+def _add_option(
+    command: argparse.ArgumentParser, parameter: inspect.Parameter, default: object
+) -> None:
+    name = parameter.name
+    value_type, *_or_none = typing.get_args(parameter.annotation) or [parameter.annotation]
+    settings = {"help": _OPTION_HELP[name], "metavar": name.upper(), "type": value_type}
     if default is inspect.Parameter.empty:
         settings["required"] = True
     elif default is not None:
-        settings |= {"default": default, "type": type(default)}
+        settings["default"] = default
         settings["help"] += f" (default: {default})"
     if name == "name":
         settings["choices"] = sorted(QUERIES)

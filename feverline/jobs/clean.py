@@ -117,7 +117,7 @@ def clean_every_state(
 
 
 def _state_folder(state_key: Column) -> Column:
-    """A readable folder name that is safe and distinct for any text, even an empty or a long one."""
+    """A readable folder name that is safe and distinct for any text, even empty or long text."""
     readable = F.left(F.regexp_replace(state_key, "[^a-z0-9]+", "_"), F.lit(40))
     return F.concat_ws("-", readable, F.left(F.md5(state_key), F.lit(12)))
 

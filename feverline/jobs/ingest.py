@@ -12,7 +12,7 @@ from feverline.primitives.concurrency import concurrently
 from feverline.primitives.layout import spread
 from feverline.sources import files
 from feverline.sources.deliveries import read_lines
-from feverline.sources.scratch import scratch_path, stash
+from feverline.sources.scratch import stash, temporary_folder
 from feverline.sources.tables import write_parquet
 
 
@@ -55,7 +55,7 @@ def load_reports(spark: SparkSession, path: str) -> DataFrame:
     """
     reports = spark.read.parquet(path) if files.holds_parquet(spark, path) else None
     if reports is None or "line_text" in reports.columns:
-        reports, figures = ingest_files(spark, path, scratch_path(spark, "ingest"))
+        reports, figures = ingest_files(spark, path, temporary_folder(spark, "ingest"))
         if not figures["loaded_rows"] and set(figures["rejected_lines"]) == {"bad_header"}:
             columns = ", ".join(schemas.REPORT_FIELDS)
             raise SchemaError(f"no file at {path} has a header with the columns {columns}")

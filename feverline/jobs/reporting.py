@@ -11,8 +11,8 @@ from feverline import schemas
 from feverline.jobs import JobResult, finish
 from feverline.jobs.ingest import load_reports
 from feverline.operators import cleaning, correlation, profiling, risk, summaries, surges
-from feverline.sources.scratch import scratch_path
-from feverline.sources.tables import read_table, write_parquet, write_tables
+from feverline.sources.scratch import checkpoint
+from feverline.sources.tables import read_columnar, write_parquet, write_tables
 
 _PROFILE_TABLES = {
     "overview": profiling.overview,
@@ -56,9 +56,7 @@ def profile_reports(spark: SparkSession, reports: str, output: str) -> JobResult
 def publish_charts(spark: SparkSession, curated: str, output: str) -> JobResult:
     """Save one table per chart from the saved curated table, and return all figures as one list."""
     needed = ["district", "disease", "year", "mon", *correlation.MATRIX_VARIABLES]
-    saved = read_table(spark, curated, schemas.CURATED_REPORTS).select(*needed)
-    # Parsed once here, so that each chart reads only its own columns.
-    reports = write_parquet(saved, scratch_path(spark, "charts"))
+    reports = read_columnar(spark, curated, schemas.subset(schemas.CURATED_REPORTS, needed))
     stored = write_tables(reports, _CHART_TABLES, output)
     listed = [
         stored[chart].selectExpr(
@@ -76,10 +74,9 @@ def list_surges(
     state_filter: str = cleaning.DEFAULT_STATE_FILTER,
     deviations: float = surges.OUTLIER_DEVIATIONS,
 ) -> JobResult:
-    """Save the reports that are unusually high for their district, and return them largest first."""
+    """Save the reports that are unusually high for their district, largest first."""
     typed = cleaning.type_reports(cleaning.filter_state(load_reports(spark, reports), state_filter))
     found = surges.detect_surges(cleaning.fill_counts(typed), deviations)
-    stored = write_parquet(
-        found.select("record_id", *schemas.SERIES, "date", "cases", "threshold"), output
-    )
-    return finish("surges", stored.orderBy(F.desc("cases"), "record_id"), surges=stored.count())
+    found = checkpoint(found.select("record_id", *schemas.SERIES, "date", "cases", "threshold"))
+    largest_first = found.orderBy(F.desc("cases"), "record_id")
+    return finish("surges", largest_first, surges=write_parquet(largest_first, output).count())

@@ -5,7 +5,7 @@ Each training job writes its scored rows and its evaluation tables to folders un
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -16,10 +16,30 @@ from feverline import schemas
 from feverline.jobs import JobResult, finish
 from feverline.ml import DEFAULT_SEED, evaluation, experiments
 from feverline.ml.experiments import Experiment
+from feverline.ml.features import BASIC_FEATURES, EXTENDED_FEATURES, FeatureTable, prepare_features
 from feverline.ml.forest import SurgeModel
 from feverline.ml.sampling import TEST_SHARE
-from feverline.operators.surges import class_balance
-from feverline.sources.tables import read_table, write_parquet, write_tables
+from feverline.operators.surges import class_balance, label_surges
+from feverline.primitives.concurrency import concurrently
+from feverline.sources.tables import read_columnar, write_parquet, write_tables
+
+
+def _read_reports(spark: SparkSession, path: str, numeric: Sequence[str]) -> DataFrame:
+    needed = ["record_id", *schemas.SERIES, "date", "cases", *numeric]
+    return read_columnar(spark, path, schemas.subset(schemas.CURATED_REPORTS, needed))
+
+
+def export_features(spark: SparkSession, clean: str, output: str) -> JobResult:
+    """Save the labelled examples of the saved clean table, for training in another tool."""
+    reports = _read_reports(spark, clean, BASIC_FEATURES)
+    return save_features(prepare_features(label_surges(reports)), output)
+
+
+def save_features(table: FeatureTable, output: str) -> JobResult:
+    """Save a feature table as `<output>/examples`, with `<output>/feature_names` in order."""
+    write_parquet(table.names, f"{output}/feature_names")
+    examples = write_parquet(table.compact_rows, f"{output}/examples")
+    return finish("features", examples, examples=examples.count(), features=table.size)
 
 
 def train_standard_model(
@@ -30,11 +50,9 @@ def train_standard_model(
     seed: int = DEFAULT_SEED,
 ) -> JobResult:
     """Train the oversampled forest on the saved clean table and save it as `<output>/model`."""
-    reports = read_table(spark, clean, schemas.CLEAN_REPORTS)
+    reports = _read_reports(spark, clean, BASIC_FEATURES)
     experiment = experiments.oversampled_forest(reports, test_share=test_share, seed=seed)
-    experiment.model.save(f"{output}/model")
-    write_parquet(experiment.model.top_features(10), f"{output}/top_features")
-    return evaluate("train", experiment, output)
+    return _save_and_evaluate("train", experiment, output, top_features=10)
 
 
 def train_tuned_model(
@@ -45,12 +63,10 @@ def train_tuned_model(
     seed: int = DEFAULT_SEED,
 ) -> JobResult:
     """Train the class-weighted forest on the saved curated table and choose its alert threshold."""
-    reports = read_table(spark, curated, schemas.CURATED_REPORTS)
+    reports = _read_reports(spark, curated, EXTENDED_FEATURES)
     experiment = experiments.tuned_forest(reports, test_share=test_share, seed=seed)
-    experiment.model.save(f"{output}/model")
-    write_parquet(experiment.model.top_features(15), f"{output}/top_features")
     curves = {"pr_curve": evaluation.pr_curve, "roc_curve": evaluation.roc_curve}
-    return evaluate("tune", experiment, output, **curves)
+    return _save_and_evaluate("tune", experiment, output, top_features=15, **curves)
 
 
 def train_boosted_model(
@@ -61,7 +77,7 @@ def train_boosted_model(
     seed: int = DEFAULT_SEED,
 ) -> JobResult:
     """Try gradient-boosted trees on the saved clean table, with the standard model's split."""
-    reports = read_table(spark, clean, schemas.CLEAN_REPORTS)
+    reports = _read_reports(spark, clean, BASIC_FEATURES)
     return evaluate("boost", experiments.boosted_trees(reports, test_share, seed), output)
 
 
@@ -69,15 +85,32 @@ def backtest_model(
     spark: SparkSession, clean: str, output: str, test_months: int = 12, seed: int = DEFAULT_SEED
 ) -> JobResult:
     """Train on the earlier months of the saved clean table and test on the last known ones."""
-    reports = read_table(spark, clean, schemas.CLEAN_REPORTS)
+    reports = _read_reports(spark, clean, BASIC_FEATURES)
     experiment = experiments.backtest(reports, test_months=test_months, seed=seed)
     return evaluate("backtest", experiment, output)
 
 
+def _save_and_evaluate(
+    job: str,
+    experiment: Experiment,
+    output: str,
+    top_features: int,
+    **more_tables: Callable[[DataFrame], DataFrame],
+) -> JobResult:
+    model = experiment.model
+    result, *_ = concurrently(
+        experiment.scored.sparkSession,
+        lambda: evaluate(job, experiment, output, **more_tables),
+        lambda: model.save(f"{output}/model"),
+        lambda: write_parquet(model.top_features(top_features), f"{output}/top_features"),
+    )
+    return result
+
+
 def evaluate(
     job: str, experiment: Experiment, output: str, **more_tables: Callable[[DataFrame], DataFrame]
 ) -> JobResult:
-    """Save an experiment's predictions and how they fare on its test rows, and report the latter."""
+    """Save an experiment's predictions, and save and report how they fare on its test rows."""
     predictions = experiment.predictions.withColumn("threshold", F.lit(experiment.threshold))
     columns = ["record_id", "surge", "split", "probability", "threshold", "prediction"]
     scored = write_parquet(predictions.select(*columns), f"{output}/predictions")
@@ -105,15 +138,14 @@ def evaluate(
 
 
 def forecast_surges(
-    spark: SparkSession,
-    clean: str,
-    model: str,
-    output: str,
-    threshold: float = evaluation.ALERT_THRESHOLD,
+    spark: SparkSession, clean: str, model: str, output: str, threshold: float | None = None
 ) -> JobResult:
     """Forecast next month for every series of the saved clean table, with a saved model."""
-    reports = read_table(spark, clean, schemas.CLEAN_REPORTS)
-    forecasts = experiments.forecast_next_month(reports, SurgeModel.load(spark, model), threshold)
+    saved = SurgeModel.load(spark, model)
+    if threshold is not None:
+        saved = replace(saved, threshold=threshold)
+    reports = _read_reports(spark, clean, saved.encoder.numeric)
+    forecasts = experiments.forecast_next_month(reports, saved)
     stored = write_parquet(forecasts, output)
     figures = stored.selectExpr("count(*) AS series", "count_if(prediction = 1) AS alerts")
     return finish("forecast", stored, **figures.first().asDict())

@@ -1,4 +1,4 @@
-"""Gradient-boosted trees, an alternative to the forests whose width does not grow with districts."""
+"""Gradient-boosted trees, an alternative to the forests with a fixed number of features."""
 
 from __future__ import annotations
 
@@ -49,7 +49,8 @@ def score_with_boosted_trees(
         labelCol="surge", maxIter=trees, maxDepth=max_depth, stepSize=0.2, seed=seed
     )
     scored = learner.fit(encoded.where("split = 'train'")).transform(encoded)
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    probability = vector_to_array(F.col("probability"))[1]
+    return checkpoint(scored.select(*rows.columns, probability.alias("probability")))
 
 
 def with_history(rows: DataFrame, overall_rate: float, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.linalg import VectorUDT
@@ -74,24 +75,34 @@ class Encoder:
         return found.withColumn("slots", slots).drop(*parts)
 
     def vector(self) -> Column:
-        """The feature vector of a row of `with_slots`."""
-        return self.blended_vector(F.col("slots"), F.col("slots"), F.lit(0.0))
+        """The feature vector of a row of `with_slots`, laid out for `store_vectors`."""
+        return self._sparse(F.sort_array("slots"), F.array_repeat(F.lit(1.0), F.size("slots")))
 
     def blended_vector(self, start: Column, end: Column, gap: Column) -> Column:
-        """The row's numeric features, and indicators that lie `gap` of the way from one to another."""
+        """Like `vector`, with indicators that lie `gap` of the way from some slots to others."""
         slots = F.sort_array(F.array_union(start, end))
 
         def indicator(slot: Column) -> Column:
             first, last = (F.array_contains(side, slot).cast("double") for side in (start, end))
             return first + gap * (last - first)
 
+        return self._sparse(slots, F.transform(slots, indicator))
+
+    def _sparse(self, slots: Column, indicators: Column) -> Column:
         numbers = F.array(*[F.col(name).cast("double") for name in self.numeric])
-        sparse = F.struct(
-            F.lit(0).alias("type"),
+        return F.struct(
+            F.lit(0).cast("tinyint").alias("type"),
             F.lit(self.width).alias("size"),
             F.concat(F.lit(list(range(len(self.numeric)))), slots).alias("indices"),
-            F.concat(numbers, F.transform(slots, indicator)).alias("values"),
-        )
-        # Spark has no function that builds a sparse vector, but it can read one without Python.
-        layout = StructType([StructField("vector", VectorUDT())])
-        return F.from_json(F.to_json(F.struct(sparse.alias("vector"))), layout)["vector"]
+            F.concat(numbers, indicators).alias("values"),
+        ).alias("features")
+
+
+def store_vectors(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store rows with an encoder's `features`, and return them with Spark's own vector type.
+
+    Spark has no function that builds a sparse vector, but it reads one from Parquet.
+    """
+    vector = StructField("features", VectorUDT())
+    fields = [vector if field.name == vector.name else field for field in rows.schema]
+    return stash(rows, partition_by, read_as=StructType(fields))

@@ -228,8 +228,8 @@ def approximate_roc_auc(forecasts: DataFrame, by: Sequence[str], points: int = 4
     surge = F.col("outcome") == 1
 
     def quantiles(of_class: Column) -> Column:
-        sketched = F.percentile_approx(F.when(of_class, F.col("probability")), midpoints, 5 * points)
-        return F.coalesce(sketched, F.array())
+        probability = F.when(of_class, F.col("probability"))
+        return F.coalesce(F.percentile_approx(probability, midpoints, 5 * points), F.array())
 
     group = [*by, "positives", "negatives"]
     stand_ins = (

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from feverline.functions.dates import month_number
 from feverline.ml import DEFAULT_SEED, evaluation, forest
 from feverline.ml.boosting import score_with_boosted_trees
 from feverline.ml.encoding import Encoder
-from feverline.ml.features import BASIC_FEATURES, EXTENDED_FEATURES, prepare_features
+from feverline.ml.features import BASIC_FEATURES, EXTENDED_FEATURES, FeatureTable, prepare_features
 from feverline.ml.forest import SurgeModel
 from feverline.ml.growing import ForestShape
 from feverline.ml.sampling import TEST_SHARE, stratified_split
@@ -24,11 +25,15 @@ from feverline.sources.scratch import checkpoint
 
 @dataclass(frozen=True)
 class Experiment:
-    """Feature rows with their `split` and `probability`, and the threshold for an alert."""
+    """Feature rows with their `split` and `probability`, and the model, if it can be saved."""
 
     scored: DataFrame
     model: SurgeModel | None = None
-    threshold: float = evaluation.ALERT_THRESHOLD
+
+    @property
+    def threshold(self) -> float:
+        """The lowest probability that raises an alert."""
+        return self.model.threshold if self.model else evaluation.ALERT_THRESHOLD
 
     @property
     def predictions(self) -> DataFrame:
@@ -46,10 +51,11 @@ def oversampled_forest(
     shape: ForestShape = forest.OVERSAMPLED_FOREST,
     test_share: float = TEST_SHARE,
     seed: int = DEFAULT_SEED,
+    numeric: Sequence[str] = BASIC_FEATURES,
 ) -> Experiment:
     """The standard model: a forest on the basic features, with synthetic surges in training."""
-    table = prepare_features(label_surges(reports))
-    rows = checkpoint(spread(stratified_split(table.examples, test_share, seed)))
+    table = prepare_features(label_surges(reports), numeric)
+    rows = _split_at_random(table, test_share, seed)
     model = forest.fit_oversampled(_training(rows), Encoder.of(table), shape, seed)
     return Experiment(model.score(rows), model)
 
@@ -65,11 +71,11 @@ def tuned_forest(
     The threshold is the one with the best F1 on the test rows, which flatters their F1 a little.
     """
     table = prepare_features(label_surges(reports, SENSITIVE_RULE), EXTENDED_FEATURES)
-    rows = checkpoint(spread(stratified_split(table.examples, test_share, seed)))
+    rows = _split_at_random(table, test_share, seed)
     model = forest.fit_weighted(_training(rows), Encoder.of(table), shape, seed)
     scored = model.score(rows)
     best = evaluation.threshold_trials(Experiment(scored).held_out).where("chosen").first()
-    return Experiment(scored, model, best.threshold)
+    return Experiment(scored, replace(model, threshold=best.threshold))
 
 
 def boosted_trees(
@@ -77,7 +83,7 @@ def boosted_trees(
 ) -> Experiment:
     """Gradient-boosted trees on the labels and split of `oversampled_forest`."""
     table = prepare_features(label_surges(reports))
-    rows = checkpoint(spread(stratified_split(table.examples, test_share, seed)))
+    rows = _split_at_random(table, test_share, seed)
     return Experiment(score_with_boosted_trees(rows, table.numeric, seed=seed))
 
 
@@ -103,14 +109,12 @@ def backtest(
     return Experiment(model.score(rows), model)
 
 
-def forecast_next_month(
-    reports: DataFrame, model: SurgeModel, threshold: float = evaluation.ALERT_THRESHOLD
-) -> DataFrame:
+def forecast_next_month(reports: DataFrame, model: SurgeModel) -> DataFrame:
     """For each series, the chance of a surge in the month after its latest usable report."""
     needed = [*SERIES, "date", *model.encoder.numeric]
     usable = reports.dropna(subset=needed).select("record_id", *needed)
     latest = first_per_group(usable, SERIES, [F.desc("date"), F.desc("record_id")], 1, "place")
-    return evaluation.predict(model.score(latest), threshold).select(
+    return evaluation.predict(model.score(latest), model.threshold).select(
         *SERIES,
         "record_id",
         F.add_months(F.trunc("date", "month"), 1).alias("forecast_month"),
@@ -119,5 +123,9 @@ def forecast_next_month(
     )
 
 
+def _split_at_random(table: FeatureTable, test_share: float, seed: int) -> DataFrame:
+    return checkpoint(spread(stratified_split(table.examples, test_share, seed)))
+
+
 def _training(rows: DataFrame) -> DataFrame:
     return rows.where("split = 'train'")

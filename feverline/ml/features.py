@@ -36,6 +36,18 @@ class FeatureTable:
         """The `examples`, `with_indicators`."""
         return with_indicators(self.examples, self.features)
 
+    @property
+    def compact_rows(self) -> DataFrame:
+        """The `rows` as numbers alone: the id, the features, their count and the label."""
+        indicators = [F.col(name).cast("int") for name in INDICATOR_COLUMNS]
+        size = F.lit(self.size).alias("feature_count")
+        return self.rows.select("record_id", *self.numeric, *indicators, size, "surge")
+
+    @property
+    def names(self) -> DataFrame:
+        """The name of each `feature`, in the order of its `number`."""
+        return self.features.select("number", "feature").orderBy("number")
+
     @cached_property
     def features(self) -> DataFrame:
         """Every feature's `number`, from 0, and its name as `feature`.

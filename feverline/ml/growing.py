@@ -1,9 +1,9 @@
 """Growing a random forest with Spark's learner, at a cost that suits any number of examples.
 
-The learner walks every example down every tree once per level. A tree of bounded depth has a bounded
-number of leaves, so beyond some number of examples that work buys nothing. Larger tables are dealt
-at random into shares, and each share grows its own part of the forest (Chawla et al., "Learning
-ensembles from bites", JMLR 2004). Every example is still learned from, by fewer trees.
+The learner walks every example down every tree once per level. A tree of bounded depth has few
+leaves, so beyond some number of examples that work buys nothing. Larger tables are dealt at random
+into shares, and each share grows its own part of the forest (Chawla et al., "Learning ensembles
+from bites", JMLR 2004). Every example is still learned from, by fewer trees.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.functions.numbers import seeded_hash
+from feverline.ml.encoding import store_vectors
 from feverline.primitives.concurrency import concurrently
 from feverline.primitives.layout import MIN_TASKS, TASK_ROWS, fixed_layout
-from feverline.sources.scratch import checkpoint, stash
 
 # Tells Spark that there are two classes, even if the training rows show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -41,22 +41,20 @@ class ForestShape(NamedTuple):
 
 
 def grow_forest(
-    examples: DataFrame, keys: Sequence[str], vector: Column, shape: ForestShape, seed: int
+    examples: DataFrame, count: int, shape: ForestShape, seed: int
 ) -> RandomForestClassificationModel | None:
-    """Learn `surge` from examples with a `weight` and unique `keys`; None if there are none.
+    """Learn `surge` from so many examples with a unique `key`, `features` and a `weight`.
 
-    The forest depends only on the set of examples and the seed, not on the cluster.
+    The forest depends only on the set of examples and the seed. Without examples there is none.
     """
-    spark, examples = examples.sparkSession, checkpoint(examples)
-    if not (count := examples.count()):
+    if not count:
         return None
     shares = max(1, min(count // shape.min_share_rows, shape.max_shares, shape.trees))
     tasks_per_share = max(math.ceil(MIN_TASKS / shares), count // (shares * TASK_ROWS))
-    task = F.pmod(seeded_hash(seed, "share", F.struct(*keys)), F.lit(shares * tasks_per_share))
-    encoded = examples.repartitionById(shares * tasks_per_share, task.cast("int")).select(
-        *keys, vector.alias("features"), "surge", "weight", (task % shares).alias("share")
-    )
-    encoded = stash(encoded, partition_by=["share"])
+    tasks = shares * tasks_per_share
+    task = F.pmod(seeded_hash(seed, "share", "key"), F.lit(tasks)).cast("int")
+    dealt = examples.repartitionById(tasks, task).withColumn("share", task % shares)
+    spark, encoded = examples.sparkSession, store_vectors(dealt, partition_by=["share"])
 
     def grow_share(number: int) -> RandomForestClassificationModel:
         own = encoded.where(F.col("share") == number).withMetadata("surge", _TWO_CLASSES)
@@ -69,7 +67,7 @@ def grow_forest(
             featureSubsetStrategy="sqrt",
             seed=seed + number,
         )
-        return learner.fit(fixed_layout(own, keys, tasks_per_share))
+        return learner.fit(fixed_layout(own, ["key"], tasks_per_share))
 
     return _unite(spark, concurrently(spark, *[partial(grow_share, n) for n in range(shares)]))
 

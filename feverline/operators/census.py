@@ -19,12 +19,13 @@ def census_density(census: DataFrame) -> DataFrame:
     Rows without a positive population and area are unusable. Of several names with one key the
     first in code point order is kept, so that a lookup never multiplies reports.
     """
+    density = round_half_even(F.try_divide("population", "area_sq_km"), 2)
     return (
         census.where("population > 0 AND area_sq_km > 0 AND district IS NOT NULL")
         .groupBy(name_key("district").alias("district_key"))
         .agg(F.min(F.struct("district", "population", "area_sq_km")).alias("first"))
         .select("district_key", "first.*")
-        .withColumn("density_per_sqkm", round_half_even(F.try_divide("population", "area_sq_km"), 2))
+        .withColumn("density_per_sqkm", density)
     )
 
 
@@ -45,18 +46,18 @@ class CensusLookup:
         )
         self._fallback = column_medians(self._figures, ["population", "density_per_sqkm"])
 
-    def enrich(self, reports: DataFrame) -> DataFrame:
-        """Add `population`, `area_sq_km`, `density_per_sqkm` and `cases_per_100k`.
+    def add_figures(self, rows: DataFrame) -> DataFrame:
+        """Add `population`, `area_sq_km` and `density_per_sqkm` to a table or a stream.
 
-        A district that the census lacks gets the median population and the median density, and no
-        area. The reports may be a stream.
+        A district that the census lacks gets the median population and density, and no area.
         """
-        return (
-            lookup(with_district_key(reports), self._figures, ["district_key"])
-            .drop("district_key")
-            .fillna(self._fallback)
-            .withColumn("cases_per_100k", round_half_even(per_100k("cases", "population"), 4))
-        )
+        matched = lookup(with_district_key(rows), self._figures, ["district_key"])
+        return matched.drop("district_key").fillna(self._fallback)
+
+    def enrich(self, reports: DataFrame) -> DataFrame:
+        """`add_figures`, and add `cases_per_100k`."""
+        rate = round_half_even(per_100k("cases", "population"), 4)
+        return self.add_figures(reports).withColumn("cases_per_100k", rate)
 
 
 def mark_in_census(rows: DataFrame, census: DataFrame, column: str = "district") -> DataFrame:

@@ -125,7 +125,8 @@ def fill_and_enrich(typed: DataFrame, census: DataFrame, within: Sequence[str] =
 
 def add_calendar(reports: DataFrame) -> DataFrame:
     """Add `season` and `quarter`. They follow the month alone, so an invalid day does no harm."""
-    return reports.withColumns({"season": season_of_month("mon"), "quarter": quarter_of_month("mon")})
+    calendar = {"season": season_of_month("mon"), "quarter": quarter_of_month("mon")}
+    return reports.withColumns(calendar)
 
 
 def table_order() -> list[Column]:

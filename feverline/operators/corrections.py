@@ -49,7 +49,7 @@ def apply_corrections(versions: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def current_reports(versions: DataFrame) -> DataFrame:
-    """The raw reports that have not been withdrawn, with the `correction_id` that they stem from."""
+    """The raw reports that have not been withdrawn, each with its `correction_id`, if any."""
     return versions.where("change_type != 'delete'").select(*RAW_REPORTS, "correction_id")
 
 

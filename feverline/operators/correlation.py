@@ -39,7 +39,7 @@ def pair_statistics(
     # Extremes tell a constant column exactly, while its variance may be rounding noise.
     x_varies, y_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
     covariance = F.covar_pop(x, y)
-    slope = F.when(x_varies, F.when(y_varies, F.try_divide(covariance, F.var_pop(x))).otherwise(0.0))
+    slope = F.when(x_varies & y_varies, F.try_divide(covariance, F.var_pop(x))).when(x_varies, 0.0)
     r = F.try_divide(covariance, F.sqrt(F.var_pop(x)) * F.sqrt(F.var_pop(y)))
     statistics = (
         rows.select(*by, F.posexplode(values).alias("pair", "values"))
@@ -107,7 +107,9 @@ def climate_correlation_by_disease(reports: DataFrame) -> DataFrame:
     return statistics.select(*by, "variable", "pairs", "correlation", "slope")
 
 
-def correlation_matrix(reports: DataFrame, variables: Sequence[str] = MATRIX_VARIABLES) -> DataFrame:
+def correlation_matrix(
+    reports: DataFrame, variables: Sequence[str] = MATRIX_VARIABLES
+) -> DataFrame:
     """The part of the correlation matrix below its diagonal, one row per cell."""
     pairs = list(itertools.combinations(available_columns(reports, variables), 2))
     return pair_statistics(reports, pairs).selectExpr(

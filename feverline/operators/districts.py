@@ -42,6 +42,22 @@ def keep_official(rows: DataFrame, spellings: DataFrame, allowed: DataFrame) ->
     return official.withColumn("district", F.col("_official")).drop("_official")
 
 
+def kept_districts(reports: DataFrame, spellings: DataFrame, allowed: DataFrame) -> DataFrame:
+    """Each district that `keep_official` keeps, with counts of its spellings and reports."""
+    written = reports.groupBy("district").count().withColumn("spelling", F.col("district"))
+    repaired = F.when(F.col("spelling") != F.col("district"), F.col("count")).otherwise(0)
+    return (
+        keep_official(written, spellings, allowed)
+        .groupBy("district")
+        .agg(
+            F.count("*").alias("spellings"),
+            F.sum("count").alias("reports"),
+            F.sum(repaired).alias("repaired_reports"),
+        )
+        .orderBy("district")
+    )
+
+
 def unknown_spellings(reports: DataFrame, spellings: DataFrame, allowed: DataFrame) -> DataFrame:
     """Each district text (`spelling`) that `keep_official` drops, with its number of `reports`."""
     written = reports.dropna(subset=["district"]).groupBy("district").count()

@@ -13,7 +13,7 @@ from feverline.functions.aggregates import mean, total
 from feverline.functions.units import per_100k
 from feverline.operators.census import census_density, with_district_key
 from feverline.operators.districts import repair_spellings
-from feverline.primitives.joins import lookup, with_aggregates
+from feverline.primitives.joins import with_aggregates
 from feverline.primitives.layout import fixed_layout
 from feverline.primitives.proximity import cluster_events
 from feverline.primitives.quantiles import group_medians
@@ -106,7 +106,7 @@ def _nearest(centres: list[_Centre]) -> Column:
 
 
 def surge_clusters(surges: DataFrame, max_km: float = 50.0, max_days: int = 14) -> DataFrame:
-    """Chain the dated, located surges of each disease into outbreaks, and describe each outbreak."""
+    """Chain the dated, located surges of each disease into outbreaks, and describe those."""
     needed = ["disease", "date", *LOCATION]
     events = surges.dropna(subset=needed).select("record_id", "district", *needed)
     clustered = checkpoint(cluster_events(events, "record_id", ["disease"], max_km, max_days))

@@ -38,7 +38,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 
 
 def judge_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Every non-empty line below a header, with its `file_layouts` row and any `reason` to reject it.
+    """Every non-empty line below a header, with its file's layout and any `reason` to reject it.
 
     Each file is read by its own header, which Spark's CSV source cannot do for a folder of files
     whose columns differ. Short lines and junk values are no reason to reject a line.

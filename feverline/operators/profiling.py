@@ -42,7 +42,7 @@ def state_overview(raw: DataFrame, state_filter: str = DEFAULT_STATE_FILTER) ->
 
 
 def _series_tallies(raw: DataFrame) -> DataFrame:
-    """Totals per state and series. Spark copies each row once per distinct count, so these go first."""
+    """Totals per state and series, taken first as Spark copies each row per distinct count."""
     return (
         parse_measures(raw)
         .groupBy("state_ut", *SERIES)

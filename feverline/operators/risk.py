@@ -1,4 +1,4 @@
-"""The outbreak risk score (`ors`): how a district's cases, climate and density compare to others'."""
+"""The outbreak risk score (`ors`): how districts compare in cases, climate and density."""
 
 from __future__ import annotations
 

@@ -41,7 +41,7 @@ def _outlier_threshold(summary: ColumnOrName, deviations: float) -> Column:
 
 
 def detect_surges(reports: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
-    """The reports whose cases exceed their district's `threshold`, all diseases and dates pooled."""
+    """The reports above their district's `threshold` of cases, all diseases and dates pooled."""
     thresholds = (
         reports.dropna(subset=["district"])
         .groupBy("district")
@@ -152,7 +152,7 @@ def _with_future(
 
 
 def class_balance(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per `surge` value: its records, their percentage, and the weight that balances the classes."""
+    """Per `surge` value: its records, their percentage, and the weight that balances them."""
     counts = checkpoint(labelled.groupBy(*by, "surge").agg(F.count("*").alias("records")))
     return with_aggregates(counts, by, everything=F.sum("records")).selectExpr(
         *by,

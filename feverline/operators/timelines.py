@@ -48,7 +48,11 @@ def outbreak_waves(reports: DataFrame, max_gap_days: int = 28) -> DataFrame:
     return (
         reports.dropna(subset=[*SERIES, "date"])
         .groupBy(*SERIES, "date")
-        .agg(F.count("*").alias("reports"), F.sum("cases").alias("cases"), F.max("cases").alias("peak"))
+        .agg(
+            F.count("*").alias("reports"),
+            F.sum("cases").alias("cases"),
+            F.max("cases").alias("peak"),
+        )
         .withColumn("starts_wave", starts_wave)
         .withColumn("wave", F.count_if("starts_wave").over(days))
         .groupBy(*SERIES, "wave")

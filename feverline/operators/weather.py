@@ -24,7 +24,7 @@ def _usable(readings: DataFrame) -> DataFrame:
 
 
 def align_readings(typed: DataFrame, readings: DataFrame, max_age_days: int = 28) -> DataFrame:
-    """Give each report its district's latest reading of the same day or up to `max_age_days` before.
+    """Give each report its district's latest reading that is 0 to `max_age_days` days old.
 
     The last reading of a day is in force until the next such reading or until it is too old. These
     spans do not overlap, and each touches at most two periods of `max_age_days` + 1 days. Joining
@@ -38,10 +38,11 @@ def align_readings(typed: DataFrame, readings: DataFrame, max_age_days: int = 28
     periods = F.sequence(
         F.floor(from_day / period_days), F.floor((from_day + max_age_days) / period_days)
     )
+    to_day = F.least(F.lead(from_day).over(in_period) - 1, from_day + max_age_days)
     spans = (
         first_per_group(by_day, ["district_key", "from_day"], newest_first, 1, "place")
         .withColumn("period", F.explode(periods))
-        .withColumn("to_day", F.least(F.lead(from_day).over(in_period) - 1, from_day + max_age_days))
+        .withColumn("to_day", to_day)
     )
     day = F.unix_date("date")
     reports = with_district_key(typed).select(
@@ -59,7 +60,7 @@ def align_readings(typed: DataFrame, readings: DataFrame, max_age_days: int = 28
 
 
 def lagged_correlation(typed: DataFrame, readings: DataFrame, max_lag_months: int = 3) -> DataFrame:
-    """Per disease, how districts' monthly cases follow the weather of the same and earlier months."""
+    """Per disease, how monthly cases follow a district's weather in that and earlier months."""
     weather = (
         _usable(readings)
         .distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feverline.jobs import training
 from feverline.ml import experiments, sampling
-from feverline.ml.features import INDICATOR_COLUMNS, FeatureTable, prepare_features
+from feverline.ml.features import FeatureTable, prepare_features
 from feverline.ml.forest import SurgeModel
 from feverline.operators.cleaning import curate
 from feverline.operators.surges import label_surges
@@ -24,17 +24,14 @@ def _features(spark: SparkSession, data_dir: str) -> FeatureTable:
 def surge_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's examples: five numeric features, the numbers of two indicators, and the label.
 
-    `surge_feature_names` lists what each number stands for.
+    They are saved with the list of `surge_feature_names`, which says what each number stands for.
     """
-    table = _features(spark, data_dir)
-    indicators = [F.col(name).cast("int") for name in INDICATOR_COLUMNS]
-    size = F.lit(table.size).alias("feature_count")
-    return table.rows.select("record_id", *table.numeric, *indicators, size, "surge")
+    return training.save_features(_features(spark, data_dir), scratch_path(spark, "features")).table
 
 
 def surge_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names of the model's features, in the order of their numbers."""
-    return _features(spark, data_dir).features.select("number", "feature").orderBy("number")
+    return _features(spark, data_dir).names
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

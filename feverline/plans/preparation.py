@@ -38,6 +38,12 @@ def curate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.curate_reports(spark, reports, scratch_path(spark, "curated"), *lookups).table
 
 
+def curated_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The districts that curating keeps, and how many of their reports owe that to name repair."""
+    data = Dataset(spark, data_dir)
+    return districts.kept_districts(data.typed(), *data.names())
+
+
 def clean_every_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of all states, each with its own medians, as stored by state and year."""
     reports, lookup = Dataset(spark, data_dir).paths("outbreak_reports", "district_census")

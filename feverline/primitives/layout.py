@@ -18,10 +18,13 @@ def spread(stored: DataFrame) -> DataFrame:
     however the file is split. Rows that already make several tasks per core are left as they are.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if stored.rdd.getNumPartitions() < 3 * cores else stored
+    tasks = stored.rdd.getNumPartitions()
+    return stored.repartition(max(cores, tasks)) if tasks < 3 * cores else stored
 
 
-def fixed_layout(stored: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+def fixed_layout(
+    stored: DataFrame, keys: Sequence[str], partitions: int | None = None
+) -> DataFrame:
     """Partition and sort stored rows by their unique keys, in a way that depends on them alone.
 
     Spark's learners seed their random draws per partition, so a seed repeats a model only if the

@@ -82,7 +82,8 @@ def nearest_neighbours(
     unique and numeric columns finite. The choice among equally distant rows depends only on the set
     of rows, not on their order or partitioning.
     """
-    space = _Space([f"x{i}" for i in range(len(numeric))], [f"c{i}" for i in range(len(categorical))])
+    axes = [f"x{i}" for i in range(len(numeric))]
+    space = _Space(axes, [f"c{i}" for i in range(len(categorical))])
     doubles = [F.col(name).cast("double") for name in numeric]
     points = checkpoint(rows.select(id_column, *doubles, *categorical).toDF(*space.columns))
     crowds = points.groupBy(*space.axes).count().where(F.col("count") > k + 1)
@@ -113,7 +114,9 @@ def nearest_neighbours(
     searches = spread(radii).select("*", pools, root).where("penalty <= radius")
     touches_box = F.expr(f"{space.to_box} + penalty <= radius")
     for nodes in reversed(levels):
-        searches = searches.selectExpr(*space.columns, "radius", "pool", "penalty", "node AS parent")
+        searches = searches.selectExpr(
+            *space.columns, "radius", "pool", "penalty", "node AS parent"
+        )
         searches = lookup(searches, nodes, ["pool", "parent"], "inner", touches_box)
 
     # A neighbour that was found in several pools takes one rank.
@@ -131,7 +134,7 @@ def nearest_neighbours(
 
 
 def _pools(space: _Space, has_nulls: Sequence[bool]) -> Column:
-    """Generates each `pool` that a row searches, its `penalty`, and whether the row is a `member`."""
+    """Generates each `pool` that a row searches, its `penalty`, and whether it is a `member`."""
     choices = []
     for c, nullable in zip(space.categories, has_nulls):
         own = (f"coalesce('=' || string({c}), 'none')", "0", True)

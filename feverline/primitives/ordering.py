@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from feverline.functions import ColumnOrName, as_column
 from feverline.primitives.joins import lookup
@@ -74,7 +74,7 @@ def running_totals(
     by: Sequence[str] = (),
     overall: Mapping[str, ColumnOrName] | None = None,
 ) -> DataFrame:
-    """Add sums of non-null values: `running` up to and including the row, `overall` of its group."""
+    """Add sums of non-null values: `running` through the row, and `overall` of its group."""
     overall = overall or {}
     rows = checkpoint(rows)
     cuts = _find_cuts(rows, by, order)
@@ -101,7 +101,7 @@ def running_totals(
         .agg(*[F.sum(values).alias(name) for name, values in sums.items()])
         .select(*parts, in_other_slices.alias("_carried"))
     )
-    summed = sliced.repartitionById(cuts.size + 1, "_slice").withColumns(in_slice)
+    summed = sliced.repartitionById(cuts.slices, "_slice").withColumns(in_slice)
     # One row per slice of a cut group makes at most 2 * MAX_CUTS rows.
     return (
         lookup(summed, F.broadcast(carried), parts)
@@ -138,47 +138,56 @@ class SlidingWindow:
         Written as it is, it needs no second shuffle to make a sorted table.
         """
         if self._cuts:
-            key, home, cuts = F.col("_key"), F.col("_slice"), self._cuts.array
-            first = F.when(key < F.get(cuts["end"], home - 1), home - 1).otherwise(home)
-            last = F.when(key >= F.get(cuts["start"], home), home + 1).otherwise(home)
-            hosts = F.explode(F.sequence(first, last))
-            hosted = self._cuts.assign_slices(rows).withColumn("_host", hosts).drop("_key")
+            hosted = self._cuts.assign_hosts(rows).repartitionById(self._cuts.slices, "_host")
         else:
-            hosted = rows.withColumns({"_slice": F.lit(0), "_host": F.lit(0)})
-        return (
-            hosted.repartitionById(self._cuts.size + 1 if self._cuts else 1, "_host")
-            .withColumns(columns(self._window))
-            .where("_host = _slice")
-            .drop("_slice", "_host")
-        )
+            hosted = rows.withColumns({"_slice": F.lit(0), "_host": F.lit(0)}).repartition(1)
+        added = hosted.withColumns(columns(self._window))
+        return added.where("_host = _slice").drop("_slice", "_host")
 
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Where a sorted table is cut.
+    """Where a table that is sorted by `key` is cut. The lists hold one key per cut, as JSON.
 
-    `array` is a sorted constant with one struct of keys per cut. The row `at` begins a new slice;
-    the rows from `start` up to it and from it up to `end` are those that the other side may need.
+    The row `at` a cut begins a new slice. The rows from `start` up to it, and from it up to `end`,
+    are those that the other side may need.
     """
 
     key: Column
-    array: Column
-    size: int
+    key_type: DataType
     is_cut_group: Column
+    at: Sequence[str]
+    start: Sequence[str]
+    end: Sequence[str]
+
+    @property
+    def slices(self) -> int:
+        return len(self.at) + 1
 
     def assign_slices(self, rows: DataFrame) -> DataFrame:
         """Add each row's `_key`, and as `_slice` the number of cuts up to that key.
 
-        The binary search is one projection per step: as a loop in `aggregate` it would run outside
-        the generated code, and take several times as long as the rest of the window.
+        The binary search finds one bit of that number per projection. As a loop in `aggregate` it
+        would run outside the generated code, and take longer than the rest of the window.
         """
-        passed, keys = F.col("_slice"), self.array["at"]
         rows = rows.withColumns({"_key": self.key, "_slice": F.lit(0)})
-        for power in reversed(range(self.size.bit_length())):
-            reached = F.get(keys, passed + (2**power - 1)) <= F.col("_key")
-            rows = rows.withColumn("_slice", passed + F.when(reached, 2**power).otherwise(0))
+        for bit in reversed(range(len(self.at).bit_length())):
+            midpoints = self._constant(self.at[2**bit - 1 :: 2 ** (bit + 1)])
+            reached = F.get(midpoints, "_slice") <= F.col("_key")
+            rows = rows.withColumn("_slice", 2 * F.col("_slice") + F.when(reached, 1).otherwise(0))
         return rows
 
+    def assign_hosts(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `_slice`, and give it one copy for every `_host` slice that needs it."""
+        key, home = F.col("_key"), F.col("_slice")
+        first = F.when(key < F.get(self._constant(self.end), home - 1), home - 1).otherwise(home)
+        last = F.when(key >= F.get(self._constant(self.start), home), home + 1).otherwise(home)
+        hosts = F.explode(F.sequence(first, last))
+        return self.assign_slices(rows).withColumn("_host", hosts).drop("_key")
+
+    def _constant(self, keys: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(self.key_type))
+
 
 def _group_order(by: Sequence[str]) -> list[Column]:
     return [term for name in by for term in nulls_last(name)]
@@ -207,24 +216,26 @@ def _find_cuts(
 
     terms = [*_group_order(by), *order]
     key = F.struct(*[as_column(term).alias(f"k{i}") for i, term in enumerate(terms)])
-    group, in_order = F.xxhash64(F.lit(0), *by), Window.orderBy("key")
-    cut = F.struct(
-        F.col("key").alias("at"),
-        F.lag("key", before).over(in_order).alias("start"),
-        F.lead("key", after).over(in_order).alias("end"),
-    )
+    group = f"xxhash64({', '.join(['0', *(f'`{name}`' for name in by)])})"
+    in_order = Window.orderBy("key")
     # The sample has about `step` keys per slice, however large the table is.
-    chosen = (
-        rows.select(group.alias("group"), key.alias("key"))
+    cuts = (
+        rows.select(F.expr(group).alias("group"), key.alias("key"))
         .sample(min(1.0, step / slice_rows), seed=0)
-        .select("group", cut.alias("cut"), F.row_number().over(in_order).alias("position"))
+        .withColumns(
+            {
+                "position": F.row_number().over(in_order),
+                "start": F.lag("key", before).over(in_order),
+                "end": F.lead("key", after).over(in_order),
+            }
+        )
         .where(f"position % {step} = 0 AND position < {step * slices}")
-        .where("cut.start IS NOT NULL AND cut.end IS NOT NULL")
+        .dropna()
+        .select("position", "group", *map(F.to_json, ("key", "start", "end")))
+        .collect()
     )
-    size, cuts_json, groups = chosen.agg(
-        F.count("*"), F.to_json(F.sort_array(F.collect_list("cut"))), F.collect_set("group")
-    ).first()
-    if not size:
+    if not cuts:
         return None
-    array = F.from_json(F.lit(cuts_json), ArrayType(chosen.schema["cut"].dataType))
-    return _Cuts(key, array, size, group.isin(groups))
+    _, groups, at, start, end = zip(*sorted(cuts))
+    is_cut_group = F.expr(f"{group} IN ({', '.join(map(str, set(groups)))})")
+    return _Cuts(key, rows.select(key).schema[0].dataType, is_cut_group, at, start, end)

@@ -88,7 +88,7 @@ def _weights(probabilities: Sequence[float]) -> Column:
 def _ranges(
     rows: DataFrame, by: Sequence[str], columns: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
-    """Per group and `_column`: `_ranges` that hold the quantiles, and their most distinct `_values`."""
+    """Per group and `_column`: `_ranges` around the quantiles, and at most how many `_values`."""
     keys, value = [*by, "_column"], F.col("_value")
     step = F.rint((F.log(F.abs(value)) - _LOWEST_LOG) * _BINS_PER_LOG)
     group = Window.partitionBy(*keys)

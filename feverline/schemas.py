@@ -110,6 +110,11 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
 
 
+def subset(schema: Schema, names: Iterable[str]) -> Schema:
+    """The named columns of a schema, for a job that needs no others."""
+    return {name: schema[name] for name in names}
+
+
 def require_columns(table: DataFrame, names: Iterable[str], source: str) -> None:
     """Raise `SchemaError` unless the table has every named column, in any case."""
     present = {name.lower() for name in table.columns}

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feverline.errors import SettingError
 from feverline.sources import files
@@ -35,18 +36,27 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/feverline-{purpose}-{uuid.uuid4().hex}"
 
 
-def stash(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store the rows as Parquet in a new folder, which is removed when the application ends.
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder in the shared folder, to be removed when the application ends."""
+    path = scratch_path(spark, purpose)
+    file_system, location = files.locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def stash(
+    rows: DataFrame, partition_by: Sequence[str] = (), read_as: StructType | None = None
+) -> DataFrame:
+    """Store the rows as Parquet in a `temporary_folder`, and read them back.
 
     It costs more than a `checkpoint`, but readers skip the columns and partitions that they do not
     need, and Spark knows its size: a join broadcasts it if it is small, before shuffling anything.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "stash")
+    path = f"{temporary_folder(spark, 'stash')}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
-    file_system, location = files.locate(spark, path)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(read_as or rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from feverline.primitives.joins import lookup
 from feverline.sources import files
 from feverline.sources.scratch import checkpoint
-from feverline.sources.tables import rebalance, write_parquet
+from feverline.sources.tables import write_parquet
 
 _CREATED = "_CREATED"
 _COMPLETE = "_COMPLETE"
@@ -68,7 +68,7 @@ class StoredTable:
         If the block fails, the update does not happen.
         """
         if not self.exists():
-            yield write_parquet(rows, self.current_path, self._partitions)
+            yield write_parquet(self._gathered(rows), self.current_path, self._partitions)
             files.touch(self.spark, f"{self.path}/{_CREATED}")
             return
 
@@ -105,9 +105,13 @@ class StoredTable:
     def _partitions(self) -> list[str]:
         return [self.partition_by] if self.partition_by else []
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows of each partition in few tasks, and so in few files. Large ones are split."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
     def _publish(self, staged: str) -> None:
         (
-            rebalance(self.spark.read.schema(self.schema).parquet(staged), self._partitions)
+            self._gathered(self.spark.read.schema(self.schema).parquet(staged))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic" if self.partition_by else "static")
             .partitionBy(*self._partitions)

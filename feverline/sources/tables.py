@@ -13,6 +13,7 @@ from feverline.functions.text import null_if_token
 from feverline.primitives.concurrency import concurrently
 from feverline.schemas import Schema, conform, require_columns
 from feverline.sources import files
+from feverline.sources.scratch import stash
 
 # RFC 4180 quoting, with no trimming and no translation of line breaks inside values.
 _CSV_DIALECT = {
@@ -62,6 +63,12 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return read(spark, path, schema)
 
 
+def read_columnar(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """`read_table` for a job that makes several passes: CSV is parsed once, into Parquet."""
+    table = read_table(spark, path, schema)
+    return table if files.holds_parquet(spark, path) else stash(table)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header, in place of an earlier result."""
     _replacing_writer(rows, path).csv(path, **_CSV_DIALECT)
@@ -69,8 +76,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier result, and return it as stored."""
-    laid_out = rebalance(rows, partition_by)
-    _replacing_writer(laid_out, path).partitionBy(*partition_by).parquet(path)
+    _replacing_writer(rows, path).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -86,11 +92,6 @@ def write_tables(
     return dict(zip(tables, concurrently(rows.sparkSession, *steps)))
 
 
-def rebalance(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather the rows of each output folder into few files, splitting oversized folders."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
 def _replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """An overwriting writer, provided that a mistyped path cannot cost unrelated files."""
     spark = rows.sparkSession

@@ -12,7 +12,7 @@ from feverline.operators import cleaning, risk, surges
 from feverline.operators.census import CensusLookup
 from feverline.primitives.ordering import first_per_group
 from feverline.schemas import SERIES
-from feverline.sources.scratch import checkpoint
+from feverline.sources.scratch import stash
 from feverline.sources.stored import StoredTable
 from feverline.streaming.sinks import RunningStream, Sink
 
@@ -50,7 +50,7 @@ def enrich_reports(reports: DataFrame, census: DataFrame, sink: Sink) -> Running
 
 def surge_alerts(reports: DataFrame, history: DataFrame, sink: Sink) -> RunningStream:
     """Append an alert for each report far above what its district sent in earlier years."""
-    baselines = checkpoint(surges.yearly_baselines(cleaning.parse_measures(history)))
+    baselines = stash(surges.yearly_baselines(cleaning.parse_measures(history)))
     return sink.append(surges.above_baseline(cleaning.parse_measures(reports), baselines))
 
 
@@ -121,16 +121,20 @@ def risk_scores(
 ) -> RunningStream:
     """Keep every district's risk score current.
 
-    The means are the stream's state. One new extreme rescales all districts, so each batch replaces
-    all scores.
+    The means are the stream's state, and the census is joined to them rather than to each report.
+    One new extreme rescales all districts, so each batch replaces all scores.
     """
     typed = cleaning.type_reports(cleaning.filter_state(reports, state_filter))
     unrounded = typed.withColumn("temp_celsius", kelvin_to_celsius("temp"))
-    means = risk.risk_factors(CensusLookup(census).enrich(unrounded))
+    reported = [factor for factor in risk.FACTORS if factor.source in unrounded.columns]
+    means, figures = risk.risk_factors(unrounded, factors=reported), CensusLookup(census)
     table = StoredTable(reports.sparkSession, sink.output, _SCORE_TABLE)
 
     def publish(all_means: DataFrame) -> None:
-        scores = risk.score_factors(all_means)
+        factors = figures.add_figures(all_means).withColumnRenamed(
+            "density_per_sqkm", "mean_density"
+        )
+        scores = risk.score_factors(factors)
         table.replace(scores.select("district", "reports", "ors", "risk_level"))
 
     return RunningStream(sink.for_each_batch(means, "complete", publish), table.read)

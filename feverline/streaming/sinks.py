@@ -40,7 +40,8 @@ class Sink:
         """Append every row exactly once. Spark's file sink logs which files are complete."""
         path = f"{self.output}/current"
         query = self._start(rows.writeStream.format("parquet").option("path", path))
-        return RunningStream(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+        reader = rows.sparkSession.read.schema(rows.schema)
+        return RunningStream(query, lambda: reader.parquet(path))
 
     def upsert_months(self, totals: DataFrame, by: Sequence[str]) -> RunningStream:
         """Store the changed rows of an aggregate per group and `month_start` over the old ones.

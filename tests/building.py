@@ -58,7 +58,9 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFr
 
 def reports(*changes: Mapping, first_id: int = 1) -> list[dict]:
     """Sound reports with consecutive ids, each with some fields changed."""
-    return [{"record_id": i, **SOUND_REPORT, **change} for i, change in enumerate(changes, first_id)]
+    return [
+        {"record_id": i, **SOUND_REPORT, **change} for i, change in enumerate(changes, first_id)
+    ]
 
 
 def raw_frame(spark: SparkSession, *changes: Mapping) -> DataFrame:
@@ -212,12 +214,25 @@ def _awkward_lines(rng: random.Random) -> list[dict]:
         "padded.csv": [*fields[:-1], " temp"],
         "headless.csv": fields,
     }
-    broken = ["", " ", ",,,", 'a,"open', 'a,b"c', '"a"b,c', "," * 20, "w,Tamil,Alder,Pox,5,x,7.0,1e1,3e9"]
+    broken = [
+        "",
+        " ",
+        ",,,",
+        'a,"open',
+        'a,b"c',
+        '"a"b,c',
+        "," * 20,
+        "w,Tamil,Alder,Pox,5,x,7.0,1e1,3e9",
+    ]
     lines = []
     for file_name, header in headers.items():
         body = [_awkward_fields(rng) for _ in range(60)]
-        texts = [csv_line((r.get(n.lower(), "x") for n in header), rng.random() < 0.3) for r in body]
+        texts = [
+            csv_line((r.get(n.lower(), "x") for n in header), rng.random() < 0.3) for r in body
+        ]
         first_line_no = 2 if file_name == "headless.csv" else 1
-        for line_no, text in enumerate([csv_line(header), *texts, *broken, texts[0]], first_line_no):
+        for line_no, text in enumerate(
+            [csv_line(header), *texts, *broken, texts[0]], first_line_no
+        ):
             lines.append(dict(zip(schemas.REPORT_LINES, (len(lines), file_name, line_no, text))))
     return lines

@@ -18,7 +18,9 @@ def series(spark, cases_by_day, district="Alder"):
         (i, district, "Pox", date(2021, 1, 4) + timedelta(day), cases)
         for i, (day, cases) in enumerate(cases_by_day, 1)
     ]
-    return frame(spark, "record_id bigint, district string, disease string, date date, cases double", rows)
+    return frame(
+        spark, "record_id bigint, district string, disease string, date date, cases double", rows
+    )
 
 
 def test_risk_levels_and_alert_bands_include_their_upper_edges(spark):
@@ -33,9 +35,14 @@ def test_risk_levels_and_alert_bands_include_their_upper_edges(spark):
 
 
 def test_a_constant_factor_scales_to_zero_and_a_missing_one_leaves_no_score(spark):
-    factors = [risk.Factor("x", "mean_x", "scaled_x", 0.5), risk.Factor("y", "mean_y", "scaled_y", 0.5)]
+    factors = [
+        risk.Factor("x", "mean_x", "scaled_x", 0.5),
+        risk.Factor("y", "mean_y", "scaled_y", 0.5),
+    ]
     rows = [("a", 1, 0.3), ("b", 3, 0.1 + 0.2), ("c", None, 0.3), (None, 100, 100)]
-    scores = risk.risk_scores(frame(spark, "district string, x double, y double", rows), factors=factors)
+    scores = risk.risk_scores(
+        frame(spark, "district string, x double, y double", rows), factors=factors
+    )
     assert column(scores, "ors", "district") == [0, 0.5, None]
 
 
@@ -55,14 +62,20 @@ def test_correlation_and_its_significance(spark, xs, cases, expected):
 
 def test_p_values_match_closed_forms_from_three_pairs_to_a_trillion(spark):
     rows = [(3, 0.5), (4, 0.5), (10**12, 1.96e-6)]
-    tested = frame(spark, "n bigint, r double", rows).withColumn("p", correlation.pearson_p_value("r", "n"))
-    assert column(tested, "p", "n") == pytest.approx([2 / 3, 0.5, math.erfc(1.96 / 2**0.5)], abs=5e-5)
+    tested = frame(spark, "n bigint, r double", rows).withColumn(
+        "p", correlation.pearson_p_value("r", "n")
+    )
+    assert column(tested, "p", "n") == pytest.approx(
+        [2 / 3, 0.5, math.erfc(1.96 / 2**0.5)], abs=5e-5
+    )
 
 
 def test_trend_points_span_all_values_even_those_without_cases(spark):
     rows = zip([1, 2, 3, 4, 5, 100], [2, 1, 4, 3, 5, None])
     points = correlation.trend_points(frame(spark, "temp_celsius double, cases double", rows))
-    assert column(points, "fitted_cases", "point") == pytest.approx([0.6 + 0.8 * x for x in range(1, 101)])
+    assert column(points, "fitted_cases", "point") == pytest.approx(
+        [0.6 + 0.8 * x for x in range(1, 101)]
+    )
 
 
 def test_only_a_clear_outlier_is_a_surge(spark):
@@ -81,16 +94,22 @@ def test_a_total_exactly_on_the_threshold_is_no_surge(spark):
 
 
 def test_the_weeks_ahead_include_both_ends_and_an_unknown_future_has_no_label(spark):
-    labelled = surges.label_weeks_ahead(series(spark, [(0, 1), (13, 2), (14, 40), (28, 80), (29, 16)]))
+    labelled = surges.label_weeks_ahead(
+        series(spark, [(0, 1), (13, 2), (14, 40), (28, 80), (29, 16)])
+    )
     assert column(labelled, "future_cases") == [120, 96, 96, 0, 0]
     assert column(labelled, "surge") == [1, None, None, None, None]
 
 
 def test_the_last_baseline_also_serves_years_after_the_history(spark):
-    columns = "record_id bigint, district string, disease string, cases double, received_at timestamp_ntz"
+    columns = (
+        "record_id bigint, district string, disease string, cases double, received_at timestamp_ntz"
+    )
 
     def received(*cases_by_year):
-        rows = [(i, "Alder", None, n, datetime(year, 6, 1)) for i, (year, n) in enumerate(cases_by_year)]
+        rows = [
+            (i, "Alder", None, n, datetime(year, 6, 1)) for i, (year, n) in enumerate(cases_by_year)
+        ]
         return frame(spark, columns, rows)
 
     baselines = surges.yearly_baselines(received((2018, 10), (2020, 12), (2020, 14)))
@@ -100,7 +119,9 @@ def test_the_last_baseline_also_serves_years_after_the_history(spark):
 
 def test_a_gap_of_over_four_weeks_starts_a_new_wave(spark):
     waves = timelines.outbreak_waves(series(spark, [(0, 7), (0, 2), (28, 7), (57, None)]))
-    figures = waves.orderBy("start_date").select("reports", "total_cases", "peak_cases", "peak_date")
+    figures = waves.orderBy("start_date").select(
+        "reports", "total_cases", "peak_cases", "peak_date"
+    )
     assert figures.collect() == [(3, 16, 7, date(2021, 1, 4)), (1, 0, None, None)]
 
 
@@ -117,7 +138,10 @@ def test_a_reading_serves_from_its_own_day_for_four_weeks(spark):
         spark,
         "reading_id bigint, district string, observed_at timestamp_ntz, temp double, preci double,"
         "humidity double",
-        [(i, "CHENNAI", datetime(2021, 1, 1, hour), 300, 1, 50) for i, hour in [(9, 5), (1, 23), (2, 23)]],
+        [
+            (i, "CHENNAI", datetime(2021, 1, 1, hour), 300, 1, 50)
+            for i, hour in [(9, 5), (1, 23), (2, 23)]
+        ],
     )
     aligned = weather.align_readings(type_reports(raw), readings)
     assert column(aligned, "reading_id") == [None, *[2] * 29, None, None]

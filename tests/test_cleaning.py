@@ -83,7 +83,11 @@ def test_risk_of_the_worked_example(clean):
 
 def test_names_are_repaired_after_the_census_join(raw, built_in):
     repaired = cleaning.curate(raw, *built_in).where("record_id = 7").first()
-    assert (repaired.district, repaired.population, repaired.area_sq_km) == ("Pudukkottai", 2251744, None)
+    assert (repaired.district, repaired.population, repaired.area_sq_km) == (
+        "Pudukkottai",
+        2251744,
+        None,
+    )
 
 
 def test_the_state_filter_is_a_pattern_that_ignores_case(raw):
@@ -102,7 +106,11 @@ def test_typing_accepts_capitalised_columns_and_keeps_unknown_ones(raw):
 
 
 def test_cases_stay_missing_without_a_series_or_a_number(spark):
-    changes = [{"district": None}, {"district": None, "cases": None}, {"disease": "New", "cases": "?"}]
+    changes = [
+        {"district": None},
+        {"district": None, "cases": None},
+        {"disease": "New", "cases": "?"},
+    ]
     filled = cleaning.fill_counts(cleaning.type_reports(raw_frame(spark, *changes)))
     assert column(filled, "cases") == [10, None, None]
     assert column(cleaning.add_rolling_mean(filled), "cases_4wk_avg") == [None, None, None]
@@ -125,9 +133,22 @@ def test_the_census_lookup_has_one_usable_row_per_key(spark):
 
 
 def test_each_problem_is_reported_once(spark, built_in):
-    flawed = {"district": "Nowhere", "cases": "few", "day": 32, "lai": float("nan"), "disease": None}
+    flawed = {
+        "district": "Nowhere",
+        "cases": "few",
+        "day": 32,
+        "lai": float("nan"),
+        "disease": None,
+    }
     raw = raw_frame(spark, {}, {}, flawed, {**flawed, "lai": None}, {"cases": None})
-    shared = ["bad_cases", "bad_date", "district_not_allowed", "missing_climate", "missing_key", "no_census"]
+    shared = [
+        "bad_cases",
+        "bad_date",
+        "district_not_allowed",
+        "missing_climate",
+        "missing_key",
+        "no_census",
+    ]
     assert sorted(quality.find_problems(raw, *built_in).collect()) == [
         (2, "repeated"),
         *[(3, problem) for problem in shared],

@@ -51,9 +51,14 @@ def test_estimated_coverage_is_within_five_percent(spark, data_dir):
 
 def test_estimated_coverage_of_very_many_districts(spark):
     raw = spark.range(600_000).selectExpr(
-        "'Tamilia' AS state_ut", "2020 AS year", "string(id div 3) AS district", "string(id % 2) AS disease"
+        "'Tamilia' AS state_ut",
+        "2020 AS year",
+        "string(id div 3) AS district",
+        "string(id % 2) AS disease",
+    )
+    assert profiling.approximate_coverage(raw).first()[3:] == pytest.approx(
+        (200_000, 400_000), rel=0.03
     )
-    assert profiling.approximate_coverage(raw).first()[3:] == pytest.approx((200_000, 400_000), rel=0.03)
 
 
 def test_estimated_auc_is_within_half_a_percent(spark, data_dir):
@@ -62,7 +67,9 @@ def test_estimated_auc_is_within_half_a_percent(spark, data_dir):
     assert len(estimates) == len(groups)
     for forecaster, disease, positives, negatives, auc in estimates:
         normal, surge = (
-            np.array([r["probability"] for r in groups[forecaster, disease] if r["outcome"] == outcome])
+            np.array(
+                [r["probability"] for r in groups[forecaster, disease] if r["outcome"] == outcome]
+            )
             for outcome in (0, 1)
         )
         assert (positives, negatives) == (len(surge), len(normal))
@@ -103,7 +110,9 @@ def test_regions_converge_and_repeat(spark, crowded, data_dir):
     assert [row.cluster for row in again] == [row.cluster for row in districts]
 
     parsed = stated_rows("steps/parsed_reports", data_dir)
-    located = grouped([r for r in parsed if None not in (r["latitude"], r["longitude"])], "district_key")
+    located = grouped(
+        [r for r in parsed if None not in (r["latitude"], r["longitude"])], "district_key"
+    )
     assert len(districts) == len(located)
     for district in districts:
         rows = located[(district.district_key,)]
@@ -114,4 +123,6 @@ def test_regions_converge_and_repeat(spark, crowded, data_dir):
 @pytest.mark.parametrize("locations", [1, 3, 9])
 def test_no_region_is_empty_when_most_districts_share_a_location(spark, locations):
     places = [{"district": f"d{i}", "latitude": min(i, locations - 1) * 1e-4} for i in range(200)]
-    assert_converged(geography.district_regions(type_reports(raw_frame(spark, *places))).collect(), 8)
+    assert_converged(
+        geography.district_regions(type_reports(raw_frame(spark, *places))).collect(), 8
+    )

@@ -86,7 +86,9 @@ def test_null_tokens_must_match_exactly(spark):
 def test_quoting_follows_rfc_4180(spark):
     good = ["", "a,b", '"a,b",c', '"say ""hi""",', '"' + 'x""' * 50_000 + '"', "," * 50_000]
     bad = ['"open', 'a"b', '"a"b', ' "a"', '"a""', '"' + 'x""' * 50_000]
-    check(spark, text.is_well_quoted, "string", dict.fromkeys(good, True) | dict.fromkeys(bad, False))
+    check(
+        spark, text.is_well_quoted, "string", dict.fromkeys(good, True) | dict.fromkeys(bad, False)
+    )
 
 
 @settings(max_examples=10, deadline=None, database=None)

@@ -66,7 +66,8 @@ def test_cleaning_replaces_its_output_in_series_order_and_counts_what_it_did(spa
         {"district": "Ariyalur"},
         {"state_ut": "Goa"},
     )
-    source, output = write_table(tmp_path / "raw.parquet", rows, schemas.RAW_REPORTS), tmp_path / "out"
+    source = write_table(tmp_path / "raw.parquet", rows, schemas.RAW_REPORTS)
+    output = tmp_path / "out"
     clean.clean_reports(spark, source, str(output), state_filter="goa")
     assert [row["record_id"] for row in saved_csv(output)] == ["5"]
     assert clean.clean_reports(spark, source, str(output)).figures == {
@@ -101,7 +102,8 @@ def test_rerunning_one_state_replaces_all_of_it_and_nothing_else(spark, tmp_path
     others = set(output.glob("state_folder=tamil_nadu-*/year=2021/part-*"))
     run({"cases": "99"}, {**goa, "year": 2020}, only_state=" GOA/daman")
     assert others and all(file.exists() for file in others)
-    assert sorted(spark.read.parquet(str(output)).select("state_key", "year", "cases").collect()) == [
+    stored = spark.read.parquet(str(output))
+    assert sorted(stored.select("state_key", "year", "cases").collect()) == [
         ("goa/daman", 2020, 10),
         ("tamil nadu", 2021, 10),
     ]
@@ -112,7 +114,9 @@ def test_corrections_in_any_batches_give_the_same_table(spark, awkward_dir, path
     for part in (2, 0, 1, 0):
         batch = str(tmp_path / f"batch-{part}.parquet")
         pq.write_table(changes.take(list(range(part, len(changes), 3))), batch)
-        job = corrections.upsert_corrections(spark, path("outbreak_reports"), batch, str(tmp_path / "out"))
+        job = corrections.upsert_corrections(
+            spark, path("outbreak_reports"), batch, str(tmp_path / "out")
+        )
     assert_matches_statement(job.table, "upsert_report_corrections", awkward_dir)
 
 
@@ -121,7 +125,9 @@ def test_a_refresh_that_was_stopped_still_ends_as_a_full_rebuild(
 ):
     def refresh(batch: str = path("report_corrections")):
         inputs = path("outbreak_reports"), batch
-        return corrections.refresh_clean_reports(spark, *inputs, str(output), path("district_census"))
+        return corrections.refresh_clean_reports(
+            spark, *inputs, str(output), path("district_census")
+        )
 
     def stop_at_clean_table(table: StoredTable, staged: str) -> None:
         if table.path.endswith("/clean"):
@@ -142,7 +148,9 @@ def test_a_refresh_that_was_stopped_still_ends_as_a_full_rebuild(
         "district_census": pq.read_table(path("district_census")).to_pylist(),
     }
     stored = spark.read.parquet(str(output / "clean/current"))
-    assert_matches_statement(stored, "clean_reports", write_dataset(tmp_path / "rebuilt", corrected))
+    assert_matches_statement(
+        stored, "clean_reports", write_dataset(tmp_path / "rebuilt", corrected)
+    )
 
 
 def test_profiling_saves_every_table(spark, path, tmp_path):
@@ -187,7 +195,9 @@ class TestCommandLine:
         assert stated_rows("top_diseases", small_dir)[0]["disease"] in capsys.readouterr().out
 
     def test_from_a_csv_file_to_ranks_and_forecasts(self, tmp_path, capsys, caplog):
-        monthly = [{"mon": 1 + i % 12, "year": 2000 + i // 12, "cases": str(i % 4 * 9)} for i in range(60)]
+        monthly = [
+            {"mon": 1 + i % 12, "year": 2000 + i // 12, "cases": str(i % 4 * 9)} for i in range(60)
+        ]
         deliver(tmp_path / "raw.csv", reports(*monthly, {"district": "Salem", "cases": "1"}))
         raw, table, trained, forecast = (str(tmp_path / n) for n in ("raw.csv", "a", "b", "c"))
 
@@ -197,7 +207,13 @@ class TestCommandLine:
 
         assert cli.main(["train", "--clean", table, "--output", trained]) == 0
         assert entries(Path(trained)) >= {"model", "top_features", "predictions", "class_balance"}
-        for figure in ("saved rows = 61", "accuracy", "roc auc", "class scores", "confusion matrix"):
+        for figure in (
+            "saved rows = 61",
+            "accuracy",
+            "roc auc",
+            "class scores",
+            "confusion matrix",
+        ):
             assert figure in caplog.text
 
         options = ["--clean", table, "--model", f"{trained}/model", "--output", forecast]

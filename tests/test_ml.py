@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feverline.errors import MissingInputError
 from feverline.ml import boosting, evaluation, experiments, forest, sampling
-from feverline.ml.encoding import Encoder
+from feverline.ml.encoding import Encoder, store_vectors
 from feverline.ml.features import BASIC_FEATURES, prepare_features
 from feverline.ml.forest import SurgeModel
 from feverline.ml.growing import ForestShape
@@ -90,7 +92,9 @@ class TestEvaluation:
         assert evaluation.confusion_matrix(forecasts).collect() == [(1, 2, 0, 3, 4 / 6)]
 
     def test_the_lowest_best_threshold_is_chosen(self, forecasts):
-        assert evaluation.threshold_trials(forecasts).where("chosen").collect() == [(25, 0.25, 6 / 7, True)]
+        assert evaluation.threshold_trials(forecasts).where("chosen").collect() == [
+            (25, 0.25, 6 / 7, True)
+        ]
 
     def test_one_half_is_chosen_if_no_threshold_finds_a_surge(self, forecasts):
         timid = forecasts.withColumn("probability", F.col("probability") / 10)
@@ -100,7 +104,13 @@ class TestEvaluation:
 class TestSampling:
     @pytest.mark.parametrize(
         ("counts", "quotas"),
-        [((90, 10), (18, 2)), ((7, 4), (2, 1)), ((2, 2), (1, 0)), ((1, 3), (0, 1)), ((0, 0), (0, 0))],
+        [
+            ((90, 10), (18, 2)),
+            ((7, 4), (2, 1)),
+            ((2, 2), (1, 0)),
+            ((1, 3), (0, 1)),
+            ((0, 0), (0, 0)),
+        ],
     )
     def test_quotas_go_by_largest_remainder(self, counts, quotas):
         assert sampling.held_out_quotas(dict(enumerate(counts))) == dict(enumerate(quotas))
@@ -110,7 +120,9 @@ class TestSampling:
     ):
         rows = sorted(models.stratified_split(spark, awkward_dir).collect())
         assert rows == sorted(models.stratified_split(crowded, awkward_dir).collect())
-        assert [row[:2] for row in rows] == sorted((i, r["surge"]) for i, r in awkward_examples.items())
+        assert [row[:2] for row in rows] == sorted(
+            (i, r["surge"]) for i, r in awkward_examples.items()
+        )
         quotas = sampling.held_out_quotas(Counter(row.surge for row in rows))
         assert Counter(row.surge for row in rows if row.split == "test") == quotas
         for half in np.array_split([row.split == "test" for row in rows], 2):
@@ -127,7 +139,8 @@ class TestSampling:
         assert [row[:2] for row in found] == [(i, k) for i in sorted(expected) for k in range(1, 6)]
         for one, rank, other, distance in found:
             between = awkward_examples[one]["vector"] - awkward_examples[other]["vector"]
-            assert [expected[one][rank - 1], np.linalg.norm(between)] == pytest.approx([distance] * 2)
+            assert expected[one][rank - 1] == pytest.approx(distance)
+            assert np.linalg.norm(between) == pytest.approx(distance)
 
     def test_synthetic_rows_lie_between_near_neighbours_and_repeat(
         self, spark, crowded, awkward_dir, awkward_examples
@@ -139,7 +152,9 @@ class TestSampling:
         assert missing > 50 and [row.synthetic_id for row in rows] == list(range(1, missing + 1))
         assert np.mean([row.gap for row in rows]) == pytest.approx(0.5, abs=0.1)
         for row in rows:
-            base, other = awkward_examples[row.base_record_id], awkward_examples[row.neighbour_record_id]
+            base, other = awkward_examples[row.base_record_id], awkward_examples[
+                row.neighbour_record_id
+            ]
             assert base is not other and base["surge"] == other["surge"] == row.surge
             step = other["vector"] - base["vector"]
             assert np.linalg.norm(step) <= nearest[row.base_record_id][-1] * (1 + 1e-12)
@@ -150,7 +165,9 @@ class TestSampling:
                 assert row[f"{source}_indicator"] == (blend[number] if number else None)
 
     def test_nothing_is_synthesised_from_five_rows(self, table):
-        few = table.rows.where("surge = 0").union(checkpoint(table.rows.where("surge = 1").limit(5)))
+        few = table.rows.where("surge = 0").union(
+            checkpoint(table.rows.where("surge = 1").limit(5))
+        )
         assert sampling.smote(few, table.numeric).isEmpty()
 
 
@@ -164,13 +181,14 @@ class TestEncoding:
         encoder = Encoder.of(table)
         rows = [(1, "d1", "Pox", None, 0.1 + 0.2, 7, 0), (2, "new", None, None, 0, 1e-300, 0)]
         encoded = encoder.with_slots(frame(spark, EXAMPLE_COLUMNS, rows))
-        vectors = column(encoded.withColumn("vector", encoder.vector()), "vector")
+        vectors = column(store_vectors(encoded.select("record_id", encoder.vector())), "features")
         assert vectors[0].toArray().tolist() == [0.1 + 0.2, 7, 0, 1, 0, 0, 0, 0, 0, 1]
         assert vectors[1].toArray().tolist() == [0, 1e-300, *[0] * 8]
 
     def test_indicators_blend(self, spark, table):
         blend = Encoder.of(table).blended_vector(F.lit([3, 9]), F.lit([2, 9]), F.lit(0.25))
-        vector = frame(spark, "rainfall_mm double, cases double", [(1, 2)]).select(blend).first()[0]
+        row = frame(spark, "rainfall_mm double, cases double", [(1, 2)])
+        vector = store_vectors(row.select(blend)).first().features
         assert vector.toArray().tolist() == [1, 2, 0.25, 0.75, 0, 0, 0, 0, 0, 1]
 
     def test_very_many_districts_stay_distinct_in_a_narrow_vector(self, spark):
@@ -179,7 +197,9 @@ class TestEncoding:
         patterns = {frozenset(row.slots) for row in encoder.features.collect()}
         assert len(patterns) == table.size == 3004
         assert max(map(max, patterns)) < encoder.width < 400
-        importances = dict(forest.fit_weighted(table.rows, encoder, SMALL_FOREST).importances().collect())
+        importances = dict(
+            forest.fit_weighted(table.rows, encoder, SMALL_FOREST).importances().collect()
+        )
         assert len(importances) == table.size and sum(importances.values()) == pytest.approx(1)
         assert max(importances, key=importances.get) == "cases"
 
@@ -193,7 +213,9 @@ class TestModels:
     def test_a_forest_does_not_depend_on_the_layout(self, model, table, split):
         shuffled = split.where("split = 'train'").orderBy(F.desc("cases")).repartition(3)
         again = forest.fit_weighted(shuffled, Encoder.of(table), SMALL_FOREST)
-        assert column(again.score(split), "probability") == column(model.score(split), "probability")
+        assert column(again.score(split), "probability") == column(
+            model.score(split), "probability"
+        )
 
     def test_a_forest_grown_in_shares_is_one_repeatable_model(self, spark, table, split, tmp_path):
         def fit(rows):
@@ -205,16 +227,34 @@ class TestModels:
         assert auc(model.score(split)) > 0.97
         fit(split.orderBy(F.desc("cases")).repartition(3)).save(str(tmp_path))
         again = SurgeModel.load(spark, str(tmp_path))
-        assert column(again.score(split), "probability") == column(model.score(split), "probability")
+        assert column(again.score(split), "probability") == column(
+            model.score(split), "probability"
+        )
 
     def test_a_saved_model_replaces_the_last_and_scores_alike(self, spark, model, split, tmp_path):
-        model.save(str(tmp_path))
+        replace(model, threshold=0.35).save(str(tmp_path))
         loaded = SurgeModel.load(spark, str(tmp_path))
-        assert column(loaded.score(split), "probability") == column(model.score(split), "probability")
+        assert loaded.threshold == 0.35
+        assert column(loaded.score(split), "probability") == column(
+            model.score(split), "probability"
+        )
         SurgeModel(model.encoder, None).save(str(tmp_path))
         assert SurgeModel.load(spark, str(tmp_path)).forest is None
 
-    @pytest.mark.parametrize(("kept", "expected"), [("surge = 0", 0), ("surge = 1", 1), ("false", 0)])
+    def test_a_half_replaced_model_is_refused(self, spark, model, tmp_path, monkeypatch):
+        def stop(_forest):
+            raise InterruptedError
+
+        model.save(str(tmp_path))
+        monkeypatch.setattr(type(model.forest), "write", stop)
+        with pytest.raises(InterruptedError):
+            model.save(str(tmp_path))
+        with pytest.raises(MissingInputError, match="not saved completely"):
+            SurgeModel.load(spark, str(tmp_path))
+
+    @pytest.mark.parametrize(
+        ("kept", "expected"), [("surge = 0", 0), ("surge = 1", 1), ("false", 0)]
+    )
     def test_one_class_or_none_gives_a_constant(self, table, split, kept, expected):
         rows = split.where(f"split = 'test' OR {kept}")
         model = forest.fit_weighted(rows.where("split = 'train'"), Encoder.of(table), SMALL_FOREST)
@@ -237,7 +277,9 @@ class TestModels:
         assert first_training_row(split.withColumn("surge", F.expr(flipped))) == before
 
     def test_a_backtest_takes_its_thresholds_from_training_months(self, spark, awkward_dir):
-        labels = [row for row in stated_rows("surge_labels", awkward_dir) if row["cases"] is not None]
+        labels = [
+            row for row in stated_rows("surge_labels", awkward_dir) if row["cases"] is not None
+        ]
         months = {row["record_id"]: row["date"].year * 12 + row["date"].month for row in labels}
         latest, expected = max(months.values()), {}
         training = [row for row in labels if months[row["record_id"]] < latest - 12]

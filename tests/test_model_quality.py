@@ -55,7 +55,9 @@ def test_the_tuned_threshold_has_the_best_f1_on_the_test_rows(results, medium_di
 
     assert set(scored.threshold) == {max((p / 100 for p in range(10, 55, 5)), key=f1_score)}
     assert (scored.prediction == (scored.probability >= scored.threshold)).all()
-    balance = {(r["variant"], r["surge"]): r["records"] for r in stated_rows("class_balance", medium_dir)}
+    balance = {
+        (r["variant"], r["surge"]): r["records"] for r in stated_rows("class_balance", medium_dir)
+    }
     assert scored.surge.sum() == balance["curated", 1]
 
 

@@ -66,7 +66,9 @@ def test_running_totals_equal_a_plain_window(crowded, by):
     sliced = ordering.running_totals(rows, order, {"so_far": "n"}, by, overall={"in_all": "n"})
     group = Window.partitionBy(*by)
     in_order = group.orderBy(F.desc_nulls_last("x"), "id")
-    plain = rows.withColumns({"so_far": F.sum("n").over(in_order), "in_all": F.sum("n").over(group)})
+    plain = rows.withColumns(
+        {"so_far": F.sum("n").over(in_order), "in_all": F.sum("n").over(group)}
+    )
     assert sliced.orderBy("id").collect() == plain.orderBy("id").collect()
 
 
@@ -77,7 +79,9 @@ def test_sliding_window_equals_a_plain_window(crowded, before, after):
 
     rows, order = skewed(crowded), [*ordering.nulls_last("x"), "id"]
     sliced = ordering.SlidingWindow(rows, ["g"], order, before, after).add(rows, frame_sum)
-    plain = rows.withColumns(frame_sum(Window.partitionBy("g").orderBy(F.asc_nulls_last("x"), "id")))
+    plain = rows.withColumns(
+        frame_sum(Window.partitionBy("g").orderBy(F.asc_nulls_last("x"), "id"))
+    )
     assert sliced.orderBy("id").collect() == plain.orderBy("id").collect()
 
 
@@ -163,7 +167,10 @@ def groups_of(nodes, links) -> set[frozenset]:
 
 
 def found_groups(labelled, member: str) -> set[frozenset]:
-    return {frozenset(row[1]) for row in labelled.groupBy("component").agg(F.collect_set(member)).collect()}
+    return {
+        frozenset(row[1])
+        for row in labelled.groupBy("component").agg(F.collect_set(member)).collect()
+    }
 
 
 @pytest.mark.parametrize("edges_per_task", [10_000, 40])
@@ -205,7 +212,9 @@ def test_event_clusters_equal_brute_force(spark, sites_per_cell):
         for a, b in itertools.combinations(events, 2)
         if a[1] == b[1] and abs((a[4] - b[4]).days) <= 14 and kilometres(a[2:4], b[2:4]) <= 50
     ]
-    table = frame(spark, "id bigint, kind string, latitude double, longitude double, date date", events)
+    table = frame(
+        spark, "id bigint, kind string, latitude double, longitude double, date date", events
+    )
     clustered = cluster_events(table, "id", ["kind"], 50, 14, sites_per_cell)
     assert found_groups(clustered, "id") == groups_of(range(len(events)), links)
 
@@ -214,18 +223,22 @@ POINT_COLUMNS = "id bigint, x double, y double, n int, place string, kind int"
 
 
 def distance(one, other) -> float:
-    penalty = sum((a != b) * ((a is not None) + (b is not None)) for a, b in zip(one[4:], other[4:]))
+    penalty = sum(
+        (a != b) * ((a is not None) + (b is not None)) for a, b in zip(one[4:], other[4:])
+    )
     return math.sqrt(sum((a - b) ** 2 for a, b in zip(one[1:4], other[1:4])) + penalty)
 
 
 def mixed_points(count: int) -> list[tuple]:
-    """Scattered points with outliers and nulls; a third are copies and a sixth share their numbers."""
+    """Points with outliers and nulls; a third are copies and a sixth share their numbers."""
     rng, points = random.Random(13), []
     for i in range(count):
         numbers = rng.gauss(0, 2), rng.choice([rng.random()] * 30 + [1e7]), rng.randint(0, 2)
         levels = rng.choice([None, "none", "any", *"abcdefgh"]), rng.choice([None, 1, 1, 1, 2])
         shared = (0.5, 0.5, 1)
-        points.append((i, *(shared if i % 6 < 3 else numbers), *(("a", 1) if i % 6 < 2 else levels)))
+        points.append(
+            (i, *(shared if i % 6 < 3 else numbers), *(("a", 1) if i % 6 < 2 else levels))
+        )
     return points
 
 

@@ -18,10 +18,18 @@ from tests.comparing import assert_matches_statement
 
 # Each query's job, the table that arrives, and the tables at rest by their parameter.
 STREAMS = {
-    "stream_enrich_reports": (streams.enrich_reports, "outbreak_reports", {"census": "district_census"}),
+    "stream_enrich_reports": (
+        streams.enrich_reports,
+        "outbreak_reports",
+        {"census": "district_census"},
+    ),
     "stream_monthly_totals": (streams.monthly_totals, "outbreak_reports", {}),
     "stream_rolling_mean": (streams.rolling_means, "outbreak_reports", {}),
-    "stream_surge_alerts": (streams.surge_alerts, "outbreak_reports", {"history": "outbreak_reports"}),
+    "stream_surge_alerts": (
+        streams.surge_alerts,
+        "outbreak_reports",
+        {"history": "outbreak_reports"},
+    ),
     "stream_risk_scores": (streams.risk_scores, "outbreak_reports", {"census": "district_census"}),
     "stream_forecast_monitor": (streams.monitor_forecasts, "forecast_log", {}),
 }
@@ -58,7 +66,9 @@ def test_a_running_stream_takes_in_a_report_that_is_years_late(spark, tmp_path):
         stream.query.processAllAvailable()
 
     (tmp_path / "inbox").mkdir()
-    arriving = read_stream(spark, str(tmp_path / "inbox"), schemas.ARRIVING_REPORTS, files_per_batch=1)
+    arriving = read_stream(
+        spark, str(tmp_path / "inbox"), schemas.ARRIVING_REPORTS, files_per_batch=1
+    )
     stream = reports.monthly_totals(arriving, Sink(str(tmp_path / "totals"), "100 milliseconds"))
     try:
         deliver("a.parquet", {"year": 2015}, {"year": 2024})
