@@ -121,7 +121,7 @@ def evaluate(
         "roc_auc": evaluation.roc_auc,
         **more_tables,
     }
-    stored = write_tables(replace(experiment, scored=scored).held_out, tables, output)
+    stored = write_tables(Experiment(scored).held_out, tables, output)
     in_scopes = scored.withColumn("split", F.explode(F.array(F.lit("all"), "split")))
     balance = write_parquet(class_balance(in_scopes, by=["split"]), f"{output}/class_balance")
     confusion = stored["confusion_matrix"].first().asDict()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from feverline.ml.forest import SurgeModel
 from feverline.ml.growing import ForestShape
 from feverline.ml.sampling import TEST_SHARE, stratified_split
 from feverline.operators.surges import SENSITIVE_RULE, label_surges
+from feverline.primitives.concurrency import concurrently
 from feverline.primitives.layout import spread
 from feverline.primitives.ordering import first_per_group
 from feverline.schemas import SERIES
@@ -25,11 +27,18 @@ from feverline.sources.scratch import checkpoint
 
 @dataclass(frozen=True)
 class Experiment:
-    """Feature rows with their `split` and `probability`, and the model, if it can be saved."""
+    """Examples with their `split`, and the model that was trained on them, if it can be saved."""
 
-    scored: DataFrame
+    examples: DataFrame
     model: SurgeModel | None = None
 
+    @cached_property
+    def scored(self) -> DataFrame:
+        """The examples with their `probability`. Unless they have one, the model now adds it."""
+        if "probability" in self.examples.columns:
+            return self.examples
+        return self.model.score(self.examples)
+
     @property
     def threshold(self) -> float:
         """The lowest probability that raises an alert."""
@@ -55,9 +64,8 @@ def oversampled_forest(
 ) -> Experiment:
     """The standard model: a forest on the basic features, with synthetic surges in training."""
     table = prepare_features(label_surges(reports), numeric)
-    rows = _split_at_random(table, test_share, seed)
-    model = forest.fit_oversampled(_training(rows), Encoder.of(table), shape, seed)
-    return Experiment(model.score(rows), model)
+    rows, encoder = _split_and_encoder(table, test_share, seed)
+    return Experiment(rows, forest.fit_oversampled(_training(rows), encoder, shape, seed))
 
 
 def tuned_forest(
@@ -71,8 +79,8 @@ def tuned_forest(
     The threshold is the one with the best F1 on the test rows, which flatters their F1 a little.
     """
     table = prepare_features(label_surges(reports, SENSITIVE_RULE), EXTENDED_FEATURES)
-    rows = _split_at_random(table, test_share, seed)
-    model = forest.fit_weighted(_training(rows), Encoder.of(table), shape, seed)
+    rows, encoder = _split_and_encoder(table, test_share, seed)
+    model = forest.fit_weighted(_training(rows), encoder, shape, seed)
     scored = model.score(rows)
     best = evaluation.threshold_trials(Experiment(scored).held_out).where("chosen").first()
     return Experiment(scored, replace(model, threshold=best.threshold))
@@ -105,8 +113,7 @@ def backtest(
     table = prepare_features(label_surges(reports, baseline=in_training))
     split = F.when(in_training, "train").otherwise("test")
     rows = checkpoint(spread(table.examples.where(month < latest).withColumn("split", split)))
-    model = forest.fit_weighted(_training(rows), Encoder.of(table), shape, seed)
-    return Experiment(model.score(rows), model)
+    return Experiment(rows, forest.fit_weighted(_training(rows), Encoder.of(table), shape, seed))
 
 
 def forecast_next_month(reports: DataFrame, model: SurgeModel) -> DataFrame:
@@ -127,5 +134,12 @@ def _split_at_random(table: FeatureTable, test_share: float, seed: int) -> DataF
     return checkpoint(spread(stratified_split(table.examples, test_share, seed)))
 
 
+def _split_and_encoder(
+    table: FeatureTable, test_share: float, seed: int
+) -> tuple[DataFrame, Encoder]:
+    steps = partial(_split_at_random, table, test_share, seed), partial(Encoder.of, table)
+    return tuple(concurrently(table.labelled.sparkSession, *steps))
+
+
 def _training(rows: DataFrame) -> DataFrame:
     return rows.where("split = 'train'")

@@ -37,7 +37,12 @@ class ForestShape(NamedTuple):
     max_depth: int
     min_leaf_rows: int
     min_share_rows: int = 15_000
-    max_shares: int = 25
+    max_shares: int = 32
+
+    def shares(self, examples: int) -> int:
+        """The number of shares: a power of two, so that they fill the cores in whole waves."""
+        most = max(1, min(examples // self.min_share_rows, self.max_shares, self.trees))
+        return 2 ** (most.bit_length() - 1)
 
 
 def grow_forest(
@@ -49,7 +54,7 @@ def grow_forest(
     """
     if not count:
         return None
-    shares = max(1, min(count // shape.min_share_rows, shape.max_shares, shape.trees))
+    shares = shape.shares(count)
     tasks_per_share = max(math.ceil(MIN_TASKS / shares), count // (shares * TASK_ROWS))
     tasks = shares * tasks_per_share
     task = F.pmod(seeded_hash(seed, "share", "key"), F.lit(tasks)).cast("int")

@@ -91,7 +91,7 @@ def fill_counts(typed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     that lack a number go through the join.
     """
     series = [*within, *SERIES]
-    medians = group_medians(typed.dropna(subset=series), series, ["cases"])
+    medians = group_medians(typed, series, ["cases"]).dropna(subset=series)
     filled = lookup(typed.where("cases IS NULL").drop("cases"), medians, series)
     return typed.where("cases IS NOT NULL").unionByName(filled).fillna({"deaths": 0.0})
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from feverline.jobs import training
 from feverline.ml import experiments, sampling
-from feverline.ml.features import FeatureTable, prepare_features
+from feverline.ml.features import BASIC_FEATURES, FeatureTable, prepare_features
 from feverline.ml.forest import SurgeModel
 from feverline.operators.cleaning import curate
 from feverline.operators.surges import label_surges
 from feverline.plans.dataset import Dataset
 from feverline.schemas import SERIES
-from feverline.sources.scratch import scratch_path
+from feverline.sources.scratch import checkpoint, scratch_path
 from feverline.sources.tables import write_parquet
 
 
@@ -95,8 +95,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's forecast for every series from the saved model, beside the unsaved model's."""
-    reports, path = Dataset(spark, data_dir).filled(), scratch_path(spark, "model")
-    trained = experiments.oversampled_forest(reports).model
+    reports = Dataset(spark, data_dir).filled()
+    reports = checkpoint(reports.select("record_id", *SERIES, "date", *BASIC_FEATURES))
+    trained, path = experiments.oversampled_forest(reports).model, scratch_path(spark, "model")
     trained.save(path)
     before = experiments.forecast_next_month(reports, trained).selectExpr(
         "record_id", "probability AS probability_before_save"

@@ -56,7 +56,8 @@ class _Space:
     @property
     def to_box(self) -> str:
         gaps = [f"greatest(low_{x} - {x}, {x} - high_{x}, 0D)" for x in self.axes]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+        # As products, the gaps of a few levels make a method too long for the JVM to compile.
+        return " + ".join(f"pow({gap}, 2)" for gap in gaps)
 
     @property
     def penalty_to_other(self) -> str:
@@ -86,37 +87,20 @@ def nearest_neighbours(
     space = _Space(axes, [f"c{i}" for i in range(len(categorical))])
     doubles = [F.col(name).cast("double") for name in numeric]
     points = checkpoint(rows.select(id_column, *doubles, *categorical).toDF(*space.columns))
-    crowds = points.groupBy(*space.axes).count().where(F.col("count") > k + 1)
-    extent = points.agg(
-        F.count("*"),
-        F.array(*[F.coalesce(F.min(x), F.lit(0.0)) for x in space.axes]),
-        F.array(*[F.coalesce(F.max(x), F.lit(0.0)) for x in space.axes]),
-        F.array(*[F.bool_or(F.isnull(c)) for c in space.categories]),
-    )
-    spark = rows.sparkSession
-    (count, lows, highs, has_nulls), no_crowds = concurrently(spark, extent.first, crowds.isEmpty)
-
-    pools = _pools(space, has_nulls)
-    points = points.withColumn("curve", _z_order(space, lows, highs))
-    if no_crowds:
-        pooled = points.select("*", pools)
-    else:
-        pooled = _thin_crowds(checkpoint(points), stash(crowds), pools, space, k)
-    placed = checkpoint(_walk_curve(pooled.where("penalty IS NOT NULL"), space, k))
-    radii = placed.groupBy(*space.columns).agg(F.expr("min(reach + penalty) AS radius"))
+    pools, curve = _pools_and_curve(points, space)
+    members, radii = _place(points, pools, curve, space, k)
     levels, radii = concurrently(
-        spark,
-        lambda: _build_tree(placed.where("member"), space, count, leaf_rows, branches),
+        rows.sparkSession,
+        lambda: _build_tree(members, space, leaf_rows, branches),
         lambda: checkpoint(radii),
     )
 
     root = F.lit(0).cast("long").alias("node")
     searches = spread(radii).select("*", pools, root).where("penalty <= radius")
+    one_level_down = [*space.columns, "radius", "pool", "penalty", "node AS parent"]
     touches_box = F.expr(f"{space.to_box} + penalty <= radius")
     for nodes in reversed(levels):
-        searches = searches.selectExpr(
-            *space.columns, "radius", "pool", "penalty", "node AS parent"
-        )
+        searches = searches.selectExpr(*one_level_down)
         searches = lookup(searches, nodes, ["pool", "parent"], "inner", touches_box)
 
     # A neighbour that was found in several pools takes one rank.
@@ -133,6 +117,16 @@ def nearest_neighbours(
     )
 
 
+def _pools_and_curve(points: DataFrame, space: _Space) -> tuple[Column, Column]:
+    """The `_pools` that the rows need, and a `_z_order` that is scaled to the bulk of them."""
+    bulk = [F.percentile_approx(x, [0.01, 0.99], 1000) for x in space.axes]
+    ranges, has_nulls = points.agg(
+        F.array(*[F.coalesce(edges, F.lit([0.0, 0.0])) for edges in bulk]),
+        F.array(*[F.bool_or(F.isnull(c)) for c in space.categories]),
+    ).first()
+    return _pools(space, has_nulls), _z_order(space, *zip(*ranges))
+
+
 def _pools(space: _Space, has_nulls: Sequence[bool]) -> Column:
     """Generates each `pool` that a row searches, its `penalty`, and whether it is a `member`."""
     choices = []
@@ -152,11 +146,15 @@ def _pools(space: _Space, has_nulls: Sequence[bool]) -> Column:
 
 
 def _z_order(space: _Space, lows: Sequence[float], highs: Sequence[float]) -> Column:
-    """A key that sorts nearby rows together: the interleaved bits of their places on each axis."""
-    origin, width = np.array(lows), max(np.subtract(highs, lows)) or 1.0
+    """A key that sorts nearby rows together: the interleaved bits of their places on each axis.
+
+    The grid reaches far beyond `lows` and `highs`. Values beyond even that are put on its edge, so
+    that one absurd value cannot squeeze all others into a single cell.
+    """
+    origin, width = np.array(lows), 2.0**16 * (max(np.subtract(highs, lows)) or 1.0)
 
     def interleave(*axes: pa.Array) -> pa.Array:
-        shares = np.nan_to_num((np.column_stack(axes) - origin) / width)
+        shares = np.nan_to_num((np.column_stack(axes) - origin) / width + 0.5).clip(0, 1)
         places = (shares * (2**48 - 1)).astype(">u8")
         bits = np.unpackbits(places[:, :, None].view(np.uint8)[:, :, 2:], axis=2)
         keys = np.packbits(bits.transpose(0, 2, 1).reshape(len(places), -1), axis=1)
@@ -165,20 +163,41 @@ def _z_order(space: _Space, lows: Sequence[float], highs: Sequence[float]) -> Co
     return F.arrow_udf(interleave, "binary")(*space.axes)
 
 
+def _place(
+    points: DataFrame, pools: Column, curve: Column, space: _Space, k: int
+) -> tuple[DataFrame, DataFrame]:
+    """The members of all pools along the curve, and each row with its squared search `radius`."""
+    crowds = points.groupBy(*space.axes).count().where(F.col("count") > k + 1)
+    points = points.withColumn("curve", curve)
+    if crowds.isEmpty():
+        walked = bounds = checkpoint(_walk_curve(points.select("*", pools), space, k))
+    else:
+        thinned, in_crowds = _thin_crowds(checkpoint(points), stash(crowds), pools, space, k)
+        walked = checkpoint(_walk_curve(thinned, space, k))
+        bounds = walked.unionByName(in_crowds, allowMissingColumns=True)
+    radii = bounds.groupBy(*space.columns).agg(F.expr("min(reach + penalty) AS radius"))
+    return walked.where("member"), radii
+
+
 def _thin_crowds(
     points: DataFrame, crowds: DataFrame, pools: Column, space: _Space, k: int
-) -> DataFrame:
-    """Each row in each of its pools. At a position in `crowds` only k + 1 rows are members.
+) -> tuple[DataFrame, DataFrame]:
+    """The pools with at most k + 1 members per position, and the rows whose position has so many.
 
     No search can need more, and a mass of copies would fill leaves that every nearby search opens.
+    The rows at such a position have a `reach` of 0 in that pool.
     """
     alone, crowded = (
         lookup(points, crowds, space.axes, how).select("*", pools)
         for how in ("left_anti", "left_semi")
     )
-    members = first_per_group(crowded.where("member"), ["pool", *space.axes], ["id"], k + 1, "copy")
-    searchers = crowded.withColumn("member", F.lit(False))
-    return alone.unionByName(members.drop("copy")).unionByName(searchers)
+    position = ["pool", *space.axes]
+    kept = checkpoint(first_per_group(crowded.where("member"), position, ["id"], k + 1, "copy"))
+    thinned = alone.unionByName(kept.drop("copy")).unionByName(crowded.where("NOT member"))
+    in_crowds = lookup(
+        crowded, kept.where(F.col("copy") > k).select(position), position, "left_semi"
+    )
+    return thinned, in_crowds.withColumn("reach", F.lit(0.0))
 
 
 def _walk_curve(pooled: DataFrame, space: _Space, k: int) -> DataFrame:
@@ -209,13 +228,14 @@ def _walk_curve(pooled: DataFrame, space: _Space, k: int) -> DataFrame:
             passed += member.sum()
 
     order = ["pool", "curve", "id"]
-    ordered = pooled.repartitionByRange(*order).sortWithinPartitions(*order).drop("curve")
+    searching = pooled.where("penalty IS NOT NULL")
+    ordered = searching.repartitionByRange(*order).sortWithinPartitions(*order).drop("curve")
     schema = ordered.selectExpr("*", "0L AS passed", "0D AS reach").schema
     return ordered.mapInArrow(walk, schema).withColumn("stretch", F.spark_partition_id())
 
 
 def _build_tree(
-    members: DataFrame, space: _Space, largest_pool: int, leaf_rows: int, branches: int
+    members: DataFrame, space: _Space, leaf_rows: int, branches: int
 ) -> list[DataFrame]:
     """The boxes of every level, leaves first. The parent of the last level's boxes is node 0."""
 
@@ -223,8 +243,9 @@ def _build_tree(
         lows = [F.min(low_prefix + x).alias(f"low_{x}") for x in space.axes]
         return lows + [F.max(high_prefix + x).alias(f"high_{x}") for x in space.axes]
 
-    longest_stretch = (members.agg(F.max("passed")).first()[0] or 0) // leaf_rows + 1
-    leaf = F.expr(f"stretch * {longest_stretch}L + passed div {leaf_rows} AS node")
+    memberships, most_passed = members.agg(F.count("*"), F.max("passed")).fillna(0).first()
+    largest_pool = memberships // 2 ** len(space.categories)
+    leaf = F.expr(f"stretch * {most_passed // leaf_rows + 1}L + passed div {leaf_rows} AS node")
     parent = F.expr(f"node div {branches}")
     contents = F.collect_list(F.struct(*space.columns)).alias("members")
     levels = [stash(members.groupBy("pool", leaf).agg(*box("", ""), contents))]

@@ -220,7 +220,7 @@ def _find_cuts(
     in_order = Window.orderBy("key")
     # The sample has about `step` keys per slice, however large the table is.
     cuts = (
-        rows.select(F.expr(group).alias("group"), key.alias("key"))
+        rows.select(key.alias("key"), F.expr(group).alias("group"))
         .sample(min(1.0, step / slice_rows), seed=0)
         .withColumns(
             {

@@ -22,6 +22,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         # Tests run thousands of tiny jobs, which never repay the slow, optimising JIT compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

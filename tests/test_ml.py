@@ -219,7 +219,8 @@ class TestModels:
 
     def test_a_forest_grown_in_shares_is_one_repeatable_model(self, spark, table, split, tmp_path):
         def fit(rows):
-            shape = SMALL_FOREST._replace(min_share_rows=100, max_shares=3)
+            shape = SMALL_FOREST._replace(min_share_rows=100)
+            assert shape.shares(480) == 4
             return forest.fit_weighted(rows.where("split = 'train'"), Encoder.of(table), shape)
 
         model = fit(split)

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from feverline.primitives import ordering, quantiles
+from feverline.primitives import neighbours, ordering, quantiles
 from feverline.primitives.components import connected_components
 from feverline.primitives.concurrency import concurrently
 from feverline.primitives.joins import lookup, with_aggregates
@@ -262,6 +262,22 @@ def test_nearest_neighbours_equal_brute_force(crowded, count):
         assert len({row.neighbour_id for row in rows} - {point[0]}) == len(nearest)
 
 
+def test_neither_a_flood_of_copies_nor_an_absurd_value_widens_the_search(spark, monkeypatch):
+    def place_and_note(*arguments):
+        members, radii = place(*arguments)
+        noted.append(radii)
+        return members, radii
+
+    place, noted = neighbours._place, []
+    monkeypatch.setattr(neighbours, "_place", place_and_note)
+    x, y = (f"if(id % 3 = 0, 0.5, abs(hash(id, {axis})) / 2147483648D)" for axis in (0, 1))
+    points = spark.range(90_000).selectExpr("id", f"if(id = 1, 1e150, {x}) AS x", f"{y} AS y")
+    found = nearest_neighbours(points, "id", ["x", "y"], [], 5)
+    assert noted[0].where("id % 3 = 0 AND radius > 0").isEmpty()
+    assert noted[0].where("sqrt(radius) > 0.05").count() < 100
+    assert found.count() == 5 * 90_000
+
+
 def test_ties_among_neighbours_do_not_depend_on_the_layout(spark, crowded):
     points = mixed_points(200)
     assert neighbours_of(spark, points, 1) == neighbours_of(crowded, points[::-1], 5)
