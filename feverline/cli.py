@@ -14,7 +14,9 @@ from pyspark.sql import SparkSession
 from feverline.errors import FeverlineError
 from feverline.jobs import JobResult, clean, corrections, ingest, reporting, streams, training
 from feverline.plans.catalog import QUERIES
+from feverline.plans.dataset import TABLES, Dataset
 from feverline.session import get_session
+from feverline.sources.files import require_outside
 from feverline.sources.tables import write_parquet
 
 # Default paths, chosen so that each job finds the output of the one before it.
@@ -23,6 +25,8 @@ _RAW, _CLEAN, _CURATED = "data/raw", "data/clean", "data/curated"
 
 def run_query(spark: SparkSession, name: str, data: str, output: str | None = None) -> JobResult:
     """Run a ready-made query on a data folder."""
+    if output:
+        require_outside(spark, output, *Dataset(spark, data).paths(*TABLES))
     result = QUERIES[name](spark, data)
     return JobResult(write_parquet(result, output) if output else result, {})
 

@@ -19,6 +19,7 @@ from feverline.operators.census import mark_in_census
 from feverline.operators.cleaning import DEFAULT_STATE_FILTER
 from feverline.operators.districts import keep_official
 from feverline.primitives.concurrency import concurrently
+from feverline.sources.files import require_outside
 from feverline.sources.lookups import read_allowed_districts, read_census, read_spellings
 from feverline.sources.scratch import checkpoint
 from feverline.sources.tables import read_csv, write_csv, write_parquet
@@ -32,6 +33,7 @@ def clean_reports(
     state_filter: str = DEFAULT_STATE_FILTER,
 ) -> JobResult:
     """Clean the reports of the matching states and save them as CSV, by series and date."""
+    require_outside(spark, output, reports, census)
     raw = load_reports(spark, reports)
     typed = cleaning.type_reports(cleaning.filter_state(raw, state_filter)).drop("temp")
     typed = typed.withColumn("gaps_before", null_cells(typed.columns))
@@ -67,6 +69,7 @@ def curate_reports(
     state_filter: str = DEFAULT_STATE_FILTER,
 ) -> JobResult:
     """Clean the reports, repair district names, keep official districts and save them as CSV."""
+    require_outside(spark, output, reports, census, spellings, allowed)
     raw, census_table = load_reports(spark, reports), read_census(spark, census)
     names = read_spellings(spark, spellings), read_allowed_districts(spark, allowed)
     _, figures = concurrently(
@@ -103,6 +106,7 @@ def clean_every_state(
     With `only_state`, that state's folder is replaced whole, years that have vanished included, and
     no other is touched. The result holds the rows that this run wrote.
     """
+    require_outside(spark, output, reports, census)
     raw, folders = load_reports(spark, reports), ["state_folder", "year"]
     if only_state is not None:
         key = name_key(F.lit(only_state))

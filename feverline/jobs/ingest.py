@@ -18,6 +18,7 @@ from feverline.sources.tables import write_parquet
 
 def quarantine_lines(spark: SparkSession, deliveries: str, output: str) -> JobResult:
     """Write only the lines that cannot be loaded, each with its reason, for senders to fix."""
+    files.require_outside(spark, output, deliveries)
     return _quarantine(_judged_lines(spark, deliveries), output)
 
 

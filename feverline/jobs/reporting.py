@@ -11,6 +11,7 @@ from feverline import schemas
 from feverline.jobs import JobResult, finish
 from feverline.jobs.ingest import load_reports
 from feverline.operators import cleaning, correlation, profiling, risk, summaries, surges
+from feverline.sources.files import require_outside
 from feverline.sources.scratch import checkpoint
 from feverline.sources.tables import read_columnar, write_parquet, write_tables
 
@@ -75,6 +76,7 @@ def list_surges(
     deviations: float = surges.OUTLIER_DEVIATIONS,
 ) -> JobResult:
     """Save the reports that are unusually high for their district, largest first."""
+    require_outside(spark, output, reports)
     typed = cleaning.type_reports(cleaning.filter_state(load_reports(spark, reports), state_filter))
     found = surges.detect_surges(cleaning.fill_counts(typed), deviations)
     found = checkpoint(found.select("record_id", *schemas.SERIES, "date", "cases", "threshold"))

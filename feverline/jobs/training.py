@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline import schemas
+from feverline.errors import SchemaError
 from feverline.jobs import JobResult, finish
 from feverline.ml import DEFAULT_SEED, evaluation, experiments
 from feverline.ml.experiments import Experiment
@@ -21,12 +22,20 @@ from feverline.ml.forest import SurgeModel
 from feverline.ml.sampling import TEST_SHARE
 from feverline.operators.surges import class_balance, label_surges
 from feverline.primitives.concurrency import concurrently
-from feverline.sources.tables import read_columnar, write_parquet, write_tables
+from feverline.primitives.ordering import number_rows
+from feverline.sources.files import require_outside
+from feverline.sources.scratch import stash
+from feverline.sources.tables import read_columnar, read_table, write_parquet, write_tables
 
 
 def _read_reports(spark: SparkSession, path: str, numeric: Sequence[str]) -> DataFrame:
-    needed = ["record_id", *schemas.SERIES, "date", "cases", *numeric]
-    return read_columnar(spark, path, schemas.subset(schemas.CURATED_REPORTS, needed))
+    """The needed columns of a saved table. One from another tool, without ids, is numbered."""
+    needed = schemas.subset(schemas.CURATED_REPORTS, [*schemas.SERIES, "date", "cases", *numeric])
+    try:
+        return read_columnar(spark, path, {"record_id": "bigint", **needed})
+    except SchemaError:
+        rows = read_table(spark, path, needed).withColumn("copy", F.monotonically_increasing_id())
+        return stash(number_rows(rows, rows.columns, name="record_id").drop("copy"))
 
 
 def export_features(spark: SparkSession, clean: str, output: str) -> JobResult:
@@ -141,6 +150,7 @@ def forecast_surges(
     spark: SparkSession, clean: str, model: str, output: str, threshold: float | None = None
 ) -> JobResult:
     """Forecast next month for every series of the saved clean table, with a saved model."""
+    require_outside(spark, output, clean, model)
     saved = SurgeModel.load(spark, model)
     if threshold is not None:
         saved = replace(saved, threshold=threshold)

@@ -92,8 +92,9 @@ def label_surges(
     statistics are taken, so that a backtest can keep the future out of them.
     """
     labelled = _with_future(reports, month_number("date"), (1, 1), rule, baseline)
-    return labelled.withColumnRenamed("future_cases", "actual_future_cases").withColumn(
-        "future_date", F.add_months("date", 1)
+    future = F.add_months("date", 1)
+    return labelled.withColumnRenamed("future_cases", "actual_future_cases").withColumns(
+        {"future_date": future, "future_year": F.year(future), "future_mon": F.month(future)}
     )
 
 

@@ -23,17 +23,14 @@ def lookup(
     Neither holds for the usual "aggregate by key, join back by key". Joining on the keys wrapped in
     a struct, which no other step is partitioned by, makes both hold.
     """
-    key = F.struct(*on)
-    condition = F.col("_row_key") == F.col("_table_key")
-    return (
-        rows.withColumn("_row_key", key)
-        .join(
-            table.withColumn("_table_key", key).drop(*on),
-            condition if where is None else condition & where,
-            how,
-        )
-        .drop("_row_key", "_table_key")
-    )
+    rows = rows.withColumn("_row_key", F.struct(*on))
+    table = table.withColumn("_table_key", F.struct(*on)).drop(*on)
+    condition = F.expr("_row_key = _table_key")
+    if rows.dtypes[-1][1] == table.dtypes[-1][1]:
+        # A sort-merge join is up to twice as fast on a leading number as on a struct.
+        condition = F.expr("xxhash64(_row_key) = xxhash64(_table_key)") & condition
+    joined = rows.join(table, condition if where is None else condition & where, how)
+    return joined.drop("_row_key", "_table_key")
 
 
 def with_aggregates(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:

@@ -37,13 +37,7 @@ def group_medians(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
     """
     distinct_values = max(rows.agg(*map(F.approx_count_distinct, columns)).first())
     if distinct_values > _values_per_task(rows):
-        of_columns = F.map_from_entries(F.collect_list(F.struct("_column", "_ranges")))
-        ranges = _ranges(rows, by, columns, [0.5]).groupBy(*by)
-        ranges = stash(ranges.agg(of_columns.alias("_ranges"), F.max("_values").alias("_values")))
-        distinct_values = ranges.agg(F.max("_values")).first()[0]
-        rows = lookup(rows, ranges, by).withColumns(
-            {name: _snap(name, [F.col("_ranges")[i][0]]) for i, name in enumerate(columns)}
-        )
+        rows, distinct_values = _snap_to_medians(rows, by, columns)
     quantiles = _quantiles(rows, by, columns, [0.5], distinct_values)
     return quantiles.withColumns({name: F.col(name)[0] for name in columns})
 
@@ -124,6 +118,22 @@ def _snap(name: str, ranges: Sequence) -> Column:
     return F.when(value.isNotNull(), F.greatest(lowest, *reached))
 
 
+def _snap_to_medians(
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str]
+) -> tuple[DataFrame, int]:
+    """`_snap` each group to the ranges of its medians; also the most values that stay distinct."""
+    per_column = _ranges(rows, by, columns, [0.5])
+    per_group = stash(
+        per_column.groupBy(*by).agg(
+            F.map_from_entries(F.collect_list(F.struct("_column", "_ranges"))).alias("_ranges"),
+            F.max("_values").alias("_values"),
+        )
+    )
+    snapped = {name: _snap(name, [F.col("_ranges")[i][0]]) for i, name in enumerate(columns)}
+    most_values = per_group.agg(F.max("_values")).first()[0]
+    return lookup(rows, per_group, by).withColumns(snapped), most_values
+
+
 def _quantiles(
     rows: DataFrame,
     by: Sequence[str],

@@ -6,23 +6,29 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that Spark reads only when it starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs share most of their stages. Keeping the generated classes saves compiling them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the caller, `spark-submit` or the cluster names another value.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Lookups leave the choice between a broadcast and a skew-split shuffle to measured sizes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # No report is ever too late, so stream state grows with the districts and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Jobs share most of their stages. Keeping the generated classes saves compiling them again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
-    # Recording a Python call site for every expression makes plans five times slower to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -33,4 +39,7 @@ def get_session(
     builder = SparkSession.builder.appName("feverline")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    for name in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, DEFAULT_SETTINGS[name])
+    return spark

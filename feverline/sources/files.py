@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from feverline.errors import MissingInputError
+from feverline.errors import MissingInputError, UnsafeOutputError
 
 
 def locate(spark: SparkSession, path: str):
@@ -68,3 +68,16 @@ def first_data_file(spark: SparkSession, path: str) -> str:
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether the data at a path is Parquet rather than text."""
     return first_data_file(spark, path).endswith(".parquet") or path.endswith(".parquet")
+
+
+def require_outside(spark: SparkSession, output: str, *inputs: str | None) -> None:
+    """Raise `UnsafeOutputError` if replacing the output would destroy one of the inputs."""
+    folder = folder_uri(spark, output)
+    if any(folder_uri(spark, path).startswith(folder) for path in inputs if path):
+        raise UnsafeOutputError(f"{output} is also an input of this job")
+
+
+def folder_uri(spark: SparkSession, path: str) -> str:
+    """The full address of a path, ending in a slash."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString().rstrip("/") + "/"

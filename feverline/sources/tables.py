@@ -99,8 +99,7 @@ def _replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
         entries = files.children(spark, path)
         if files.is_file(spark, path) or not all(map(_TABLE_ENTRY.fullmatch, entries)):
             raise UnsafeOutputError(f"{path} holds something other than a table written by Spark")
-        file_system, location = files.locate(spark, path)
-        folder = file_system.makeQualified(location).toUri().toString().rstrip("/") + "/"
+        folder = files.folder_uri(spark, path)
         if any(name.startswith(folder) for name in rows.inputFiles()):
             raise UnsafeOutputError(f"{path} is also an input of this job")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

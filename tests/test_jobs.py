@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from feverline import cli, schemas
-from feverline.errors import SchemaError
-from feverline.jobs import clean, corrections, ingest, reporting
+from feverline.errors import SchemaError, UnsafeOutputError
+from feverline.jobs import clean, corrections, ingest, reporting, training
 from feverline.sources.stored import StoredTable
 from tests.building import csv_line, reports, write_dataset, write_table
 from tests.comparing import assert_matches_statement, stated_rows
@@ -80,6 +80,37 @@ def test_cleaning_replaces_its_output_in_series_order_and_counts_what_it_did(spa
     assert [row["record_id"] for row in saved_csv(output)] == ["4", "3", "2", "1"]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        clean.clean_reports,
+        clean.curate_reports,
+        clean.clean_every_state,
+        ingest.quarantine_lines,
+        reporting.list_surges,
+    ],
+)
+def test_a_job_refuses_to_replace_its_input(spark, tmp_path, job):
+    deliver(tmp_path / "year=2021/part-0.csv", reports({}))
+    for output in (f"file://{tmp_path}/year=2021/", str(tmp_path)):
+        with pytest.raises(UnsafeOutputError):
+            job(spark, str(tmp_path / "year=2021"), output)
+    assert (tmp_path / "year=2021/part-0.csv").exists()
+
+
+def test_features_are_exported_from_a_clean_table_that_has_no_ids(spark, tmp_path):
+    (tmp_path / "clean.csv").write_text(
+        "district,disease,date,mon,cases,temp_celsius,rainfall_mm,leaf_area_index,remark\n"
+        "Erode,Dengue,2021-02-03,2,90.0,27.0,1.0,1.0,\n"
+        "Erode,Dengue,2021-01-03,1,1.0,27.0,1.0,1.0,\n"
+        "Erode,Dengue,2021-01-03,1,1.0,27.0,1.0,1.0,\n"
+    )
+    job = training.export_features(spark, str(tmp_path / "clean.csv"), str(tmp_path / "out"))
+    assert sorted(job.table.select("record_id", "surge").collect()) == [(1, 1), (2, 1), (3, 0)]
+    names = pq.read_table(tmp_path / "out/feature_names")["feature"].to_pylist()
+    assert names[4:] == ["cases", "district_Erode", "disease_Dengue"]
+
+
 def test_curating_reports_its_repairs(spark, tmp_path):
     names = ["Chennai", "Kanyakumari", "Kanniyakumari", "chennai", None]
     rows = reports(*[{"district": name} for name in names])

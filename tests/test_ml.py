@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feverline.errors import MissingInputError
+from feverline.errors import MissingInputError, UnsafeOutputError
 from feverline.ml import boosting, evaluation, experiments, forest, sampling
 from feverline.ml.encoding import Encoder, store_vectors
 from feverline.ml.features import BASIC_FEATURES, prepare_features
@@ -242,6 +242,12 @@ class TestModels:
         SurgeModel(model.encoder, None).save(str(tmp_path))
         assert SurgeModel.load(spark, str(tmp_path)).forest is None
 
+    def test_a_model_does_not_replace_other_files(self, model, tmp_path):
+        (tmp_path / "forest").mkdir()
+        (tmp_path / "forest" / "notes.txt").touch()
+        with pytest.raises(UnsafeOutputError):
+            model.save(str(tmp_path))
+
     def test_a_half_replaced_model_is_refused(self, spark, model, tmp_path, monkeypatch):
         def stop(_forest):
             raise InterruptedError

@@ -45,6 +45,16 @@ def test_lookup_matches_null_keys_and_keeps_unmatched_rows(spark):
     assert column(lookup(rows, table, ["k"]), "v", "id") == [10, 20, None]
 
 
+@pytest.mark.parametrize(
+    ("row_key", "table_key"),
+    [(("int", 7), ("bigint", 7)), (("double", -0.0), ("double", 0.0))],
+)
+def test_lookup_matches_equal_keys_that_are_stored_differently(crowded, row_key, table_key):
+    rows = frame(crowded, f"k {row_key[0]}", [row_key[1:]])
+    table = frame(crowded, f"k {table_key[0]}, v int", [(table_key[1], 10)])
+    assert lookup(rows, table, ["k"]).first().v == 10
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
