@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feverline import schemas
 from feverline.plans.dataset import TABLES
+from feverline.session import DEFAULT_SETTINGS
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -45,6 +46,14 @@ SOUND_REPORT = {
 }
 
 
+def new_session(spark: SparkSession) -> SparkSession:
+    """A session with the library's defaults, whose settings a test may change."""
+    session = spark.newSession()
+    for name, value in DEFAULT_SETTINGS.items():
+        session.conf.set(name, value)
+    return session
+
+
 def arrow_table(rows: Iterable[Mapping], schema: schemas.Schema) -> pa.Table:
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in schema.items()])
     return pa.Table.from_pylist(list(rows), fields)

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from feverline.primitives.ordering import SLICE_ROWS_SETTING
 from feverline.primitives.quantiles import TASK_VALUES_SETTING
 from feverline.session import get_session
-from tests.building import awkward_tables, write_dataset
+from tests.building import awkward_tables, new_session, write_dataset
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -20,10 +20,9 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
-        # Tests run thousands of tiny jobs, which never repay the slow, optimising JIT compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
     }
     session = get_session("local[*]", settings)
@@ -35,7 +34,7 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def crowded(spark: SparkSession) -> SparkSession:
     """A session that treats a few dozen rows as too many for one task or for a broadcast."""
-    session = spark.newSession()
+    session = new_session(spark)
     session.conf.set(SLICE_ROWS_SETTING, "20")
     session.conf.set(TASK_VALUES_SETTING, "5")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -12,7 +12,7 @@ from feverline import schemas
 from feverline.operators import cleaning, surges, weather
 from feverline.plans.catalog import QUERIES
 from feverline.plans.dataset import Dataset
-from tests.building import SOUND_REPORT
+from tests.building import SOUND_REPORT, new_session
 
 REPORTS = 90_000
 
@@ -54,7 +54,7 @@ def test_cleaning_shuffles_whole_rows_once_and_never_calls_python(spark, medium_
 @pytest.fixture(scope="module")
 def flooded(spark, small_dir) -> tuple[Dataset, DataFrame]:
     """Reports of which half are copies of one, in a session where no table is small."""
-    session = spark.newSession()
+    session = new_session(spark)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")

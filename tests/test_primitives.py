@@ -20,7 +20,7 @@ from feverline.primitives.joins import lookup, with_aggregates
 from feverline.primitives.layout import fixed_layout
 from feverline.primitives.neighbours import nearest_neighbours
 from feverline.primitives.proximity import EARTH_RADIUS_KM, cluster_events
-from tests.building import column, frame
+from tests.building import column, frame, new_session
 
 
 def executed_plan(rows) -> str:
@@ -56,7 +56,7 @@ def test_lookup_matches_equal_keys_that_are_stored_differently(crowded, row_key,
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark):
-    session = spark.newSession()
+    session = new_session(spark)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
@@ -96,7 +96,7 @@ def test_sliding_window_equals_a_plain_window(crowded, before, after):
 
 
 def test_no_window_partition_holds_a_hot_group_of_copies(spark):
-    session = spark.newSession()
+    session = new_session(spark)
     session.conf.set("spark.sql.shuffle.partitions", "200")
     rows = session.range(150_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS g", "7 AS day", "id")
     whole = Window.unboundedPreceding, Window.unboundedFollowing
