@@ -1,8 +1,8 @@
 """Toxicity: a linear classifier on character n-grams scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning, "Baselines and Bigrams" (ACL 2012). A feature says whether a
-text holds an n-gram, and its value is the log ratio of that n-gram's share in toxic and in clean
-texts. An even penalty on the weights then costs little where naive Bayes is already confident.
+The method is that of Wang and Manning, "Baselines and Bigrams" (ACL 2012). A feature is the square
+root of an n-gram's frequency in a text, times the log ratio of that n-gram's share in toxic and in
+clean texts. An even penalty on the weights then costs little where naive Bayes is already confident.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions import ColumnOrName
-from feverline.llm.arrays import HashSet, SpanHasher, offsets_of, owners_of, runs
+from feverline.llm.arrays import HashSet, SpanHasher, owners_of, runs
 from feverline.llm.documents import (
     FoldedTexts,
     all_texts,
@@ -36,6 +36,8 @@ THRESHOLD = 0.5
 _TEXT_BITS = 16
 _COUNTING_BYTES = 1 << 20
 _CERTAIN = 40.0
+# Chance alone lifts about one gram in 100,000 this high.
+_MIN_CHI_SQUARE = 20.0
 
 
 @dataclass(frozen=True)
@@ -51,8 +53,9 @@ class ToxicityModel:
         grams, weights = HashSet(self.grams), self.weights
 
         def evidence(texts: pa.Array) -> pa.Array:
-            owners, features = _features(texts, grams)
-            return pa.array(np.bincount(owners, weights[features], len(texts)), pa.float64())
+            owners, features, values = _features(texts, grams)
+            sums = np.bincount(owners, weights[features] * values, len(texts))
+            return pa.array(sums, pa.float64())
 
         return 1 / (1 + F.exp(-self.bias - map_texts(evidence, "double", text)))
 
@@ -71,14 +74,14 @@ def train_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_training_rows: int = 20_000,
-    max_features: int = 2048,
+    max_features: int = 1024,
     penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from at most `max_training_rows` labelled documents, drawn by the hash of their id.
 
-    The features are the `max_features` n-grams that say most about the label, ties by hash. The
-    `penalty` is an elastic net on the summed loss. A document counts once however often it is
-    repeated, and not at all if its id or label is null or its labels disagree. Without toxic
+    The features are up to `max_features` n-grams that say most about the label, ties by hash. The
+    `penalty` on squared weights is added to the summed loss. A document counts once however often it
+    is repeated, and not at all if its id or label is null or its labels disagree. Without toxic
     examples, as from empty tables, the model finds nothing toxic; with only such, everything.
     """
     examples = stash(_draw_examples(documents, binary_labels(labels, label), max_training_rows))
@@ -90,11 +93,9 @@ def train_toxicity(
         return _constant_model(float(np.log(toxic / (total - toxic))))
 
     # Standardising would undo the scaling, which is the point of the method.
-    regression = LogisticRegression(
-        regParam=penalty / total, elasticNetParam=0.5, standardization=False, maxIter=60
-    ).fit(_scaled_vectors(examples, HashSet(grams), ratios))
-    weights = regression.coefficients.toArray() * ratios
-    return ToxicityModel(grams[weights != 0], weights[weights != 0], regression.intercept)
+    learner = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=40)
+    regression = learner.fit(_scaled_vectors(examples, HashSet(grams), ratios))
+    return ToxicityModel(grams, regression.coefficients.toArray() * ratios, regression.intercept)
 
 
 def _constant_model(bias: float) -> ToxicityModel:
@@ -121,26 +122,24 @@ def _log_count_ratios(
     toxic_mass, clean_mass = counts.agg(F.sum(toxic + 1), F.sum(clean + 1)).first()
     ratio = F.log((toxic + 1) / F.lit(toxic_mass)) - F.log((clean + 1) / F.lit(clean_mass))
     share = (toxic + clean) / (toxic_texts + clean_texts)
-    chi_square = F.try_divide((toxic / toxic_texts - clean / clean_texts) ** 2, share * (1 - share))
-    best = counts.orderBy(chi_square.desc(), "gram").limit(limit)
+    variance = share * (1 - share) * (1 / toxic_texts + 1 / clean_texts)
+    chi_square = F.try_divide((toxic / toxic_texts - clean / clean_texts) ** 2, variance)
+    telling = counts.where(chi_square >= _MIN_CHI_SQUARE)
+    best = telling.orderBy(chi_square.desc(), "gram").limit(limit)
     chosen = best.select("gram", ratio.alias("ratio")).toArrow().sort_by("gram")
     return chosen["gram"].to_numpy(), chosen["ratio"].to_numpy()
 
 
 def _scaled_vectors(examples: DataFrame, grams: HashSet, ratios: np.ndarray) -> DataFrame:
-    def feature_lists(texts: pa.Array) -> pa.Array:
-        owners, features = _features(texts, grams)
-        offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
-        return pa.ListArray.from_arrays(offsets, pa.array(features).cast(pa.string()))
-
-    listed = examples.select(
-        F.col("label").cast("double"),
-        map_texts(feature_lists, "array<string>", "text").alias("numbers"),
-    )
-    numbers = [str(number) for number in range(len(ratios))]
-    indicators = CountVectorizerModel.from_vocabulary(numbers, "numbers", "indicators")
-    scaling = ElementwiseProduct(scalingVec=ratios, inputCol="indicators", outputCol="features")
-    return scaling.transform(indicators.transform(stash(listed)))
+    def vectors(texts: pa.Array) -> pa.Array:
+        owners, features, values = _features(texts, grams)
+        matrix = np.zeros((len(texts), len(ratios)), np.float32)
+        matrix[owners, features] = values * ratios[features]
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(ratios), matrix.ravel())
+
+    features = map_texts(vectors, "array<float>", "text").alias("features")
+    stored = stash(examples.select(F.col("label").cast("double"), features))
+    return stored.withColumn("features", array_to_vector(F.col("features")))
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -156,17 +155,22 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield owners[folded.word_starts], words.view(np.int64)
 
 
-def _distinct_pairs(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
-    """The distinct pairs of a text number and a gram, sorted by gram."""
+def _tally(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of a text number and a gram, sorted by gram, and how often each occurs."""
     keys = np.sort(np.concatenate([grams << _TEXT_BITS | owners for owners, grams in pairs]))
-    keys = keys[runs(keys)[0]]
-    return keys & ((1 << _TEXT_BITS) - 1), keys >> _TEXT_BITS
+    first, counts = runs(keys)
+    return keys[first] & ((1 << _TEXT_BITS) - 1), keys[first] >> _TEXT_BITS, counts
 
 
 def _features(texts: pa.Array, grams: HashSet) -> tuple[np.ndarray, ...]:
-    """Which texts hold which of the grams, as two arrays of numbers."""
+    """Which texts hold which grams, and the root of how often per 1,000 characters.
+
+    Every text counts as 200 characters longer, so that one gram cannot dominate a very short one.
+    """
     found = ((owners, *grams.find(hashes)) for owners, hashes in _grams(texts))
-    return _distinct_pairs((owners[places], numbers) for owners, places, numbers in found)
+    owners, features, counts = _tally((owners[at], numbers) for owners, at, numbers in found)
+    lengths = pc.utf8_length(texts).to_numpy() + 200
+    return owners, features, np.sqrt(1000 * counts / lengths[owners])
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +179,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for is_toxic in (True, False):
             texts = batch["text"].filter(pc.equal(batch["label"], is_toxic))
             for rows in text_portions(texts, _COUNTING_BYTES):
-                _, grams = _distinct_pairs(_grams(texts[rows]))
+                _, grams, _ = _tally(_grams(texts[rows]))
                 starts, counts = runs(grams)
                 toxic, clean = np.outer([is_toxic, not is_toxic], counts).astype(np.int32)
                 yield pa.record_batch({"gram": grams[starts], "toxic": toxic, "clean": clean})
