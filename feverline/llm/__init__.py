@@ -1,7 +1,7 @@
 """Preparing a text corpus for the training of language models.
 
-Every operator reads documents, a table with a `doc_id` and a `text`, and takes only the columns that
-it names: others may be called anything. `README.md` in this folder is the guide.
+Every operator reads documents, a table with a `doc_id` and a `text`, and takes only the columns
+that it names: others may be called anything. `README.md` in this folder is the guide.
 """
 
 import sys

@@ -2,7 +2,8 @@
 
 A window has as many shingles as the item. Its SimHash is looked up block by block in tables of the
 items' fingerprints, which is sure to find every item within the radius. The exact similarity then
-decides. A shingle weighs as much as it has letters, so runs of short, common words count for little.
+decides. A shingle weighs as much as it has letters, so runs of short, common words count for
+little.
 """
 
 from __future__ import annotations
@@ -73,7 +74,8 @@ class BenchmarkIndex:
         )
         self._sizes, size_numbers = np.unique(np.diff(offsets), return_inverse=True)
         self._lightest = np.full(len(self._sizes), np.inf)
-        np.minimum.at(self._lightest, size_numbers, np.add.reduceat(self._items.weights, offsets[:-1]))
+        item_weights = np.add.reduceat(self._items.weights, offsets[:-1])
+        np.minimum.at(self._lightest, size_numbers, item_weights)
 
         # An item is entered under a ball of radius 1 in each block, so a window needs one probe.
         self._tables = {}
@@ -167,7 +169,8 @@ class BenchmarkIndex:
         weights = np.concatenate([shingles.weights[ours], -self._items.weights[theirs]])
         order = np.lexsort((hashes, pairs))
         distinct, _ = runs(pairs[order], hashes[order])
-        unmatched = np.bincount(pairs[order][distinct], abs(np.add.reduceat(weights[order], distinct)))
+        surplus = np.add.reduceat(weights[order], distinct)
+        unmatched = np.bincount(pairs[order][distinct], abs(surplus))
         total = np.bincount(pairs, abs(weights))
         return (total - unmatched) / (total + unmatched)
 

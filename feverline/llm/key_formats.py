@@ -93,7 +93,8 @@ def _is_openssh_key(content: bytes) -> bool:
     private, seal = _ssh_string(_ssh_string(rest[4:])[1])
     is_plain = cipher == b"none"
     is_intact = private[:4] == private[4:8] and not seal if is_plain else len(seal) in (0, 16)
-    return int.from_bytes(rest[:4]) == 1 and len(private) > 8 and len(private) % 8 == 0 and is_intact
+    fills_blocks = len(private) > 8 and len(private) % 8 == 0
+    return int.from_bytes(rest[:4]) == 1 and fills_blocks and is_intact
 
 
 def _ssh_string(content: bytes) -> tuple[bytes, bytes]:

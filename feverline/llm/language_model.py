@@ -95,8 +95,8 @@ def train_language_model(
     counts, depend on how the input is partitioned. At most `frequent_tokens` are sent to tasks, and
     ties in their order go by their bytes.
 
-    A null text is empty, and a repeated row counts again. An empty table gives a model to which every
-    token is unseen.
+    A null text is empty, and a repeated row counts again. An empty table gives a model to which
+    every token is unseen.
     """
     if table_rows < 1 or table_rows % _UPDATE_BLOCKS:
         raise ValueError(f"the rows of the table must be a multiple of {_UPDATE_BLOCKS}")

@@ -80,7 +80,7 @@ class Learner:
         self._visits = np.zeros(len(weights), np.float32)
 
     def learn(self, batch: Decisions) -> None:
-        """Take one step. It shrinks for a row with the visits so far, and with those in the batch."""
+        """Take one step. For a row, it shrinks with the visits so far and in this batch."""
         gradients, totals = _odds(self.weights, self._priors, batch)
         gradients /= -totals[:, None]
         gradients[np.arange(len(gradients)), batch.choices] += 1
@@ -91,7 +91,8 @@ class Learner:
             self._visits[rows] = visits = self._visits[rows] + repeats
             steps = 1 / (1 / self._rate + np.sqrt(visits) / 2 + repeats)
             places = rows[:, None] * (WIDTH // 2) + np.arange(WIDTH // 2)
-            np.add.at(pairs, places.ravel(), (gradients * steps[:, None]).view(np.complex64).ravel())
+            changes = (gradients * steps[:, None]).view(np.complex64)
+            np.add.at(pairs, places.ravel(), changes.ravel())
 
 
 def _odds(weights: np.ndarray, priors: np.ndarray, batch: Decisions) -> tuple[np.ndarray, ...]:

@@ -26,15 +26,15 @@ def pack_sequences(
 ) -> DataFrame:
     """Place documents (`doc_id`, `n_tokens`, `source`, `cluster`) in bins of `capacity` tokens.
 
-    Returns one row per piece: the `n_tokens` tokens from `token_start` of a document lie at `offset`
-    in bin `bin_id`. Every token is placed once. No two pieces of a bin share a source or a cluster;
-    a null conflicts with nothing, so a column of nulls turns that constraint off.
+    Returns one row per piece: the `n_tokens` tokens from `token_start` of a document lie at
+    `offset` in bin `bin_id`. Every token is placed once. No two pieces of a bin share a source or a
+    cluster; a null conflicts with nothing, so a column of nulls turns that constraint off.
 
     Pieces are dealt by hash into pools of exactly `pool_pieces`, which are packed independently. A
-    hot source or cluster is thus spread over all pools. Bin ids are unique but have gaps. Ties go by
-    that hash and then to the older bin, so the result does not depend on partitioning. Rows that are
-    repeated or have no id are packed like others. A document with no tokens, or a null count, has no
-    piece, and an empty table gives an empty one.
+    hot source or cluster is thus spread over all pools. Bin ids are unique but have gaps. Ties go
+    by that hash and then to the older bin, so the result does not depend on partitioning. Rows that
+    are repeated or have no id are packed like others. A document with no tokens, or a null count,
+    has no piece, and an empty table gives an empty one.
     """
     if capacity < 1 or pool_pieces < 1:
         raise ValueError("the capacity and the pieces of a pool must be positive")
@@ -60,7 +60,7 @@ def pack_sequences(
         placed = pool.drop_columns(["draw", "pool"]).append_column("bin_id", pa.array(bin_ids))
         return placed.append_column("offset", pa.array(offsets))
 
-    pools = numbered.select(*pieces.columns, "draw", F.expr(f"(draw - 1) DIV {pool_pieces} AS pool"))
+    pools = numbered.selectExpr(*pieces.columns, "draw", f"(draw - 1) DIV {pool_pieces} AS pool")
     columns = [*pieces.dtypes, ("bin_id", "bigint"), ("offset", "bigint")]
     return pools.groupBy("pool").applyInArrow(pack_pool, ", ".join(map(" ".join, columns)))
 

@@ -44,8 +44,8 @@ def remove_repeats(
     documents, may overlap, and are judged on the input. Returns the `doc_id`, its `n_bytes`, the
     maximal `removed` spans and the `kept` bytes, in which a cut may have split a character.
 
-    A null text is empty. A row without an id has no place in the order and is left out; of rows with
-    one id, the first text in byte order is taken. An empty table gives an empty one.
+    A null text is empty. A row without an id has no place in the order and is left out; of rows
+    with one id, the first text in byte order is taken. An empty table gives an empty one.
 
     The other parameters never change the result: the bytes in one transform, the bytes of a home
     above which it is split, and the share of documents from which hot passages are guessed.

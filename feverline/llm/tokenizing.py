@@ -53,10 +53,10 @@ def token_count(text: ColumnOrName = "text", tokenizer_path: str | None = None)
 class Encoder:
     """Gives the library's own ids and spans, without special tokens added, padding or truncation.
 
-    A plain byte-level tokenizer never merges across certain places, such as the end of a word. Texts
-    are cut there, and a piece goes to the library only the first time that it is seen, which is
-    about eight times as fast. `memory_bytes` of pieces are remembered. Other tokenizers get whole
-    texts.
+    A plain byte-level tokenizer never merges across certain places, such as the end of a word.
+    Texts are cut there, and a piece goes to the library only the first time that it is seen, which
+    is about eight times as fast. `memory_bytes` of pieces are remembered. Other tokenizers get
+    whole texts.
     """
 
     def __init__(self, definition: str, memory_bytes: int = 1 << 23) -> None:
@@ -95,7 +95,7 @@ class Encoder:
         if self._widths is None:
             encodings = self._tokenizer.encode_batch(texts.to_pylist(), False, False)
             counts = [len(encoding) for encoding in encodings]
-            spans = np.array([span for encoding in encodings for span in encoding.offsets], np.int64)
+            spans = np.array([span for encoded in encodings for span in encoded.offsets], np.int64)
             shifts = np.repeat(offsets_of(pc.utf8_length(texts).to_numpy())[:-1], counts)
             return *(spans.reshape(-1, 2).T + shifts), offsets_of(counts)
         ids, offsets = self.encode(texts)

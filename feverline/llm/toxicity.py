@@ -2,7 +2,8 @@
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (ACL 2012). A feature is the square
 root of an n-gram's frequency in a text, times the log ratio of that n-gram's share in toxic and in
-clean texts. An even penalty on the weights then costs little where naive Bayes is already confident.
+clean texts. An even penalty on the weights then costs little where naive Bayes is already
+confident.
 """
 
 from __future__ import annotations
@@ -80,8 +81,8 @@ def train_toxicity(
     """Learn from at most `max_training_rows` labelled documents, drawn by the hash of their id.
 
     The features are up to `max_features` n-grams that say most about the label, ties by hash. The
-    `penalty` on squared weights is added to the summed loss. A document counts once however often it
-    is repeated, and not at all if its id or label is null or its labels disagree. Without toxic
+    `penalty` on squared weights is added to the summed loss. A document counts once however often
+    it is repeated, and not at all if its id or label is null or its labels disagree. Without toxic
     examples, as from empty tables, the model finds nothing toxic; with only such, everything.
     """
     examples = stash(_draw_examples(documents, binary_labels(labels, label), max_training_rows))

@@ -13,7 +13,7 @@ from tests.building import frame
 
 _SYLLABLES = ("ka", "lo", "mir", "ten", "ou", "shé", "dra", "vi", "pon", "ße", "ult", "na")
 
-# Null, empty and blank texts, all sorts of white space and case, and characters of one to four bytes.
+# Null, empty and blank texts, all sorts of white space and case, and characters of 1 to 4 bytes.
 ODD_TEXTS = (
     None,
     "",

@@ -41,7 +41,7 @@ def edited() -> tuple[list[str], dict[tuple, tuple]]:
         for _ in range(rng.randrange(3)):
             place = rng.choice([0, len(words) - 1, rng.randrange(len(words))])
             words[place : place + rng.randrange(3)] = ["edit"] * rng.randrange(2)
-        words = [*prose(number, rng.choice([0, 20])).split(), *words, *["tail"] * rng.choice([0, 9])]
+        words = prose(number, rng.choice([0, 20])).split() + words + ["tail"] * rng.choice([0, 9])
         texts.append(" ".join(words))
         for item, quoted in enumerate(map(str.split, ITEMS)):
             for first in range(max(len(words) - len(quoted), 0) + 1):

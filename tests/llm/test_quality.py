@@ -75,7 +75,7 @@ def test_each_stratum_has_its_own_cutoff_and_none_without_enough_labels(crowded)
     ]
     probes = [("en", 55), ("en", 56), (None, 300), (None, 301), ("rare", 400), ("new", 400)]
     kept, cutoffs = judged(crowded, [*labelled, *[(*probe, None) for probe in probes]])
-    assert in_order(row[:3] for row in cutoffs) == [("en", "symbols", 0.055), (None, "symbols", 0.3)]
+    assert {row[:3] for row in cutoffs} == {("en", "symbols", 0.055), (None, "symbols", 0.3)}
     assert kept[len(labelled) :] == [True, False, True, False, True, True]
 
 

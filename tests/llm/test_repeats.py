@@ -58,7 +58,7 @@ def repetitive_rows() -> list[tuple]:
         words[rng.randrange(300)] = "édit"
         texts.append(" ".join(words))
     texts += ["ab " * 4000, "é" * 51, "".join(rng.choices("ab", [20, 1], k=5000)), long_text[99:]]
-    texts += [prose(12, 40).encode("ascii", "ignore")[:size].decode() for size in (99, 100, 101)] * 2
+    texts += [ascii(prose(12, 40))[:size] for size in (99, 100, 101)] * 2
     return [*odd_rows(), *zip(rng.sample(range(100, 9999), len(texts)), texts)]
 
 

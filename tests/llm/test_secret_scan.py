@@ -87,7 +87,7 @@ def confirmed(text: str) -> list[tuple[str, str]]:
         ('🙂 "API_Key" : "abc.def" token=short', [("assign", "abc.def")]),
         ("secret=token=abcdef", [("assign", "token=abcdef")]),
         ("secret: token : abcdef", []),
-        ("toKen=abcdef password=\tabcdef password=abcdéf", []),
+        ("to\N{KELVIN SIGN}en=abcdef password=\tabcdef password=abcdéf", []),
         (f"AKIA{'X' * 15} AKIA{'X' * 16}", [("access", "AKIA" + "X" * 16)]),
         (f"{'a' * 23} passwd={'b' * 24}", [("assign", "b" * 24), ("hex", "b" * 24)]),
     ],

@@ -24,7 +24,8 @@ def fingerprint_of(text: str | None) -> int:
     words = words_of(lowered(text))
     shingles = [words[i : i + 3] for i in range(max(len(words) - 2, 1))] if words else []
     hashes = [xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    votes = [sum(value >> bit & 1 for value in hashes) for bit in range(64)]
+    return signed(sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes)))
 
 
 def groups_of(nodes, edges) -> dict[int, frozenset]:
@@ -36,7 +37,8 @@ def groups_of(nodes, edges) -> dict[int, frozenset]:
 
 
 def close_pairs(fingerprints, radius: int):
-    return [(a, b) for a, b in combinations(fingerprints, 2) if ((a ^ b) % 2**64).bit_count() <= radius]
+    pairs = combinations(fingerprints, 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= radius]
 
 
 @given(st.sets(st.integers(0, 63), max_size=9), st.integers(3, 12))

@@ -12,7 +12,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feverline.errors import SettingError, UnsafeOutputError
@@ -22,7 +21,8 @@ from feverline.llm.tokenizing import Encoder, read_tokenizer, token_count
 from tests.building import frame
 from tests.llm.building import corpus, documents, first_texts, in_order, odd_rows, prose
 
-FRAGMENTS = [*"ab Z9.'!\n\t\x1c\x85\xa0  　é漢🙂", " ", "'s", "'ll", "<|endoftext|>"]
+BLANKS = " \n\t\x1c\x85\xa0\N{OGHAM SPACE MARK}\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
+FRAGMENTS = [*BLANKS, *"ab Z9.'!é漢🙂", "'s", "'ll", "<|endoftext|>"]
 SECTIONS = "doc_id long, text string, parts array<struct<name: string, length: int>>"
 
 
@@ -122,20 +122,23 @@ def test_the_hash_is_minimal_and_perfect(size):
     assert sorted(perfect_hash.slots_of(keys, pilots, size)) == list(range(size))
 
 
-class TestStore:
-    ROWS = (*odd_rows(), *[(7 * i + 100, prose(i, i % 30)) for i in range(200)])
+STORED_ROWS = (*odd_rows(), *[(7 * i + 100, prose(i, i % 30)) for i in range(200)])
+
 
-    @pytest.fixture(scope="class")
-    def folder(self, spark, tmp_path_factory) -> str:
-        folder = str(tmp_path_factory.mktemp("store") / "my tokens")
-        rows = documents(spark, self.ROWS)
-        token_store.write_token_store(rows, folder, shard_documents=20, index_keys=50)
-        return folder
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("store") / "my tokens")
+    rows = documents(spark, STORED_ROWS)
+    token_store.write_token_store(rows, folder, shard_documents=20, index_keys=50)
+    return folder
 
-    @pytest.fixture(scope="class")
-    def expected(self, library) -> dict[int, list[int]]:
-        return {key: [*library.encode(text).ids, 0] for key, text in first_texts(self.ROWS).items()}
 
+@pytest.fixture(scope="module")
+def expected(library) -> dict[int, list[int]]:
+    return {key: [*library.encode(text).ids, 0] for key, text in first_texts(STORED_ROWS).items()}
+
+
+class TestStore:
     def test_the_shards_are_the_raw_ids_in_order(self, folder, expected):
         shards = sorted(Path(folder, "tokens").iterdir())
         stored = np.concatenate([np.fromfile(shard, "<u2") for shard in shards])
@@ -144,7 +147,8 @@ class TestStore:
     def test_every_document_comes_back_through_the_index(self, spark, folder, expected):
         fetched = token_store.fetch_documents(token_store.stored_keys(spark, folder), folder)
         starts = accumulate(map(len, expected.values()), initial=0)
-        assert [(*r[:3], np.frombuffer(r.ids, "<u4").tolist()) for r in sorted(fetched.collect())] == [
+        found = [(*row[:3], np.frombuffer(row.ids, "<u4").tolist()) for row in fetched.collect()]
+        assert sorted(found) == [
             (key, start, len(ids), ids) for (key, ids), start in zip(expected.items(), starts)
         ]
 
