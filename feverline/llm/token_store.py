@@ -56,7 +56,7 @@ def write_token_store(
     _write_index(store, catalog)
 
     sizes = dict(catalog.groupBy("shard").agg(F.sum("length")).collect())
-    starts = offsets_of([sizes.get(shard, 0) for shard in range(shards)])
+    starts = offsets_of([sizes.get(shard, 0) for shard in range(max(sizes, default=0) + 1)])
     store = replace(store, shard_starts=tuple(starts.tolist()))
     store.write_manifest()
     return store
