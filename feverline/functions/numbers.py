@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,6 +48,21 @@ def round_half_even(value: ColumnOrName, places: int) -> Column:
     return F.rint(as_column(value) * scale) / scale
 
 
+def bin_edges(low: float, high: float, bins: int) -> list[float]:
+    """The edges of equal bins from `low` to `high`. Equal extremes each move outward by a half."""
+    if low == high:
+        low, high = low - 0.5, high + 0.5
+    return [*(low + index * ((high - low) / bins) for index in range(bins)), high]
+
+
+def bin_number(value: ColumnOrName, edges: Sequence[float]) -> Column:
+    """The bin, from 0, of a value between the outer edges. A bin holds its lower edge.
+
+    Dividing by the bins' width would misplace some values that lie on an edge.
+    """
+    return sum(((as_column(value) >= edge).cast("int") for edge in edges[1:-1]), F.lit(0))
+
+
 def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient, with 0 in place of a division by zero."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

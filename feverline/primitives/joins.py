@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feverline.sources import files
+
 
 def lookup(
     rows: DataFrame,
@@ -33,6 +37,16 @@ def lookup(
     return joined.drop("_row_key", "_table_key")
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the files of a stored table are within the session's limit for a broadcast."""
+    spark = stored.sparkSession
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
+    room = int(number) * 1024 ** ("", *"kmgtp").index(unit)
+    sizes = (files.size(spark, name) for name in stored.inputFiles())
+    return all(used <= room for used in accumulate(sizes))
+
+
 def with_aggregates(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give every row aggregates of its group, or of the whole table if `by` is empty.
 

@@ -15,7 +15,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -23,10 +23,12 @@ from feverline.functions import ColumnOrName, as_column
 from feverline.primitives.joins import lookup
 from feverline.sources.scratch import checkpoint
 
-# There is one slice per shuffle partition, unless that would leave fewer than this many rows in
-# each. The cuts travel with every task, hence their limit.
+# A slice has between these two numbers of rows. Within those bounds there is one for each shuffle
+# partition or core, whichever are more. The cuts travel with every task, hence their limit.
 SLICE_ROWS_SETTING = "spark.feverline.sliceRows"
 DEFAULT_SLICE_ROWS = 5000
+MAX_SLICE_ROWS_SETTING = "spark.feverline.maxSliceRows"
+DEFAULT_MAX_SLICE_ROWS = 1_000_000
 MAX_CUTS = 32_767
 _SAMPLES_PER_SLICE = 100
 
@@ -118,6 +120,7 @@ class SlidingWindow:
     Rows near a cut are lent to the slice on its other side and dropped there afterwards, so the
     rows are shuffled once. The cuts are found at once, from the `by` and `order` columns alone. The
     window fits any table with exactly the same rows in those columns, whatever has been joined on.
+    A caller that knows the `row_count` saves a pass by giving it.
     """
 
     def __init__(
@@ -127,9 +130,10 @@ class SlidingWindow:
         order: Sequence[ColumnOrName],
         before: int = 0,
         after: int = 0,
+        row_count: int | None = None,
     ) -> None:
         self._window = Window.partitionBy(*_group_order(by), "_host").orderBy(*order)
-        self._cuts = _find_cuts(rows, by, order, before, after)
+        self._cuts = _find_cuts(rows, by, order, before, after, row_count)
 
     def add(self, rows: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
         """Add the columns that `columns` builds over the ordered window.
@@ -193,22 +197,29 @@ def _group_order(by: Sequence[str]) -> list[Column]:
     return [term for name in by for term in nulls_last(name)]
 
 
+def _slice_count(spark: SparkSession, row_count: int) -> int:
+    smallest = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    largest = int(spark.conf.get(MAX_SLICE_ROWS_SETTING, str(DEFAULT_MAX_SLICE_ROWS)))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    worthwhile = min(row_count // smallest, max(partitions, spark.sparkContext.defaultParallelism))
+    return min(max(worthwhile, math.ceil(row_count / largest)), MAX_CUTS + 1)
+
+
 def _find_cuts(
     rows: DataFrame,
     by: Sequence[str],
     order: Sequence[ColumnOrName],
     before: int = 0,
     after: int = 0,
+    row_count: int | None = None,
 ) -> _Cuts | None:
     """Cut the table at every few of its sampled rows; None if it is small enough for one slice.
 
     Sampled rows are real rows, so the `before`-th sampled row before a cut has at least that many
     rows between itself and the cut. That makes it a safe `start`, and likewise for `end`.
     """
-    row_count, settings = rows.count(), rows.sparkSession.conf
-    smallest = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    slices = min(row_count // smallest, partitions, MAX_CUTS + 1)
+    row_count = rows.count() if row_count is None else row_count
+    slices = _slice_count(rows.sparkSession, row_count)
     if slices < 2:
         return None
     slice_rows = math.ceil(row_count / slices)

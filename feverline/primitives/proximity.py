@@ -1,4 +1,4 @@
-"""Exact single-link clusters of events in place and time, without comparing all pairs.
+"""Exact clusters of events and totals over neighbourhoods, without comparing all pairs.
 
 Events fall into grid cells so small that any two in one cell are linked, so the cells can stand in
 for their events. Two nearby cells are joined as soon as one linked pair turns up among a few sites
@@ -31,6 +31,8 @@ _AXES = (*_SPACE, "t")
 _STEPS_PER_KM = 2.0**30
 # Nearby cells meet in blocks of this many cells along each axis.
 _BLOCK_CELLS = {"x": 4, "y": 4, "z": 4, "t": 1}
+# Cells of four times the usual size are wider than a neighbourhood, which so touches at most eight.
+_COARSEST_HALVINGS = -2
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,13 @@ class _Reach:
     chord_km: float
     days: int
 
+    @classmethod
+    def of(cls, max_km: float, max_days: int) -> _Reach:
+        if max_km <= 0 or max_days < 0:
+            raise ValueError("max_km must be positive and max_days must not be negative")
+        half_angle = min(max_km / EARTH_RADIUS_KM, math.pi) / 2
+        return cls(2 * EARTH_RADIUS_KM * math.sin(half_angle), max_days)
+
     def along(self, axis: str) -> float:
         return self.days if axis == "t" else self.chord_km
 
@@ -57,21 +66,18 @@ def cluster_events(
     id_column: str,
     by: Sequence[str],
     max_km: float,
-    max_days: int,
+    max_days: int | None,
     sites_per_cell: int = SITES_PER_CELL,
 ) -> DataFrame:
     """Add `component`, equal for exactly those events that a chain of links connects.
 
     Two events are linked if they agree in `by`, lie at most `max_km` apart along the Earth's
-    surface and at most `max_days` apart in time. They need a unique whole-number id, a `date`, and
-    a finite `latitude` and `longitude`.
+    surface and at most `max_days` apart in time. They need a unique whole-number id, a finite
+    `latitude` and `longitude`, and a `date` unless `max_days` is None.
     """
-    if max_km <= 0 or max_days < 0:
-        raise ValueError("max_km must be positive and max_days must not be negative")
-    half_angle = min(max_km / EARTH_RADIUS_KM, math.pi) / 2
-    reach = _Reach(2 * EARTH_RADIUS_KM * math.sin(half_angle), max_days)
-
-    located = checkpoint(events.withColumn("site", _site(by)))
+    reach = _Reach.of(max_km, max_days or 0)
+    day = F.lit(0) if max_days is None else F.unix_date("date")
+    located = checkpoint(events.withColumn("site", _site(by, day)))
     sites = located.groupBy("site").agg(F.min(id_column).alias("node"))
     cells = checkpoint(_summarise_cells(sites, reach, 0, sites_per_cell))
     links = _link_cells(sites, _nearby_cells(cells, reach), reach, sites_per_cell)
@@ -83,7 +89,62 @@ def cluster_events(
     ).drop("site", "cell")
 
 
-def _site(by: Sequence[str]) -> Column:
+def neighbourhood_totals(
+    places: DataFrame, value: str, max_km: float, sites_per_cell: int = 128
+) -> DataFrame:
+    """Add the number of `neighbours` within `max_km`, the place included, and their `total` value.
+
+    Each site looks at the cells around it. A cell wholly within reach adds its totals at once, and
+    one that the edge of the reach crosses is halved, until it has so few sites that they are
+    checked one by one. So the work follows the length of that edge, not the number of neighbours.
+    """
+    reach, centre = _Reach.of(max_km, 0), F.col("centre")
+    located = checkpoint(places.withColumn("site", _site([], F.lit(0))))
+    figures = F.count("*").alias("neighbours"), F.sum(value).alias("total")
+    sites = checkpoint(located.groupBy("site").agg(*figures))
+    sums = F.sum("neighbours").alias("neighbours"), F.sum("total").alias("total")
+    gaps = {a: (F.col("low")[a] - centre[a], centre[a] - F.col("high")[a]) for a in _AXES}
+    touches = reach.covers({axis: F.greatest(*gaps[axis], F.lit(0)) for axis in _AXES})
+    contains = reach.covers({axis: F.least(*gaps[axis]) for axis in _AXES})
+    is_near = reach.covers({axis: F.col("site")[axis] - centre[axis] for axis in _AXES})
+
+    def coarsest(axis: str, shift: float) -> Column:
+        return F.floor(reach.in_cells(centre[axis] + shift, axis) * 2.0**_COARSEST_HALVINGS)
+
+    around = {a: (coarsest(a, -reach.chord_km), coarsest(a, reach.chord_km)) for a in _SPACE}
+    visits, parts = _visit(sites.select(F.col("site").alias("centre")), around), []
+    for halvings in itertools.count(_COARSEST_HALVINGS):
+        placed = sites.withColumn("cell", _cell(reach, halvings))
+        is_small = (F.count("*") <= sites_per_cell).alias("complete")
+        cells = placed.groupBy("cell").agg(*_bounding_box(), is_small, *sums)
+        met = checkpoint(lookup(visits, cells, ["cell"], "inner", touches))
+        edge = met.where(~contains).select("centre", "cell", "complete")
+        checked = lookup(edge.where("complete"), placed, ["cell"], "inner", is_near)
+        parts += [p.select("centre", "neighbours", "total") for p in (met.where(contains), checked)]
+        if edge.where("NOT complete").isEmpty():
+            break
+        halves = {axis: (2 * F.col("cell")[axis], 2 * F.col("cell")[axis] + 1) for axis in _SPACE}
+        visits = _visit(edge.where("NOT complete"), halves)
+    totals = reduce(DataFrame.union, parts).groupBy(centre.alias("site")).agg(*sums)
+    return lookup(located, totals, ["site"]).drop("site")
+
+
+def _visit(centres: DataFrame, ranges: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """Each `centre` with every `cell` in a range of indexes along each axis."""
+    for axis, (first, last) in ranges.items():
+        centres = centres.withColumn(axis, F.explode(F.sequence(first, last)))
+    cell = F.struct("centre.group", *_SPACE, F.lit(0).cast("bigint").alias("t"))
+    return centres.select("centre", cell.alias("cell"))
+
+
+def _bounding_box() -> list[Column]:
+    return [
+        F.struct(*[extreme(f"site.{axis}").alias(axis) for axis in _AXES]).alias(corner)
+        for corner, extreme in (("low", F.min), ("high", F.max))
+    ]
+
+
+def _site(by: Sequence[str], day: Column) -> Column:
     """An event's group, its position in kilometres from the Earth's centre, and its day number."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     direction = {
@@ -97,7 +158,7 @@ def _site(by: Sequence[str]) -> Column:
             (F.rint(part * (EARTH_RADIUS_KM * _STEPS_PER_KM)) / _STEPS_PER_KM).alias(axis)
             for axis, part in direction.items()
         ],
-        F.unix_date("date").alias("t"),
+        day.alias("t"),
     )
 
 
@@ -113,8 +174,7 @@ def _summarise_cells(sites: DataFrame, reach: _Reach, halvings: int, limit: int)
     placed = sites.withColumn("cell", _cell(reach, halvings))
     boxes = placed.groupBy("cell").agg(
         F.min("node").alias("node"),
-        F.struct(*[F.min(f"site.{axis}").alias(axis) for axis in _AXES]).alias("low"),
-        F.struct(*[F.max(f"site.{axis}").alias(axis) for axis in _AXES]).alias("high"),
+        *_bounding_box(),
         (F.count("*") <= limit).alias("complete"),
     )
     scattered = first_per_group(placed, ["cell"], [F.xxhash64("node"), "node"], limit, "position")

@@ -30,11 +30,14 @@ _BINS_PER_LOG = 4096
 _LOWEST_LOG = -746
 
 
-def group_medians(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def group_medians(
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str], copies: str | None = None
+) -> DataFrame:
     """At most one row per group, with each column's median under the column's name.
 
-    A group without any value may be absent.
+    A row stands for as many as its column `copies` says. A group without any value may be absent.
     """
+    rows = rows.withColumn("_rows", F.col(copies) if copies else F.lit(1))
     distinct_values = max(rows.agg(*map(F.approx_count_distinct, columns)).first())
     if distinct_values > _values_per_task(rows):
         rows, distinct_values = _snap_to_medians(rows, by, columns)
@@ -51,10 +54,11 @@ def column_quantiles(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float]]:
     """The quantiles over the whole table of each column that has a value."""
+    rows = rows.withColumn("_rows", F.lit(1))
     ranges = {columns[r["_column"]]: r for r in _ranges(rows, [], columns, probabilities).collect()}
     if not ranges:
         return {}
-    narrowed = rows.select(*[_snap(name, r["_ranges"]).alias(name) for name, r in ranges.items()])
+    narrowed = rows.withColumns({name: _snap(name, r["_ranges"]) for name, r in ranges.items()})
     distinct_values = max(r["_values"] for r in ranges.values())
     return _quantiles(narrowed, [], list(ranges), probabilities, distinct_values).first().asDict()
 
@@ -64,9 +68,10 @@ def _values_per_task(rows: DataFrame) -> int:
 
 
 def _unpivot(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Each non-null `_value`, with the index of its `_column`."""
+    """Each non-null `_value`, with the index of its `_column` and its number of `_rows`."""
     values = F.array(*[F.col(name).cast("double") for name in columns])
-    return rows.select(*by, F.posexplode(values).alias("_column", "_value")).dropna(subset="_value")
+    cells = rows.select(*by, "_rows", F.posexplode(values).alias("_column", "_value"))
+    return cells.dropna(subset="_value")
 
 
 def _weights(probabilities: Sequence[float]) -> Column:
@@ -96,7 +101,7 @@ def _ranges(
     return (
         _unpivot(rows, by, columns)
         .groupBy(*keys, (F.signum(value) * step).try_cast("int"))
-        .agg(F.count("*").alias("_copies"), F.min(value).alias("_low"), F.max(value).alias("_high"))
+        .agg(F.expr("sum(_rows) _copies"), F.min(value).alias("_low"), F.max(value).alias("_high"))
         .withColumns(
             {
                 "_through": F.sum("_copies").over(group.orderBy("_low")),
@@ -145,7 +150,8 @@ def _quantiles(
     if distinct_values > _values_per_task(rows):
         return _quantiles_across_tasks(rows, by, columns, probabilities)
     wanted = [float(p) for p in probabilities]
-    return rows.groupBy(*by).agg(*[F.percentile(name, wanted).alias(name) for name in columns])
+    quantiles = [F.percentile(name, wanted, F.col("_rows")).alias(name) for name in columns]
+    return rows.groupBy(*by).agg(*quantiles)
 
 
 def _quantiles_across_tasks(
@@ -153,7 +159,7 @@ def _quantiles_across_tasks(
 ) -> DataFrame:
     counts = _unpivot(rows, by, columns).groupBy(*by, "_column", "_value")
     placed = running_totals(
-        counts.agg(F.count("*").alias("_copies")),
+        counts.agg(F.sum("_rows").alias("_copies")),
         by=[*by, "_column"],
         order=["_value"],
         running={"_through": "_copies"},

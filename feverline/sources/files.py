@@ -5,6 +5,8 @@ They go through Hadoop's file system classes, so a path may be local, on HDFS or
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 from feverline.errors import MissingInputError, UnsafeOutputError
@@ -28,6 +30,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in one of a table's `inputFiles`."""
+    file_system, location = locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = locate(spark, path)
@@ -77,6 +85,13 @@ def require_outside(spark: SparkSession, output: str, *inputs: str | None) -> No
         raise UnsafeOutputError(f"{output} is also an input of this job")
 
 
+def require_apart(spark: SparkSession, output: str, folder: str) -> None:
+    """`require_outside`, and also refuse an output inside a folder that is read to any depth."""
+    require_outside(spark, output, folder)
+    if folder_uri(spark, output).startswith(folder_uri(spark, folder)):
+        raise UnsafeOutputError(f"{output} lies inside {folder}, so a rerun would read it")
+
+
 def folder_uri(spark: SparkSession, path: str) -> str:
     """The full address of a path, ending in a slash."""
     file_system, location = locate(spark, path)

@@ -27,24 +27,31 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise SettingError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="feverline-"))
+    folder = tempfile.mkdtemp(prefix="feverline-")
+    _remove_at_exit(spark, folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/feverline-{purpose}-{uuid.uuid4().hex}"
+    """An unused path in a new `temporary_folder`."""
+    return f"{temporary_folder(spark, purpose)}/{purpose}"
 
 
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the shared folder, to be removed when the application ends."""
-    path = scratch_path(spark, purpose)
+    path = f"{shared_folder(spark).rstrip('/')}/feverline-{purpose}-{uuid.uuid4().hex}"
     file_system, location = files.locate(spark, path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    _remove_at_exit(spark, path)
     return path
 
 
+def _remove_at_exit(spark: SparkSession, made_here: str) -> None:
+    file_system, location = files.locate(spark, made_here)
+    file_system.deleteOnExit(location)
+
+
 def stash(
     rows: DataFrame, partition_by: Sequence[str] = (), read_as: StructType | None = None
 ) -> DataFrame:
@@ -54,7 +61,7 @@ def stash(
     need, and Spark knows its size: a join broadcasts it if it is small, before shuffling anything.
     """
     spark = rows.sparkSession
-    path = f"{temporary_folder(spark, 'stash')}/rows"
+    path = scratch_path(spark, "stash")
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(read_as or rows.schema).parquet(path)
 

@@ -1,10 +1,9 @@
-"""A Parquet table that is updated from its own contents and survives a stop at any moment."""
+"""Parquet tables that are updated from their own contents and survive a stop at any moment."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,22 +57,13 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into, or all of an unpartitioned table."""
-        with self.replacing(rows):
-            pass
-
-    @contextmanager
-    def replacing(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """`replace`, with a pause in which both the new rows, as stored, and the old can be read.
-
-        If the block fails, the update does not happen.
-        """
         if not self.exists():
-            yield write_parquet(self._gathered(rows), self.current_path, self._partitions)
+            write_parquet(self._gathered(rows), self.current_path, self._partitions)
             files.touch(self.spark, f"{self.path}/{_CREATED}")
             return
 
         staged = f"{self.path}/staged/{uuid.uuid4().hex}"
-        yield write_parquet(rows, staged)
+        write_parquet(rows, staged)
         files.touch(self.spark, f"{staged}/{_COMPLETE}")
         self._publish(staged)
         # The marker goes first, so that a half-removed folder is never taken for a staged update.
@@ -81,25 +71,16 @@ class StoredTable:
             file_system, location = files.locate(self.spark, made_above)
             file_system.delete(location, True)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Rewrite the partitions that the changes touch as `combine(stored rows, changes)`."""
-        stored = self.read()
-        if self.exists():
-            changes = checkpoint(changes)
-            for column in self._partitions:
-                touched = changes.agg(F.collect_set(column)).first()[0]
-                stored = stored.where(F.col(column).isin(touched))
-        self.replace(combine(stored, changes))
-
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store the changes in place of rows with the same keys, which must fix the partition."""
-
-        def prefer_changes(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return lookup(stored, changed.select(*keys), keys, "left_anti").unionByName(changed)
-
-        self.merge(changes, prefer_changes)
+        if not self.exists():
+            self.replace(changes)
+            return
+        stored, changes = self.read(), checkpoint(changes)
+        for column in self._partitions:
+            touched = changes.agg(F.collect_set(column)).first()[0]
+            stored = stored.where(F.col(column).isin(touched))
+        self.replace(_overlaid(stored, changes, keys))
 
     @property
     def _partitions(self) -> list[str]:
@@ -125,3 +106,46 @@ class StoredTable:
             complete = files.exists(self.spark, f"{staged}/{_COMPLETE}")
             if complete and not files.exists(self.spark, f"{staged}/{_PUBLISHED}"):
                 self._publish(staged)
+
+
+class PatchedTable:
+    """A large table whose changed rows are kept apart, so that a small update writes little.
+
+    It suits keys that no partitioning keeps together. `<path>/base` is rewritten only once the rows
+    in `<path>/patches` exceed a `compact_at` share of it. A patch hides the base row with its key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        compact_at: float = 0.1,
+    ) -> None:
+        self._base = StoredTable(spark, f"{path}/base", schema)
+        self._patches = StoredTable(spark, f"{path}/patches", schema)
+        self._keys, self._compact_at = keys, compact_at
+
+    def exists(self) -> bool:
+        """Whether an update has ever been made."""
+        return self._base.exists()
+
+    def read(self) -> DataFrame:
+        """One current row per key, readable until the next update."""
+        return _overlaid(self._base.read(), self._patches.read(), self._keys)
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Store the changes in place of rows with the same keys. The first ones become the base."""
+        if not self.exists():
+            self._base.replace(changes)
+            return
+        self._patches.upsert(changes, self._keys)
+        if self._patches.read().count() > self._compact_at * self._base.read().count():
+            # A stop between the two steps only leaves patches that equal their base rows.
+            self._base.replace(self.read())
+            self._patches.replace(self._patches.read().limit(0))
+
+
+def _overlaid(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup(rows, changes.select(*keys), keys, "left_anti").unionByName(changes)

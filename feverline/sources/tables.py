@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from feverline.errors import UnsafeOutputError
 from feverline.functions.text import null_if_token
@@ -15,6 +17,12 @@ from feverline.schemas import Schema, conform, require_columns
 from feverline.sources import files
 from feverline.sources.scratch import stash
 
+Source = TypeVar("Source")
+
+# Values may hold line breaks, so one task has to read a whole CSV file.
+CSV_FILE_ROWS_SETTING = "spark.feverline.csvFileRows"
+DEFAULT_CSV_FILE_ROWS = 250_000
+
 # RFC 4180 quoting, with no trimming and no translation of line breaks inside values.
 _CSV_DIALECT = {
     "header": True,
@@ -31,19 +39,30 @@ _UNUSED_TEXT = "\ufdd0null\ufdd0"
 _TABLE_ENTRY = re.compile(r"part-.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc|\w+=.*")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read the schema's columns. A missing table or column is an error, never a column of nulls."""
+def read_parquet(
+    spark: SparkSession, path: str, schema: Schema, optional: Schema | None = None
+) -> DataFrame:
+    """Read the schema's columns, and those `optional` ones that exist.
+
+    A missing table or column is an error, never a column of nulls.
+    """
     files.first_data_file(spark, path)
-    return conform(spark.read.parquet(path), schema, path)
+    table = spark.read.parquet(path)
+    return conform(table, _with_present(schema, optional, table), path)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: Schema, null_tokens: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    optional: Schema | None = None,
+    null_tokens: bool = False,
 ) -> DataFrame:
-    """Read a CSV table by column name. What `write_csv` wrote comes back unchanged.
+    """Like `read_parquet`, by the names in a CSV header. What `write_csv` wrote returns unchanged.
 
-    With `null_tokens`, empty text, `NA`, `None` and the like are read as null, as most other tools
-    would read them. Files whose headers disagree with each other are an error.
+    Empty text, `NA`, `None` and the like are null in a column of numbers or dates. With
+    `null_tokens` they are in text too, as most other tools would read them. Files whose headers
+    disagree with each other are an error.
     """
     files.first_data_file(spark, path)
     options = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False, "nullValue": _UNUSED_TEXT}
@@ -51,27 +70,40 @@ def read_csv(
     if text.columns and text.columns[-1].endswith("\r"):
         # Written on Windows. Detecting line ends is not the default, as it alters those in values.
         text = spark.read.csv(path, **{**options, "lineSep": None})
-    if null_tokens:
-        require_columns(text, schema, path)
-        text = text.select(*[null_if_token(name).alias(name) for name in schema])
-    return conform(text, schema, path)
+    schema = _with_present(schema, optional, text)
+    require_columns(text, schema, path)
+
+    def field(name: str) -> Column:
+        value = F.col(name) if schema[name] == "string" and not null_tokens else null_if_token(name)
+        # Some tools write every whole number as 3.0 once its column has a gap.
+        return (value.cast("double") if schema[name] == "int" else value).alias(name)
+
+    return conform(text.select(*map(field, schema)), schema, path)
 
 
-def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: Schema, optional: Schema | None = None
+) -> DataFrame:
     """Read a Parquet or CSV table, whichever lies at the path."""
     read = read_parquet if files.holds_parquet(spark, path) else read_csv
-    return read(spark, path, schema)
+    return read(spark, path, schema, optional)
 
 
-def read_columnar(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def read_columnar(
+    spark: SparkSession, path: str, schema: Schema, optional: Schema | None = None
+) -> DataFrame:
     """`read_table` for a job that makes several passes: CSV is parsed once, into Parquet."""
-    table = read_table(spark, path, schema)
+    table = read_table(spark, path, schema, optional)
     return table if files.holds_parquet(spark, path) else stash(table)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, each with a header, in place of an earlier result."""
-    _replacing_writer(rows, path).csv(path, **_CSV_DIALECT)
+    """Write a folder of CSV files, each with a header, in place of an earlier result.
+
+    The files' names sort in the order of their rows.
+    """
+    file_rows = rows.sparkSession.conf.get(CSV_FILE_ROWS_SETTING, str(DEFAULT_CSV_FILE_ROWS))
+    _replacing_writer(rows, path).option("maxRecordsPerFile", file_rows).csv(path, **_CSV_DIALECT)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -81,15 +113,23 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def write_tables(
-    rows: DataFrame, tables: Mapping[str, Callable[[DataFrame], DataFrame]], folder: str
+    spark: SparkSession,
+    source: Source,
+    tables: Mapping[str, Callable[[Source], DataFrame]],
+    folder: str,
 ) -> dict[str, DataFrame]:
-    """Derive several tables from the rows, write each to `<folder>/<name>`, and return them."""
+    """Derive several tables from one source, write each to `<folder>/<name>`, and return them."""
 
     def write(name: str) -> DataFrame:
-        return write_parquet(tables[name](rows), f"{folder}/{name}")
+        return write_parquet(tables[name](source), f"{folder}/{name}")
 
     steps = [partial(write, name) for name in tables]
-    return dict(zip(tables, concurrently(rows.sparkSession, *steps)))
+    return dict(zip(tables, concurrently(spark, *steps)))
+
+
+def _with_present(schema: Schema, optional: Schema | None, table: DataFrame) -> Schema:
+    present = {name.lower() for name in table.columns}
+    return {**schema, **{name: kind for name, kind in (optional or {}).items() if name in present}}
 
 
 def _replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
