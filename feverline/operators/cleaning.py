@@ -6,6 +6,7 @@ that produce them, and gets the same values.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -19,11 +20,11 @@ from feverline.functions.units import kelvin_to_celsius
 from feverline.operators.census import CensusLookup
 from feverline.operators.districts import keep_official
 from feverline.primitives.concurrency import concurrently
-from feverline.primitives.joins import lookup
+from feverline.primitives.joins import fits_broadcast, lookup
 from feverline.primitives.ordering import SlidingWindow, nulls_last, top
 from feverline.primitives.quantiles import column_medians, group_medians
 from feverline.schemas import SERIES
-from feverline.sources.scratch import stash
+from feverline.sources.scratch import checkpoint, stash
 
 DEFAULT_STATE_FILTER = "Tamil"
 CLIMATE = ("temp_celsius", "rainfall_mm", "leaf_area_index")
@@ -84,19 +85,63 @@ def type_reports(raw: DataFrame) -> DataFrame:
     return parse_measures(raw).withColumnsRenamed(names).withColumns(derived)
 
 
-def fill_counts(typed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+class CaseTally:
+    """The reports of each series and value of `cases`, stored from one pass on first use.
+
+    Reports that fail the condition `kept` are counted in that pass too, and otherwise ignored.
+    """
+
+    def __init__(
+        self, typed: DataFrame, within: Sequence[str] = (), kept: Column | None = None
+    ) -> None:
+        self.series = [*within, *SERIES]
+        kept = F.lit(True) if kept is None else kept
+        keys = [F.when(F.col("kept"), F.col(name)).alias(name) for name in (*self.series, "cases")]
+        self._counts = typed.withColumn("kept", kept).groupBy("kept", *keys).count()
+        self._stored, self._lock = None, threading.Lock()
+
+    def reports(self, only_kept: bool = True) -> int:
+        """The number of reports."""
+        counts = self._rows().where("kept") if only_kept else self._rows()
+        return counts.agg(F.sum("count")).first()[0] or 0
+
+    def medians(self) -> DataFrame:
+        """The median `cases` of each series."""
+        in_series = self._rows().dropna(subset=self.series)
+        return group_medians(in_series, self.series, ["cases"], copies="count")
+
+    def _rows(self) -> DataFrame:
+        with self._lock:
+            if self._stored is None:
+                self._stored = checkpoint(self._counts)
+        return self._stored
+
+
+def fill_counts(
+    typed: DataFrame, within: Sequence[str] = (), tally: CaseTally | None = None
+) -> DataFrame:
     """Fill missing cases with the median of their series, and missing deaths with 0.
 
-    Cases stay missing outside a series and in a series without any number. Only the few reports
-    that lack a number go through the join.
+    Cases stay missing outside a series and in a series without any number. The medians are stored,
+    so using the result twice does not find them twice. Where they are too many to broadcast, only
+    the few reports that lack a number are shuffled, at the price of a second scan.
     """
-    series = [*within, *SERIES]
-    medians = group_medians(typed, series, ["cases"]).dropna(subset=series)
-    filled = lookup(typed.where("cases IS NULL").drop("cases"), medians, series)
-    return typed.where("cases IS NOT NULL").unionByName(filled).fillna({"deaths": 0.0})
+    tally = tally or CaseTally(typed, within)
+    medians = stash(tally.medians()).withColumnRenamed("cases", "_median")
+
+    def fill(reports: DataFrame, table: DataFrame) -> DataFrame:
+        joined = lookup(reports, table, tally.series)
+        return joined.withColumn("cases", F.coalesce("cases", "_median")).drop("_median")
 
+    typed = typed.fillna({"deaths": 0.0})
+    if fits_broadcast(medians):
+        return fill(typed, F.broadcast(medians))
+    return typed.where("cases IS NOT NULL").unionByName(fill(typed.where("cases IS NULL"), medians))
 
-def fill_missing(typed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+
+def fill_missing(
+    typed: DataFrame, within: Sequence[str] = (), tally: CaseTally | None = None
+) -> DataFrame:
     """`fill_counts`, and fill each climate column with its median, overall or `within` groups."""
 
     def climate_medians() -> DataFrame | dict[str, float]:
@@ -104,8 +149,9 @@ def fill_missing(typed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
             return stash(group_medians(typed, within, CLIMATE))
         return column_medians(typed, CLIMATE)
 
-    spark = typed.sparkSession
-    filled, medians = concurrently(spark, lambda: fill_counts(typed, within), climate_medians)
+    filled, medians = concurrently(
+        typed.sparkSession, lambda: fill_counts(typed, within, tally), climate_medians
+    )
     if not within:
         return filled.fillna(medians)
     return (
@@ -115,10 +161,12 @@ def fill_missing(typed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def fill_and_enrich(typed: DataFrame, census: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def fill_and_enrich(
+    typed: DataFrame, census: DataFrame, within: Sequence[str] = (), tally: CaseTally | None = None
+) -> DataFrame:
     """`fill_missing`, and add the census figures and the rate."""
     filled, figures = concurrently(
-        typed.sparkSession, lambda: fill_missing(typed, within), lambda: CensusLookup(census)
+        typed.sparkSession, lambda: fill_missing(typed, within, tally), lambda: CensusLookup(census)
     )
     return figures.enrich(filled)
 
@@ -134,10 +182,13 @@ def table_order() -> list[Column]:
     return [F.asc_nulls_last(name) for name in (*SERIES, "year", "mon", "day", "record_id")]
 
 
-def series_window(reports: DataFrame, within: Sequence[str] = ()) -> SlidingWindow:
+def series_window(
+    reports: DataFrame, within: Sequence[str] = (), row_count: int | None = None
+) -> SlidingWindow:
     """The window of the rolling mean: each series in the order of `table_order`."""
     order = [*nulls_last("year"), *nulls_last("mon"), *nulls_last("day"), "record_id"]
-    return SlidingWindow(reports, [*within, *SERIES], order, before=ROLLING_REPORTS - 1)
+    series, before = [*within, *SERIES], ROLLING_REPORTS - 1
+    return SlidingWindow(reports, series, order, before, row_count=row_count)
 
 
 def add_rolling_mean(reports: DataFrame, window: SlidingWindow | None = None) -> DataFrame:
@@ -155,17 +206,25 @@ def add_rolling_mean(reports: DataFrame, window: SlidingWindow | None = None) ->
     return (window or series_window(reports)).add(reports, rolling_mean)
 
 
+def prepare(
+    typed: DataFrame, census: DataFrame, within: Sequence[str] = (), tally: CaseTally | None = None
+) -> tuple[DataFrame, SlidingWindow]:
+    """The result of `fill_and_enrich` and its `series_window`, which share one tally."""
+    tally = tally or CaseTally(typed, within)
+    enriched, window = concurrently(
+        typed.sparkSession,
+        lambda: fill_and_enrich(typed, census, within, tally),
+        lambda: series_window(typed, within, tally.reports()),
+    )
+    return enriched, window
+
+
 def complete(typed: DataFrame, census: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Run every step that follows typing. Medians and series never reach across `within` groups.
 
     The rows come sorted by those groups and then in `table_order`.
     """
-    enriched, window = concurrently(
-        typed.sparkSession,
-        lambda: fill_and_enrich(typed, census, within),
-        lambda: series_window(typed, within),
-    )
-    return add_calendar(add_rolling_mean(enriched, window))
+    return add_calendar(add_rolling_mean(*prepare(typed, census, within)))
 
 
 def clean(raw: DataFrame, census: DataFrame, state_filter: str = DEFAULT_STATE_FILTER) -> DataFrame:
@@ -174,10 +233,14 @@ def clean(raw: DataFrame, census: DataFrame, state_filter: str = DEFAULT_STATE_F
     return complete(typed, census).select(*schemas.CLEAN_REPORTS)
 
 
+def with_state_key(raw: DataFrame) -> DataFrame:
+    """The typed reports that name a state, with its `state_key`, which ignores case and padding."""
+    return type_reports(raw).dropna(subset=["state"]).withColumn("state_key", name_key("state"))
+
+
 def clean_by_state(raw: DataFrame, census: DataFrame) -> DataFrame:
     """The clean table of all states at once, each `state_key` cleaned as if it were alone."""
-    typed = type_reports(raw).dropna(subset=["state"]).withColumn("state_key", name_key("state"))
-    return complete(typed, census, ["state_key"]).select(*schemas.STATE_REPORTS)
+    return complete(with_state_key(raw), census, ["state_key"]).select(*schemas.STATE_REPORTS)
 
 
 def curate(

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feverline.operators.cleaning import blank_non_finite
+from feverline.operators.cleaning import CLIMATE, blank_non_finite, complete
 from feverline.primitives.joins import lookup
 from feverline.primitives.ordering import first_per_group
-from feverline.schemas import CORRECTIONS, RAW_REPORTS
+from feverline.schemas import CLEAN_REPORTS, CORRECTIONS, RAW_REPORTS, SERIES
 
 # The clean columns whose change makes downstream users reload a row.
 WATCHED_COLUMNS = (
@@ -32,20 +34,18 @@ def as_versions(raw: DataFrame) -> DataFrame:
     return blank_non_finite(raw).withColumns(original).select(*CORRECTIONS)
 
 
-def apply_corrections(versions: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Keep the latest version of each report: by `corrected_at`, then by `correction_id`.
+def winning_versions(versions: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The latest version of each corrected report: by `corrected_at`, then by `correction_id`.
 
     Withdrawals stay as rows, so that an older correction in a later batch cannot revive a report.
-    The result is therefore the same for any order, batching or repetition of the corrections. Only
-    the corrected reports are sorted.
+    Storing the winners therefore ends alike for any order, batching or repetition of the
+    corrections. Versions as first reported never win, so they are not even looked at.
     """
-    corrected = corrections.select("record_id").distinct()
-    untouched = lookup(versions, corrected, ["record_id"], "left_anti")
-    rivals = lookup(versions, corrected, ["record_id"], "left_semi")
+    earlier = versions.where("correction_id IS NOT NULL")
+    rivals = lookup(earlier, corrections.select("record_id").distinct(), ["record_id"], "left_semi")
     rivals = rivals.unionByName(blank_non_finite(corrections))
     newest_first = [F.desc_nulls_last("corrected_at"), F.desc_nulls_last("correction_id")]
-    winners = first_per_group(rivals, ["record_id"], newest_first, 1, "_place").drop("_place")
-    return untouched.unionByName(winners)
+    return first_per_group(rivals, ["record_id"], newest_first, 1, "_place").drop("_place")
 
 
 def current_reports(versions: DataFrame) -> DataFrame:
@@ -53,6 +53,33 @@ def current_reports(versions: DataFrame) -> DataFrame:
     return versions.where("change_type != 'delete'").select(*RAW_REPORTS, "correction_id")
 
 
+def touched_series(corrections: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The series that the corrected reports belong to in the old or in the new rows."""
+    members = old.select("record_id", *SERIES).union(new.select("record_id", *SERIES))
+    corrected = corrections.select("record_id").distinct()
+    return lookup(members, corrected, ["record_id"], "left_semi").select(*SERIES).distinct()
+
+
+def clean_series(typed: DataFrame, census: DataFrame, medians: Mapping[str, float]) -> DataFrame:
+    """The clean rows of some whole series, given the climate medians of all.
+
+    `filled` says which climate values are such medians, so that `refill_climate` can follow them.
+    """
+    gaps = F.struct(*[F.col(name).isNull().alias(name) for name in CLIMATE])
+    marked = refill_climate(typed.withColumn("filled", gaps), medians)
+    return complete(marked, census).select(*CLEAN_REPORTS, "filled")
+
+
+def refill_climate(rows: DataFrame, medians: Mapping[str, float]) -> DataFrame:
+    """Put the given medians, or null for want of one, wherever `filled` marks a climate value."""
+    return rows.withColumns(
+        {
+            name: F.when(F.col("filled")[name], medians.get(name)).otherwise(F.col(name))
+            for name in CLIMATE
+        }
+    )
+
+
 def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each `insert`, `update` and `delete` between two clean tables, by `WATCHED_COLUMNS`.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions import ColumnOrName, as_column
-from feverline.functions.numbers import round_half_even
+from feverline.functions.numbers import bin_edges, bin_number, round_half_even
 from feverline.operators.cleaning import CLIMATE
 from feverline.schemas import available_columns
 
@@ -134,3 +134,29 @@ def trend_points(
         .withColumn("x", low + F.col("point") * (high - low) / max(last, 1))
         .selectExpr("variable", "point", "x", "intercept + slope * x AS fitted_cases")
     )
+
+
+def scatter_bins(
+    reports: DataFrame, variables: Sequence[str] = TREND_VARIABLES, bins: int = 30
+) -> DataFrame:
+    """A scatter plot of cases on each variable, as the `records` in the cells of an even grid.
+
+    The grid spans the reports that have both values, outliers included. Empty cells have no row.
+    """
+    variables = available_columns(reports, variables)
+    points = reports.unpivot("cases", variables, "variable", "x").dropna()
+    extremes = [F.array(F.min(axis), F.max(axis)).alias(axis) for axis in ("x", "cases")]
+    spans = points.groupBy("variable").agg(*extremes).collect()
+
+    numbers, bounds = [], []
+    for axis in ("x", "cases"):
+        number, edges = F.lit(0), F.lit([0.0])
+        for span in spans:
+            own, own_edges = F.col("variable") == span.variable, bin_edges(*span[axis], bins)
+            number = F.when(own, bin_number(axis, own_edges)).otherwise(number)
+            edges = F.when(own, F.lit(own_edges)).otherwise(edges)
+        numbers.append(number.alias(f"{axis}_bin"))
+        for step, side in enumerate(("lower", "upper")):
+            bounds.append(F.get(edges, F.col(f"{axis}_bin") + step).alias(f"{axis}_{side}"))
+    cells = points.groupBy("variable", *numbers).agg(F.count("*").alias("records"))
+    return cells.select("variable", "x_bin", "cases_bin", *bounds, "records")

@@ -15,9 +15,9 @@ from feverline.operators.census import census_density, with_district_key
 from feverline.operators.districts import repair_spellings
 from feverline.primitives.joins import with_aggregates
 from feverline.primitives.layout import fixed_layout
-from feverline.primitives.proximity import cluster_events
+from feverline.primitives.proximity import cluster_events, neighbourhood_totals
 from feverline.primitives.quantiles import group_medians
-from feverline.sources.scratch import checkpoint
+from feverline.sources.scratch import checkpoint, stash
 
 LOCATION = ("latitude", "longitude")
 
@@ -119,3 +119,33 @@ def surge_clusters(surges: DataFrame, max_km: float = 50.0, max_days: int = 14)
     }
     described = with_aggregates(clustered, ["component"], **figures)
     return described.select("record_id", "disease", *figures)
+
+
+def risk_zones(
+    reports: DataFrame, scores: DataFrame, max_km: float = 50.0, hot_above: float = 1.96
+) -> DataFrame:
+    """Find the zones in which neighbouring districts together have unusually high scores (`ors`).
+
+    A district lies at the median of its reports' valid coordinates. Its `z_score` is the Getis-Ord
+    statistic of the districts within `max_km`, and null if those are all or all scores are equal.
+    Chains of neighbours above `hot_above` form a `zone`, which is named after its first district.
+    """
+    on_earth = reports.where("abs(latitude) <= 90 AND abs(longitude) <= 180")
+    locations = group_medians(stash(on_earth.select("district", *LOCATION)), ["district"], LOCATION)
+    located = locations.join(scores.select("district", "ors").dropna(), "district")
+    districts = with_aggregates(
+        checkpoint(neighbourhood_totals(located, "ors", max_km)),
+        [],
+        n=F.count("*"),
+        mean=F.avg("ors"),
+        deviation=F.when(F.min("ors") < F.max("ors"), F.stddev_pop("ors")),
+    )
+    k, n = F.col("neighbours"), F.col("n")
+    spread = F.col("deviation") * F.sqrt(F.try_divide(k * (n - k), n - 1))
+    z_score = F.try_divide(F.col("total") - k * F.col("mean"), spread).alias("z_score")
+    tested = districts.select("district", *LOCATION, "ors", k.alias("neighbourhood_size"), z_score)
+
+    tested = stash(tested.withColumn("node", F.monotonically_increasing_id()))
+    hot = cluster_events(tested.where(F.col("z_score") > hot_above), "node", [], max_km, None)
+    zones = with_aggregates(checkpoint(hot), ["component"], zone=F.min("district"))
+    return tested.drop("node").join(zones.select("district", "zone"), "district", "left")

@@ -7,56 +7,130 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feverline.functions import ColumnOrName
 from feverline.functions.aggregates import mean, total
-from feverline.functions.numbers import finite, null_cells, parse_number, round_half_even
+from feverline.functions.numbers import bin_edges, finite, round_half_even
 from feverline.functions.units import kelvin_to_celsius
 from feverline.operators.cleaning import DEFAULT_STATE_FILTER, parse_measures, state_matches
 from feverline.primitives.ordering import descending, number_rows, top
 from feverline.primitives.quantiles import column_quantiles
 from feverline.schemas import REPORT_FIELDS, SERIES
+from feverline.sources.scratch import stash
 
 MEASURES = ("cases", "deaths", "temp", "preci", "lai")
 QUARTILE_PERCENTS = (25, 50, 75)
 
 
-def overview(raw: DataFrame) -> DataFrame:
-    """A single row: the size, coverage and totals of the table, and its missing cells."""
-    return _series_tallies(raw).agg(
-        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
-        F.count_distinct("state_ut").alias("states"),
-        *_coverage(),
-        total("cases").alias("total_cases"),
-        total("deaths").alias("total_deaths"),
-        F.coalesce(F.sum("missing_cells"), F.lit(0)).alias("missing_cells"),
-    )
+class Profile:
+    """The tables of a profile that are sums, counts and extremes of the raw reports.
 
+    Each is derived from totals per group. If they are `shared`, one pass stores the totals for all
+    tables; otherwise each table reads only the columns that it needs.
+    """
 
-def state_overview(raw: DataFrame, state_filter: str = DEFAULT_STATE_FILTER) -> DataFrame:
-    """The size and coverage of each spelling of a state, and whether the state filter keeps it."""
-    kept = state_matches(state_filter).alias("kept")
-    return (
-        _series_tallies(raw.dropna(subset=["state_ut"]))
-        .groupBy("state_ut")
-        .agg(kept, F.sum("records").alias("records"), *_coverage())
-    )
+    def __init__(self, raw: DataFrame, shared: bool = False) -> None:
+        self.raw = raw
+        self._shared = stash(_totals(raw, ["state_ut", *SERIES, "year"])) if shared else None
+
+    def overview(self) -> DataFrame:
+        """A single row: the size, coverage and totals of the table, and its missing cells."""
+        missing_cells = sum(F.col("records") - F.col(f"with_{name}") for name in REPORT_FIELDS)
+        return self._per("state_ut", *SERIES).agg(
+            _count("records").alias("records"),
+            F.count_distinct("state_ut").alias("states"),
+            *_coverage(),
+            total("total_cases").alias("total_cases"),
+            total("total_deaths").alias("total_deaths"),
+            _count(missing_cells).alias("missing_cells"),
+        )
+
+    def state_overview(self, state_filter: str = DEFAULT_STATE_FILTER) -> DataFrame:
+        """The size and coverage of each spelling of a state, and whether the filter keeps it."""
+        kept = state_matches(state_filter).alias("kept")
+        states = self._per("state_ut", *SERIES).dropna(subset=["state_ut"]).groupBy("state_ut")
+        return states.agg(kept, F.sum("records").alias("records"), *_coverage())
+
+    def null_profile(self, only_incomplete: bool = False) -> DataFrame:
+        """The type of each report field, and how many of its values are missing and present."""
+        types = dict(parse_measures(self.raw).dtypes)
+        columns = [
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(types[name]).alias("data_type"),
+                (_count("records") - _count(f"with_{name}")).alias("missing"),
+                _count(f"with_{name}").alias("present"),
+            )
+            for name in REPORT_FIELDS
+        ]
+        profile = self._per().agg(F.inline(F.array(*columns)))
+        return profile.where("missing > 0") if only_incomplete else profile
+
+    def disease_counts(self) -> DataFrame:
+        """The records of every disease, most frequent first."""
+        ranked = number_rows(self._records_per_disease(), [*descending("records"), "disease"])
+        return ranked.orderBy("ranking")
+
+    def top_diseases(self, limit: int = 8) -> DataFrame:
+        """The diseases with the most records."""
+        return top(self._records_per_disease(), [F.desc("records"), "disease"], limit)
+
+    def yearly_totals(self) -> DataFrame:
+        """The cases of each year, whether or not month and day are valid."""
+        return self._cases_per("year").orderBy("year")
+
+    def top_states(self, limit: int = 10) -> DataFrame:
+        """The states with the most cases."""
+        return top(self._cases_per("state_ut"), [F.desc("total_cases"), "state_ut"], limit)
+
+    def climate_ranges(self) -> DataFrame:
+        """A single row with the extremes of temperature and rainfall, to check their units."""
+        coldest, hottest = F.min("min_temp"), F.max("max_temp")
+        return self._per().agg(
+            coldest.alias("min_kelvin"),
+            hottest.alias("max_kelvin"),
+            kelvin_to_celsius(coldest).alias("min_celsius"),
+            kelvin_to_celsius(hottest).alias("max_celsius"),
+            F.min("min_preci").alias("min_preci"),
+            F.max("max_preci").alias("max_preci"),
+        )
+
+    def temperature_histogram(self, bins: int = 30) -> DataFrame:
+        """The `histogram` of the temperatures in degrees Celsius, between their extremes."""
+        extremes = self.climate_ranges().select("min_celsius", "max_celsius").fillna(0).first()
+        return histogram(self.raw, kelvin_to_celsius(finite("temp")), bin_edges(*extremes, bins))
+
+    def _per(self, *keys: str) -> DataFrame:
+        """Totals per group of at least these keys."""
+        return _totals(self.raw, keys) if self._shared is None else self._shared
 
+    def _records_per_disease(self) -> DataFrame:
+        diseases = self._per("disease").dropna(subset=["disease"]).groupBy("disease")
+        return diseases.agg(F.sum("records").alias("records"))
 
-def _series_tallies(raw: DataFrame) -> DataFrame:
-    """Totals per state and series, taken first as Spark copies each row per distinct count."""
+    def _cases_per(self, column: str) -> DataFrame:
+        grouped = self._per(column).dropna(subset=[column]).groupBy(column)
+        return grouped.agg(total("total_cases").alias("total_cases"))
+
+
+def _totals(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
+    ranged = ("year", "temp", "preci")
     return (
         parse_measures(raw)
-        .groupBy("state_ut", *SERIES)
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("records"),
-            F.min("year").alias("min_year"),
-            F.max("year").alias("max_year"),
-            F.sum("cases").alias("cases"),
-            F.sum("deaths").alias("deaths"),
-            F.sum(null_cells(REPORT_FIELDS)).alias("missing_cells"),
+            *[F.count(name).alias(f"with_{name}") for name in REPORT_FIELDS],
+            *[F.sum(name).alias(f"total_{name}") for name in ("cases", "deaths")],
+            *[F.min(name).alias(f"min_{name}") for name in ranged],
+            *[F.max(name).alias(f"max_{name}") for name in ranged],
         )
     )
 
 
+def _count(counts: ColumnOrName) -> Column:
+    return F.coalesce(F.sum(counts), F.lit(0))
+
+
 def _coverage() -> list[Column]:
     return [
         F.count_distinct("district").alias("districts"),
@@ -66,23 +140,6 @@ def _coverage() -> list[Column]:
     ]
 
 
-def null_profile(raw: DataFrame, only_incomplete: bool = False) -> DataFrame:
-    """The type of each report field, and how many of its values are missing and present."""
-    parsed = parse_measures(raw)
-    types = dict(parsed.dtypes)
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(types[name]).alias("data_type"),
-            (F.count("*") - F.count(name)).alias("missing"),
-            F.count(name).alias("present"),
-        )
-        for name in REPORT_FIELDS
-    ]
-    profile = parsed.agg(F.inline(F.array(*columns)))
-    return profile.where("missing > 0") if only_incomplete else profile
-
-
 def describe(raw: DataFrame, measures: Sequence[str] = MEASURES, places: int = 3) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each measure."""
     parsed = parse_measures(raw)
@@ -152,36 +209,6 @@ def approximate_coverage(raw: DataFrame, sketch_bits: int = 15) -> DataFrame:
     )
 
 
-def _records_per_disease(raw: DataFrame) -> DataFrame:
-    return raw.dropna(subset=["disease"]).groupBy("disease").agg(F.count("*").alias("records"))
-
-
-def disease_counts(raw: DataFrame) -> DataFrame:
-    """The records of every disease, most frequent first."""
-    ranked = number_rows(_records_per_disease(raw), [*descending("records"), "disease"])
-    return ranked.orderBy("ranking")
-
-
-def top_diseases(raw: DataFrame, limit: int = 8) -> DataFrame:
-    """The diseases with the most records."""
-    return top(_records_per_disease(raw), [F.desc("records"), "disease"], limit)
-
-
-def _cases_per(raw: DataFrame, column: str) -> DataFrame:
-    grouped = raw.dropna(subset=[column]).groupBy(column)
-    return grouped.agg(total(parse_number("cases")).alias("total_cases"))
-
-
-def yearly_totals(raw: DataFrame) -> DataFrame:
-    """The cases of each year, whether or not month and day are valid."""
-    return _cases_per(raw, "year").orderBy("year")
-
-
-def top_states(raw: DataFrame, limit: int = 10) -> DataFrame:
-    """The states with the most cases."""
-    return top(_cases_per(raw, "state_ut"), [F.desc("total_cases"), "state_ut"], limit)
-
-
 def distinct_values(raw: DataFrame) -> DataFrame:
     """The districts, numbered in code point order, and the diseases, in order of appearance."""
     entries = (
@@ -194,40 +221,17 @@ def distinct_values(raw: DataFrame) -> DataFrame:
     return number_rows(entries, [appearance, "entry"], by=["column_name"])
 
 
-def climate_ranges(raw: DataFrame) -> DataFrame:
-    """A single row with the extremes of temperature and rainfall, to check their units."""
-    coldest, hottest = F.min("temp"), F.max("temp")
-    return parse_measures(raw).agg(
-        coldest.alias("min_kelvin"),
-        hottest.alias("max_kelvin"),
-        kelvin_to_celsius(coldest).alias("min_celsius"),
-        kelvin_to_celsius(hottest).alias("max_celsius"),
-        F.min("preci").alias("min_preci"),
-        F.max("preci").alias("max_preci"),
-    )
-
-
-def temperature_histogram(raw: DataFrame, bins: int = 30) -> DataFrame:
-    """The `histogram` of the temperatures in degrees Celsius."""
-    return histogram(raw, kelvin_to_celsius(finite("temp")), bins)
-
-
-def histogram(rows: DataFrame, values: Column, bins: int) -> DataFrame:
-    """Count the values in equal bins between their extremes; no rows if there are no values.
+def histogram(rows: DataFrame, values: Column, edges: Sequence[float]) -> DataFrame:
+    """Count the values in the bins between `edges` that span them; no rows if there are no values.
 
-    A bin holds its lower edge, and the last one its upper edge too. Values are compared with the
-    edges that are returned, because dividing by the bin width misplaces some that lie on an edge.
+    A bin holds its lower edge, and the last one its upper edge too.
     """
-    present = rows.select(values.alias("value")).dropna()
-    low, high = present.agg(F.min("value"), F.max("value")).fillna(0).first()
-    if low == high:
-        low, high = low - 0.5, high + 0.5
-    edges = [low + index * ((high - low) / bins) for index in range(bins)]
-    reaching = F.array(*[F.count_if(F.col("value") >= edge) for edge in edges], F.lit(0))
+    reaching = F.array(*[F.count_if(F.col("value") >= edge) for edge in edges[:-1]], F.lit(0))
     return (
-        present.agg(reaching.alias("reaching"), F.lit([*edges, float(high)]).alias("edges"))
+        rows.select(values.alias("value"))
+        .agg(reaching.alias("reaching"), F.lit(list(edges)).alias("edges"))
         .where("reaching[0] > 0")
-        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(len(edges) - 2))))
         .selectExpr(
             "bin",
             "edges[bin] AS lower_edge",
@@ -238,5 +242,5 @@ def histogram(rows: DataFrame, values: Column, bins: int) -> DataFrame:
 
 
 def first_reports(raw: DataFrame, limit: int = 10) -> DataFrame:
-    """The first reports in order of arrival, to see what a delivery looks like."""
+    """The first reports in file order, to see what a delivery looks like."""
     return top(raw, ["record_id"], limit).select("ranking", "record_id", *REPORT_FIELDS)

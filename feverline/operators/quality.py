@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions.dates import date_from_parts
@@ -13,9 +11,15 @@ from feverline.operators import cleaning
 from feverline.operators.census import mark_in_census
 from feverline.operators.districts import keep_official, unknown_spellings
 from feverline.primitives.joins import lookup
-from feverline.schemas import REPORT_FIELDS
+from feverline.schemas import REPORT_FIELDS, SERIES
 from feverline.sources.scratch import checkpoint
 
+_TYPED_COLUMNS = (
+    *(cleaning.RENAMES.get(name, name) for name in REPORT_FIELDS),
+    "temp_celsius",
+    "date",
+)
+
 
 def find_problems(
     raw: DataFrame, census: DataFrame, spellings: DataFrame, allowed: DataFrame
@@ -75,23 +79,22 @@ def audit_cleaning(
     Junk in `cases` counts as missing only once it is typed. A census miss is judged by the district
     as reported, since that is the name by which the figures were looked up.
     """
-    as_delivered = cleaning.blank_non_finite(raw)
-    typed = cleaning.type_reports(cleaning.filter_state(raw, state_filter))
-    raw_measures = ["cases", "deaths", "preci", "lai", "temp"]
-    measures = ["cases", "deaths", *cleaning.CLIMATE]
-
-    def tally(stage: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return rows.groupBy(F.lit(stage).alias("stage"), "district").agg(
-            F.count("*").alias("records"), F.sum(null_cells(columns)).alias("missing_cells")
-        )
-
+    flagged = raw.withColumn("kept", cleaning.state_matches(state_filter))
+    series = checkpoint(mark_in_census(_gaps_per_series(flagged, "kept"), census))
+    typed_gaps = sum(F.col("gaps")[name] for name in ("cases", "deaths", *cleaning.CLIMATE))
+    unfillable = sum(_is_all_missing(name).cast("int") for name in cleaning.CLIMATE)
+    unfilled_climate = F.col("records") * series.where("kept").agg(unfillable).scalar()
+    missing_cells = {
+        "raw": typed_gaps - F.col("unreadable"),
+        "filtered": typed_gaps - F.col("unreadable"),
+        "typed": typed_gaps,
+        "filled": F.col("unfilled_cases") + unfilled_climate,
+    }
     tallies = (
-        tally("raw", as_delivered, raw_measures)
-        .union(tally("filtered", cleaning.filter_state(as_delivered, state_filter), raw_measures))
-        .union(tally("typed", typed, measures))
-        .union(tally("filled", cleaning.fill_missing(typed), measures))
+        series.withColumns(missing_cells)
+        .unpivot(series.columns, list(missing_cells), "stage", "missing_cells")
+        .where("kept OR stage = 'raw'")
     )
-    tallies = checkpoint(mark_in_census(tallies, census))
     curated = keep_official(tallies.where("stage = 'filled'"), spellings, allowed)
     totals = (
         tallies.unionByName(curated.withColumn("stage", F.lit("curated")))
@@ -107,3 +110,45 @@ def audit_cleaning(
         "VALUES ('raw', 1), ('filtered', 2), ('typed', 3), ('filled', 4), ('curated', 5)"
     ).toDF("stage", "stage_no")
     return stages.join(totals, "stage", "left").fillna(0).orderBy("stage_no")
+
+
+def missing_before_and_after(raw: DataFrame) -> DataFrame:
+    """Per typed column: the values missing on arrival, unreadable, filled, and missing in the end.
+
+    Nothing has to be filled to know this: a gap stays only where there is no value to take a median
+    of. So one pass is enough.
+    """
+
+    def account(name: str) -> Column:
+        gaps = F.sum(F.col("gaps")[name])
+        unreadable = F.sum("unreadable") if name == "cases" else F.lit(0)
+        after = {"cases": F.sum("unfilled_cases"), "deaths": F.lit(0)}.get(name, gaps)
+        if name in cleaning.CLIMATE:
+            after = F.when(_is_all_missing(name), gaps).otherwise(0)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.sum("records").alias("records"),
+            (gaps - unreadable).alias("missing_before"),
+            unreadable.alias("unreadable"),
+            (gaps - after).alias("filled"),
+            after.alias("missing_after"),
+        )
+
+    return _gaps_per_series(raw).agg(F.inline(F.array(*map(account, _TYPED_COLUMNS)))).fillna(0)
+
+
+def _gaps_per_series(raw: DataFrame, *by: str) -> DataFrame:
+    """The `records`, the `gaps` of each typed column, and the junk and unfillable cases."""
+    typed = cleaning.type_reports(raw.withColumn("case_text", F.col("cases")))
+    gaps = {name: F.count("*") - F.count(name) for name in _TYPED_COLUMNS}
+    has_median = (null_cells(SERIES) == 0) & (F.count("cases") > 0)
+    return typed.groupBy(*by, *SERIES).agg(
+        F.count("*").alias("records"),
+        F.struct(*[count.alias(name) for name, count in gaps.items()]).alias("gaps"),
+        (F.count("case_text") - F.count("cases")).alias("unreadable"),
+        F.when(has_median, 0).otherwise(gaps["cases"]).alias("unfilled_cases"),
+    )
+
+
+def _is_all_missing(name: str) -> Column:
+    return F.sum(F.col("gaps")[name]) == F.sum("records")

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions import ColumnOrName, as_column
-from feverline.functions.aggregates import mean
+from feverline.functions.aggregates import mean, total
 from feverline.functions.numbers import round_half_even
-from feverline.primitives.joins import with_aggregates
-from feverline.primitives.ordering import descending, number_rows, top
+from feverline.operators.correlation import pair_statistics
+from feverline.primitives.joins import lookup, with_aggregates
+from feverline.primitives.ordering import descending, number_rows, running_totals, top
 from feverline.sources.scratch import checkpoint
 
 
@@ -50,12 +51,16 @@ def alert_band(score: ColumnOrName) -> Column:
 
 
 def risk_factors(
-    reports: DataFrame, within: Sequence[str] = (), factors: Sequence[Factor] = FACTORS
+    reports: DataFrame,
+    within: Sequence[str] = (),
+    factors: Sequence[Factor] = FACTORS,
+    more: Sequence[Column] = (),
 ) -> DataFrame:
-    """Each district's number of reports and the means of its factors, in their own units."""
+    """Each district's reports, the means of its factors in their own units, and `more` figures."""
     keys = [*within, "district"]
     means = [mean(factor.source).alias(factor.mean) for factor in factors]
-    return reports.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("reports"), *means)
+    grouped = reports.dropna(subset=keys).groupBy(*keys)
+    return grouped.agg(F.count("*").alias("reports"), *means, *more)
 
 
 def score_factors(
@@ -125,3 +130,37 @@ def yearly_ranking(reports: DataFrame) -> DataFrame:
         "try_add(year, 1) AS year", "district", "ors AS previous_ors", "ranking AS previous_ranking"
     )
     return ranked.join(year_before, ["year", "district"], "left")
+
+
+def backtest_scores(reports: DataFrame) -> DataFrame:
+    """How well each year's scores foretell the districts' cases in the next year, if that has any.
+
+    `rank_correlation` is Spearman's, and `top_ten_share` is the share of next year's cases that
+    fell in the ten riskiest districts. Only scored districts count; one that then falls silent has
+    0.
+    """
+    by = ["year"]
+    scores = score_factors(risk_factors(reports, by, more=[total("cases").alias("cases")]), by)
+    ranked = rank_scores(scores.select("year", "district", "ors").dropna(), by)
+    ahead = scores.selectExpr("try_subtract(year, 1) AS year", "district", "cases AS outcome")
+    followed = lookup(ranked, ahead.select("year").distinct(), by, "left_semi")
+    rows = checkpoint(followed.join(ahead, ["year", "district"], "left").fillna({"outcome": 0.0}))
+
+    with_ranks = rows
+    for name in ("ors", "outcome"):
+        with_ranks = lookup(with_ranks, _mean_ranks(rows, by, name), [*by, name])
+    spearman = pair_statistics(with_ranks, [("ors_rank", "outcome_rank")], by).selectExpr(
+        "year", "pairs AS districts", "correlation AS rank_correlation"
+    )
+    cases = rows.groupBy("year").agg(
+        total("outcome").alias("next_year_cases"),
+        total(F.when(F.col("ranking") <= 10, F.col("outcome"))).alias("top_ten_cases"),
+    )
+    share = F.try_divide("top_ten_cases", "next_year_cases")
+    return spearman.join(cases, "year").withColumn("top_ten_share", share).orderBy("year")
+
+
+def _mean_ranks(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """For each value of a column in a group, the mean rank of its rows as `<name>_rank`."""
+    ties = running_totals(rows.groupBy(*by, name).count(), [name], {"through": "count"}, by)
+    return ties.selectExpr(*by, name, f"through - (count - 1) / 2 AS {name}_rank")

@@ -20,6 +20,7 @@ from feverline.schemas import SERIES
 from feverline.sources.scratch import checkpoint
 
 OUTLIER_DEVIATIONS = 2.0
+HORIZON_DAYS = 28
 
 
 class SurgeRule(NamedTuple):
@@ -91,70 +92,94 @@ def label_surges(
     totals 0, also after the end of the data. `baseline` restricts the reports from which the
     statistics are taken, so that a backtest can keep the future out of them.
     """
-    labelled = _with_future(reports, month_number("date"), (1, 1), rule, baseline)
+    dated = _in_periods(reports, month_number("date"))
+    labelled = _with_outlook(dated, _outlook(_period_totals(dated, baseline), (1, 1), rule))
     future = F.add_months("date", 1)
     return labelled.withColumnRenamed("future_cases", "actual_future_cases").withColumns(
         {"future_date": future, "future_year": F.year(future), "future_mon": F.month(future)}
     )
 
 
+def count_labels(reports: DataFrame, rule: SurgeRule = STANDARD_RULE) -> DataFrame:
+    """The `records` that `label_surges` gives each value of `surge`, from monthly totals alone."""
+    outlook = _outlook(_period_totals(_in_periods(reports, month_number("date"))), (1, 1), rule)
+    return outlook.groupBy("surge").agg(F.sum("records").alias("records"))
+
+
 def label_weeks_ahead(
-    reports: DataFrame, rule: SurgeRule = STANDARD_RULE, first_day: int = 14, last_day: int = 28
+    reports: DataFrame,
+    rule: SurgeRule = STANDARD_RULE,
+    first_day: int = 14,
+    last_day: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Label each dated report by its series' cases from `first_day` to `last_day` days later.
 
     `surge` is null where those days reach past the latest report, as that future is not yet known.
     """
-    latest = reports.agg(F.max("date")).scalar()
-    labelled = _with_future(reports, F.unix_date("date"), (first_day, last_day), rule)
-    known = F.date_add("date", last_day) <= latest
-    return labelled.withColumn("surge", F.when(known, F.col("surge")))
+    dated = _in_periods(reports, F.unix_date("date"))
+    totals = checkpoint(_period_totals(dated))
+    known = F.col("_period") + last_day <= totals.agg(F.max("_period")).scalar()
+    outlook = _outlook(totals, (first_day, last_day), rule)
+    return _with_outlook(dated, outlook.withColumn("surge", F.when(known, F.col("surge"))))
 
 
-def _with_future(
-    reports: DataFrame,
-    period: Column,
-    periods_ahead: tuple[int, int],
-    rule: SurgeRule,
-    baseline: Column | None = None,
-) -> DataFrame:
+def _in_series() -> Column:
+    return F.col("district").isNotNull() & F.col("disease").isNotNull()
+
+
+def _in_periods(reports: DataFrame, period: Column) -> DataFrame:
+    return reports.dropna(subset=["date"]).withColumn("_period", period)
+
+
+def _period_totals(dated: DataFrame, baseline: Column | None = None) -> DataFrame:
+    """Per series and period: the records, their cases and moments. Outside a series, no cases."""
+    cases = F.when(_in_series(), F.col("cases"))
+    return dated.groupBy(*SERIES, "_period").agg(
+        F.count("*").alias("records"),
+        F.sum(cases).alias("cases"),
+        moments(cases if baseline is None else F.when(baseline, cases)).alias("summary"),
+    )
+
+
+def _outlook(totals: DataFrame, periods_ahead: tuple[int, int], rule: SurgeRule) -> DataFrame:
     """Add the series' statistics, its cases in a range of later periods, and the verdict."""
-    dated = reports.dropna(subset=["date"]).withColumn("_period", period)
-    counted = F.col("cases") if baseline is None else F.when(baseline, F.col("cases"))
     periods = Window.partitionBy(*SERIES).orderBy("_period")
     all_periods = periods.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     threshold = F.col("case_mean") + rule.deviations * F.col("case_std")
-    outlook = (
-        dated.dropna(subset=SERIES)
-        .groupBy(*SERIES, "_period")
-        .agg(F.sum("cases").alias("cases"), moments(counted).alias("summary"))
-        .withColumns(
+    surge = F.when(F.col("future_cases") > F.col("surge_threshold"), 1).otherwise(0)
+    return (
+        totals.withColumns(
             {
                 "future_cases": F.sum("cases").over(periods.rangeBetween(*periods_ahead)),
                 "summary": pooled("summary", all_periods),
             }
         )
+        .fillna({"future_cases": 0.0})
         .withColumns(
             {
                 "case_mean": mean_of("summary"),
-                "case_std": F.coalesce(deviation_of("summary"), F.lit(0.0)),
+                "case_std": F.coalesce(deviation_of("summary"), F.when(_in_series(), 0.0)),
             }
         )
         .withColumn("surge_threshold", F.when(F.col("summary.n") >= rule.min_values, threshold))
-        .drop("cases", "summary")
-    )
-    surge = F.when(F.col("future_cases") > F.col("surge_threshold"), 1).otherwise(0)
-    return (
-        lookup(dated, outlook, [*SERIES, "_period"])
-        .drop("_period")
-        .fillna({"future_cases": 0.0})
         .withColumn("surge", surge)
+        .drop("cases", "summary")
     )
 
 
-def class_balance(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per `surge` value: its records, their percentage, and the weight that balances them."""
-    counts = checkpoint(labelled.groupBy(*by, "surge").agg(F.count("*").alias("records")))
+def _with_outlook(dated: DataFrame, outlook: DataFrame) -> DataFrame:
+    return lookup(dated, outlook.drop("records"), [*SERIES, "_period"]).drop("_period")
+
+
+def class_balance(
+    labelled: DataFrame, by: Sequence[str] = (), records: str | None = None
+) -> DataFrame:
+    """Per `surge` value: its records, their percentage, and the weight that balances them.
+
+    A row is one record, or as many as its column `records` says.
+    """
+    counted = F.sum(records) if records else F.count("*")
+    counts = checkpoint(labelled.groupBy(*by, "surge").agg(counted.alias("records")))
     return with_aggregates(counts, by, everything=F.sum("records")).selectExpr(
         *by,
         "surge",

@@ -1,6 +1,6 @@
-"""Gap-free weekly series and outbreak waves.
+"""Gap-free series, their trend and season, and outbreak waves.
 
-Reports are totalled per week or day before any window, so that the calendar bounds each window.
+Reports are totalled per month, week or day before any window, so the calendar bounds each window.
 """
 
 from __future__ import annotations
@@ -37,6 +37,41 @@ def weekly_series(reports: DataFrame) -> DataFrame:
     )
 
 
+def decompose_seasons(reports: DataFrame) -> DataFrame:
+    """Split each district's gap-free monthly cases into `trend`, `seasonal` and `remainder`.
+
+    This is the classical additive decomposition. The trend is a centred mean over twelve months, so
+    the first and last six have none. A month's seasonal effect is its mean distance from the trend,
+    shifted so that the twelve add up to 0; it takes two years of history to know them all.
+    """
+    district = Window.partitionBy("district")
+    months = district.orderBy("month_start")
+    until_next = F.months_between(F.lead("month_start").over(months), "month_start").cast("int")
+    ends = F.lag("total_cases", 6).over(months) + F.lead("total_cases", 6).over(months)
+    trend = (F.sum("total_cases").over(months.rowsBetween(-5, 5)) + ends / 2) / 12
+    detrended = F.col("total_cases") - F.col("trend")
+    effect = F.avg(detrended).over(Window.partitionBy("district", F.month("month_start")))
+    first_year = F.when(F.col("position") <= 12, F.col("effect"))
+    centred = F.col("effect") - F.avg(first_year).over(district)
+    return (
+        reports.dropna(subset=["district", "date"])
+        .groupBy("district", F.trunc("date", "month").alias("month_start"))
+        .agg(total("cases").alias("total_cases"))
+        .withColumn("quiet_months", F.coalesce(until_next - 1, F.lit(0)))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "quiet_months")))
+        .select(
+            "district",
+            F.add_months("month_start", "offset").alias("month_start"),
+            F.when(F.col("offset") == 0, F.col("total_cases")).otherwise(0.0).alias("total_cases"),
+        )
+        .withColumns({"trend": trend, "position": F.row_number().over(months)})
+        .withColumn("effect", effect)
+        .withColumn("seasonal", F.when(F.count(first_year).over(district) == 12, centred))
+        .withColumn("remainder", detrended - F.col("seasonal"))
+        .drop("position", "effect")
+    )
+
+
 def outbreak_waves(reports: DataFrame, max_gap_days: int = 28) -> DataFrame:
     """Cut each series into waves wherever more than `max_gap_days` pass without a report.
 

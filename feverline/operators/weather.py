@@ -24,7 +24,12 @@ def _usable(readings: DataFrame) -> DataFrame:
 
 
 def align_readings(typed: DataFrame, readings: DataFrame, max_age_days: int = 28) -> DataFrame:
-    """Give each report its district's latest reading that is 0 to `max_age_days` days old.
+    """Each report's id, with the fields of the reading that `with_readings` gives it."""
+    return with_readings(typed, readings, max_age_days).select("record_id", "reading.*")
+
+
+def with_readings(typed: DataFrame, readings: DataFrame, max_age_days: int = 28) -> DataFrame:
+    """Give each report its district's latest `reading` that is 0 to `max_age_days` days old.
 
     The last reading of a day is in force until the next such reading or until it is too old. These
     spans do not overlap, and each touches at most two periods of `max_age_days` + 1 days. Joining
@@ -46,17 +51,21 @@ def align_readings(typed: DataFrame, readings: DataFrame, max_age_days: int = 28
     )
     day = F.unix_date("date")
     reports = with_district_key(typed).select(
-        "record_id", "district_key", day.alias("day"), F.floor(day / period_days).alias("period")
+        F.struct(*typed.columns).alias("report"),
+        "district_key",
+        day.alias("day"),
+        F.floor(day / period_days).alias("period"),
     )
     in_force = F.col("day").between(from_day, F.col("to_day"))
-    return lookup(reports, spans, ["district_key", "period"], where=in_force).select(
-        "record_id",
+    reading = F.struct(
         "reading_id",
         (F.col("day") - from_day).alias("age_days"),
         kelvin_to_celsius("temp").alias("temp_celsius"),
         F.col("preci").alias("rainfall_mm"),
         "humidity",
     )
+    matched = lookup(reports, spans, ["district_key", "period"], where=in_force)
+    return matched.select("report.*", reading.alias("reading"))
 
 
 def lagged_correlation(typed: DataFrame, readings: DataFrame, max_lag_months: int = 3) -> DataFrame:
