@@ -1,108 +1,83 @@
-"""From reports to the sparse vectors that Spark's forests take."""
+"""From reports to the vectors that Spark's forests take."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from feverline.ml.features import FeatureTable, with_level_values
-from feverline.primitives.joins import lookup
-from feverline.primitives.ordering import top
+from feverline.ml.features import INDICATOR_COLUMNS
 from feverline.schemas import SERIES
-from feverline.sources.scratch import stash
 
-MAX_PLAIN_WIDTH = 2048
-_FREQUENT_LEVELS = 128
-_DIGIT_BITS = 5
+# A missing number sorts below all real ones, so that a single split can set it apart.
+_MISSING = -1e30
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """Which `slots` of a vector of some `width` each of the `features` sets.
+    """The slots of a vector: the `numeric` features, then one for each of the `indicators`.
 
-    Every feature normally has one slot. But Spark's trees hold each row densely, so a slot for each
-    of very many districts would take memory in proportion to reports times districts. Beyond a set
-    width, only the most frequent levels keep their own slot, and each other level sets one slot per
-    digit of its number. Every level still has a pattern of its own, at a logarithmic width.
+    The indicators are those of the rows that a model is fitted to, and so bounded like them. Any
+    other district or disease sets no slot.
     """
 
-    features: DataFrame
     numeric: tuple[str, ...]
-    width: int
+    indicators: tuple[str, ...]
 
     @classmethod
-    def of(cls, table: FeatureTable, max_plain_width: int = MAX_PLAIN_WIDTH) -> Encoder:
-        """The encoder for a feature table."""
-        number = F.col("number")
-        if table.size <= max_plain_width:
-            plain = table.features.withColumn("slots", F.array(number.cast("int")))
-            return cls(plain, table.numeric, table.size)
-
-        own_slots = min(_FREQUENT_LEVELS, max_plain_width)
-        frequent = top(table.features.dropna(), [F.desc("reports"), "number"], own_slots)
-        base, digits = 2**_DIGIT_BITS, math.ceil(table.size.bit_length() / _DIGIT_BITS)
-        first_shared = len(table.numeric) + own_slots
-        source_no = F.array_position(F.lit(list(SERIES)), F.col("source")) - 1
-        by_digit = [
-            first_shared
-            + (source_no * digits + digit) * base
-            + F.shiftright(number, digit * _DIGIT_BITS) % base
-            for digit in range(digits)
-        ]
-        slots = (
-            F.when(F.col("source").isNull(), F.array(number))
-            .when(F.col("ranking").isNotNull(), F.array(F.col("ranking") + len(table.numeric) - 1))
-            .otherwise(F.array(*by_digit))
-        )
-        features = (
-            lookup(table.features, frequent.select("number", "ranking"), ["number"])
-            .withColumn("slots", slots.cast("array<int>"))
-            .drop("ranking")
-        )
-        return cls(stash(features), table.numeric, first_shared + len(SERIES) * digits * base)
-
-    def with_slots(self, rows: DataFrame) -> DataFrame:
-        """Add the `slots` that a row's district and disease set. An unknown level sets none."""
-        parts = [f"{source}_slots" for source in SERIES]
-        slots = F.concat(*[F.coalesce(part, F.array()) for part in parts])
-        found = with_level_values(rows, self.features, "slots", "slots")
-        return found.withColumn("slots", slots).drop(*parts)
-
-    def vector(self) -> Column:
-        """The feature vector of a row of `with_slots`, laid out for `store_vectors`."""
-        return self._sparse(F.sort_array("slots"), F.array_repeat(F.lit(1.0), F.size("slots")))
-
-    def blended_vector(self, start: Column, end: Column, gap: Column) -> Column:
-        """Like `vector`, with indicators that lie `gap` of the way from some slots to others."""
-        slots = F.sort_array(F.array_union(start, end))
-
-        def indicator(slot: Column) -> Column:
-            first, last = (F.array_contains(side, slot).cast("double") for side in (start, end))
-            return first + gap * (last - first)
-
-        return self._sparse(slots, F.transform(slots, indicator))
-
-    def _sparse(self, slots: Column, indicators: Column) -> Column:
-        numbers = F.array(*[F.col(name).cast("double") for name in self.numeric])
-        return F.struct(
-            F.lit(0).cast("tinyint").alias("type"),
-            F.lit(self.width).alias("size"),
-            F.concat(F.lit(list(range(len(self.numeric)))), slots).alias("indices"),
-            F.concat(numbers, indicators).alias("values"),
-        ).alias("features")
-
-
-def store_vectors(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store rows with an encoder's `features`, and return them with Spark's own vector type.
-
-    Spark has no function that builds a sparse vector, but it reads one from Parquet.
-    """
-    vector = StructField("features", VectorUDT())
-    fields = [vector if field.name == vector.name else field for field in rows.schema]
-    return stash(rows, partition_by, read_as=StructType(fields))
+    def of(cls, features: DataFrame, numeric: Sequence[str]) -> Encoder:
+        """The encoder in which each `feature` has the slot of its `number`."""
+        names = [name for _, name in sorted(features.select("number", "feature").collect())]
+        return cls(tuple(numeric), tuple(names[len(numeric) :]))
+
+    def listed(self, spark: SparkSession) -> DataFrame:
+        """The table from which `of` makes this encoder."""
+        names = [*self.numeric, *self.indicators]
+        numbers = pa.array(range(len(names)), pa.int32())
+        return spark.createDataFrame(pa.table({"number": numbers, "feature": names}))
+
+    def encode(self, reports: DataFrame) -> DataFrame:
+        """Add each report's vector as `features`."""
+        if not self.indicators:
+            return self._assemble(reports)
+        names = F.array(*[F.concat(F.lit(f"{source}_"), source) for source in SERIES])
+        named = reports.withColumn("_names", F.array_compact(names))
+        return self._assemble(self._one_hot.transform(named).drop("_names"))
+
+    def blend(self, synthetic: DataFrame) -> DataFrame:
+        """`encode` for rows of SMOTE, whose indicators lie between those of two reports."""
+        if not self.indicators:
+            return self._assemble(synthetic)
+        width, gap = len(self.indicators), F.col("gap")
+        pieces, laid = [], F.lit(0)
+        for name in INDICATOR_COLUMNS:
+            start, end = (F.col(side)[name] - len(self.numeric) for side in ("base", "neighbour"))
+            for slot in (F.least(start, end), F.when(start != end, F.greatest(start, end))):
+                first, last = (side.eqNullSafe(slot).cast("double") for side in (start, end))
+                zeros = F.array_repeat(F.lit(0.0), (slot - laid).cast("int"))
+                piece = F.concat(zeros, F.array(first + gap * (last - first)))
+                pieces.append(F.coalesce(piece, F.array()))
+                laid = F.coalesce(slot + 1, laid)
+        values = F.concat(*pieces, F.array_repeat(F.lit(0.0), (width - laid).cast("int")))
+        blended = synthetic.withColumn("_indicators", array_to_vector(values))
+        sized = VectorSizeHint(inputCol="_indicators", size=width, handleInvalid="optimistic")
+        return self._assemble(sized.transform(blended))
+
+    @cached_property
+    def _one_hot(self) -> CountVectorizerModel:
+        return CountVectorizerModel.from_vocabulary(list(self.indicators), "_names", "_indicators")
+
+    def _assemble(self, rows: DataFrame) -> DataFrame:
+        numbers = {f"_{name}": F.coalesce(name, F.lit(_MISSING)) for name in self.numeric}
+        parts = [*numbers, "_indicators"] if self.indicators else list(numbers)
+        assembler = VectorAssembler(inputCols=parts, outputCol="features")
+        assembled = assembler.transform(rows.withColumns(numbers)).drop(*parts)
+        # The assembler describes every slot, which would weigh on each plan and task.
+        width = {"ml_attr": {"num_attrs": len(self.numeric) + len(self.indicators)}}
+        return assembled.withMetadata("features", width)

@@ -2,35 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions.dates import month_number
-from feverline.ml import DEFAULT_SEED, evaluation, forest
+from feverline.ml import DEFAULT_SEED, evaluation, features, forest
 from feverline.ml.boosting import score_with_boosted_trees
-from feverline.ml.encoding import Encoder
-from feverline.ml.features import BASIC_FEATURES, EXTENDED_FEATURES, FeatureTable, prepare_features
-from feverline.ml.forest import SurgeModel
-from feverline.ml.growing import ForestShape
+from feverline.ml.features import FeatureTable, prepare_features
+from feverline.ml.forest import ForestShape, SurgeModel
 from feverline.ml.sampling import TEST_SHARE, stratified_split
-from feverline.operators.surges import SENSITIVE_RULE, label_surges
-from feverline.primitives.concurrency import concurrently
+from feverline.operators.surges import HORIZON_DAYS, SENSITIVE_RULE, label_surges, label_weeks_ahead
+from feverline.operators.weather import with_readings
 from feverline.primitives.layout import spread
-from feverline.primitives.ordering import first_per_group
-from feverline.schemas import SERIES
+from feverline.primitives.ordering import first_per_group, top
+from feverline.schemas import SERIES, available_columns
 from feverline.sources.scratch import checkpoint
 
+_TEST_DAYS = 365
+
 
 @dataclass(frozen=True)
 class Experiment:
-    """Examples with their `split`, and the model that was trained on them, if it can be saved."""
+    """Examples with their `split`, and for a forest also the model and the feature table."""
 
     examples: DataFrame
     model: SurgeModel | None = None
+    table: FeatureTable | None = None
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -54,18 +54,27 @@ class Experiment:
         """The test rows, in the form that `evaluation` takes."""
         return self.scored.where("split = 'test'").selectExpr("probability", "surge AS outcome")
 
+    def importances(self) -> DataFrame:
+        """The `importance` of each `feature` of the table."""
+        return self.model.importances(self.table.features)
+
+    def top_features(self, limit: int) -> DataFrame:
+        """The most important features, in order."""
+        ranked = top(self.importances(), [F.desc("importance"), "feature"], limit)
+        return ranked.select("ranking", "feature", "importance")
+
 
 def oversampled_forest(
     reports: DataFrame,
     shape: ForestShape = forest.OVERSAMPLED_FOREST,
     test_share: float = TEST_SHARE,
     seed: int = DEFAULT_SEED,
-    numeric: Sequence[str] = BASIC_FEATURES,
 ) -> Experiment:
     """The standard model: a forest on the basic features, with synthetic surges in training."""
-    table = prepare_features(label_surges(reports), numeric)
-    rows, encoder = _split_and_encoder(table, test_share, seed)
-    return Experiment(rows, forest.fit_oversampled(_training(rows), encoder, shape, seed))
+    table = prepare_features(label_surges(reports), features.STANDARD_FEATURES)
+    rows = _split_at_random(table, test_share, seed)
+    model = forest.fit_oversampled(_training(rows), table.numeric, shape, seed)
+    return Experiment(rows, model, table)
 
 
 def tuned_forest(
@@ -78,12 +87,12 @@ def tuned_forest(
 
     The threshold is the one with the best F1 on the test rows, which flatters their F1 a little.
     """
-    table = prepare_features(label_surges(reports, SENSITIVE_RULE), EXTENDED_FEATURES)
-    rows, encoder = _split_and_encoder(table, test_share, seed)
-    model = forest.fit_weighted(_training(rows), encoder, shape, seed)
+    table = prepare_features(label_surges(reports, SENSITIVE_RULE), features.EXTENDED_FEATURES)
+    rows = _split_at_random(table, test_share, seed)
+    model = forest.fit_weighted(_training(rows), table.numeric, shape, seed)
     scored = model.score(rows)
     best = evaluation.threshold_trials(Experiment(scored).held_out).where("chosen").first()
-    return Experiment(scored, replace(model, threshold=best.threshold))
+    return Experiment(scored, replace(model, threshold=best.threshold), table)
 
 
 def boosted_trees(
@@ -107,13 +116,39 @@ def backtest(
     seen the whole history. Here the forest and the thresholds know only the earlier months.
     """
     month = month_number("date")
-    usable = reports.dropna(subset=BASIC_FEATURES)
+    usable = reports.dropna(subset=available_columns(reports, features.BASIC_FEATURES))
     latest = usable.agg(F.coalesce(F.max(month), F.lit(0))).first()[0]
     in_training = month < latest - test_months
     table = prepare_features(label_surges(reports, baseline=in_training))
     split = F.when(in_training, "train").otherwise("test")
     rows = checkpoint(spread(table.examples.where(month < latest).withColumn("split", split)))
-    return Experiment(rows, forest.fit_weighted(_training(rows), Encoder.of(table), shape, seed))
+    return Experiment(rows, forest.fit_weighted(_training(rows), table.numeric, shape, seed), table)
+
+
+def early_warning(
+    reports: DataFrame,
+    readings: DataFrame,
+    shape: ForestShape = forest.WEIGHTED_FOREST,
+    seed: int = DEFAULT_SEED,
+) -> Experiment:
+    """A class-weighted forest that warns of a surge two to four weeks ahead, knowing the humidity.
+
+    The `split` goes back in time from the latest report: four weeks to 'forecast', whose future is
+    unknown, a year to 'test', four weeks of 'gap', and the rest to 'train'. The gap keeps training
+    labels from looking into the tested year. A missing feature costs no report its forecast.
+    """
+    weather = with_readings(reports, readings).withColumn("humidity", F.col("reading.humidity"))
+    labelled = label_weeks_ahead(checkpoint(weather.drop("reading")))
+    table = prepare_features(labelled, features.WEATHER_FEATURES)
+    age = F.datediff(table.labelled.agg(F.max("date")).scalar(), "date")
+    split = (
+        F.when(age < HORIZON_DAYS, "forecast")
+        .when(age < HORIZON_DAYS + _TEST_DAYS, "test")
+        .when(age < 2 * HORIZON_DAYS + _TEST_DAYS, "gap")
+        .otherwise("train")
+    )
+    rows = checkpoint(spread(table.labelled).withColumn("split", split))
+    return Experiment(rows, forest.fit_weighted(_training(rows), table.numeric, shape, seed), table)
 
 
 def forecast_next_month(reports: DataFrame, model: SurgeModel) -> DataFrame:
@@ -134,12 +169,5 @@ def _split_at_random(table: FeatureTable, test_share: float, seed: int) -> DataF
     return checkpoint(spread(stratified_split(table.examples, test_share, seed)))
 
 
-def _split_and_encoder(
-    table: FeatureTable, test_share: float, seed: int
-) -> tuple[DataFrame, Encoder]:
-    steps = partial(_split_at_random, table, test_share, seed), partial(Encoder.of, table)
-    return tuple(concurrently(table.labelled.sparkSession, *steps))
-
-
 def _training(rows: DataFrame) -> DataFrame:
     return rows.where("split = 'train'")

@@ -15,7 +15,10 @@ from feverline.schemas import SERIES, available_columns
 from feverline.sources.scratch import checkpoint, stash
 
 BASIC_FEATURES = ("temp_celsius", "rainfall_mm", "leaf_area_index", "mon", "cases")
+# The standard model also takes the temperature in Kelvin from a table that has kept it.
+STANDARD_FEATURES = ("temp", *BASIC_FEATURES)
 EXTENDED_FEATURES = (*BASIC_FEATURES, "cases_4wk_avg", "density_per_sqkm")
+WEATHER_FEATURES = (*EXTENDED_FEATURES, "humidity")
 INDICATOR_COLUMNS = tuple(f"{name}_feature" for name in SERIES)
 
 
@@ -50,11 +53,8 @@ class FeatureTable:
 
     @cached_property
     def features(self) -> DataFrame:
-        """Every feature's `number`, from 0, and its name as `feature`.
-
-        An indicator also has its `source` column, its `level` there, and that level's `reports`.
-        """
-        return stash(_list_features(self.labelled, self.numeric))
+        """The stored result of `list_features`."""
+        return stash(list_features(self.labelled, self.numeric))
 
     @cached_property
     def size(self) -> int:
@@ -74,35 +74,28 @@ def with_indicators(rows: DataFrame, features: DataFrame) -> DataFrame:
 
     Indicators are never laid out as columns, since there are as many as there are districts.
     """
-    return with_level_values(rows, features, "number", "feature")
-
-
-def with_level_values(rows: DataFrame, features: DataFrame, value: str, suffix: str) -> DataFrame:
-    """Add `district_<suffix>` and `disease_<suffix>`: a column of each row's two indicators."""
     for source in SERIES:
         levels = features.where(F.col("source") == source).select(
-            F.col("level").alias(source), F.col(value).alias(f"{source}_{suffix}")
+            F.col("level").alias(source), F.col("number").alias(f"{source}_feature")
         )
         rows = lookup(rows, levels, [source])
     return rows
 
 
-def _list_features(labelled: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    levels = (
-        labelled.select(F.posexplode(F.array(*SERIES)).alias("source_no", "level"))
-        .dropna()
-        .groupBy("source_no", "level")
-        .agg(F.count("*").alias("reports"))
-    )
+def list_features(reports: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    """Every feature's `number`, from 0, and its name as `feature`, from one pass over the reports.
+
+    An indicator also has its `source` column and its `level` there.
+    """
+    levels = reports.select(F.posexplode(F.array(*SERIES)).alias("source_no", "level"))
     source = F.get(F.lit(list(SERIES)), "source_no")
-    indicators = number_rows(levels, ["source_no", "level"]).select(
+    indicators = number_rows(levels.dropna().distinct(), ["source_no", "level"]).select(
         (F.col("ranking") + len(numeric) - 1).alias("number"),
         F.concat_ws("_", source, "level").alias("feature"),
         source.alias("source"),
         "level",
-        "reports",
     )
-    measures = labelled.sparkSession.range(0, len(numeric), 1, 1).select(
+    measures = reports.sparkSession.range(0, len(numeric), 1, 1).select(
         F.col("id").alias("number"),
         F.get(F.lit(list(numeric)), F.col("id").cast("int")).alias("feature"),
     )
