@@ -8,13 +8,15 @@ import logging
 import sys
 import typing
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from feverline.errors import FeverlineError
+from feverline.errors import FeverlineError, SettingError
 from feverline.jobs import JobResult, clean, corrections, ingest, reporting, streams, training
+from feverline.operators.cleaning import DEFAULT_STATE_FILTER
 from feverline.plans.catalog import QUERIES
-from feverline.plans.dataset import TABLES, Dataset
+from feverline.plans.dataset import STATE_FILTER_SETTING, TABLES, Dataset
 from feverline.session import get_session
 from feverline.sources.files import require_outside
 from feverline.sources.tables import write_parquet
@@ -23,17 +25,35 @@ from feverline.sources.tables import write_parquet
 _RAW, _CLEAN, _CURATED = "data/raw", "data/clean", "data/curated"
 
 
-def run_query(spark: SparkSession, name: str, data: str, output: str | None = None) -> JobResult:
+def run_query(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    output: str | None = None,
+    state_filter: str = DEFAULT_STATE_FILTER,
+    limit: int | None = None,
+) -> JobResult:
     """Run a ready-made query on a data folder."""
+    dataset, query = Dataset(spark, data), QUERIES[name]
     if output:
-        require_outside(spark, output, *Dataset(spark, data).paths(*TABLES))
-    result = QUERIES[name](spark, data)
+        require_outside(spark, output, *dataset.paths(*TABLES))
+    if limit is not None:
+        if "limit" not in inspect.signature(query).parameters:
+            raise SettingError(f"{name} is not a top list, so it takes no limit")
+        query = partial(query, limit=limit)
+    earlier_filter = dataset.state_filter
+    spark.conf.set(STATE_FILTER_SETTING, state_filter)
+    try:
+        result = query(spark, data)
+    finally:
+        spark.conf.set(STATE_FILTER_SETTING, earlier_filter)
     return JobResult(write_parquet(result, output) if output else result, {})
 
 
 # Each command's job, and the defaults of its paths. The job's parameters are the command's options.
 COMMANDS: dict[str, tuple[Callable[..., JobResult], dict[str, str]]] = {
     "rank": (clean.rank_districts, {"reports": _RAW, "output": _CLEAN}),
+    "rank-states": (clean.rank_every_state, {"reports": _RAW, "output": "results/rankings"}),
     "ingest": (ingest.ingest_files, {"deliveries": _RAW, "output": "data/ingested"}),
     "profile": (reporting.profile_reports, {"reports": _RAW, "output": "results/profile"}),
     "clean": (clean.clean_reports, {"reports": _RAW, "output": _CLEAN}),
@@ -45,6 +65,7 @@ COMMANDS: dict[str, tuple[Callable[..., JobResult], dict[str, str]]] = {
     "charts": (reporting.publish_charts, {"curated": _CURATED, "output": "results/charts"}),
     "features": (training.export_features, {"clean": _CLEAN, "output": "data/features"}),
     "train": (training.train_standard_model, {"clean": _CLEAN, "output": "results/standard"}),
+    "train-chart": (training.train_and_chart, {"curated": _CURATED, "output": "results/charted"}),
     "tune": (training.train_tuned_model, {"curated": _CURATED, "output": "results/tuned"}),
     "boost": (training.train_boosted_model, {"clean": _CLEAN, "output": "results/boosted"}),
     "backtest": (training.backtest_model, {"clean": _CLEAN, "output": "results/backtest"}),
@@ -52,6 +73,7 @@ COMMANDS: dict[str, tuple[Callable[..., JobResult], dict[str, str]]] = {
         training.forecast_surges,
         {"clean": _CLEAN, "model": "results/standard/model", "output": "results/forecast"},
     ),
+    "warn": (training.warn_weeks_ahead, {"clean": _CLEAN, "output": "results/warnings"}),
     "stream-enrich": (streams.enrich_reports, {}),
     "stream-totals": (streams.monthly_totals, {}),
     "stream-rolling": (streams.rolling_means, {}),
@@ -70,13 +92,17 @@ _OPTION_HELP = {
     "data": "data folder of Parquet tables",
     "deliveries": "CSV file, folder of CSV files, or Parquet table of their lines",
     "deviations": "standard deviations above the district's mean that make a surge",
+    "files_per_batch": "most files to take in one batch",
     "history": "table of past reports, with received_at",
     "inbox": "folder in which Parquet files arrive",
     "interval": 'keep running, with a batch every so often, such as "5 minutes"',
+    "limit": "length of a top list",
+    "max_training_rows": "most training rows to fit a forest to; all rows are scored",
     "model": "model saved by the train or tune command",
     "name": "name of the query",
     "only_state": "rebuild this state alone",
     "output": "folder to write to",
+    "readings": "table of weather readings per district",
     "reports": "raw reports: a CSV file, a folder of CSV files or a Parquet table",
     "seed": "seed of all random draws",
     "spellings": "table of spellings with the district that each means; Tamil Nadu's if left out",

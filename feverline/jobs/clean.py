@@ -24,6 +24,8 @@ from feverline.sources.lookups import read_allowed_districts, read_census, read_
 from feverline.sources.scratch import checkpoint
 from feverline.sources.tables import read_csv, write_csv, write_parquet
 
+_RANKED = ("district", "reports", "ors", "risk_level")
+
 
 def clean_reports(
     spark: SparkSession,
@@ -33,30 +35,38 @@ def clean_reports(
     state_filter: str = DEFAULT_STATE_FILTER,
 ) -> JobResult:
     """Clean the reports of the matching states and save them as CSV, by series and date."""
+    return _clean_and_save(spark, reports, output, census, state_filter)[0]
+
+
+def _clean_and_save(
+    spark: SparkSession, reports: str, output: str, census: str | None, state_filter: str
+) -> tuple[JobResult, DataFrame]:
+    """The cleaning job, and its rows before sorting, which are cheaper to read than CSV."""
     require_outside(spark, output, reports, census)
     raw = load_reports(spark, reports)
-    typed = cleaning.type_reports(cleaning.filter_state(raw, state_filter)).drop("temp")
+    flagged = cleaning.type_reports(raw.withColumn("kept", cleaning.state_matches(state_filter)))
+    cases = cleaning.CaseTally(flagged, kept=F.col("kept"))
+    typed = flagged.where("kept").drop("kept", "temp")
     typed = typed.withColumn("gaps_before", null_cells(typed.columns))
-    loaded_rows, cleaned = concurrently(
-        spark, raw.count, lambda: cleaning.complete(typed, read_census(spark, census))
-    )
+    enriched, window = cleaning.prepare(typed, read_census(spark, census), tally=cases)
     tally = Observation()
-    cleaned = cleaned.observe(
+    cleaned = cleaning.add_calendar(cleaning.add_rolling_mean(enriched, window)).observe(
         tally,
         F.count("*").alias("rows"),
         F.sum("gaps_before").alias("before"),
         F.sum(null_cells(schemas.CLEAN_REPORTS.keys() & typed.columns)).alias("after"),
     )
     write_csv(cleaned.select(*schemas.CLEAN_REPORTS), output)
-    return finish(
+    saved = finish(
         "clean",
         read_csv(spark, output, schemas.CLEAN_REPORTS),
-        loaded_rows=loaded_rows,
+        loaded_rows=cases.reports(only_kept=False),
         filtered_rows=tally.get["rows"],
         missing_cells_before=tally.get["before"] or 0,
         saved_rows=tally.get["rows"],
         missing_cells_after=tally.get["after"] or 0,
     )
+    return saved, enriched
 
 
 def curate_reports(
@@ -68,29 +78,37 @@ def curate_reports(
     allowed: str | None = None,
     state_filter: str = DEFAULT_STATE_FILTER,
 ) -> JobResult:
-    """Clean the reports, repair district names, keep official districts and save them as CSV."""
-    require_outside(spark, output, reports, census, spellings, allowed)
+    """Clean the reports, repair district names, keep official districts and save them as CSV.
+
+    The districts that were kept are listed beside the table, in `<output>_districts`.
+    """
+    listing = f"{output.rstrip('/')}_districts"
+    for path in (output, listing):
+        require_outside(spark, path, reports, census, spellings, allowed)
     raw, census_table = load_reports(spark, reports), read_census(spark, census)
     names = read_spellings(spark, spellings), read_allowed_districts(spark, allowed)
+    filtered = cleaning.filter_state(raw, state_filter)
     _, figures = concurrently(
         spark,
         lambda: write_csv(cleaning.curate(raw, census_table, *names, state_filter), output),
-        lambda: _repair_figures(cleaning.filter_state(raw, state_filter), census_table, *names),
+        lambda: _list_districts(filtered, census_table, *names, listing),
     )
     return finish("curate", read_csv(spark, output, schemas.CURATED_REPORTS), **figures)
 
 
-def _repair_figures(
-    reports: DataFrame, census: DataFrame, spellings: DataFrame, allowed: DataFrame
+def _list_districts(
+    reports: DataFrame, census: DataFrame, spellings: DataFrame, allowed: DataFrame, path: str
 ) -> dict[str, int]:
+    """Save the official districts with their reports, and count what repairing names did."""
     per_district = checkpoint(mark_in_census(reports.groupBy("district").count(), census))
     before = per_district.selectExpr(
         "sum(count) AS rows_before_repair",
         "sum(count) FILTER (WHERE NOT in_census) AS rows_without_census",
     )
-    after = keep_official(per_district, spellings, allowed).selectExpr(
-        "sum(count) AS rows_after_repair", "count(DISTINCT district) AS districts_kept"
-    )
+    official = keep_official(per_district, spellings, allowed).groupBy("district")
+    kept = checkpoint(official.agg(F.sum("count").alias("reports")))
+    write_csv(kept.orderBy("district"), path)
+    after = kept.selectExpr("sum(reports) AS rows_after_repair", "count(*) AS districts_kept")
     return before.fillna(0).first().asDict() | after.fillna(0).first().asDict()
 
 
@@ -134,6 +152,32 @@ def rank_districts(
     state_filter: str = DEFAULT_STATE_FILTER,
 ) -> JobResult:
     """Clean and save the reports, and return their districts in order of outbreak risk."""
-    cleaned = clean_reports(spark, reports, output, census, state_filter)
-    scores = risk.risk_scores(cleaned.table).select("district", "reports", "ors", "risk_level")
+    cleaned, enriched = _clean_and_save(spark, reports, output, census, state_filter)
+    scores = risk.risk_scores(enriched).select(*_RANKED)
     return JobResult(risk.rank_scores(scores).orderBy("ranking"), cleaned.figures)
+
+
+def rank_every_state(
+    spark: SparkSession,
+    reports: str,
+    output: str,
+    census: str | None = None,
+    state_filter: str | None = None,
+    limit: int | None = None,
+) -> JobResult:
+    """Rank each state's districts among themselves, and save the lists in a folder per state.
+
+    Gaps are filled and factors scaled within a state, so no state's reports affect another's list.
+    By default all states and all of their districts are listed.
+    """
+    require_outside(spark, output, reports, census)
+    raw, within = load_reports(spark, reports), ["state_key"]
+    typed = cleaning.with_state_key(cleaning.filter_state(raw, state_filter or ""))
+    enriched = cleaning.fill_and_enrich(typed, read_census(spark, census), within)
+    ranked = risk.rank_scores(risk.risk_scores(enriched, within).select(*within, *_RANKED), within)
+    if limit is not None:
+        ranked = ranked.where(F.col("ranking") <= limit)
+    filed = ranked.withColumn("state_folder", _state_folder(F.col("state_key")))
+    in_order = filed.sortWithinPartitions("state_folder", "ranking")
+    stored = write_parquet(in_order, output, ["state_folder"]).drop("state_folder")
+    return finish("rank every state", stored, listed_districts=stored.count())

@@ -8,40 +8,39 @@ from pyspark.sql import functions as F
 from feverline import schemas
 from feverline.jobs import JobResult, finish
 from feverline.jobs.ingest import load_reports
-from feverline.operators.cleaning import DEFAULT_STATE_FILTER, clean
-from feverline.operators.corrections import (
-    apply_corrections,
-    as_versions,
-    changed_rows,
-    current_reports,
-)
+from feverline.operators import corrections as versions
+from feverline.operators.cleaning import CLIMATE, DEFAULT_STATE_FILTER, filter_state, type_reports
 from feverline.primitives.concurrency import concurrently
+from feverline.primitives.joins import lookup
+from feverline.primitives.quantiles import column_medians
 from feverline.sources import files
 from feverline.sources.lookups import read_census
-from feverline.sources.stored import StoredTable
+from feverline.sources.scratch import stash
+from feverline.sources.stored import PatchedTable, StoredTable
 from feverline.sources.tables import read_table, write_parquet
 
-# Runs of about a million ids share a partition, so corrections to recent reports rewrite few.
-_BUCKET = "int(pmod(shiftright(record_id, 20), 1024))"
+# Besides the clean columns: which climate values were filled, and a digest of census and filter.
+_STORED_CLEAN = {
+    **schemas.CLEAN_REPORTS,
+    "filled": f"struct<{', '.join(f'{name}: boolean' for name in CLIMATE)}>",
+    "basis": "bigint",
+}
 
 
-def _with_bucket(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", F.expr(_BUCKET))
+def read_corrected_reports(spark: SparkSession, output: str) -> DataFrame:
+    """The current raw reports in the table that `upsert_corrections` keeps."""
+    return versions.current_reports(_report_table(spark, output).read())
 
 
 def upsert_corrections(
     spark: SparkSession, reports: str, corrections: str, output: str
 ) -> JobResult:
-    """Merge a batch of corrections into the report table at `output`, which starts as `reports`."""
-    layout = schemas.ddl({**schemas.CORRECTIONS, "bucket": "int"})
-    store = StoredTable(spark, output, layout, partition_by="bucket")
-    batch = _with_bucket(read_table(spark, corrections, schemas.CORRECTIONS))
-    if store.exists():
-        store.merge(batch, apply_corrections)
-    else:
-        originals = _with_bucket(as_versions(load_reports(spark, reports)))
-        store.replace(apply_corrections(originals, batch))
-    current = current_reports(store.read())
+    """Merge a batch of corrections into the report table at `output`, which starts as `reports`.
+
+    The winning corrections are stored apart from the other reports, which are not rewritten.
+    """
+    batch = read_table(spark, corrections, schemas.CORRECTIONS)
+    current = _merge(batch, reports, output)
     return finish("correct", current, corrections=batch.count(), stored_reports=current.count())
 
 
@@ -55,25 +54,55 @@ def refresh_clean_reports(
 ) -> JobResult:
     """Apply corrections, update the clean table in `<output>/clean` and return its changed rows.
 
-    A single correction can move a median that fills gaps everywhere, so the table is rebuilt and
-    compared. The changes are added to the log in `<output>/changes` before the table is replaced:
-    after a stop they may be logged twice, but never lost.
+    Only the series that a corrected report leaves or enters are cleaned again, or all if the census
+    or the filter has changed. The other rows are copied unsorted, and get the new climate medians
+    where those fill a gap. The changes are added to the log in `<output>/changes` before the table
+    is replaced. After a stop, run the same batch again: changes may be logged twice, but none lost.
     """
     census_table = read_census(spark, census)
-    table = StoredTable(spark, f"{output}/clean", schemas.ddl(schemas.CLEAN_REPORTS))
+    batch = read_table(spark, corrections, schemas.CORRECTIONS)
+    table = StoredTable(spark, f"{output}/clean", schemas.ddl(_STORED_CLEAN))
+    census_digest = F.sum(F.xxhash64(*census_table.columns).cast("decimal(38, 0)"))
+    basis = census_table.agg(F.xxhash64(census_digest, F.lit(state_filter))).first()[0]
+
+    def typed(raw: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+        rows = type_reports(filter_state(raw, state_filter))
+        return rows, column_medians(rows, CLIMATE)
+
+    def cleaned(rows: DataFrame, medians: dict[str, float]) -> DataFrame:
+        return versions.clean_series(rows, census_table, medians).withColumn("basis", F.lit(basis))
 
-    def before() -> DataFrame:
-        if table.exists():
-            return table.read()
-        return clean(load_reports(spark, reports), census_table, state_filter)
+    def stored() -> DataFrame:
+        if not table.exists():
+            table.replace(cleaned(*typed(load_reports(spark, reports))))
+        return table.read()
 
-    def after() -> DataFrame:
-        corrected = upsert_corrections(spark, reports, corrections, f"{output}/reports").table
-        return clean(corrected, census_table, state_filter)
+    old, (new, medians) = concurrently(
+        spark, stored, lambda: typed(_merge(batch, reports, f"{output}/reports"))
+    )
+    untouched = old.limit(0)
+    if old.select("basis").head(1) == [(basis,)]:
+        touched = stash(versions.touched_series(batch, old, new))
+        untouched = lookup(old, touched, schemas.SERIES, "left_anti")
+        old = lookup(old, touched, schemas.SERIES, "left_semi")
+        new = stash(lookup(new, touched, schemas.SERIES, "left_semi"))
+    new = stash(cleaned(new, medians))
 
-    old, new = concurrently(spark, before, after)
     entry = len(files.children(spark, f"{output}/changes")) + 1
-    with table.replacing(new) as stored:
-        changes = write_parquet(changed_rows(old, stored), f"{output}/changes/refresh={entry}")
+    changes = write_parquet(versions.changed_rows(old, new), f"{output}/changes/refresh={entry}")
+    table.replace(versions.refill_climate(untouched, medians).unionByName(new))
     by_kind = dict(sorted(changes.groupBy("change").count().collect()))
-    return finish("refresh", changes, changed_rows=by_kind)
+    return finish("refresh", changes, cleaned_rows=new.count(), changed_rows=by_kind)
+
+
+def _report_table(spark: SparkSession, output: str) -> PatchedTable:
+    return PatchedTable(spark, output, schemas.ddl(schemas.CORRECTIONS), ["record_id"])
+
+
+def _merge(batch: DataFrame, reports: str, output: str) -> DataFrame:
+    spark = batch.sparkSession
+    table = _report_table(spark, output)
+    if not table.exists():
+        table.upsert(versions.as_versions(load_reports(spark, reports)))
+    table.upsert(versions.winning_versions(table.read(), batch))
+    return read_corrected_reports(spark, output)

@@ -18,7 +18,7 @@ from feverline.sources.tables import write_parquet
 
 def quarantine_lines(spark: SparkSession, deliveries: str, output: str) -> JobResult:
     """Write only the lines that cannot be loaded, each with its reason, for senders to fix."""
-    files.require_outside(spark, output, deliveries)
+    files.require_apart(spark, output, deliveries)
     return _quarantine(_judged_lines(spark, deliveries), output)
 
 
@@ -27,6 +27,8 @@ def ingest_files(spark: SparkSession, deliveries: str, output: str) -> JobResult
 
     Both tables are rebuilt from the deliveries, so no rerun can load a line twice.
     """
+    for table in ("reports", "quarantine"):
+        files.require_apart(spark, f"{output}/{table}", deliveries)
     judged = _judged_lines(spark, deliveries)
     quarantined, reports = concurrently(
         spark,

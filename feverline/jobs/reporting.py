@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,30 +11,21 @@ from pyspark.sql import functions as F
 from feverline import schemas
 from feverline.jobs import JobResult, finish
 from feverline.jobs.ingest import load_reports
-from feverline.operators import cleaning, correlation, profiling, risk, summaries, surges
+from feverline.operators import cleaning, correlation, risk, summaries, surges
+from feverline.operators.profiling import Profile, describe
 from feverline.sources.files import require_outside
 from feverline.sources.scratch import checkpoint
 from feverline.sources.tables import read_columnar, write_parquet, write_tables
 
 _PROFILE_TABLES = {
-    "overview": profiling.overview,
-    "columns": profiling.null_profile,
-    "numeric_summary": profiling.describe,
-    "climate_ranges": profiling.climate_ranges,
-    "disease_counts": profiling.disease_counts,
-    "yearly_totals": profiling.yearly_totals,
-    "temperature_histogram": profiling.temperature_histogram,
-    "top_states": profiling.top_states,
-}
-
-_CHART_TABLES = {
-    "monthly": summaries.monthly_totals,
-    "district": summaries.top_districts,
-    "trend": correlation.linear_trend,
-    "trend_points": correlation.trend_points,
-    "correlation": correlation.correlation_matrix,
-    "season": summaries.season_disease_totals,
-    "risk": risk.alert_bands,
+    "overview": Profile.overview,
+    "columns": Profile.null_profile,
+    "numeric_summary": lambda profile: describe(profile.raw),
+    "climate_ranges": Profile.climate_ranges,
+    "disease_counts": Profile.disease_counts,
+    "yearly_totals": Profile.yearly_totals,
+    "temperature_histogram": Profile.temperature_histogram,
+    "top_states": Profile.top_states,
 }
 
 # How each chart's table is listed as figures: SQL for the label, and for figures by their detail.
@@ -49,25 +41,48 @@ _FIGURES = {
 
 def profile_reports(spark: SparkSession, reports: str, output: str) -> JobResult:
     """Profile raw reports before any cleaning, save the profile tables and return the overview."""
-    raw = load_reports(spark, reports)
-    overview = write_tables(raw, _PROFILE_TABLES, output)["overview"]
+    profile = Profile(load_reports(spark, reports), shared=True)
+    overview = write_tables(spark, profile, _PROFILE_TABLES, output)["overview"]
     return finish("profile", overview, **overview.first().asDict())
 
 
 def publish_charts(spark: SparkSession, curated: str, output: str) -> JobResult:
-    """Save one table per chart from the saved curated table, and return all figures as one list."""
-    needed = ["district", "disease", "year", "mon", *correlation.MATRIX_VARIABLES]
-    reports = read_columnar(spark, curated, schemas.subset(schemas.CURATED_REPORTS, needed))
-    stored = write_tables(reports, _CHART_TABLES, output)
+    """Save one table per chart from the saved curated table, and return all figures as one list.
+
+    Measures that the table lacks are left out, and so is a chart that cannot do without them.
+    """
+    needed = schemas.subset(schemas.CURATED_REPORTS, [*schemas.SERIES, "year", "mon", "cases"])
+    measures = schemas.subset(schemas.CURATED_REPORTS, correlation.MATRIX_VARIABLES)
+    reports = read_columnar(spark, curated, needed, measures)
+    stored = write_tables(spark, reports, _charts_of(set(reports.columns)), output)
     listed = [
         stored[chart].selectExpr(
             f"'{chart}' AS chart", f"{label} AS label", f"explode({figures}) AS (detail, figure)"
         )
         for chart, (label, figures) in _FIGURES.items()
+        if chart in stored
     ]
     return finish("charts", reduce(DataFrame.union, listed), tables=list(stored))
 
 
+def _charts_of(columns: set[str]) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """The charts that can be drawn from a table with these columns."""
+    charts = {
+        "monthly": summaries.monthly_totals,
+        "district": summaries.top_districts,
+        "season": summaries.season_disease_totals,
+    }
+    if columns & set(correlation.TREND_VARIABLES):
+        charts["trend"] = correlation.linear_trend
+        charts["trend_points"] = correlation.trend_points
+        charts["scatter"] = correlation.scatter_bins
+    if len(columns & set(correlation.MATRIX_VARIABLES)) > 1:
+        charts["correlation"] = correlation.correlation_matrix
+    if columns >= {factor.source for factor in risk.FACTORS}:
+        charts["risk"] = risk.alert_bands
+    return charts
+
+
 def list_surges(
     spark: SparkSession,
     reports: str,

@@ -1,7 +1,8 @@
 """Running the streams from paths.
 
 Each job watches a folder of Parquet files. With an `interval` such as "5 minutes" it runs until it
-is stopped; without one it works off the files that have arrived since its last run, and ends.
+is stopped; without one it works off the files that have arrived since its last run, and ends. A
+backlog is taken `files_per_batch` at a time.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from feverline.streaming import forecasts, reports
 from feverline.streaming.sinks import RunningStream, Sink
 from feverline.streaming.sources import read_stream
 
+FILES_PER_BATCH = 1000
+
 
 def enrich_reports(
     spark: SparkSession,
@@ -24,32 +27,49 @@ def enrich_reports(
     output: str,
     census: str | None = None,
     interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> JobResult:
     """Append each arriving report to a table, typed and with census figures, rate and season."""
-    arriving, sink = _arriving(spark, inbox), Sink(output, interval)
+    arriving, sink = _arriving(spark, inbox, files_per_batch), Sink(output, interval)
     return _wait(reports.enrich_reports(arriving, read_census(spark, census), sink))
 
 
 def monthly_totals(
-    spark: SparkSession, inbox: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> JobResult:
     """Keep the monthly cases and deaths of each district and disease current."""
-    return _wait(reports.monthly_totals(_arriving(spark, inbox), Sink(output, interval)))
+    arriving, sink = _arriving(spark, inbox, files_per_batch), Sink(output, interval)
+    return _wait(reports.monthly_totals(arriving, sink))
 
 
 def rolling_means(
-    spark: SparkSession, inbox: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> JobResult:
     """Keep the mean of the latest four reports of each district and disease current."""
-    return _wait(reports.rolling_means(_arriving(spark, inbox), Sink(output, interval)))
+    arriving, sink = _arriving(spark, inbox, files_per_batch), Sink(output, interval)
+    return _wait(reports.rolling_means(arriving, sink))
 
 
 def surge_alerts(
-    spark: SparkSession, inbox: str, history: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    history: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> JobResult:
     """Alert on each arriving report that is far above its district's history of earlier years."""
     past = read_table(spark, history, schemas.ARRIVING_REPORTS)
-    return _wait(reports.surge_alerts(_arriving(spark, inbox), past, Sink(output, interval)))
+    arriving, sink = _arriving(spark, inbox, files_per_batch), Sink(output, interval)
+    return _wait(reports.surge_alerts(arriving, past, sink))
 
 
 def risk_scores(
@@ -59,22 +79,27 @@ def risk_scores(
     census: str | None = None,
     state_filter: str = DEFAULT_STATE_FILTER,
     interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> JobResult:
     """Keep the district risk scores current."""
-    arriving, sink = _arriving(spark, inbox), Sink(output, interval)
+    arriving, sink = _arriving(spark, inbox, files_per_batch), Sink(output, interval)
     return _wait(reports.risk_scores(arriving, read_census(spark, census), sink, state_filter))
 
 
 def monitor_forecasts(
-    spark: SparkSession, inbox: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> JobResult:
     """Keep each forecaster's monthly hits, misses and false alarms current."""
-    logged = read_stream(spark, inbox, schemas.FORECASTS)
+    logged = read_stream(spark, inbox, schemas.FORECASTS, files_per_batch)
     return _wait(forecasts.monitor_forecasts(logged, Sink(output, interval)))
 
 
-def _arriving(spark: SparkSession, inbox: str) -> DataFrame:
-    return read_stream(spark, inbox, schemas.ARRIVING_REPORTS)
+def _arriving(spark: SparkSession, inbox: str, files_per_batch: int) -> DataFrame:
+    return read_stream(spark, inbox, schemas.ARRIVING_REPORTS, files_per_batch)
 
 
 def _wait(stream: RunningStream) -> JobResult:

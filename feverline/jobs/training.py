@@ -1,6 +1,7 @@
 """Training, evaluating, saving and applying surge models.
 
-Each training job writes its scored rows and its evaluation tables to folders under `output`.
+Each training job writes its scored rows and its evaluation tables to folders under `output`. A
+forest is fitted to at most `max_training_rows` of the training rows; every row is split and scored.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline import schemas
-from feverline.errors import SchemaError
+from feverline.functions.dates import date_from_parts
 from feverline.jobs import JobResult, finish
-from feverline.ml import DEFAULT_SEED, evaluation, experiments
+from feverline.ml import DEFAULT_SEED, evaluation, experiments, features
 from feverline.ml.experiments import Experiment
-from feverline.ml.features import BASIC_FEATURES, EXTENDED_FEATURES, FeatureTable, prepare_features
-from feverline.ml.forest import SurgeModel
-from feverline.ml.sampling import TEST_SHARE
+from feverline.ml.features import FeatureTable, prepare_features
+from feverline.ml.forest import OVERSAMPLED_FOREST, WEIGHTED_FOREST, SurgeModel
+from feverline.ml.sampling import MAX_TRAINING_ROWS, TEST_SHARE
+from feverline.operators import correlation
 from feverline.operators.surges import class_balance, label_surges
 from feverline.primitives.concurrency import concurrently
 from feverline.primitives.ordering import number_rows
@@ -27,20 +29,33 @@ from feverline.sources.files import require_outside
 from feverline.sources.scratch import stash
 from feverline.sources.tables import read_columnar, read_table, write_parquet, write_tables
 
+_DATE_PARTS = ("year", "mon", "day")
 
-def _read_reports(spark: SparkSession, path: str, numeric: Sequence[str]) -> DataFrame:
-    """The needed columns of a saved table. One from another tool, without ids, is numbered."""
-    needed = schemas.subset(schemas.CURATED_REPORTS, [*schemas.SERIES, "date", "cases", *numeric])
-    try:
-        return read_columnar(spark, path, {"record_id": "bigint", **needed})
-    except SchemaError:
-        rows = read_table(spark, path, needed).withColumn("copy", F.monotonically_increasing_id())
-        return stash(number_rows(rows, rows.columns, name="record_id").drop("copy"))
+
+def _read_reports(spark: SparkSession, path: str, measures: Sequence[str]) -> DataFrame:
+    """The series, date and cases of a saved table, and those of the measures that it has.
+
+    A table from another tool may have only the parts of its dates, and is numbered if it has no
+    ids.
+    """
+    needed = schemas.subset(schemas.CURATED_REPORTS, [*schemas.SERIES, "cases"])
+    optional = schemas.subset(
+        schemas.CURATED_REPORTS, ["record_id", "date", *_DATE_PARTS, *measures]
+    )
+    rows = read_columnar(spark, path, needed, optional)
+    if "date" not in rows.columns:
+        schemas.require_columns(rows, _DATE_PARTS, path)
+        rows = rows.withColumn("date", date_from_parts(*_DATE_PARTS))
+    if "record_id" in rows.columns:
+        return rows
+    rows = rows.withColumn("copy", F.monotonically_increasing_id())
+    order = list(dict.fromkeys([*schemas.SERIES, "date", *rows.columns]))
+    return stash(number_rows(rows, order, name="record_id").drop("copy"))
 
 
 def export_features(spark: SparkSession, clean: str, output: str) -> JobResult:
     """Save the labelled examples of the saved clean table, for training in another tool."""
-    reports = _read_reports(spark, clean, BASIC_FEATURES)
+    reports = _read_reports(spark, clean, features.BASIC_FEATURES)
     return save_features(prepare_features(label_surges(reports)), output)
 
 
@@ -56,24 +71,56 @@ def train_standard_model(
     clean: str,
     output: str,
     test_share: float = TEST_SHARE,
+    max_training_rows: int = MAX_TRAINING_ROWS,
     seed: int = DEFAULT_SEED,
 ) -> JobResult:
     """Train the oversampled forest on the saved clean table and save it as `<output>/model`."""
-    reports = _read_reports(spark, clean, BASIC_FEATURES)
-    experiment = experiments.oversampled_forest(reports, test_share=test_share, seed=seed)
+    reports = _read_reports(spark, clean, features.STANDARD_FEATURES)
+    shape = OVERSAMPLED_FOREST._replace(max_training_rows=max_training_rows)
+    experiment = experiments.oversampled_forest(reports, shape, test_share, seed)
     return _save_and_evaluate("train", experiment, output, top_features=10)
 
 
+def train_and_chart(
+    spark: SparkSession,
+    curated: str,
+    output: str,
+    test_share: float = TEST_SHARE,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    seed: int = DEFAULT_SEED,
+) -> JobResult:
+    """Train the standard model and save the heat map, both from whichever measures a table has.
+
+    The correlations and the importances of all features are also returned as one list of figures.
+    """
+    measures = [*features.STANDARD_FEATURES, *correlation.MATRIX_VARIABLES]
+    reports = _read_reports(spark, curated, measures)
+    schemas.require_columns(reports, _DATE_PARTS, curated)
+    shape = OVERSAMPLED_FOREST._replace(max_training_rows=max_training_rows)
+    experiment, matrix = concurrently(
+        spark,
+        lambda: experiments.oversampled_forest(reports, shape, test_share, seed),
+        lambda: write_parquet(correlation.correlation_matrix(reports), f"{output}/correlation"),
+    )
+    trained = _save_and_evaluate("train and chart", experiment, output, top_features=10)
+    importances = write_parquet(experiment.importances(), f"{output}/importance")
+    listed = matrix.select(F.lit("correlation"), "row_variable", "column_variable", "correlation")
+    listed = listed.union(importances.selectExpr("'importance'", "feature", "''", "importance"))
+    return JobResult(listed.toDF("part", "label", "detail", "figure"), trained.figures)
+
+
 def train_tuned_model(
     spark: SparkSession,
     curated: str,
     output: str,
     test_share: float = TEST_SHARE,
+    max_training_rows: int = MAX_TRAINING_ROWS,
     seed: int = DEFAULT_SEED,
 ) -> JobResult:
     """Train the class-weighted forest on the saved curated table and choose its alert threshold."""
-    reports = _read_reports(spark, curated, EXTENDED_FEATURES)
-    experiment = experiments.tuned_forest(reports, test_share=test_share, seed=seed)
+    reports = _read_reports(spark, curated, features.EXTENDED_FEATURES)
+    shape = WEIGHTED_FOREST._replace(max_training_rows=max_training_rows)
+    experiment = experiments.tuned_forest(reports, shape, test_share, seed)
     curves = {"pr_curve": evaluation.pr_curve, "roc_curve": evaluation.roc_curve}
     return _save_and_evaluate("tune", experiment, output, top_features=15, **curves)
 
@@ -86,17 +133,46 @@ def train_boosted_model(
     seed: int = DEFAULT_SEED,
 ) -> JobResult:
     """Try gradient-boosted trees on the saved clean table, with the standard model's split."""
-    reports = _read_reports(spark, clean, BASIC_FEATURES)
+    reports = _read_reports(spark, clean, features.BASIC_FEATURES)
     return evaluate("boost", experiments.boosted_trees(reports, test_share, seed), output)
 
 
 def backtest_model(
-    spark: SparkSession, clean: str, output: str, test_months: int = 12, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    clean: str,
+    output: str,
+    test_months: int = 12,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    seed: int = DEFAULT_SEED,
 ) -> JobResult:
     """Train on the earlier months of the saved clean table and test on the last known ones."""
-    reports = _read_reports(spark, clean, BASIC_FEATURES)
-    experiment = experiments.backtest(reports, test_months=test_months, seed=seed)
-    return evaluate("backtest", experiment, output)
+    reports = _read_reports(spark, clean, features.BASIC_FEATURES)
+    shape = WEIGHTED_FOREST._replace(max_training_rows=max_training_rows)
+    return evaluate("backtest", experiments.backtest(reports, shape, test_months, seed), output)
+
+
+def warn_weeks_ahead(
+    spark: SparkSession,
+    clean: str,
+    readings: str,
+    output: str,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    seed: int = DEFAULT_SEED,
+) -> JobResult:
+    """Forecast surges two to four weeks ahead for the newest reports, into `<output>/forecast`.
+
+    The model learns from the older reports and the weather feed. All scored reports are returned.
+    """
+    reports = _read_reports(spark, clean, features.EXTENDED_FEATURES)
+    weather = read_table(spark, readings, schemas.CLIMATE_READINGS)
+    shape = WEIGHTED_FOREST._replace(max_training_rows=max_training_rows)
+    experiment = experiments.early_warning(reports, weather, shape, seed)
+    trained = _save_and_evaluate("warn", experiment, output, top_features=15)
+    scored = experiment.scored.select(
+        "record_id", *schemas.SERIES, "date", "split", "surge", "probability"
+    )
+    write_parquet(scored.where("split = 'forecast'").drop("split", "surge"), f"{output}/forecast")
+    return JobResult(scored, trained.figures)
 
 
 def _save_and_evaluate(
@@ -106,12 +182,12 @@ def _save_and_evaluate(
     top_features: int,
     **more_tables: Callable[[DataFrame], DataFrame],
 ) -> JobResult:
-    model = experiment.model
+    spark = experiment.examples.sparkSession
     result, *_ = concurrently(
-        experiment.scored.sparkSession,
+        spark,
         lambda: evaluate(job, experiment, output, **more_tables),
-        lambda: model.save(f"{output}/model"),
-        lambda: write_parquet(model.top_features(top_features), f"{output}/top_features"),
+        lambda: experiment.model.save(spark, f"{output}/model"),
+        lambda: write_parquet(experiment.top_features(top_features), f"{output}/top_features"),
     )
     return result
 
@@ -130,8 +206,9 @@ def evaluate(
         "roc_auc": evaluation.roc_auc,
         **more_tables,
     }
-    stored = write_tables(Experiment(scored).held_out, tables, output)
-    in_scopes = scored.withColumn("split", F.explode(F.array(F.lit("all"), "split")))
+    stored = write_tables(scored.sparkSession, Experiment(scored).held_out, tables, output)
+    known = scored.dropna(subset=["surge"])
+    in_scopes = known.withColumn("split", F.explode(F.array(F.lit("all"), "split")))
     balance = write_parquet(class_balance(in_scopes, by=["split"]), f"{output}/class_balance")
     confusion = stored["confusion_matrix"].first().asDict()
     return finish(
@@ -155,6 +232,7 @@ def forecast_surges(
     if threshold is not None:
         saved = replace(saved, threshold=threshold)
     reports = _read_reports(spark, clean, saved.encoder.numeric)
+    schemas.require_columns(reports, saved.encoder.numeric, clean)
     forecasts = experiments.forecast_next_month(reports, saved)
     stored = write_parquet(forecasts, output)
     figures = stored.selectExpr("count(*) AS series", "count_if(prediction = 1) AS alerts")

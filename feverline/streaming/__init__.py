@@ -3,4 +3,5 @@
 Reports can come a year late and still count, so there are no watermarks, and each result is the
 same for any order and batching of its input. A stream keeps its progress in `<output>/checkpoint`
 and its rows in `<output>/current`; started again on the same output, it resumes where it stopped.
+The rolling means are a `PatchedTable` instead, which `reports.read_rolling_means` reads.
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.functions.aggregates import total
@@ -10,10 +10,11 @@ from feverline.functions.numbers import round_half_even
 from feverline.functions.units import kelvin_to_celsius
 from feverline.operators import cleaning, risk, surges
 from feverline.operators.census import CensusLookup
+from feverline.primitives.joins import lookup
 from feverline.primitives.ordering import first_per_group
 from feverline.schemas import SERIES
-from feverline.sources.scratch import stash
-from feverline.sources.stored import StoredTable
+from feverline.sources.scratch import checkpoint, stash
+from feverline.sources.stored import PatchedTable, StoredTable
 from feverline.streaming.sinks import RunningStream, Sink
 
 ENRICHED_COLUMNS = (
@@ -35,9 +36,8 @@ ENRICHED_COLUMNS = (
 _ROLLING_TABLE = """
     district string, disease string, latest_record_id bigint, latest_date date, latest_cases double,
     window_reports int, cases_4wk_avg double,
-    recent array<struct<date: date, record_id: bigint, cases: double>>, bucket int
+    recent array<struct<date: date, record_id: bigint, cases: double>>
 """
-_ROLLING_BUCKETS = 32
 _SCORE_TABLE = "district string, reports bigint, ors double, risk_level string"
 
 
@@ -73,19 +73,23 @@ def rolling_means(reports: DataFrame, sink: Sink) -> RunningStream:
     """Keep one row per series with its latest report and the mean of its latest four.
 
     The row carries those four reports. The latest four of them and a new batch are the latest four
-    overall, also if the batch comes twice, so the stream needs no state besides its table.
+    overall, also if the batch comes twice, so the stream needs no state besides its table. A batch
+    writes the rows of its own series as patches, and leaves the others as they lie.
     """
-    table = StoredTable(reports.sparkSession, sink.output, _ROLLING_TABLE, partition_by="bucket")
-    bucket = F.pmod(F.hash(*SERIES), F.lit(_ROLLING_BUCKETS))
-    counted = (
-        cleaning.type_reports(reports)
-        .select(*SERIES, bucket.alias("bucket"), "date", "record_id", "cases")
-        .dropna()
-    )
-    query = sink.for_each_batch(
-        counted, "append", lambda batch: table.merge(_latest_reports(batch), _roll_forward)
-    )
-    return RunningStream(query, lambda: table.read().drop("recent", "bucket"))
+    spark = reports.sparkSession
+    table = PatchedTable(spark, sink.output, _ROLLING_TABLE, SERIES)
+    counted = cleaning.type_reports(reports).select(*SERIES, "date", "record_id", "cases").dropna()
+
+    def store(batch: DataFrame) -> None:
+        table.upsert(_roll_forward(table.read(), checkpoint(_latest_reports(batch))))
+
+    query = sink.for_each_batch(counted, "append", store)
+    return RunningStream(query, lambda: read_rolling_means(spark, sink.output))
+
+
+def read_rolling_means(spark: SparkSession, output: str) -> DataFrame:
+    """The current row of each series in the table that `rolling_means` keeps."""
+    return PatchedTable(spark, output, _ROLLING_TABLE, SERIES).read().drop("recent")
 
 
 def _latest_reports(reports: DataFrame) -> DataFrame:
@@ -95,12 +99,14 @@ def _latest_reports(reports: DataFrame) -> DataFrame:
 
 
 def _roll_forward(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    known = stored.select(*SERIES, "bucket", F.inline("recent"))
+    """The new rows of the series that have arrived reports."""
+    touched = lookup(stored, arrived.select(*SERIES).distinct(), SERIES, "left_semi")
+    known = touched.select(*SERIES, F.inline("recent"))
     recent = F.sort_array(F.collect_set(F.struct("date", "record_id", "cases")), asc=False)
     mean_cases = F.expr("aggregate(recent.cases, 0D, (sum, cases) -> sum + cases) / size(recent)")
     return (
         known.unionByName(arrived)
-        .groupBy(*SERIES, "bucket")
+        .groupBy(*SERIES)
         .agg(F.slice(recent, 1, cleaning.ROLLING_REPORTS).alias("recent"))
         .select(
             *SERIES,
@@ -108,7 +114,6 @@ def _roll_forward(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             F.size("recent").alias("window_reports"),
             round_half_even(mean_cases, 2).alias("cases_4wk_avg"),
             "recent",
-            "bucket",
         )
     )
 

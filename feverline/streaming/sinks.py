@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feverline.sources.stored import StoredTable
@@ -46,12 +45,12 @@ class Sink:
     def upsert_months(self, totals: DataFrame, by: Sequence[str]) -> RunningStream:
         """Store the changed rows of an aggregate per group and `month_start` over the old ones.
 
-        The table has a folder per year, and a batch rewrites only the years that it changes.
+        The table has a folder per month, and a batch rewrites only the months that it changes.
         """
-        totals, keys = totals.withColumn("year", F.year("month_start")), [*by, "month_start"]
-        table = StoredTable(totals.sparkSession, self.output, totals.schema, partition_by="year")
+        keys = [*by, "month_start"]
+        table = StoredTable(totals.sparkSession, self.output, totals.schema, "month_start")
         query = self.for_each_batch(totals, "update", lambda changed: table.upsert(changed, keys))
-        return RunningStream(query, lambda: table.read().drop("year"))
+        return RunningStream(query, table.read)
 
     def for_each_batch(
         self, rows: DataFrame, mode: str, store: Callable[[DataFrame], None]
