@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feverline.jobs import reporting
 from feverline.operators import correlation, geography, summaries, timelines, weather
-from feverline.operators.cleaning import add_calendar, curate, type_reports
+from feverline.operators.cleaning import add_calendar, type_reports
 from feverline.plans.dataset import Dataset
 from feverline.sources.scratch import scratch_path
 from feverline.sources.tables import write_csv
@@ -17,9 +17,9 @@ def district_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.district_summary(Dataset(spark, data_dir).filled())
 
 
-def top_districts_by_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_districts_by_cases(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The twenty districts with the most cases."""
-    return summaries.top_districts(Dataset(spark, data_dir).counted())
+    return summaries.top_districts(Dataset(spark, data_dir).counted(), limit)
 
 
 def disease_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +67,11 @@ def trend_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.trend_points(Dataset(spark, data_dir).filled())
 
 
+def climate_case_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports counted on a grid of cases against temperature, and against rainfall."""
+    return correlation.scatter_bins(Dataset(spark, data_dir).filled())
+
+
 def outbreak_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waves of each disease in each district, with their length, size and peak."""
     return timelines.outbreak_waves(Dataset(spark, data_dir).counted())
@@ -89,6 +94,12 @@ def fill_missing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.weekly_series(data.official(data.counted()))
 
 
+def seasonal_trend_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each official district's monthly cases as a trend, a seasonal pattern and a remainder."""
+    data = Dataset(spark, data_dir)
+    return timelines.decompose_seasons(data.official(data.counted()))
+
+
 def district_incidence_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each official district's location and yearly cases per 100,000 inhabitants."""
     data = Dataset(spark, data_dir)
@@ -110,6 +121,6 @@ def lagged_climate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure behind the six charts, from the job that publishes them from the curated CSV."""
-    data, curated = Dataset(spark, data_dir), scratch_path(spark, "curated")
-    write_csv(curate(data.raw(), data.census(), *data.names()), curated)
+    curated = scratch_path(spark, "curated")
+    write_csv(Dataset(spark, data_dir).curated(), curated)
     return reporting.publish_charts(spark, curated, scratch_path(spark, "charts")).table

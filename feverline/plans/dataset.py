@@ -11,6 +11,9 @@ from feverline.operators import cleaning
 from feverline.operators.districts import keep_official
 from feverline.sources.tables import read_parquet
 
+# The regular expression that the state of a report must contain for the queries to clean it.
+STATE_FILTER_SETTING = "spark.feverline.stateFilter"
+
 TABLES = {
     "outbreak_reports": schemas.ARRIVING_REPORTS,
     "report_lines": schemas.REPORT_LINES,
@@ -34,6 +37,11 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    @property
+    def state_filter(self) -> str:
+        """The session's state filter, or else the default."""
+        return self.spark.conf.get(STATE_FILTER_SETTING, cleaning.DEFAULT_STATE_FILTER)
+
     def path(self, table: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{table}.parquet"
@@ -58,9 +66,13 @@ class Dataset:
         """The known spellings and the allowed districts."""
         return self.read("district_spellings"), self.read("allowed_districts")
 
+    def filtered(self) -> DataFrame:
+        """The raw reports that pass the state filter."""
+        return cleaning.filter_state(self.raw(), self.state_filter)
+
     def typed(self) -> DataFrame:
-        """The reports that pass the default state filter, with clean names and types."""
-        return cleaning.type_reports(cleaning.filter_state(self.raw()))
+        """`filtered`, with clean names and types."""
+        return cleaning.type_reports(self.filtered())
 
     def counted(self) -> DataFrame:
         """`typed`, with cases and deaths filled in."""
@@ -76,7 +88,11 @@ class Dataset:
 
     def cleaned(self) -> DataFrame:
         """The whole clean table."""
-        return cleaning.clean(self.raw(), self.census())
+        return cleaning.clean(self.raw(), self.census(), self.state_filter)
+
+    def curated(self) -> DataFrame:
+        """The whole curated table."""
+        return cleaning.curate(self.raw(), self.census(), *self.names(), self.state_filter)
 
     def official(self, reports: DataFrame) -> DataFrame:
         """The rows of any stage that the curated table keeps, under their repaired names."""

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from feverline.jobs import training
 from feverline.ml import experiments, sampling
-from feverline.ml.features import BASIC_FEATURES, FeatureTable, prepare_features
+from feverline.ml.features import BASIC_FEATURES, FeatureTable, list_features, prepare_features
 from feverline.ml.forest import SurgeModel
-from feverline.operators.cleaning import curate
 from feverline.operators.surges import label_surges
 from feverline.plans.dataset import Dataset
 from feverline.schemas import SERIES
 from feverline.sources.scratch import checkpoint, scratch_path
-from feverline.sources.tables import write_parquet
+from feverline.sources.tables import write_csv, write_parquet
 
 
 def _features(spark: SparkSession, data_dir: str) -> FeatureTable:
@@ -31,7 +30,8 @@ def surge_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surge_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names of the model's features, in the order of their numbers."""
-    return _features(spark, data_dir).names
+    dated = Dataset(spark, data_dir).typed().dropna(subset=["date"])
+    return list_features(dated, BASIC_FEATURES).select("number", "feature").orderBy("number")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +68,8 @@ def surge_model_smote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surge_model_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of the class-weighted forest on curated reports, at its best threshold."""
-    data = Dataset(spark, data_dir)
     curated, output = scratch_path(spark, "curated"), scratch_path(spark, "model")
-    write_parquet(curate(data.raw(), data.census(), *data.names()), curated)
+    write_parquet(Dataset(spark, data_dir).curated(), curated)
     return training.train_tuned_model(spark, curated, output).table
 
 
@@ -88,9 +87,9 @@ def surge_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluated.table.select("record_id", "split", "surge", "probability")
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The ten features that matter most to the standard forest."""
-    return experiments.oversampled_forest(Dataset(spark, data_dir).filled()).model.top_features(10)
+    return experiments.oversampled_forest(Dataset(spark, data_dir).filled()).top_features(limit)
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +97,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = Dataset(spark, data_dir).filled()
     reports = checkpoint(reports.select("record_id", *SERIES, "date", *BASIC_FEATURES))
     trained, path = experiments.oversampled_forest(reports).model, scratch_path(spark, "model")
-    trained.save(path)
+    trained.save(spark, path)
     before = experiments.forecast_next_month(reports, trained).selectExpr(
         "record_id", "probability AS probability_before_save"
     )
@@ -107,3 +106,18 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.join(before, "record_id").select(
         *SERIES, "record_id", "forecast_month", *probabilities, "prediction"
     )
+
+
+def forecast_surges_weeks_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dated report's chance of a surge two to four weeks later, from the early-warning job."""
+    data = Dataset(spark, data_dir)
+    clean, output = scratch_path(spark, "clean"), scratch_path(spark, "model")
+    write_parquet(data.cleaned(), clean)
+    return training.warn_weeks_ahead(spark, clean, data.path("climate_readings"), output).table
+
+
+def train_and_chart_partial_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heat map and all feature importances from a curated CSV without the leaf area index."""
+    curated, output = scratch_path(spark, "curated"), scratch_path(spark, "model")
+    write_csv(Dataset(spark, data_dir).curated().drop("leaf_area_index"), curated)
+    return training.train_and_chart(spark, curated, output).table

@@ -15,8 +15,9 @@ _REPORT = ("record_id", "district", "disease", "date")
 
 def detect_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports whose cases are unusually high for their district, largest first."""
-    reports = Dataset(spark, data_dir).path("outbreak_reports")
-    return reporting.list_surges(spark, reports, scratch_path(spark, "surges")).table
+    data, output = Dataset(spark, data_dir), scratch_path(spark, "surges")
+    reports = data.path("outbreak_reports")
+    return reporting.list_surges(spark, reports, output, data.state_filter).table
 
 
 def surge_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +42,9 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rare surges are under the labels of both models, and the weights that balance them."""
     data = Dataset(spark, data_dir)
     reports = data.counted()
-    clean = surges.label_surges(reports, surges.STANDARD_RULE)
-    curated = surges.label_surges(data.official(reports), surges.SENSITIVE_RULE)
-    labels = clean.select(F.lit("clean").alias("variant"), "surge").union(
-        curated.select(F.lit("curated"), "surge")
+    clean = surges.count_labels(reports, surges.STANDARD_RULE)
+    curated = surges.count_labels(data.official(reports), surges.SENSITIVE_RULE)
+    labels = clean.withColumn("variant", F.lit("clean")).union(
+        curated.withColumn("variant", F.lit("curated"))
     )
-    return surges.class_balance(labels, by=["variant"])
+    return surges.class_balance(labels, by=["variant"], records="records")

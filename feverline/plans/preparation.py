@@ -26,16 +26,18 @@ def rejected_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table, as the cleaning job saves it."""
-    reports, lookup = Dataset(spark, data_dir).paths("outbreak_reports", "district_census")
-    return clean.clean_reports(spark, reports, scratch_path(spark, "clean"), lookup).table
+    data, output = Dataset(spark, data_dir), scratch_path(spark, "clean")
+    reports, lookup = data.paths("outbreak_reports", "district_census")
+    return clean.clean_reports(spark, reports, output, lookup, data.state_filter).table
 
 
 def curate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table: clean rows of official districts, under their repaired names."""
-    reports, *lookups = Dataset(spark, data_dir).paths(
+    data, output = Dataset(spark, data_dir), scratch_path(spark, "curated")
+    reports, *lookups = data.paths(
         "outbreak_reports", "district_census", "district_spellings", "allowed_districts"
     )
-    return clean.curate_reports(spark, reports, scratch_path(spark, "curated"), *lookups).table
+    return clean.curate_reports(spark, reports, output, *lookups, data.state_filter).table
 
 
 def curated_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +72,10 @@ def upsert_report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the clean table that the corrections insert, update or delete."""
-    *inputs, lookup = Dataset(spark, data_dir).paths(
-        "outbreak_reports", "report_corrections", "district_census"
-    )
-    output = scratch_path(spark, "refresh")
-    return corrections.refresh_clean_reports(spark, *inputs, output, lookup).table
+    data, output = Dataset(spark, data_dir), scratch_path(spark, "refresh")
+    *inputs, lookup = data.paths("outbreak_reports", "report_corrections", "district_census")
+    job = corrections.refresh_clean_reports(spark, *inputs, output, lookup, data.state_filter)
+    return job.table
 
 
 def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,12 @@ def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, districts, missing values and census misses at each stage of cleaning."""
     data = Dataset(spark, data_dir)
-    return quality.audit_cleaning(data.raw(), data.census(), *data.names())
+    return quality.audit_cleaning(data.raw(), data.census(), *data.names(), data.state_filter)
+
+
+def missing_values_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column's missing values before and after cleaning fills them."""
+    return quality.missing_before_and_after(Dataset(spark, data_dir).filtered())
 
 
 def census_density(spark: SparkSession, data_dir: str) -> DataFrame:

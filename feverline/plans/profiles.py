@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feverline.jobs import reporting
-from feverline.operators import cleaning, profiling
+from feverline.operators import profiling
 from feverline.plans.dataset import Dataset
 from feverline.sources.scratch import scratch_path
 
@@ -23,7 +23,7 @@ def preview_raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and the missing values of each report column."""
-    return profiling.null_profile(Dataset(spark, data_dir).raw())
+    return profiling.Profile(Dataset(spark, data_dir).raw()).null_profile()
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,8 @@ def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state spelling's records, districts and diseases, and whether the filter keeps it."""
-    return profiling.state_overview(Dataset(spark, data_dir).raw())
+    data = Dataset(spark, data_dir)
+    return profiling.Profile(data.raw()).state_overview(data.state_filter)
 
 
 def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,34 +49,34 @@ def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disease_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every disease, most frequent first."""
-    return profiling.disease_counts(Dataset(spark, data_dir).raw())
+    return profiling.Profile(Dataset(spark, data_dir).raw()).disease_counts()
 
 
-def top_diseases(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_diseases(spark: SparkSession, data_dir: str, limit: int = 8) -> DataFrame:
     """The eight diseases with the most records."""
-    return profiling.top_diseases(Dataset(spark, data_dir).raw())
+    return profiling.Profile(Dataset(spark, data_dir).raw()).top_diseases(limit)
 
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases of all states per year."""
-    return profiling.yearly_totals(Dataset(spark, data_dir).raw())
+    return profiling.Profile(Dataset(spark, data_dir).raw()).yearly_totals()
 
 
-def top_states_by_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_states_by_cases(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The ten states with the most cases."""
-    return profiling.top_states(Dataset(spark, data_dir).raw())
+    return profiling.Profile(Dataset(spark, data_dir).raw()).top_states(limit)
 
 
 def climate_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extremes of temperature and rainfall, which give away their units."""
-    return profiling.climate_ranges(Dataset(spark, data_dir).raw())
+    return profiling.Profile(Dataset(spark, data_dir).raw()).climate_ranges()
 
 
 def temperature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperatures of the reports in 30 equal Celsius bins."""
-    return profiling.temperature_histogram(Dataset(spark, data_dir).raw())
+    return profiling.Profile(Dataset(spark, data_dir).raw()).temperature_histogram()
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The districts and diseases that occur in the reports of the filtered states."""
-    return profiling.distinct_values(cleaning.filter_state(Dataset(spark, data_dir).raw()))
+    return profiling.distinct_values(Dataset(spark, data_dir).filtered())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feverline.jobs import clean
-from feverline.operators import risk
+from feverline.operators import geography, risk
 from feverline.plans.dataset import Dataset
 from feverline.sources.scratch import scratch_path
 
@@ -22,9 +22,9 @@ def risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.risk_factors(Dataset(spark, data_dir).enriched())
 
 
-def top_risk_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_risk_districts(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """The five districts with the highest risk score."""
-    return risk.top_risk_districts(Dataset(spark, data_dir).enriched())
+    return risk.top_risk_districts(Dataset(spark, data_dir).enriched(), limit)
 
 
 def risk_alert_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,5 +41,25 @@ def yearly_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_ranking_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked districts from the delivered CSV lines: load, clean, save and score."""
-    lines, census = Dataset(spark, data_dir).paths("report_lines", "district_census")
-    return clean.rank_districts(spark, lines, scratch_path(spark, "clean"), census).table
+    data, output = Dataset(spark, data_dir), scratch_path(spark, "clean")
+    lines, census = data.paths("report_lines", "district_census")
+    return clean.rank_districts(spark, lines, output, census, data.state_filter).table
+
+
+def risk_ranking_every_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state's districts, ranked among themselves, as saved by state."""
+    reports, census = Dataset(spark, data_dir).paths("outbreak_reports", "district_census")
+    return clean.rank_every_state(spark, reports, scratch_path(spark, "rankings"), census).table
+
+
+def high_risk_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The official districts, and the zones in which neighbours share unusually high risk."""
+    data = Dataset(spark, data_dir)
+    scores = risk.risk_scores(data.official(data.enriched()))
+    return geography.risk_zones(data.official(data.typed()), scores)
+
+
+def risk_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each year's ranking of the official districts foretold the next year's cases."""
+    data = Dataset(spark, data_dir)
+    return risk.backtest_scores(data.official(data.enriched()))

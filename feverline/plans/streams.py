@@ -35,8 +35,9 @@ def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district risk scores over all arrived reports, with nothing filled in."""
-    reports, census = Dataset(spark, data_dir).paths("outbreak_reports", "district_census")
-    return streams.risk_scores(spark, reports, scratch_path(spark, "stream"), census).table
+    data, output = Dataset(spark, data_dir), scratch_path(spark, "stream")
+    reports, census = data.paths("outbreak_reports", "district_census")
+    return streams.risk_scores(spark, reports, output, census, data.state_filter).table
 
 
 def stream_forecast_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
