@@ -149,5 +149,5 @@ def test_a_reading_serves_from_its_own_day_for_four_weeks(spark):
 
 
 def test_equal_temperatures_get_a_range_of_one_degree(spark):
-    bins = profiling.temperature_histogram(raw_frame(spark, {}, {}), bins=2).collect()
+    bins = profiling.Profile(raw_frame(spark, {}, {})).temperature_histogram(bins=2).collect()
     assert bins == [(0, 26.5, 27.0, 0), (1, 27.0, 27.5, 2)]

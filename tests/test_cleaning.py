@@ -186,6 +186,7 @@ def test_an_older_correction_in_a_later_batch_cannot_revive_a_report(spark):
     first = batch((1, 10, 5, "delete"), (2, 11, 5, "delete"), (9, 12, 5, "delete"))
     second = batch((1, 13, 4, "upsert"), (2, 14, 5, "upsert"), (4, 15, 1, "upsert"))
     for changes in (first, second, first):
-        versions = checkpoint(corrections.apply_corrections(versions, changes))
+        winners = corrections.winning_versions(versions, changes)
+        versions = checkpoint(winners.unionByName(versions.join(winners, "record_id", "anti")))
     current = corrections.current_reports(versions).select("record_id", "correction_id")
     assert sorted(current.collect()) == [(2, 14), (3, None), (4, 15)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,8 +12,12 @@ import pytest
 from feverline import cli, schemas
 from feverline.errors import SchemaError, UnsafeOutputError
 from feverline.jobs import clean, corrections, ingest, reporting, training
+from feverline.operators import cleaning
+from feverline.primitives.ordering import MAX_SLICE_ROWS_SETTING
+from feverline.sources.lookups import read_census
 from feverline.sources.stored import StoredTable
-from tests.building import csv_line, reports, write_dataset, write_table
+from feverline.sources.tables import CSV_FILE_ROWS_SETTING
+from tests.building import arrow_table, csv_line, new_session, reports, write_dataset, write_table
 from tests.comparing import assert_matches_statement, stated_rows
 
 
@@ -121,6 +126,8 @@ def test_curating_reports_its_repairs(spark, tmp_path):
         "rows_after_repair": 3,
         "districts_kept": 2,
     }
+    listed = [tuple(row.values()) for row in saved_csv(tmp_path / "out_districts")]
+    assert listed == [("Chennai", "1"), ("Kanniyakumari", "2")]
 
 
 def test_rerunning_one_state_replaces_all_of_it_and_nothing_else(spark, tmp_path):
@@ -178,12 +185,108 @@ def test_a_refresh_that_was_stopped_still_ends_as_a_full_rebuild(
         "outbreak_reports": stated_rows("upsert_report_corrections", awkward_dir),
         "district_census": pq.read_table(path("district_census")).to_pylist(),
     }
-    stored = spark.read.parquet(str(output / "clean/current"))
+    stored = spark.read.parquet(str(output / "clean/current")).select(*schemas.CLEAN_REPORTS)
     assert_matches_statement(
         stored, "clean_reports", write_dataset(tmp_path / "rebuilt", corrected)
     )
 
 
+def test_a_refresh_cleans_only_touched_series_and_follows_a_moved_median(spark, tmp_path):
+    def refresh(number: int, record_id: int, state_filter: str = "Tamil", **change) -> int:
+        rows[record_id - 1] |= change
+        stamp = {"correction_id": number, "corrected_at": datetime(2024, 1, number)}
+        correction = {**rows[record_id - 1], **stamp, "change_type": "upsert"}
+        batch = write_table(tmp_path / f"{number}.parquet", [correction], schemas.CORRECTIONS)
+        job = corrections.refresh_clean_reports(spark, source, batch, output, None, state_filter)
+        corrected = spark.createDataFrame(arrow_table(rows, schemas.RAW_REPORTS))
+        rebuilt = cleaning.clean(corrected, read_census(spark), state_filter)
+        stored = spark.read.parquet(f"{output}/clean/current").select(*rebuilt.columns)
+        assert sorted(stored.collect()) == sorted(rebuilt.collect())
+        return job.figures["cleaned_rows"]
+
+    salem = [{"district": "Salem", "preci": rain} for rain in (None, 1.0, 5.0)]
+    rows = reports({}, {"cases": None}, {"district": "Erode"}, *salem, {"state_ut": "Goa"})
+    source = write_table(tmp_path / "raw.parquet", rows, schemas.RAW_REPORTS)
+    output = str(tmp_path / "out")
+    assert refresh(1, 1, district="Erode", cases="30", preci=9.0) == 3
+    assert refresh(2, 2, preci=9.0) == 1
+    assert spark.read.parquet(f"{output}/clean/current").where("rainfall_mm = 5").count() == 2
+    assert refresh(3, 2, "Tamil|Goa") == 7
+
+
+def test_ingest_refuses_an_output_that_a_rerun_would_read(spark, tmp_path):
+    deliver(tmp_path / "a.csv", reports({}))
+    for job in (ingest.ingest_files, ingest.quarantine_lines):
+        with pytest.raises(UnsafeOutputError, match="rerun"):
+            job(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("setting", [MAX_SLICE_ROWS_SETTING, CSV_FILE_ROWS_SETTING])
+def test_slices_and_files_follow_the_rows_and_stay_in_order(spark, small_dir, tmp_path, setting):
+    session = new_session(spark)
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set(setting, "300")
+    job = clean.clean_reports(session, f"{small_dir}/outbreak_reports.parquet", str(tmp_path))
+    in_order = [str(row.record_id) for row in job.table.orderBy(*cleaning.table_order()).collect()]
+    assert len(entries(tmp_path)) >= 4
+    assert [row["record_id"] for row in saved_csv(tmp_path)] == in_order
+
+
+def test_charts_use_the_measures_that_exist_and_replace_their_tables(spark, tmp_path):
+    def publish(*lines: str) -> list:
+        header = "district,disease,year,mon,cases,rainfall_mm"
+        (tmp_path / "table.csv").write_text("\n".join([header, *lines]))
+        job = reporting.publish_charts(spark, str(tmp_path / "table.csv"), str(tmp_path / "out"))
+        return sorted(job.table.collect())
+
+    publish("Salem,Pox,2020,7,99,1")
+    assert publish("Erode,Pox,2021,1,3,1", "Erode,Pox,2021,1,7,3", "Erode,Pox,2021,4,5,NA") == [
+        ("correlation", "rainfall_mm", "cases", 1),
+        ("district", "Erode", "", 15),
+        ("monthly", "2021-01", "", 10),
+        ("monthly", "2021-04", "", 5),
+        ("season", "Summer", "Pox", 5),
+        ("season", "Winter", "Pox", 10),
+        ("trend", "rainfall_mm", "intercept", 1),
+        ("trend", "rainfall_mm", "slope", 2),
+    ]
+
+
+def test_tuning_on_a_bare_table_writes_its_curves_and_fifteen_features(spark, tmp_path):
+    lines = [f"d{i // 12},Pox,2021,{1 + i % 12},1,{i % 4 * 9}" for i in range(240)]
+    table, output = tmp_path / "table.csv", tmp_path / "out"
+    table.write_text("\n".join(["district,disease,year,mon,day,cases", *lines]))
+    assert training.train_tuned_model(spark, str(table), str(output)).figures["roc_auc"] == 1
+
+    def written(name: str) -> list[tuple]:
+        return sorted(tuple(row.values()) for row in pq.read_table(output / name).to_pylist())
+
+    assert [row[0] for row in written("top_features")] == list(range(1, 16))
+    assert written("top_features")[0][1] == "cases"
+    assert (written("pr_curve")[0][2:], written("pr_curve")[-1][2:]) == ((1, 0), (0.5, 1))
+    assert {(0, 0), (0, 1), (1, 1)} <= {row[2:] for row in written("roc_curve")}
+
+    table.write_text("district,disease,year,mon,cases\nErode,Pox,2021,1,3")
+    with pytest.raises(SchemaError, match="lacks the columns day"):
+        training.train_and_chart(spark, str(table), str(output))
+
+
+def test_each_state_is_ranked_alone_and_a_rerun_replaces_all_lists(spark, tmp_path):
+    rows = reports(
+        {"cases": "500"},
+        {"state_ut": "Goa", "district": "Panaji", "cases": "20"},
+        {"state_ut": "GOA ", "district": "Ponda"},
+    )
+    paths = write_table(tmp_path / "raw.parquet", rows, schemas.RAW_REPORTS), str(tmp_path / "out")
+    assert sorted(clean.rank_every_state(spark, *paths).table.collect()) == [
+        ("goa", "Panaji", 1, 0.4, "Medium", 1),
+        ("goa", "Ponda", 1, 0.0, None, 2),
+        ("tamil nadu", "Chennai", 1, 0.0, None, 1),
+    ]
+    best = clean.rank_every_state(spark, *paths, state_filter="goa", limit=1)
+    assert best.table.collect() == [("goa", "Panaji", 1, 0.4, "Medium", 1)]
+
+
 def test_profiling_saves_every_table(spark, path, tmp_path):
     job = reporting.profile_reports(spark, path("outbreak_reports"), str(tmp_path))
     sizes = {name: pq.read_table(tmp_path / name).num_rows for name in entries(tmp_path)}
@@ -225,6 +328,13 @@ class TestCommandLine:
         assert cli.main(["query", "--name", "top_diseases", "--data", small_dir]) == 0
         assert stated_rows("top_diseases", small_dir)[0]["disease"] in capsys.readouterr().out
 
+    def test_a_query_for_another_state_and_length(self, spark, tmp_path):
+        goa = [{"state_ut": "Goa", "district": f"d{i}", "cases": str(i)} for i in range(3)]
+        data = write_dataset(tmp_path, {"outbreak_reports": reports({}, *goa)})
+        top = cli.run_query(spark, "top_districts_by_cases", data, state_filter="goa", limit=2)
+        assert [row.district for row in top.table.collect()] == ["d2", "d1"]
+        assert cli.main(["query", "--name", "yearly_totals", "--data", data, "--limit", "2"]) == 1
+
     def test_from_a_csv_file_to_ranks_and_forecasts(self, tmp_path, capsys, caplog):
         monthly = [
             {"mon": 1 + i % 12, "year": 2000 + i // 12, "cases": str(i % 4 * 9)} for i in range(60)

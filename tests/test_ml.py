@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from dataclasses import replace
@@ -13,13 +14,12 @@ from pyspark.sql import functions as F
 
 from feverline.errors import MissingInputError, UnsafeOutputError
 from feverline.ml import boosting, evaluation, experiments, forest, sampling
-from feverline.ml.encoding import Encoder, store_vectors
+from feverline.ml.encoding import Encoder
 from feverline.ml.features import BASIC_FEATURES, prepare_features
-from feverline.ml.forest import SurgeModel
-from feverline.ml.growing import ForestShape
+from feverline.ml.forest import ForestShape, SurgeModel
 from feverline.plans import models
 from feverline.plans.dataset import Dataset
-from feverline.sources.scratch import checkpoint
+from feverline.sources.scratch import checkpoint, scratch_path
 from tests.building import column, frame
 from tests.comparing import stated_rows
 
@@ -56,7 +56,7 @@ def split(table):
 
 @pytest.fixture(scope="module")
 def model(table, split):
-    return forest.fit_weighted(split.where("split = 'train'"), Encoder.of(table), SMALL_FOREST)
+    return forest.fit_weighted(split.where("split = 'train'"), table.numeric, SMALL_FOREST)
 
 
 @pytest.fixture(scope="module")
@@ -178,84 +178,95 @@ class TestEncoding:
             *(f"district_d{i}" for i in range(6)),
             *("disease_Fever", "disease_Pox"),
         ]
-        encoder = Encoder.of(table)
-        rows = [(1, "d1", "Pox", None, 0.1 + 0.2, 7, 0), (2, "new", None, None, 0, 1e-300, 0)]
-        encoded = encoder.with_slots(frame(spark, EXAMPLE_COLUMNS, rows))
-        vectors = column(store_vectors(encoded.select("record_id", encoder.vector())), "features")
+        rows = [(1, "d1", "Pox", None, 0.1 + 0.2, 7, 0), (2, "new", None, None, None, 1e-300, 0)]
+        encoder = Encoder.of(table.features, table.numeric)
+        vectors = column(encoder.encode(frame(spark, EXAMPLE_COLUMNS, rows)), "features")
         assert vectors[0].toArray().tolist() == [0.1 + 0.2, 7, 0, 1, 0, 0, 0, 0, 0, 1]
-        assert vectors[1].toArray().tolist() == [0, 1e-300, *[0] * 8]
-
-    def test_indicators_blend(self, spark, table):
-        blend = Encoder.of(table).blended_vector(F.lit([3, 9]), F.lit([2, 9]), F.lit(0.25))
-        row = frame(spark, "rainfall_mm double, cases double", [(1, 2)])
-        vector = store_vectors(row.select(blend)).first().features
-        assert vector.toArray().tolist() == [1, 2, 0.25, 0.75, 0, 0, 0, 0, 0, 1]
-
-    def test_very_many_districts_stay_distinct_in_a_narrow_vector(self, spark):
-        table = prepare_features(planted(spark, count=3000, districts=3000))
-        encoder = Encoder.of(table)
-        patterns = {frozenset(row.slots) for row in encoder.features.collect()}
-        assert len(patterns) == table.size == 3004
-        assert max(map(max, patterns)) < encoder.width < 400
-        importances = dict(
-            forest.fit_weighted(table.rows, encoder, SMALL_FOREST).importances().collect()
-        )
-        assert len(importances) == table.size and sum(importances.values()) == pytest.approx(1)
-        assert max(importances, key=importances.get) == "cases"
+        assert vectors[1].toArray().tolist() == [-1e30, 1e-300, *[0] * 8]
+
+    @pytest.mark.parametrize(
+        ("base", "neighbour", "indicators"),
+        [
+            ((3, 9), (2, 9), [0.25, 0.75, 0, 0, 0, 0, 0, 1]),
+            ((4, 8), (7, 9), [0, 0, 0.75, 0, 0, 0.25, 0.75, 0.25]),
+            ((None, None), (5, None), [0, 0, 0, 0.25, 0, 0, 0, 0]),
+        ],
+    )
+    def test_indicators_blend(self, spark, table, base, neighbour, indicators):
+        kind = "struct<district_feature: bigint, disease_feature: bigint>"
+        ends = {"base": base, "neighbour": neighbour}
+        row = frame(spark, "rainfall_mm double, cases double, gap double", [(1, 2, 0.25)])
+        row = row.withColumns({end: F.struct(*map(F.lit, ends[end])).cast(kind) for end in ends})
+        vector = Encoder.of(table.features, table.numeric).blend(row).first().features
+        assert vector.toArray().tolist() == [1, 2, *indicators]
+
+    def test_very_many_districts_keep_a_slot_each_and_unfitted_ones_count_nothing(self, spark):
+        table = prepare_features(planted(spark, count=2200, districts=2200))
+        training = table.labelled.where("record_id >= 10")
+        model = forest.fit_weighted(training, table.numeric, SMALL_FOREST)
+        slots = [*model.encoder.numeric, *model.encoder.indicators]
+        assert len(set(slots)) == model.forest.numFeatures == table.size - 10 == 2194
+        assert dict(model.importances(table.features).collect()) == {
+            **dict(zip(slots, model.forest.featureImportances.toArray())),
+            **{f"district_d{i}": 0.0 for i in range(10)},
+        }
 
 
 class TestModels:
-    def test_a_forest_finds_the_planted_signal(self, model, split):
-        assert auc(model.score(split)) > 0.97
-        assert model.top_features(3).first().feature == "cases"
-        assert model.importances().agg(F.sum("importance")).first()[0] == pytest.approx(1)
+    def test_a_forest_finds_the_planted_signal(self, model, table, split):
+        experiment = experiments.Experiment(split, model, table)
+        assert auc(experiment.scored) > 0.97
+        assert experiment.top_features(3).first().feature == "cases"
+        assert experiment.importances().agg(F.sum("importance")).first()[0] == pytest.approx(1)
 
     def test_a_forest_does_not_depend_on_the_layout(self, model, table, split):
         shuffled = split.where("split = 'train'").orderBy(F.desc("cases")).repartition(3)
-        again = forest.fit_weighted(shuffled, Encoder.of(table), SMALL_FOREST)
+        again = forest.fit_weighted(shuffled, table.numeric, SMALL_FOREST)
         assert column(again.score(split), "probability") == column(
             model.score(split), "probability"
         )
 
-    def test_a_forest_grown_in_shares_is_one_repeatable_model(self, spark, table, split, tmp_path):
-        def fit(rows):
-            shape = SMALL_FOREST._replace(min_share_rows=100)
-            assert shape.shares(480) == 4
-            return forest.fit_weighted(rows.where("split = 'train'"), Encoder.of(table), shape)
-
-        model = fit(split)
-        assert model.forest.getNumTrees == len(model.forest.trees) == SMALL_FOREST.trees
-        assert auc(model.score(split)) > 0.97
-        fit(split.orderBy(F.desc("cases")).repartition(3)).save(str(tmp_path))
-        again = SurgeModel.load(spark, str(tmp_path))
-        assert column(again.score(split), "probability") == column(
-            model.score(split), "probability"
-        )
+    @pytest.mark.parametrize("bound", [2000, 50_000])
+    def test_every_tree_draws_from_all_rows_up_to_the_bound(self, spark, bound):
+        rows, shape = planted(spark, count=32_000), SMALL_FOREST._replace(max_training_rows=bound)
+        model, saved = forest.fit_weighted(rows, ["cases"], shape), scratch_path(spark, "model")
+        model.save(spark, saved)
+        roots = spark.read.parquet(f"{saved}/forest/data").where("nodeData.id = 0").collect()
+        expected = pytest.approx(min(bound, 32_000), rel=0.1)
+        assert [root.nodeData.rawCount for root in roots] == [expected] * SMALL_FOREST.trees
+        assert model.score(rows).count() == 32_000
+
+    def test_the_drawn_rows_keep_the_class_shares_in_any_layout(self, table):
+        drawn = sampling.draw_training_rows(table.labelled, 60)
+        surges = math.ceil(sampling.class_counts(table.labelled)[1] / 10)
+        assert sampling.class_counts(drawn) == {0: 60 - surges, 1: surges}
+        again = sampling.draw_training_rows(table.labelled.repartition(3), 60)
+        assert column(again, "record_id") == column(drawn, "record_id")
 
     def test_a_saved_model_replaces_the_last_and_scores_alike(self, spark, model, split, tmp_path):
-        replace(model, threshold=0.35).save(str(tmp_path))
+        replace(model, threshold=0.35).save(spark, str(tmp_path))
         loaded = SurgeModel.load(spark, str(tmp_path))
         assert loaded.threshold == 0.35
         assert column(loaded.score(split), "probability") == column(
             model.score(split), "probability"
         )
-        SurgeModel(model.encoder, None).save(str(tmp_path))
+        SurgeModel(model.encoder, None).save(spark, str(tmp_path))
         assert SurgeModel.load(spark, str(tmp_path)).forest is None
 
-    def test_a_model_does_not_replace_other_files(self, model, tmp_path):
+    def test_a_model_does_not_replace_other_files(self, spark, model, tmp_path):
         (tmp_path / "forest").mkdir()
         (tmp_path / "forest" / "notes.txt").touch()
         with pytest.raises(UnsafeOutputError):
-            model.save(str(tmp_path))
+            model.save(spark, str(tmp_path))
 
     def test_a_half_replaced_model_is_refused(self, spark, model, tmp_path, monkeypatch):
         def stop(_forest):
             raise InterruptedError
 
-        model.save(str(tmp_path))
+        model.save(spark, str(tmp_path))
         monkeypatch.setattr(type(model.forest), "write", stop)
         with pytest.raises(InterruptedError):
-            model.save(str(tmp_path))
+            model.save(spark, str(tmp_path))
         with pytest.raises(MissingInputError, match="not saved completely"):
             SurgeModel.load(spark, str(tmp_path))
 
@@ -264,7 +275,7 @@ class TestModels:
     )
     def test_one_class_or_none_gives_a_constant(self, table, split, kept, expected):
         rows = split.where(f"split = 'test' OR {kept}")
-        model = forest.fit_weighted(rows.where("split = 'train'"), Encoder.of(table), SMALL_FOREST)
+        model = forest.fit_weighted(rows.where("split = 'train'"), table.numeric, SMALL_FOREST)
         for scored in (model.score(rows), boosting.score_with_boosted_trees(rows, table.numeric)):
             assert set(column(scored, "probability")) == {expected}
 

@@ -10,6 +10,7 @@ import pytest
 
 from feverline.plans.catalog import QUERIES
 from feverline.primitives.concurrency import concurrently
+from feverline.schemas import SERIES
 from tests.comparing import stated_rows
 
 LOWEST_AUC = {
@@ -17,6 +18,7 @@ LOWEST_AUC = {
     "surge_model_tuned": 0.68,
     "surge_model_boosted": 0.68,
     "surge_model_backtest": 0.62,
+    "forecast_surges_weeks_ahead": 0.62,
 }
 
 
@@ -27,6 +29,7 @@ def results(spark, medium_dir) -> dict[str, pd.DataFrame]:
         return result.orderBy(*result.columns[:2]).toArrow().to_pandas()
 
     names = [*LOWEST_AUC, "stratified_split", "feature_importance", "score_with_saved_model"]
+    names.append("train_and_chart_partial_table")
     return dict(zip(names, concurrently(spark, *[partial(run, name) for name in names])))
 
 
@@ -75,3 +78,27 @@ def test_the_saved_model_forecasts_every_series_as_the_trained_one_does(results,
     assert sorted(forecasts.record_id) == sorted(latest.record_id)
     assert forecasts.probability.nunique() > 1
     assert (forecasts.probability - forecasts.probability_before_save).abs().max() <= 1e-12
+
+
+def test_the_early_warning_splits_every_labelled_report_by_its_age(results, medium_dir):
+    scored = results["forecast_surges_weeks_ahead"]
+    labels = pd.DataFrame(stated_rows("surge_labels_weeks_ahead", medium_dir))
+    shared = ["record_id", "district", "disease", "date", "surge"]
+    assert scored[shared].equals(labels.sort_values("record_id", ignore_index=True)[shared])
+    age = (pd.to_datetime(scored.date).max() - pd.to_datetime(scored.date)).dt.days
+    splits = np.select([age < 28, age < 393, age < 421], ["forecast", "test", "gap"], "train")
+    assert (scored.split == splits).all()
+
+
+def test_a_table_without_leaf_area_is_charted_and_learnt_without_it(results, medium_dir):
+    parts = dict(list(results["train_and_chart_partial_table"].groupby("part")))
+    curated = pd.DataFrame(stated_rows("curate_reports", medium_dir))
+    assert len(parts["correlation"]) == 21
+    assert "leaf_area_index" not in {*parts["correlation"].label, *parts["correlation"].detail}
+    for cell in parts["correlation"].itertuples():
+        assert cell.figure == pytest.approx(curated[cell.label].corr(curated[cell.detail]))
+    dated = curated.dropna(subset="date")
+    levels = {f"{name}_{level}" for name in SERIES for level in dated[name].dropna()}
+    numeric = ["temp", "temp_celsius", "rainfall_mm", "mon", "cases"]
+    assert sorted(parts["importance"].label) == sorted([*numeric, *levels])
+    assert parts["importance"].figure.sum() == pytest.approx(1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from feverline import schemas
 from feverline.operators import cleaning, surges, weather
 from feverline.plans.catalog import QUERIES
 from feverline.plans.dataset import Dataset
+from feverline.primitives.ordering import SLICE_ROWS_SETTING
 from tests.building import SOUND_REPORT, new_session
 
 REPORTS = 90_000
@@ -51,6 +53,38 @@ def test_cleaning_shuffles_whole_rows_once_and_never_calls_python(spark, medium_
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "most"),
+    [
+        ("clean_reports", 5),
+        ("profile_raw_reports", 5),
+        ("surge_labels", 3),
+        ("surge_labels_weeks_ahead", 3),
+        ("class_balance", 3),
+        ("detect_surges", 3),
+        ("disease_breakdown", 2),
+        ("cleaning_audit", 1),
+        ("missing_values_before_after", 1),
+        ("surge_feature_names", 1),
+    ],
+)
+def test_the_reports_are_scanned_only_a_few_times(spark, small_dir, name, most):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    reports = Dataset(spark, small_dir).raw().count()
+    session = new_session(spark)
+    session.conf.set(SLICE_ROWS_SETTING, "200")
+    context.setJobGroup(group, name)
+    QUERIES[name](session, small_dir).write.format("noop").mode("overwrite").save()
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker, scheduler = context.statusTracker(), context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    rows_read = [scheduler.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+    assert 1 <= sum(rows // reports for rows in rows_read if rows % reports == 0) <= most
+
+
 @pytest.fixture(scope="module")
 def flooded(spark, small_dir) -> tuple[Dataset, DataFrame]:
     """Reports of which half are copies of one, in a session where no table is small."""

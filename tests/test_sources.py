@@ -12,9 +12,9 @@ import pytest
 
 from feverline import schemas
 from feverline.errors import MissingInputError, SchemaError, SettingError, UnsafeOutputError
-from feverline.sources import lookups, scratch, tables
+from feverline.sources import files, lookups, scratch, tables
 from feverline.sources.deliveries import read_lines
-from feverline.sources.stored import StoredTable
+from feverline.sources.stored import PatchedTable, StoredTable
 from tests.building import column, frame
 
 NOTES = {"record_id": "bigint", "note": "string", "size": "double", "day": "date"}
@@ -40,6 +40,12 @@ def test_csv_null_tokens_on_request(spark, notes, tmp_path):
     assert column(read, "note") == [None, None, None, *TEXTS[3:]]
 
 
+def test_null_tokens_are_always_null_among_numbers_and_dates(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("record_id,note,size,day,mon\n1,NA,NA,None,3.0\n")
+    read = tables.read_table(spark, str(tmp_path), NOTES, optional={"mon": "int", "year": "int"})
+    assert read.collect() == [(1, "NA", None, None, 3)]
+
+
 def test_other_tools_can_read_the_csv(notes, tmp_path):
     tables.write_csv(notes.coalesce(1), str(tmp_path))
     with next(tmp_path.glob("part-*")).open(newline="", encoding="utf-8") as file:
@@ -97,13 +103,14 @@ def test_built_in_lookups_fit_together(spark):
     assert set(repairs.values()) | {repairs.get(name, name) for name in census} <= allowed
 
 
-def test_scratch_paths_lie_in_the_configured_folder_which_a_cluster_must_have():
+def test_scratch_paths_lie_in_the_configured_folder_which_a_cluster_must_have(spark):
     def cluster_session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
     configured = cluster_session({scratch.CHECKPOINT_SETTING: "hdfs://shared/"})
-    assert scratch.scratch_path(configured, "x").startswith("hdfs://shared/feverline-x-")
+    assert scratch.shared_folder(configured) == "hdfs://shared/"
+    assert scratch.scratch_path(spark, "x").startswith(f"{scratch.shared_folder(spark)}/feverline-")
     with pytest.raises(SettingError, match="spark.checkpoint.dir"):
         scratch.scratch_path(cluster_session({}), "x")
 
@@ -148,11 +155,30 @@ class TestStoredTable:
         (tmp_path / "staged" / "stopped" / "part-0.parquet").write_text("cut short")
         assert self.values(table) == [("a", 1), ("b", 1), ("c", 1)]
 
-    def test_a_stop_before_an_update_takes_effect_leaves_the_table_as_it_was(self, table, tmp_path):
+    def test_a_stop_before_an_update_takes_effect_leaves_the_table_as_it_was(
+        self, table, tmp_path, monkeypatch
+    ):
+        def stop(_spark, _marker):
+            raise InterruptedError
+
         new = StoredTable(table.spark, str(tmp_path / "new"), self.COLUMNS, partition_by="part")
         for stored, kept in ((table, self.values(table)), (new, [])):
             rows = frame(table.spark, self.COLUMNS, [(1, "lost", 9)])
-            with pytest.raises(InterruptedError), stored.replacing(rows):
-                raise InterruptedError
+            with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+                patch.setattr(files, "touch", stop)
+                stored.replace(rows)
             self.upsert(stored, (3, "d", 2))
             assert self.values(stored) == [*kept, ("d", 2)]
+
+
+def test_patches_stay_apart_until_they_are_worth_a_rewrite(spark, tmp_path):
+    def upsert(keys, value: int) -> tuple[list[int], set[Path], int]:
+        table.upsert(frame(spark, "key int, value int", [(key, value) for key in keys]))
+        patches = StoredTable(spark, str(tmp_path / "patches"), "key int").read().count()
+        return column(table.read(), "value", "key"), set(tmp_path.glob("base/current/*")), patches
+
+    table = PatchedTable(spark, str(tmp_path), "key int, value int", ["key"])
+    _, base, _ = upsert(range(20), 1)
+    assert upsert([0, 20], 2) == ([2, *[1] * 19, 2], base, 2)
+    values, rewritten, patches = upsert([0, 1], 3)
+    assert (values, patches) == ([3, 3, *[1] * 18, 2], 0) and rewritten != base

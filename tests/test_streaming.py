@@ -78,6 +78,29 @@ def test_a_running_stream_takes_in_a_report_that_is_years_late(spark, tmp_path):
     assert building.column(stream.read(), "total_cases", "month_start") == [15, 10]
 
 
+@pytest.mark.parametrize("job", [streams.monthly_totals, streams.rolling_means])
+def test_a_small_batch_writes_a_small_part_of_the_table(spark, tmp_path, job):
+    def deliver_and_run(first_id: int, *changes) -> tuple[int, set[Path]]:
+        rows = building.reports(*changes, first_id=first_id)
+        building.write_table(tmp_path / f"inbox/{first_id}.parquet", rows, schemas.ARRIVING_REPORTS)
+        table = job(spark, str(tmp_path / "inbox"), str(tmp_path / "out")).table
+        return table.count(), set((tmp_path / "out").rglob("part-*.parquet"))
+
+    _, before = deliver_and_run(1, *[{"district": f"d{i}", "mon": 1 + i % 12} for i in range(240)])
+    stored_rows, after = deliver_and_run(1000, {"district": "d0"}, {"district": "new"})
+    assert stored_rows == 241 and len(before & after) > 0.9 * len(before)
+    assert sum(pq.read_metadata(file).num_rows for file in after - before) <= 21
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path):
+    for number in range(3):
+        rows = building.reports({}, first_id=number)
+        building.write_table(tmp_path / f"inbox/{number}.parquet", rows, schemas.ARRIVING_REPORTS)
+    paths = str(tmp_path / "inbox"), str(tmp_path / "out")
+    table, figures = streams.monthly_totals(spark, *paths, files_per_batch=2)
+    assert (figures["last_batch"], table.first().reports) == (1, 3)
+
+
 def test_a_missing_inbox_is_a_clear_error(spark, tmp_path):
     with pytest.raises(MissingInputError):
         streams.monthly_totals(spark, str(tmp_path / "absent"), str(tmp_path / "totals"))
