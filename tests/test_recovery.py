@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
-import pytest
-
 from feverline.plans.catalog import QUERIES
 from feverline.primitives.concurrency import concurrently
 from tests.comparing import assert_matches_statement
@@ -15,8 +14,8 @@ from tests.comparing import assert_matches_statement
 LOSSES = 40
 
 
-@pytest.fixture
-def losses(spark) -> Iterator[None]:
+@contextmanager
+def losing_shuffle_output(spark) -> Iterator[None]:
     """Make Spark forget all shuffle output twice a second, so that it has to run stages again."""
     environment, finished = spark._jsc.sc().env(), threading.Event()
 
@@ -28,14 +27,17 @@ def losses(spark) -> Iterator[None]:
 
     thread = threading.Thread(target=lose_shuffle_output)
     thread.start()
-    yield
-    finished.set()
-    thread.join()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()
 
 
-def test_queries_survive_lost_shuffle_output(crowded, awkward_dir, losses):
+def test_queries_survive_lost_shuffle_output(crowded, awkward_dir):
     def compare(name: str) -> None:
         assert_matches_statement(QUERIES[name](crowded, awkward_dir), name, awkward_dir)
 
     names = ["risk_ranking_from_files", "upsert_report_corrections", "roc_curve", "surge_features"]
-    concurrently(crowded, *[partial(compare, name) for name in names])
+    with losing_shuffle_output(crowded):
+        concurrently(crowded, *[partial(compare, name) for name in names])
