@@ -16,14 +16,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feverline.errors import MissingInputError
 from feverline.llm import maxent
 from feverline.llm.arrays import mix, offsets_of
 from feverline.llm.documents import all_texts, binary_array, raw_bytes, text_portions
 from feverline.primitives.joins import lookup
+from feverline.schemas import ddl
+from feverline.sources.files import require_outside
 from feverline.sources.scratch import stash
+from feverline.sources.tables import read_parquet, write_parquet
 
 SHARED_OUTPUTS = 256
 OWN_OUTPUTS = maxent.OUTPUTS - SHARED_OUTPUTS
@@ -31,6 +35,13 @@ _MAX_SENT_TOKEN_BYTES = 64
 _LOOKUP_BYTES = 1 << 22
 _COUNTING_BYTES = 1 << 24
 _UPDATE_BLOCKS = 64
+_COUNT_TABLE = {"token": "string", "spelling": "int", "count": "bigint"}
+_PARAMETER_TABLE = {
+    "total_tokens": "bigint",
+    "distinct_tokens": "bigint",
+    "masses": "array<double>",
+    "weights": "binary",
+}
 
 
 @dataclass(frozen=True)
@@ -80,6 +91,30 @@ class LanguageModel:
             (log_counts + F.col("log_outputs")).alias("score"),
         )
 
+    def save(self, path: str) -> None:
+        """Save the model as Parquet tables under a folder, in place of an earlier one."""
+        spark = self.counts.sparkSession
+        require_outside(spark, path, *self.counts.inputFiles()[:1])
+        values = self.total_tokens, self.distinct_tokens, self.masses, self.weights.tobytes()
+        parameters = spark.createDataFrame(pa.table([[v] for v in values], list(_PARAMETER_TABLE)))
+        # Emptied first, so that a stop cannot leave old weights that load with new counts.
+        write_parquet(parameters.limit(0), f"{path}/parameters")
+        write_parquet(self.counts, f"{path}/counts")
+        write_parquet(spark.createDataFrame(self.frequent), f"{path}/frequent")
+        write_parquet(parameters, f"{path}/parameters")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Load what `save` wrote."""
+        parameters = read_parquet(spark, f"{path}/parameters", _PARAMETER_TABLE).first()
+        if parameters is None:
+            raise MissingInputError(f"the model at {path} was not saved completely; train it again")
+        total, distinct, masses, content = parameters
+        counts = read_parquet(spark, f"{path}/counts", _COUNT_TABLE)
+        frequent = _by_frequency(read_parquet(spark, f"{path}/frequent", _COUNT_TABLE))
+        weights = np.frombuffer(content, np.float32).reshape(-1, maxent.WIDTH)
+        return cls(counts, total, distinct, frequent, np.array(masses), weights)
+
 
 def train_language_model(
     documents: DataFrame,
@@ -103,7 +138,7 @@ def train_language_model(
     texts = all_texts(documents)
     counts = stash(
         texts.select("text")
-        .mapInArrow(_count_tokens, "token string, spelling int, count bigint")
+        .mapInArrow(_count_tokens, ddl(_COUNT_TABLE))
         .groupBy("token", "spelling")
         .agg(F.sum("count").alias("count"))
     )
@@ -112,10 +147,11 @@ def train_language_model(
     census = counts.groupBy("spelling", magnitude).agg(*sizes).toArrow()
     spellings, magnitudes, distinct, totals = (column.to_numpy() for column in census.columns)
 
+    # The census says from which magnitude of count on there are few enough tokens to collect.
     at_least = np.cumsum(np.bincount(magnitudes, distinct)[::-1])
     is_frequent = magnitude >= int((at_least > frequent_tokens).sum())
-    frequent = counts.where(is_frequent & (F.octet_length("token") <= _MAX_SENT_TOKEN_BYTES))
-    frequent = frequent.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    is_short = F.octet_length("token") <= _MAX_SENT_TOKEN_BYTES
+    frequent = _by_frequency(counts.where(is_frequent & is_short))
     masses = _output_masses(np.bincount(spellings, totals + distinct, SHARED_OUTPUTS), frequent)
 
     weights = np.zeros((table_rows, maxent.WIDTH), np.float32)
@@ -127,6 +163,10 @@ def train_language_model(
     return LanguageModel(counts, int(totals.sum()), int(distinct.sum()), frequent, masses, weights)
 
 
+def _by_frequency(counts: DataFrame) -> pa.Table:
+    return counts.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+
+
 def _output_masses(by_spelling: np.ndarray, frequent: pa.Table) -> np.ndarray:
     own = frequent[:OWN_OUTPUTS]
     masses = np.concatenate([by_spelling + 1.0, np.zeros(OWN_OUTPUTS)])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,26 @@ from feverline.llm.repeats import remove_repeats
 from feverline.llm.secret_scan import PLAIN_KINDS, scan_secrets
 from feverline.llm.tokenizing import token_count
 from feverline.llm.toxicity import ToxicityModel, train_toxicity
+from feverline.sources.files import first_data_file, require_outside
 from feverline.sources.scratch import temporary_folder
+from feverline.sources.tables import write_parquet
+
+TABLES = ("documents", "labels", "benchmark")
 
 
 def read_table(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
-    """The table `documents`, `labels` or `benchmark` of a data folder."""
-    return spark.read.parquet(f"{folder}/{table}.parquet")
+    """One of the `TABLES` of a data folder, which must exist."""
+    path = f"{folder}/{table}.parquet"
+    first_data_file(spark, path)
+    return spark.read.parquet(path)
+
+
+def save_result(
+    spark: SparkSession, query: Callable[[SparkSession, str], DataFrame], folder: str, output: str
+) -> None:
+    """Run a query on a data folder, and save it as Parquet in place of an earlier result."""
+    require_outside(spark, output, *[f"{folder}/{table}.parquet" for table in TABLES])
+    write_parquet(query(spark, folder), output)
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -128,3 +144,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     )
     clustered = simhash.add_components(measured).withColumnRenamed("component_id", "cluster")
     return pack_sequences(clustered)
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        language_model_scores,
+        toxicity_scores,
+        quality_verdicts,
+        secret_findings,
+        stored_token_ids,
+        simhash_groups,
+        benchmark_contamination,
+        sentence_token_counts,
+        repeated_bytes,
+        packed_sequences,
+    )
+}

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.functions import ColumnOrName
@@ -30,6 +30,7 @@ from feverline.llm.documents import (
     text_portions,
 )
 from feverline.sources.scratch import stash
+from feverline.sources.tables import read_parquet, write_parquet
 
 GRAM_LENGTHS = (3, 4, 5)
 THRESHOLD = 0.5
@@ -39,6 +40,7 @@ _COUNTING_BYTES = 1 << 20
 _CERTAIN = 40.0
 # Chance alone lifts about one gram in 100,000 this high.
 _MIN_CHI_SQUARE = 20.0
+_MODEL_TABLE = {"grams": "array<bigint>", "weights": "array<double>", "bias": "double"}
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,17 @@ class ToxicityModel:
         """The rows that score below the threshold, unchanged. Nothing is shuffled."""
         return documents.where(self.probability() < threshold)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save the model as a Parquet table of one row, in place of an earlier one."""
+        row = pa.table({name: [value] for name, value in vars(self).items()})
+        write_parquet(spark.createDataFrame(row), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """Load what `save` wrote."""
+        grams, weights, bias = read_parquet(spark, path, _MODEL_TABLE).first()
+        return cls(np.array(grams, np.int64), np.array(weights), bias)
+
 
 def train_toxicity(
     documents: DataFrame,

@@ -9,8 +9,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from feverline.errors import UnsafeOutputError
 from feverline.llm import maxent
-from feverline.llm.language_model import train_language_model
+from feverline.llm.language_model import LanguageModel, train_language_model
 from tests.llm.building import corpus, documents, in_order, lowered, odd_rows, prose, words_of
 
 
@@ -47,6 +48,15 @@ def test_empty_tables(spark):
     assert row[:4] == (0, 3, 0, 0.0) and row.score < 0
 
 
+def test_a_saved_model_scores_alike(spark, tmp_path):
+    model = train_language_model(corpus(spark, [prose(1, 3000)]), frequent_tokens=100)
+    model.save(str(tmp_path))
+    texts, loaded = corpus(spark, [prose(2, 300)]), LanguageModel.load(spark, str(tmp_path))
+    with pytest.raises(UnsafeOutputError):
+        loaded.save(str(tmp_path))
+    assert loaded.score(texts).collect() == model.score(texts).collect()
+
+
 def test_skip_features_learn_what_the_previous_word_cannot_tell(spark):
     def echoes(seed: int, faithful: bool = True) -> str:
         rng = random.Random(seed)

@@ -9,6 +9,7 @@ from itertools import accumulate, combinations
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from feverline.llm.packing import best_fit, pack_sequences
 from tests.building import frame
@@ -74,6 +75,7 @@ def test_bins_are_valid_unmergeable_and_independent_of_the_layout(spark, crowded
 
 
 def test_nulls_conflict_with_nothing_and_an_empty_table_has_no_bins(spark):
-    packed = pack_sequences(frame(spark, COLUMNS, [(None, 5, None, None)] * 3), 15)
+    unrelated = frame(spark, COLUMNS, [(None, 5, None, None)] * 3)
+    packed = pack_sequences(unrelated.withColumn("cluster", F.lit(None)), 15)
     assert sorted(packed.select("bin_id", "offset").collect()) == [(0, 0), (0, 5), (0, 10)]
     assert pack_sequences(frame(spark, COLUMNS, [])).isEmpty()

@@ -13,34 +13,27 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from feverline.llm import queries
+from feverline.llm.__main__ import main
+from feverline.llm.queries import QUERIES
 from feverline.llm.tokenizing import read_tokenizer
 from feverline.primitives.concurrency import concurrently
 from tests.llm.test_quality import COUNTS, counts_of
 from tests.llm.test_repeats import brute_force
 from tests.llm.test_simhash import close_pairs, fingerprint_of, groups_of
+from tests.test_recovery import losing_shuffle_output
 
-NAMES = (
-    "language_model_scores",
-    "toxicity_scores",
-    "quality_verdicts",
-    "secret_findings",
-    "stored_token_ids",
-    "simhash_groups",
-    "benchmark_contamination",
-    "sentence_token_counts",
-    "repeated_bytes",
-    "packed_sequences",
-)
+
+def run_all(spark, folder: str) -> dict[str, pd.DataFrame]:
+    def run(name: str) -> pd.DataFrame:
+        table = QUERIES[name](spark, folder).toArrow().to_pandas()
+        return table.sort_values(list(table.columns[:4])).set_index("doc_id")
+
+    return dict(zip(QUERIES, concurrently(spark, *[partial(run, name) for name in QUERIES])))
 
 
 @pytest.fixture(scope="module")
 def results(spark, medium_dir) -> dict[str, pd.DataFrame]:
-    def run(name: str) -> pd.DataFrame:
-        result = getattr(queries, name)(spark, medium_dir)
-        return result.toArrow().to_pandas().set_index("doc_id").sort_index()
-
-    return dict(zip(NAMES, concurrently(spark, *[partial(run, name) for name in NAMES])))
+    return run_all(spark, medium_dir)
 
 
 @pytest.fixture(scope="module")
@@ -140,3 +133,18 @@ def test_repeats_equal_brute_force(results, texts):
         (size, size - len(kept), len(spans), sha256(kept))
         for _, size, spans, kept in brute_force(texts.items(), 100)
     ]
+
+
+def test_results_survive_lost_shuffle_output(crowded, medium_dir, results):
+    with losing_shuffle_output(crowded):
+        again = run_all(crowded, medium_dir)
+    for name, table in results.items():
+        pd.testing.assert_frame_equal(again[name], table, atol=0.01, obj=name)
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_saves_a_query(medium_dir, texts, tmp_path, capsys):
+    assert main(["secret_findings", "--data", medium_dir, "--output", str(tmp_path)]) == 0
+    assert len(pd.read_parquet(tmp_path)) == len(texts)
+    assert main(["secret_findings", "--data", str(tmp_path), "--output", f"{tmp_path}/x"]) == 1
+    assert "no input at" in capsys.readouterr().err

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feverline.llm.toxicity import train_toxicity
+from feverline.llm.toxicity import ToxicityModel, train_toxicity
 from tests.building import column, frame
 from tests.llm.building import corpus, documents, in_order, odd_rows, prose
 
@@ -34,6 +34,13 @@ def test_unseen_spellings_are_caught_by_their_characters(spark, model):
     assert column(model.score(corpus(spark, texts)), "predicted", "doc_id") == [1, 1]
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    texts = corpus(spark, map(text_of, range(8)))
+    model.save(spark, str(tmp_path))
+    loaded = ToxicityModel.load(spark, str(tmp_path))
+    assert sorted(loaded.score(texts).collect()) == sorted(model.score(texts).collect())
+
+
 def test_every_odd_row_gets_a_score_and_stays(spark, model):
     rows = documents(spark, odd_rows())
     scores = model.score(rows).collect()
