@@ -7,14 +7,17 @@ rest are redacted, and the texts are packed. A data folder holds `documents`, `l
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.llm import decontamination, secret_scan, simhash
 from feverline.llm.documents import text_or_empty
 from feverline.llm.packing import pack_sequences
-from feverline.llm.queries import read_table, toxicity_model
+from feverline.llm.queries import read_table, save_result, toxicity_model
 from feverline.llm.tokenizing import token_count
+from feverline.session import get_session
 from feverline.sources.scratch import stash
 
 
@@ -78,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stash(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="data folder of Parquet tables")
+    parser.add_argument("--output", required=True, help="folder for the table of packed pieces")
+    options = parser.parse_args()
+    save_result(get_session(), run, options.data, options.output)
