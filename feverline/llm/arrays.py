@@ -1,4 +1,4 @@
-"""NumPy building blocks for the work inside a task: runs, ranges and 64-bit hashes."""
+"""Building blocks for the work inside a task: runs, ranges and 64-bit hashes."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
@@ -42,6 +43,17 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*starts.tolist(), len(sizes)]))
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by a key, so that no group is spread over two."""
+    pending = []
+    for batch in batches:
+        batch = pa.concat_batches([*pending, batch])
+        last = runs(batch[key].to_numpy())[0][-1]
+        yield batch[:last]
+        pending = [batch[last:]]
+    yield from pending
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers, one to one, with the finaliser of SplitMix64."""
     values = values.astype(np.uint64)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions import ColumnOrName
-from feverline.llm.arrays import expand_ranges, portions, runs
+from feverline.llm.arrays import expand_ranges, portions, whole_groups
 from feverline.llm.documents import document_id, map_texts, text_or_empty
 from feverline.llm.hamming import ALL_BITS, BITS, segment_balls, split_mask
 from feverline.primitives.components import connected_components
@@ -162,20 +162,9 @@ def _split_crowded(probes: DataFrame, masks: set[int], radius: int, limit: int)
     return reduce(DataFrame.unionByName, settled, probes)
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup sorted batches so that no bucket is spread over two."""
-    pending = []
-    for batch in batches:
-        batch = pa.concat_batches([*pending, batch])
-        last = runs(batch["bucket"].to_numpy())[0][-1]
-        yield batch[:last]
-        pending = [batch[last:]]
-    yield from pending
-
-
 def _verify(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     """Fetch the entries of each probe's bucket, and link those within the radius."""
-    for batch in _whole_buckets(batches):
+    for batch in whole_groups(batches, "bucket"):
         buckets, fingerprints, is_entry = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
         entries, entry_buckets = fingerprints[is_entry], buckets[is_entry]
         first = np.searchsorted(entry_buckets, buckets)
