@@ -57,12 +57,17 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice
     return portions(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit)
 
 
-def map_texts(kernel: Callable[[pa.Array], pa.Array], kind: str, text: ColumnOrName) -> Column:
+def map_texts(
+    kernel: Callable[[pa.Array], pa.Array],
+    kind: str,
+    text: ColumnOrName,
+    limit: int = PORTION_BYTES,
+) -> Column:
     """A column of type `kind`, which `kernel` computes for portions of never-null texts."""
 
     @F.arrow_udf(kind)
     def in_portions(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[rows]) for rows in text_portions(texts)])
+        return pa.concat_arrays([kernel(texts[rows]) for rows in text_portions(texts, limit)])
 
     return in_portions(text_or_empty(text))
 

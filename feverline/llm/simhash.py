@@ -42,13 +42,13 @@ def fingerprint(text: ColumnOrName = "text", shingle_words: int = SHINGLE_WORDS)
     def majority(content: bytes) -> bytes:
         words = content.lower().split()
         shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-        hashes = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SEED))
-        bits = np.unpackbits(np.fromiter(hashes, np.uint64).view(np.uint8)).reshape(-1, BITS)
+        hashes = b"".join(map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(SEED)))
+        bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, BITS)
         return np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2).tobytes()
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         contents = texts.cast(pa.large_binary()).to_pylist()
-        return pa.array(np.frombuffer(b"".join(map(majority, contents)), np.int64))
+        return pa.array(np.frombuffer(b"".join(map(majority, contents)), ">i8").astype(np.int64))
 
     return map_texts(fingerprints, "bigint", text)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feverline.functions import ColumnOrName, as_column
 from feverline.llm.arrays import expand_ranges, offsets_of, owners_of, runs
 from feverline.llm.documents import document_id, text_or_empty, text_portions
-from feverline.llm.tokenizing import ENCODING_BYTES, Encoder, read_tokenizer
+from feverline.llm.tokenizing import ENCODING_BYTES, Encoder, share_encoder
 
 RULES = ("first", "last", "largest", "proportional")
 _SENTENCE = r"[^.!?\n]++[.!?\s]*+|[.!?\s]++"
@@ -61,13 +61,12 @@ def attribute_tokens(
     """
     if rule not in RULES:
         raise ValueError(f"the rule must be one of {', '.join(RULES)}")
-    definition = read_tokenizer(tokenizer_path)
+    encoder = share_encoder(tokenizer_path)
 
     def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
         for batch in batches:
             for rows in text_portions(batch["text"], ENCODING_BYTES):
-                yield _attribute(batch[rows], encoder, rule)
+                yield _attribute(batch[rows], encoder(), rule)
 
     typed = as_column(sections).cast("array<struct<name: string, length: bigint>>")
     rows = documents.select(document_id(), text_or_empty(text).alias("text"), typed.alias("parts"))

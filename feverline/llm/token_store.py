@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from functools import partial
 
@@ -17,7 +17,7 @@ from feverline.errors import UnsafeOutputError
 from feverline.llm.arrays import offsets_of, portions, runs
 from feverline.llm.documents import all_texts, binary_array, document_id, text_portions
 from feverline.llm.token_files import ENTRY, TokenFiles
-from feverline.llm.tokenizing import ENCODING_BYTES, Encoder, read_tokenizer
+from feverline.llm.tokenizing import ENCODING_BYTES, Encoder, share_encoder
 from feverline.sources import files
 
 _PLACES = "doc_id bigint, shard int, offset bigint, length int"
@@ -42,15 +42,15 @@ def write_token_store(
     spark = documents.sparkSession
     if files.children(spark, folder):
         raise UnsafeOutputError(f"{folder} is not empty")
-    definition = read_tokenizer(tokenizer_path)
-    id_type = "<u2" if max(Encoder(definition).largest_id, end_id) < 2**16 else "<u4"
+    encoder = share_encoder(tokenizer_path)
+    id_type = "<u2" if max(encoder().largest_id, end_id) < 2**16 else "<u4"
     texts = all_texts(documents).where("doc_id IS NOT NULL")
     rows = texts.count()
     shards = max(math.ceil(rows / shard_documents), spark.sparkContext.defaultParallelism)
     store = TokenFiles(files.folder_uri(spark, folder), id_type, rows // index_keys + 1)
 
     in_order = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
-    written = in_order.mapInArrow(partial(_write_shard, store, definition, end_id), _PLACES)
+    written = in_order.mapInArrow(partial(_write_shard, store, encoder, end_id), _PLACES)
     written.write.parquet(f"{folder}/catalog")
     catalog = _catalog(spark, folder)
     _write_index(store, catalog)
@@ -98,17 +98,19 @@ def _index_columns(store: TokenFiles) -> list[Column]:
 
 
 def _write_shard(
-    store: TokenFiles, definition: str, end_id: int, batches: Iterator[pa.RecordBatch]
+    store: TokenFiles,
+    encoder: Callable[[], Encoder],
+    end_id: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    shard, encoder = TaskContext.get().partitionId(), Encoder(definition)
-    written, last_key = 0, None
+    shard, written, last_key = TaskContext.get().partitionId(), 0, None
     with store.writing_shard(shard) as file:
         for batch in batches:
             keys = batch["doc_id"].to_numpy()
             firsts, _ = runs(keys)
             batch, last_key = batch.take(firsts[keys[firsts] != last_key]), keys[-1]
             for rows in text_portions(batch["text"], ENCODING_BYTES):
-                ids, offsets = encoder.encode(batch["text"][rows])
+                ids, offsets = encoder().encode(batch["text"][rows])
                 file.write(np.insert(ids.astype(store.id_type), offsets[1:], end_id).tobytes())
                 lengths = (np.diff(offsets) + 1).astype(np.int32)
                 offsets = written + offsets_of(lengths)

@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from feverline.errors import SettingError
 from feverline.functions import ColumnOrName
 from feverline.llm.arrays import expand_ranges, offsets_of
-from feverline.llm.documents import binary_array, raw_bytes, text_or_empty, text_portions
+from feverline.llm.documents import binary_array, map_texts, raw_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -27,27 +26,35 @@ _PIECES_PER_CALL = 1000
 
 
 def read_tokenizer(path: str | None = None) -> str:
-    """The definition in a tokenizer file, by default `DEFAULT_FILE` in `$TOKENIZER_DIR`.
-
-    Tasks get the definition itself, so the file is needed only where the job is started.
-    """
+    """The definition in a tokenizer file, by default `DEFAULT_FILE` in `$TOKENIZER_DIR`."""
     if not path and FOLDER_VARIABLE not in os.environ:
         raise SettingError(f"name a tokenizer file, or set {FOLDER_VARIABLE} to their folder")
     return Path(path or Path(os.environ[FOLDER_VARIABLE], DEFAULT_FILE)).read_text("utf-8")
 
 
+def share_encoder(path: str | None = None) -> Callable[[], Encoder]:
+    """A function that gives a task its encoder. The file is needed only where the job is started.
+
+    A worker process keeps a broadcast from task to task, and with it all that its encoder has seen.
+    """
+    shared = SparkSession.active().sparkContext.broadcast({"definition": read_tokenizer(path)})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
 def token_count(text: ColumnOrName = "text", tokenizer_path: str | None = None) -> Column:
     """The number of tokens in a whole text; 0 if it is null or empty."""
-    definition = read_tokenizer(tokenizer_path)
+    encoder = share_encoder(tokenizer_path)
 
-    @F.arrow_udf("bigint")
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(definition)
-        for texts in batches:
-            encoded = (encoder.encode(texts[rows]) for rows in text_portions(texts, ENCODING_BYTES))
-            yield pa.array(np.concatenate([np.diff(offsets) for _, offsets in encoded]))
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(np.diff(encoder().encode(texts)[1]))
 
-    return count(text_or_empty(text))
+    return map_texts(count, "bigint", text, ENCODING_BYTES)
 
 
 class Encoder:
@@ -55,11 +62,11 @@ class Encoder:
 
     A plain byte-level tokenizer never merges across certain places, such as the end of a word.
     Texts are cut there, and a piece goes to the library only the first time that it is seen, which
-    is about eight times as fast. `memory_bytes` of pieces are remembered. Other tokenizers get
+    is several times as fast. `memory_bytes` of pieces are remembered. Other tokenizers get
     whole texts.
     """
 
-    def __init__(self, definition: str, memory_bytes: int = 1 << 23) -> None:
+    def __init__(self, definition: str, memory_bytes: int = 1 << 24) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
