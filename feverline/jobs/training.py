@@ -76,8 +76,7 @@ def train_standard_model(
 ) -> JobResult:
     """Train the oversampled forest on the saved clean table and save it as `<output>/model`."""
     reports = _read_reports(spark, clean, features.STANDARD_FEATURES)
-    shape = OVERSAMPLED_FOREST._replace(max_training_rows=max_training_rows)
-    experiment = experiments.oversampled_forest(reports, shape, test_share, seed)
+    experiment = _standard_experiment(reports, test_share, max_training_rows, seed)
     return _save_and_evaluate("train", experiment, output, top_features=10)
 
 
@@ -96,10 +95,9 @@ def train_and_chart(
     measures = [*features.STANDARD_FEATURES, *correlation.MATRIX_VARIABLES]
     reports = _read_reports(spark, curated, measures)
     schemas.require_columns(reports, _DATE_PARTS, curated)
-    shape = OVERSAMPLED_FOREST._replace(max_training_rows=max_training_rows)
     experiment, matrix = concurrently(
         spark,
-        lambda: experiments.oversampled_forest(reports, shape, test_share, seed),
+        lambda: _standard_experiment(reports, test_share, max_training_rows, seed),
         lambda: write_parquet(correlation.correlation_matrix(reports), f"{output}/correlation"),
     )
     trained = _save_and_evaluate("train and chart", experiment, output, top_features=10)
@@ -109,6 +107,14 @@ def train_and_chart(
     return JobResult(listed.toDF("part", "label", "detail", "figure"), trained.figures)
 
 
+def _standard_experiment(
+    reports: DataFrame, test_share: float, max_training_rows: int, seed: int
+) -> Experiment:
+    shape = OVERSAMPLED_FOREST._replace(max_training_rows=max_training_rows)
+    numeric = features.STANDARD_FEATURES
+    return experiments.oversampled_forest(reports, shape, test_share, seed, numeric)
+
+
 def train_tuned_model(
     spark: SparkSession,
     curated: str,

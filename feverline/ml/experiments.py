@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -69,9 +70,10 @@ def oversampled_forest(
     shape: ForestShape = forest.OVERSAMPLED_FOREST,
     test_share: float = TEST_SHARE,
     seed: int = DEFAULT_SEED,
+    numeric: Sequence[str] = features.BASIC_FEATURES,
 ) -> Experiment:
     """The standard model: a forest on the basic features, with synthetic surges in training."""
-    table = prepare_features(label_surges(reports), features.STANDARD_FEATURES)
+    table = prepare_features(label_surges(reports), numeric)
     rows = _split_at_random(table, test_share, seed)
     model = forest.fit_oversampled(_training(rows), table.numeric, shape, seed)
     return Experiment(rows, model, table)

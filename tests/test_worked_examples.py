@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from feverline.ml import evaluation
-from feverline.operators import correlation, geography, risk, timelines
+from feverline.operators import correlation, geography, risk, timelines, weather
 from feverline.plans.catalog import QUERIES
 from feverline.primitives.proximity import neighbourhood_totals
+from feverline.schemas import CLIMATE_READINGS
 from tests.building import frame, reports, write_dataset
 
 FORECASTS = "probability double, outcome int"
@@ -164,6 +165,20 @@ def test_a_gap_in_a_third_column_costs_no_pair(spark):
     )
 
 
+def test_cases_follow_the_rain_of_the_month_before(spark):
+    months = (1, 1), (2, 3), (3, 2)
+    rain = [(mon, " ERODE", datetime(2021, mon, 1), None, mm, None) for mon, mm in months]
+    cases = [("Erode", "Pox", date(2021, mon + 1, 9), 10 * mm) for mon, mm in months]
+    fitted = weather.lagged_correlation(
+        frame(spark, "district string, disease string, date date, cases double", cases),
+        frame(spark, ", ".join(map(" ".join, CLIMATE_READINGS.items())), rain),
+    )
+    assert_rows(
+        fitted.where("variable = 'preci'").select("lag_months", "pairs", "correlation"),
+        *[(0, 2, -1), (1, 3, 1), (2, 2, -1), (3, 1, None)],
+    )
+
+
 def test_scatter_bins_hold_their_lower_edge_and_widen_a_constant_axis(spark):
     rows = frame(spark, "cases double, rainfall_mm double", [(7, 0), (7, 2), (7, 4), (None, 99)])
     assert_rows(
