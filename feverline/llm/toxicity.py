@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.functions import ColumnOrName
-from feverline.llm.arrays import HashSet, SpanHasher, owners_of, runs
+from feverline.llm.arrays import HashSet, SpanHasher, mix, owners_of, runs
 from feverline.llm.documents import (
     FoldedTexts,
     all_texts,
@@ -37,9 +37,10 @@ THRESHOLD = 0.5
 # A 64-bit key holds a gram's hash and, in this many low bits, the number of a text in its portion.
 _TEXT_BITS = 16
 _COUNTING_BYTES = 1 << 20
+_SKETCHES, _SKETCHED_BYTES = 4, 64
 _CERTAIN = 40.0
-# Chance alone lifts about one gram in 100,000 this high.
-_MIN_CHI_SQUARE = 20.0
+# Chance alone lifts about one gram in 200 this high.
+_MIN_CHI_SQUARE = 8.0
 _MODEL_TABLE = {"grams": "array<bigint>", "weights": "array<double>", "bias": "double"}
 
 
@@ -94,11 +95,12 @@ def train_toxicity(
     """Learn from at most `max_training_rows` labelled documents, drawn by the hash of their id.
 
     The features are up to `max_features` n-grams that say most about the label, ties by hash. The
-    `penalty` on squared weights is added to the summed loss. A document counts once however often
-    it is repeated, and not at all if its id or label is null or its labels disagree. Without toxic
+    `penalty` on squared weights is added to the summed loss. Repeated rows and near copies count
+    once. A document does not count if its id or label is null or its labels disagree. Without toxic
     examples, as from empty tables, the model finds nothing toxic; with only such, everything.
     """
-    examples = stash(_draw_examples(documents, binary_labels(labels, label), max_training_rows))
+    drawn = _draw_examples(documents, binary_labels(labels, label), max_training_rows)
+    examples = _without_near_copies(drawn)
     total, toxic = examples.agg(F.count("*"), F.count_if("label")).first()
     if toxic in (0, total):
         return _constant_model(_CERTAIN if toxic else -_CERTAIN)
@@ -123,6 +125,32 @@ def _draw_examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataF
     return labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """The examples that share no min-hash with an earlier one of their label.
+
+    Otherwise every gram of one much-copied toxic text would look like the best evidence there is.
+    """
+
+    def min_hashes(content: bytes) -> list[int]:
+        hasher = SpanHasher(np.frombuffer(content.ljust(_SKETCHED_BYTES), np.uint8))
+        hashes = hasher.sliding(_SKETCHED_BYTES)
+        return [mix(hashes + seed).view(np.int64).min() for seed in range(_SKETCHES)]
+
+    def sketch(texts: pa.Array) -> pa.Array:
+        return pa.array(map(min_hashes, texts.cast(pa.large_binary()).to_pylist()))
+
+    sketched = stash(examples.withColumn("sketch", map_texts(sketch, "array<bigint>", "text")))
+    originals = (
+        sketched.select("doc_id", "label", F.posexplode("sketch").alias("seed", "hash"))
+        .groupBy("label", "seed", "hash")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id")
+        .count()
+        .where(F.col("count") == _SKETCHES)
+    )
+    return sketched.drop("sketch").join(F.broadcast(stash(originals)), "doc_id", "semi")
+
+
 def _log_count_ratios(
     examples: DataFrame, toxic_texts: int, clean_texts: int, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -34,6 +34,14 @@ def test_unseen_spellings_are_caught_by_their_characters(spark, model):
     assert column(model.score(corpus(spark, texts)), "predicted", "doc_id") == [1, 1]
 
 
+def test_a_much_copied_toxic_text_does_not_crowd_out_the_insults(spark):
+    copies = [f"{prose(7, 900).translate(str.maketrans('aeo', 'qyj'))} {i}" for i in range(200)]
+    labels = frame(spark, LABELS, [(i, int(i % 4 == 0 or i >= 400)) for i in range(600)])
+    texts = corpus(spark, [*map(text_of, range(400)), *copies])
+    scored = train_toxicity(texts, labels, max_features=100).score(texts.where("doc_id < 400"))
+    assert column(scored, "predicted", "doc_id") == [1, 0, 0, 0] * 100
+
+
 def test_a_saved_model_scores_alike(spark, model, tmp_path):
     texts = corpus(spark, map(text_of, range(8)))
     model.save(spark, str(tmp_path))
@@ -57,7 +65,7 @@ def test_every_odd_row_gets_a_score_and_stays(spark, model):
     [([], 9, [0]), ([0, 0], 9, [0]), ([1], 9, [1]), ([0, 0, 0, 1], 9, [0.25]), ([0, 1], 1, [0, 1])],
 )
 def test_without_evidence_the_score_is_the_toxic_share_of_the_sample(spark, labels, bound, scores):
-    texts = corpus(spark, [None, "", "same", "same"])
+    texts = corpus(spark, [None, "other", "same", "same"])
     model = train_toxicity(texts, frame(spark, LABELS, enumerate(labels)), max_training_rows=bound)
     [score] = {row.score for row in model.score(texts).collect()}
     assert round(score, 9) in scores
