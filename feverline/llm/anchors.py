@@ -17,10 +17,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feverline.llm.arrays import SpanHasher, runs
+from feverline.llm.arrays import SpanHasher, mix, runs, whole_groups
 from feverline.llm.documents import raw_bytes, text_portions
 
 HOME_BYTES = 512
@@ -66,30 +66,34 @@ def shared_runs(texts: DataFrame, window: int, common: np.ndarray) -> DataFrame:
     """
     found = texts.mapInArrow(
         partial(_anchor_runs, window, common),
-        "anchor bigint, doc_id bigint, start int, windows int, places int",
+        "key bigint, doc_id bigint, start int, windows int, places int",
     )
-    is_common = F.col("places") == 0
-    # Salting twice with the same id gives the anchor back.
-    salted = F.col("anchor").bitwiseXOR(F.when(is_common, F.xxhash64("doc_id")).otherwise(0))
-    in_order = Window.partitionBy("anchor").orderBy("doc_id", "start")
-    anchor = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first_block = F.floor(F.first("start").over(anchor) / HOME_BYTES)
-    first_place = F.xxhash64(F.first("doc_id").over(anchor), first_block)
-    return (
-        found.withColumn("anchor", salted)
-        .select(
-            "doc_id",
-            "start",
-            "windows",
-            F.when(is_common, salted).otherwise(first_place).alias("home"),
-            is_common.alias("is_common"),
-            F.sum("places").over(anchor).alias("places"),
-        )
-        .where("is_common OR places > 1")
-        .drop("places")
+    by_anchor = found.repartition("key").sortWithinPartitions("key")
+    return by_anchor.mapInArrow(
+        _find_homes, "doc_id bigint, start int, windows int, home bigint, is_common boolean"
     )
 
 
+def _find_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(batches, "key"):
+        keys, doc_ids, starts, windows, places = (column.to_numpy() for column in batch.columns)
+        groups, sizes = runs(keys)
+        first = np.repeat(np.lexsort((starts, doc_ids, keys))[groups], sizes)
+        first_place = mix(doc_ids[first]).view(np.int64) + starts[first] // HOME_BYTES
+        is_common = places == 0
+        homes = np.where(is_common, _salted(keys, doc_ids, is_common), first_place)
+        is_shared = is_common | np.repeat(np.add.reduceat(places, groups) > 1, sizes)
+        yield pa.record_batch(
+            [doc_ids, starts, windows, homes, is_common],
+            ["doc_id", "start", "windows", "home", "is_common"],
+        ).filter(is_shared)
+
+
+def _salted(anchors: np.ndarray, doc_ids: np.ndarray, is_common: np.ndarray) -> np.ndarray:
+    """Give common anchors a different key in every document. Doing it again undoes it."""
+    return anchors ^ doc_ids * is_common
+
+
 def _anchor_bytes(window: int) -> int:
     return max(1, window // 3)
 
@@ -122,13 +126,14 @@ def _runs_in(
 
     # Periodic text has the same anchor again and again, which need not cost a row each time.
     first, places = runs(texts, anchors, starts // MAX_RUN_WINDOWS)
+    doc_ids, is_common = doc_ids[texts[first]], best[first] >> 63 == 1
     return pa.record_batch(
         {
-            "anchor": anchors[first].view(np.int64),
-            "doc_id": doc_ids[texts[first]],
+            "key": _salted(anchors[first].view(np.int64), doc_ids, is_common),
+            "doc_id": doc_ids,
             "start": starts[first].astype(np.int32),
             "windows": np.add.reduceat(windows, first).astype(np.int32),
-            "places": np.where(best[first] >> 63, 0, places).astype(np.int32),
+            "places": np.where(is_common, 0, places).astype(np.int32),
         }
     )
 
