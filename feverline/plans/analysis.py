@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feverline.jobs import reporting
-from feverline.operators import correlation, geography, summaries, timelines, weather
-from feverline.operators.cleaning import add_calendar, type_reports
+from feverline.operators import correlation, geography, indicators, summaries, timelines, weather
+from feverline.operators.cleaning import add_calendar, type_reports, with_state_key
 from feverline.plans.dataset import Dataset
 from feverline.sources.scratch import scratch_path
 from feverline.sources.tables import write_csv
@@ -47,6 +47,22 @@ def series_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.series_monthly_totals(Dataset(spark, data_dir).counted())
 
 
+def case_fatality_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each disease's deaths per case, year by year, with a 95% interval."""
+    return indicators.case_fatality(Dataset(spark, data_dir).counted())
+
+
+def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each state's reports take to arrive, year by year, and how many come too late."""
+    return indicators.reporting_delays(with_state_key(Dataset(spark, data_dir).raw()))
+
+
+def silent_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each official district has been silent, and whether that is unusual for it."""
+    data = Dataset(spark, data_dir)
+    return indicators.silent_districts(data.official(data.typed()))
+
+
 def climate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether cases correlate with temperature, rainfall, vegetation and population density."""
     return correlation.climate_correlation(Dataset(spark, data_dir).enriched())

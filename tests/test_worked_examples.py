@@ -9,7 +9,7 @@ from datetime import date, datetime
 import pytest
 
 from feverline.ml import evaluation
-from feverline.operators import correlation, geography, risk, timelines, weather
+from feverline.operators import correlation, geography, indicators, risk, timelines, weather
 from feverline.plans.catalog import QUERIES
 from feverline.primitives.proximity import neighbourhood_totals
 from feverline.schemas import CLIMATE_READINGS
@@ -188,6 +188,37 @@ def test_scatter_bins_hold_their_lower_edge_and_widen_a_constant_axis(spark):
     )
 
 
+def test_fatality_has_an_upper_bound_even_without_deaths(spark):
+    counts = [("Flux", 12, 0), ("Flux", 3, 9), ("Flux", 0, 0), ("Pox", 8, 2), ("Pox", 4, 4)]
+    columns = "disease string, cases double, deaths double, year int, date date"
+    rows = frame(spark, columns, [(*row, 2021, date(2021, 1, 1)) for row in counts])
+    assert_rows(
+        indicators.case_fatality(rows, z=2),
+        ("Flux", 2021, 12, 0, 0, 0, 0.25),
+        ("Pox", 2021, 12, 6, 0.5, 0.25, 0.75),
+    )
+
+
+def test_a_report_is_late_from_its_twenty_ninth_day(spark):
+    arrivals = [("goa", 2021, date(2021, 1, 1), datetime(2021, 1, day, 23)) for day in (2, 29, 30)]
+    columns = "state_key string, year int, date date, received_at timestamp_ntz"
+    rows = frame(spark, columns, arrivals)
+    assert_rows(indicators.reporting_delays(rows), ("goa", 2021, 3, 28, 28.8, 1 / 3))
+
+
+def test_the_same_silence_is_overdue_only_for_a_frequent_reporter(spark):
+    days = {"daily": (10, 11, 11), "once": (21,), "slow": (1, 11)}
+    reported = [(name, date(2021, 1, day)) for name in days for day in days[name]]
+    assert_rows(
+        indicators.silent_districts(frame(spark, "district string, date date", reported)).drop(
+            "last_date"
+        ),
+        ("daily", 1, 10, math.exp(-10), True),
+        ("once", None, 0, None, False),
+        ("slow", 10, 10, math.exp(-1), False),
+    )
+
+
 class TestEvaluation:
     ROWS = ((0.9, 1), (0.8, 1), (0.7, 1), (0.5, 0), (0.5, 1), (0.1, 0), (0.05, 1))
 
