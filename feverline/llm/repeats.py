@@ -6,7 +6,9 @@ time. An interval of the merged order whose common prefixes reach the window len
 string.
 
 Rows between the steps are runs of windows. One with `content` is a passage yet to be judged. One
-without is known to repeat something earlier.
+without is known to repeat something earlier. How a step cuts runs depends on the order of its rows,
+so they are fully sorted: a task that is run again after a loss then writes exactly what it did
+before.
 """
 
 from __future__ import annotations
@@ -54,11 +56,12 @@ def remove_repeats(
         raise ValueError(f"repeats must be 1 to {anchors.MAX_WINDOW_BYTES} bytes long")
     texts = keyed_texts(documents)
     common = anchors.common_substrings(all_texts(documents), min_bytes, sample_share)
-    shared = _per_document(anchors.shared_runs(texts, min_bytes, common))
-    judged = texts.join(shared, "doc_id").mapInArrow(partial(_cut_passages, min_bytes), _RUNS)
+    shared = anchors.shared_runs(texts.sortWithinPartitions("doc_id"), min_bytes, common)
+    to_cut = texts.join(_per_document(shared), "doc_id").sortWithinPartitions("doc_id")
+    judged = to_cut.mapInArrow(partial(_cut_passages, min_bytes), _RUNS)
     # A home that is too large is judged in parts. What they let pass meets again, window by window.
     for limit in (home_bytes, math.inf):
-        at_home = judged.repartition("home").sortWithinPartitions("home")
+        at_home = judged.repartition("home").sortWithinPartitions("home", "doc_id", "start")
         judged = at_home.mapInArrow(partial(_judge_homes, min_bytes, shard_bytes, limit), _RUNS)
     repeated = _per_document(judged.select("doc_id", "start", "windows"))
     return texts.join(repeated, "doc_id", "left").mapInArrow(partial(_remove, min_bytes), _RESULT)

@@ -115,11 +115,12 @@ def link_fingerprints(
         .select("fingerprint", "mask", F.expr("fingerprint ^ flip").alias("sought"))
         .where("sought >= fingerprint")
     )
+    # The order decides which spanning edges a task picks, and a retry must pick the same ones.
     return (
         _split_crowded(probes, set(balls), max_distance, bucket_rows)
         .select(_bucket(), "fingerprint", F.expr("sought = fingerprint").alias("is_entry"))
         .repartition("bucket")
-        .sortWithinPartitions("bucket")
+        .sortWithinPartitions("bucket", "fingerprint", "is_entry")
         .mapInArrow(lambda batches: _verify(batches, max_distance), "a bigint, b bigint")
     )
 
