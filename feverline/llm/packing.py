@@ -39,12 +39,11 @@ def pack_sequences(
     if capacity < 1 or pool_pieces < 1:
         raise ValueError("the capacity and the pieces of a pool must be positive")
     total = F.col("n_tokens").cast("bigint")
-    starts = F.explode(F.sequence(F.lit(0), total - 1, F.lit(capacity))).alias("token_start")
-    pieces = (
-        documents.where(total > 0)
-        .select(document_id(), "source", "cluster", starts, "n_tokens")
-        .withColumn("n_tokens", F.least(total - F.col("token_start"), F.lit(capacity)))
-    )
+    # A filter on the count would be pushed down, and make Spark encode every text a second time.
+    starts = F.explode(F.when(total > 0, F.sequence(F.lit(0), total - 1, F.lit(capacity))))
+    pieces = documents.select(
+        document_id(), "source", "cluster", starts.alias("token_start"), "n_tokens"
+    ).withColumn("n_tokens", F.least(total - F.col("token_start"), F.lit(capacity)))
     draw = F.xxhash64(*pieces.columns)
     # Identical rows would all sort into one task. Which of them comes first makes no difference.
     numbered = number_rows(
