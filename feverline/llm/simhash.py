@@ -81,17 +81,16 @@ def drop_near_duplicates(
 
     It is the row with the smallest id. Null ids come last, and the rows' content settles ties.
     """
-    identity = F.struct(
-        F.col("doc_id").isNull().alias("no_id"), document_id(), F.md5(text_or_empty()).alias("text")
-    ).alias("identity")
+    digest = F.md5(F.concat_ws(":", F.col("doc_id").cast("string"), F.lit(""), text_or_empty()))
+    identity = F.struct(F.isnull("doc_id").alias("no_id"), document_id(), digest.alias("digest"))
     signature = fingerprint("text", shingle_words).alias("fingerprint")
-    rows = stash(documents.select(identity, signature))
+    rows = stash(documents.select(identity.alias("identity"), signature))
     groups = _with_groups(rows, F.col("identity"), max_distance)
-    winners = groups.groupBy("group").agg(F.min("first").alias("identity"))
-    wrapped = documents.select(identity, F.struct("*").alias("row"))
+    winners = groups.groupBy("group").agg(F.min("first")["digest"].alias("digest"))
+    wrapped = documents.select(digest.alias("digest"), F.struct("*").alias("row"))
     tie_break = F.xxhash64(F.to_json(F.col("row").withField("text", F.isnull("row.text"))))
-    distinct = first_per_group(wrapped, ["identity"], [tie_break], 1, "copy")
-    return distinct.join(winners, "identity", "semi").select("row.*")
+    distinct = first_per_group(wrapped, ["digest"], [tie_break], 1, "copy")
+    return distinct.join(winners, "digest", "semi").select("row.*")
 
 
 def link_fingerprints(
