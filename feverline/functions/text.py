@@ -32,7 +32,8 @@ def name_key(name: ColumnOrName) -> Column:
 def null_if_token(text: ColumnOrName) -> Column:
     """The text, or null if it is exactly one of `NULL_TOKENS`."""
     text = as_column(text)
-    return F.when(~F.array_contains(F.lit(list(NULL_TOKENS)), text), text)
+    # Comparing with each token, in a wide table, makes a method too long for the JVM to compile.
+    return F.when(~text.rlike(rf"\A(?:{'|'.join(NULL_TOKENS)})\z"), text)
 
 
 def is_well_quoted(line: ColumnOrName) -> Column:

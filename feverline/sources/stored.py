@@ -73,10 +73,11 @@ class StoredTable:
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store the changes in place of rows with the same keys, which must fix the partition."""
+        changes = checkpoint(changes)
         if not self.exists():
             self.replace(changes)
             return
-        stored, changes = self.read(), checkpoint(changes)
+        stored = self.read()
         for column in self._partitions:
             touched = changes.agg(F.collect_set(column)).first()[0]
             stored = stored.where(F.col(column).isin(touched))
@@ -88,7 +89,10 @@ class StoredTable:
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """The rows of each partition in few tasks, and so in few files. Large ones are split."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        if not self.partition_by:
+            return rows
+        # A rebalance hint would do, but is ignored in a stateful stream.
+        return rows.repartitionByRange(self.partition_by, F.xxhash64(*rows.columns))
 
     def _publish(self, staged: str) -> None:
         (
