@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions import ColumnOrName, as_column
-from feverline.functions.numbers import bin_edges, bin_number, round_half_even
+from feverline.functions.numbers import bin_edges, round_half_even
 from feverline.operators.cleaning import CLIMATE
 from feverline.schemas import available_columns
 
@@ -148,15 +148,19 @@ def scatter_bins(
     extremes = [F.array(F.min(axis), F.max(axis)).alias(axis) for axis in ("x", "cases")]
     spans = points.groupBy("variable").agg(*extremes).collect()
 
-    numbers, bounds = [], []
+    bounds = []
     for axis in ("x", "cases"):
-        number, edges = F.lit(0), F.lit([0.0])
+        edges, number = F.lit([0.0]), F.col(f"{axis}_bin")
         for span in spans:
-            own, own_edges = F.col("variable") == span.variable, bin_edges(*span[axis], bins)
-            number = F.when(own, bin_number(axis, own_edges)).otherwise(number)
-            edges = F.when(own, F.lit(own_edges)).otherwise(edges)
-        numbers.append(number.alias(f"{axis}_bin"))
+            own_edges = F.lit(bin_edges(*span[axis], bins))
+            edges = F.when(F.col("variable") == span.variable, own_edges).otherwise(edges)
+        # A binary search among the edges. Dividing by the width would misplace values on an edge.
+        points = points.withColumn(f"{axis}_bin", F.lit(0))
+        for bit in reversed(range(bins.bit_length())):
+            trial = F.least(number + 2**bit, F.lit(bins - 1))
+            reached = F.get(edges, trial) <= F.col(axis)
+            points = points.withColumn(f"{axis}_bin", F.when(reached, trial).otherwise(number))
         for step, side in enumerate(("lower", "upper")):
-            bounds.append(F.get(edges, F.col(f"{axis}_bin") + step).alias(f"{axis}_{side}"))
-    cells = points.groupBy("variable", *numbers).agg(F.count("*").alias("records"))
+            bounds.append(F.get(edges, number + step).alias(f"{axis}_{side}"))
+    cells = points.groupBy("variable", "x_bin", "cases_bin").agg(F.count("*").alias("records"))
     return cells.select("variable", "x_bin", "cases_bin", *bounds, "records")
