@@ -39,8 +39,8 @@ _TEXT_BITS = 16
 _COUNTING_BYTES = 1 << 20
 _SKETCHES, _SKETCHED_BYTES = 4, 64
 _CERTAIN = 40.0
-# Chance alone lifts about one gram in 200 this high.
-_MIN_CHI_SQUARE = 8.0
+# Chance alone lifts the G statistic of about one gram in 1,000 this high.
+_MIN_EVIDENCE = 10.83
 _MODEL_TABLE = {"grams": "array<bigint>", "weights": "array<double>", "bias": "double"}
 
 
@@ -94,7 +94,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from at most `max_training_rows` labelled documents, drawn by the hash of their id.
 
-    The features are up to `max_features` n-grams that say most about the label, ties by hash. The
+    The features are up to `max_features` n-grams that are most surely commoner in toxic texts, ties
+    by hash. Those of clean texts are left out, so that friendly words cannot cancel an insult. The
     `penalty` on squared weights is added to the summed loss. Repeated rows and near copies count
     once. A document does not count if its id or label is null or its labels disagree. Without toxic
     examples, as from empty tables, the model finds nothing toxic; with only such, everything.
@@ -154,7 +155,7 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 def _log_count_ratios(
     examples: DataFrame, toxic_texts: int, clean_texts: int, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The `limit` grams with the highest chi-square statistic, sorted, and their ratios."""
+    """The `limit` grams that most surely mark toxic texts, sorted, and their ratios."""
     counts = stash(
         examples.mapInArrow(_count_grams, "gram bigint, toxic int, clean int")
         .groupBy("gram")
@@ -163,15 +164,22 @@ def _log_count_ratios(
     toxic, clean = F.col("toxic"), F.col("clean")
     toxic_mass, clean_mass = counts.agg(F.sum(toxic + 1), F.sum(clean + 1)).first()
     ratio = F.log((toxic + 1) / F.lit(toxic_mass)) - F.log((clean + 1) / F.lit(clean_mass))
-    share = (toxic + clean) / (toxic_texts + clean_texts)
-    variance = share * (1 - share) * (1 / toxic_texts + 1 / clean_texts)
-    chi_square = F.try_divide((toxic / toxic_texts - clean / clean_texts) ** 2, variance)
-    telling = counts.where(chi_square >= _MIN_CHI_SQUARE)
-    best = telling.orderBy(chi_square.desc(), "gram").limit(limit)
+    # Dunning's G statistic. Chi-square would overrate the many grams that only a few texts hold.
+    apart = _log_likelihood(toxic, toxic_texts) + _log_likelihood(clean, clean_texts)
+    evidence = 2 * (apart - _log_likelihood(toxic + clean, toxic_texts + clean_texts))
+    leans_toxic = toxic / toxic_texts > clean / clean_texts
+    telling = counts.where(leans_toxic & (evidence >= _MIN_EVIDENCE))
+    best = telling.orderBy(evidence.desc(), "gram").limit(limit)
     chosen = best.select("gram", ratio.alias("ratio")).toArrow().sort_by("gram")
     return chosen["gram"].to_numpy(), chosen["ratio"].to_numpy()
 
 
+def _log_likelihood(holders: Column, texts: int) -> Column:
+    """That of so many `holders` of a gram among some `texts`, at the rate that suits them best."""
+    held, lacked = (n * F.log(F.greatest(n, F.lit(1)) / texts) for n in (holders, texts - holders))
+    return held + lacked
+
+
 def _scaled_vectors(examples: DataFrame, grams: HashSet, ratios: np.ndarray) -> DataFrame:
     def vectors(texts: pa.Array) -> pa.Array:
         owners, features, values = _features(texts, grams)

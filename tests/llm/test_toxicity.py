@@ -42,6 +42,22 @@ def test_a_much_copied_toxic_text_does_not_crowd_out_the_insults(spark):
     assert column(scored, "predicted", "doc_id") == [1, 0, 0, 0] * 100
 
 
+def test_friendly_words_do_not_cancel_an_insult(spark):
+    thanks = "many cheerful thanks "
+    texts = [f"{text_of(i)} {thanks if i % 4 else ''}" for i in range(200)]
+    labels = frame(spark, LABELS, [(i, int(i % 4 == 0)) for i in range(200)])
+    model = train_toxicity(corpus(spark, texts), labels)
+    padded = corpus(spark, [f"{text_of(i)} {thanks * 8}" for i in range(400, 412)])
+    assert column(model.score(padded), "predicted", "doc_id") == [1, 0, 0, 0] * 3
+
+
+def test_a_word_that_two_toxic_texts_share_is_no_evidence(spark):
+    texts = [f"{text_of(i)} {'quay' if i in (0, 4) else ''}" for i in range(400)]
+    labels = [(i, int(i % 4 == 0)) for i in range(400) if i % 4 or i < 200]
+    model = train_toxicity(corpus(spark, texts), frame(spark, LABELS, labels))
+    assert len({row.score for row in model.score(corpus(spark, ["", "quay " * 50])).collect()}) == 1
+
+
 def test_a_saved_model_scores_alike(spark, model, tmp_path):
     texts = corpus(spark, map(text_of, range(8)))
     model.save(spark, str(tmp_path))
