@@ -8,9 +8,20 @@ import json
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE, _CONSTRUCTED = 0x02, 0x04, 0x06, 0x30, 0x20
 # The object identifiers of password-based encryption begin with PKCS #5 or PKCS #12.
 _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
+# The object identifier of PKCS #7 data, which is what a PKCS #12 key store holds.
+_STORE_CONTENT = bytes.fromhex("2a864886f70d010701")
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 _MAX_NESTING = 16
 
+# OpenPGP (RFC 9580): the type of a secret key packet, its versions and its public-key algorithms.
+_PGP_SECRET_KEY = 5
+_PGP_VERSIONS = (4, 5, 6)
+_PGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
+
+# The block sizes in bytes of the ciphers that the `DEK-Info` header of an armoured key can name.
+_BLOCK_SIZES = {"AES": 16, "ARIA": 16, "CAMELLIA": 16, "SEED": 16, "DES": 8, "IDEA": 8}
+_MIN_KEY_BYTES = 48
+
 # The sizes in bytes that a signature can have under each algorithm of a JSON Web Signature.
 _SIGNATURE_SIZES = {
     **{f"HS{bits}": (bits // 8,) for bits in (256, 384, 512)},
@@ -20,7 +31,7 @@ _SIGNATURE_SIZES = {
 
 
 def is_private_key(content: bytes) -> bool:
-    """Whether the bytes are exactly one private key in DER, in OpenSSH's format or in JSON.
+    """Whether the bytes are exactly a private key or key store in DER, OpenSSH, OpenPGP or JSON.
 
     Public keys and certificates are not, and neither is a key whose lengths do not add up.
     """
@@ -29,11 +40,17 @@ def is_private_key(content: bytes) -> bool:
             return _is_openssh_key(content[len(_OPENSSH_MAGIC) :])
         if fields := _json_object(content):
             return "kty" in fields and bool(fields.get("d") or fields.get("k"))
-        return _is_der_key(content)
+        return _is_der_key(content) or _is_pgp_key(content)
     except ValueError:
         return False
 
 
+def is_locked_key(cipher: str, vector: bytes, content: bytes) -> bool:
+    """Whether a key under a pass phrase fills blocks of its cipher, and its start vector is one."""
+    block = _BLOCK_SIZES.get(cipher.partition("-")[0])
+    return len(vector) == block and len(content) >= _MIN_KEY_BYTES and len(content) % block == 0
+
+
 def is_signed_token(header: bytes, signature: bytes) -> bool:
     """Whether the header names a signing algorithm, and the signature has a size that fits it."""
     return len(signature) in _SIGNATURE_SIZES.get(str(_json_object(header).get("alg")), ())
@@ -79,6 +96,8 @@ def _is_der_key(content: bytes) -> bool:
     if tags[:3] == (_INTEGER, _SEQUENCE, _OCTETS):
         is_wrapped = bool(_algorithm(values[1])) and len(_der_elements(values[2])) == 1
         return values[0] in (b"\0", b"\1") and is_wrapped
+    if tags[:2] == (_INTEGER, _SEQUENCE):
+        return values[0] == b"\3" and _algorithm(values[1]) == _STORE_CONTENT
     return tags == (_SEQUENCE, _OCTETS) and _algorithm(values[0]).startswith(_PASSWORD_SCHEMES)
 
 
@@ -86,6 +105,35 @@ def _algorithm(identifier: list) -> bytes:
     return identifier[0][1] if identifier and identifier[0][0] == _OBJECT_ID else b""
 
 
+def _is_pgp_key(content: bytes) -> bool:
+    """Packets that fill the bytes exactly, the first of them a secret key."""
+    packets, position = [], 0
+    while position < len(content):
+        kind, start, position = _pgp_packet(content, position)
+        packets.append((kind, content[start:position]))
+    (kind, key), *_ = packets
+    version, _, _, _, _, algorithm = key[:6]
+    is_known = version in _PGP_VERSIONS and algorithm in _PGP_ALGORITHMS
+    return kind == _PGP_SECRET_KEY and is_known and position == len(content)
+
+
+def _pgp_packet(content: bytes, position: int) -> tuple[int, int, int]:
+    """The type of the packet at a position, in either format, and the start and end of its body."""
+    header, first, second = content[position : position + 3]
+    if not header & 0x80:
+        raise ValueError("no packet begins here")
+    if not header & 0x40:
+        start = position + 1 + 2 ** (header & 3)
+        return header >> 2 & 0xF, start, start + int.from_bytes(content[position + 1 : start])
+    if first < 192:
+        start, length = position + 2, first
+    elif first < 224:
+        start, length = position + 3, (first - 192) * 256 + second + 192
+    else:
+        start, length = position + 6, int.from_bytes(content[position + 2 : position + 6])
+    return header & 0x3F, start, start + length
+
+
 def _is_openssh_key(content: bytes) -> bool:
     """Three strings on the encryption, a count of 1, the public key and the private section."""
     cipher, rest = _ssh_string(content)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feverline.llm.documents import document_id, map_texts
-from feverline.llm.key_formats import is_private_key, is_signed_token
+from feverline.llm.key_formats import is_locked_key, is_private_key, is_signed_token
 
 PLAIN_KINDS = ("assign", "access", "hex")
 KINDS = (*PLAIN_KINDS, "private_key", "signed_token", "encoded_secret")
@@ -28,8 +28,19 @@ _MIN_ASSIGNED = 6
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 _LOWER_HEX = re.compile(r"[0-9a-f]{24,}")
 
-_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]++)-----([\w+/=\s\\]++)-----END \1-----", re.A)
+# A line break may be written as an escape, as it is in JSON and in source code.
+_ARMOURED = re.compile(
+    r"-----BEGIN (?P<label>[A-Z0-9 ]++)-----"
+    r"(?P<headers>(?:(?:\s|\\[nr])++[\w-]++: [^\r\n\\]{0,200}+){0,8}+)"
+    r"(?P<body>[\w+/=\s\\]++)-----END \1-----",
+    re.A,
+)
+_CIPHER_HEADER = re.compile(r"DEK-Info: ([\w-]+),((?:[0-9A-Fa-f]{2})+)", re.A)
+_WRAPPED = re.compile(
+    r"(?<![\w+/-])((?:[\w+/-]{60,}+(?:\r?\n|(?:\\r)?\\n)[ \t]*+)++)([\w+/-]*+={0,2})", re.A
+)
 _LINE_BREAKS = re.compile(r"\s|\\[nr]?")
+_FINAL_BREAK = re.compile(r"(?<=[\w+/-])(?:\s|\\[nr])++\Z", re.A)
 _BASE64 = re.compile(r"[\w+/-]{24,}+={0,2}", re.A)
 _HEX = re.compile(r"[0-9A-Fa-f]{40,}")
 _TOKEN = re.compile(r"(?<![\w-])(?=(([\w-]{10,}+)\.[\w-]*+\.([\w-]{43,}+)))", re.A)
@@ -78,7 +89,8 @@ def find_secrets(text: str, layers: int = _MAX_LAYERS) -> list[Span]:
 
     - `assign`: a value of six or more characters that is given to a name such as `password`.
     - `access`: a cloud access key id. `hex`: 24 or more lower-case hexadecimal digits.
-    - `private_key`: armoured text, base64 or hex that decodes to a well-formed private key.
+    - `private_key`: armoured text, base64 on one line or several, or hex that decodes to a
+      well-formed private key, or to what a key's header says that a pass phrase has made of it.
     - `signed_token`: a JSON Web Token whose header and signature agree.
     - `encoded_secret`: base64 or hex, up to `layers` deep, of a text with a finding other than hex.
     """
@@ -89,8 +101,9 @@ def find_secrets(text: str, layers: int = _MAX_LAYERS) -> list[Span]:
     for match in _TOKEN.finditer(text):
         if is_signed_token(_from_base64(match[2]), _from_base64(match[3])):
             spans.add(("signed_token", *match.span(1)))
+    spans.update(("private_key", *m.span()) for m in _ARMOURED.finditer(text) if _is_locked(m))
     confirmed_end = 0
-    for (start, end), content in sorted(_decoded_candidates(text)):
+    for (start, end), content in sorted(_decoded_candidates(text), key=_outermost_first):
         if end > confirmed_end and (kind := _confirm(content, layers)):
             spans.add((kind, start, end))
             confirmed_end = end
@@ -107,7 +120,12 @@ def _for_suspects(texts: pa.Array, function: Callable, kind: pa.DataType) -> pa.
 
 def _decoded_candidates(text: str) -> Iterator[tuple[tuple[int, int], bytes]]:
     for match in _ARMOURED.finditer(text):
-        yield match.span(), _from_base64(_LINE_BREAKS.sub("", match[2]))
+        # OpenPGP puts a checksum after the data, behind an equals sign.
+        yield match.span(), _from_lines(match["body"].partition("=")[0])
+    for match in _WRAPPED.finditer(text):
+        # What follows the full lines may be the last one, or a word of the text around them.
+        for lines in {_FINAL_BREAK.sub("", match[group]) for group in (0, 1)}:
+            yield (match.start(), match.start() + len(lines)), _from_lines(lines)
     for match in _BASE64.finditer(text):
         yield match.span(), _from_base64(match[0])
     for match in _HEX.finditer(text):
@@ -115,6 +133,22 @@ def _decoded_candidates(text: str) -> Iterator[tuple[tuple[int, int], bytes]]:
             yield match.span(), bytes.fromhex(match[0])
 
 
+def _outermost_first(candidate: tuple[tuple[int, int], bytes]) -> tuple[int, int]:
+    (start, end), _ = candidate
+    return start, -end
+
+
+def _is_locked(armour: re.Match) -> bool:
+    header = _CIPHER_HEADER.search(armour["headers"])
+    if not header or not armour["label"].endswith("PRIVATE KEY"):
+        return False
+    return is_locked_key(header[1], bytes.fromhex(header[2]), _from_lines(armour["body"]))
+
+
+def _from_lines(lines: str) -> bytes:
+    return _from_base64(_LINE_BREAKS.sub("", lines))
+
+
 def _from_base64(encoded: str) -> bytes:
     """The bytes of either alphabet, padded or not; none if it is malformed."""
     digits = encoded.rstrip("=")

@@ -6,6 +6,7 @@ import base64
 import json
 import random
 import textwrap
+import time
 
 import pytest
 from hypothesis import given
@@ -35,8 +36,12 @@ def b64(content: bytes) -> str:
     return base64.b64encode(content).decode()
 
 
-def armoured(content: bytes, label: str = "PRIVATE KEY") -> str:
-    return f"-----BEGIN {label}-----\n{textwrap.fill(b64(content), 64)}\n-----END {label}-----"
+def wrapped(content: bytes) -> str:
+    return textwrap.fill(b64(content), 64)
+
+
+def armoured(content: bytes, label: str = "PRIVATE KEY", head: str = "", tail: str = "") -> str:
+    return f"-----BEGIN {label}-----\n{head}{wrapped(content)}\n{tail}-----END {label}-----"
 
 
 def web_token(header: object, signature_bytes: int) -> str:
@@ -50,7 +55,12 @@ RSA = der(0x30, integers(0, P * Q, 65537, 5, P, Q, 1, 1, 1))
 EDWARDS = der(0x30, der(6, bytes.fromhex("2b6570")))
 PASSWORD_SCHEME = der(0x30, der(6, bytes.fromhex("2a864886f70d01050d")))
 SSH_HEADER = b"openssh-key-v1\0" + ssh_strings(b"none", b"none", b"") + (1).to_bytes(4)
+STORE_CONTENT = der(0x30, der(6, bytes.fromhex("2a864886f70d010701")), der(0xA0, der(4, NOISE)))
+PGP_KEY = b"\4" + bytes(4) + b"\1" + NOISE[:294]
 KEYS = {
+    "store": der(0x30, integers(3), STORE_CONTENT),
+    "pgp": b"\xc5\xc0\x6c" + PGP_KEY + b"\xcd\x06nobody" + b"\xc2\xff\0\0\0\x09" + NOISE[:9],
+    "legacy pgp": b"\x95\x01\x2c" + PGP_KEY + b"\xb4\x06nobody",
     "rsa": RSA,
     "dsa": der(0x30, integers(0, 6 * P + 1, P, 2, 3, 12345)),
     "curve": der(0x30, integers(1), der(4, NOISE[:32]), der(0xA0, der(6, b"\x2b\x81\x04"))),
@@ -67,9 +77,21 @@ LOOKALIKES = {
     "inner length": der(0x30, integers(0), EDWARDS, der(4, b"\x04\x21" + NOISE[:32])),
     "public key": der(0x30, EDWARDS, der(3, NOISE[:33])),
     "ssh check": SSH_HEADER + ssh_strings(NOISE[:51], b"abcdefgh" + NOISE[:64]),
+    "public pgp": b"\x99\x01\x2c" + PGP_KEY,
+    "pgp length": b"\x95\x01\x2c" + PGP_KEY + b"\xb4\x07nobody",
+    "store content": der(0x30, integers(3), EDWARDS, der(0x30, der(4, NOISE[:32]))),
     "public json": b'{"kty": "OKP", "crv": "Ed25519", "x": "made-up"}',
 }
-ENCODINGS = (armoured, b64, lambda key: key.hex().upper(), lambda k: json.dumps(armoured(k))[1:-1])
+ENCODINGS = (
+    armoured,
+    b64,
+    wrapped,
+    lambda key: key.hex().upper(),
+    lambda key: json.dumps(armoured(key))[1:-1],
+    lambda key: json.dumps(wrapped(key))[1:-1],
+    lambda key: wrapped(key).replace("\n", "\r\n    "),
+    lambda key: armoured(key, "PGP PRIVATE KEY BLOCK", "Comment: made up\n\n", "=AAAA\n"),
+)
 
 
 def found(text: str) -> list[tuple[str, str]]:
@@ -107,6 +129,42 @@ def test_a_lookalike_is_not_reported(name):
     assert [confirmed(encode(LOOKALIKES[name])) for encode in ENCODINGS] == [[]] * len(ENCODINGS)
 
 
+@pytest.mark.parametrize("after", ["", "\n", "\nnext line", "\\nnext"])
+def test_a_key_whose_last_line_is_full_ends_there(after):
+    lines = wrapped(der(0x30, integers(1), der(4, NOISE[:48]), der(0xA1, der(3, NOISE[:37]))))
+    assert list(map(len, lines.split())) == [64, 64]
+    assert confirmed(lines + after) == [("private_key", lines)]
+
+
+@pytest.mark.parametrize(
+    ("cipher", "vector", "size", "is_key"),
+    [
+        ("AES-128-CBC", 16, 128, True),
+        ("DES-EDE3-CBC", 8, 120, True),
+        ("AES-128-CBC", 16, 120, False),
+        ("AES-128-CBC", 8, 128, False),
+        ("ROT-13", 16, 128, False),
+    ],
+)
+def test_a_locked_key_must_fit_the_cipher_in_its_header(cipher, vector, size, is_key):
+    head = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: {cipher},{NOISE[:vector].hex().upper()}\n\n"
+    key = armoured(NOISE[:size], "RSA PRIVATE KEY", head)
+    for text in (key, json.dumps(key)[1:-1]):
+        assert confirmed(text) == [("private_key", text)] * is_key
+
+
+def test_an_encoded_file_on_many_lines_is_one_finding():
+    for content in (armoured(RSA).encode(), b"password=made-up-value\n" + b"# remark\n" * 20):
+        assert confirmed(wrapped(content)) == [("encoded_secret", wrapped(content))]
+
+
+@pytest.mark.parametrize("unit", ["Z", "Z" * 60 + "\n", "a: -----BEGIN A-----\n", " " * 9999 + "Z"])
+def test_repetitive_text_does_not_take_quadratic_time(unit):
+    start = time.process_time()
+    assert find_secrets("Z" * 60 + "\n" + unit * (300_000 // len(unit))) == []
+    assert time.process_time() - start < 10
+
+
 def test_a_token_needs_a_header_that_fits_its_signature():
     for token in (web_token({"alg": "HS256"}, 32), web_token({"alg": "RS512"}, 256)):
         assert found(f"see the_previous_one.{token}.") == [("signed_token", token)]
