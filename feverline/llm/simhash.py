@@ -7,6 +7,7 @@ share a fingerprint, so even a huge group of them is a single entry.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import repeat
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feverline.functions import ColumnOrName
 from feverline.llm.arrays import expand_ranges, portions, whole_groups
-from feverline.llm.documents import document_id, map_texts, text_or_empty
+from feverline.llm.documents import PORTION_BYTES, document_id, map_texts, text_or_empty
 from feverline.llm.hamming import ALL_BITS, BITS, segment_balls, split_mask
 from feverline.primitives.components import connected_components
 from feverline.primitives.joins import lookup, with_aggregates
@@ -30,6 +31,7 @@ SEED = 42
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 _PAIRS_AT_ONCE = 1 << 20
+_STRETCH = re.compile(rb".{1,%d}\S*" % PORTION_BYTES, re.S)
 
 
 def fingerprint(text: ColumnOrName = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -40,11 +42,13 @@ def fingerprint(text: ColumnOrName = "text", shingle_words: int = SHINGLE_WORDS)
     """
 
     def majority(content: bytes) -> bytes:
-        words = content.lower().split()
-        shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-        hashes = b"".join(map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(SEED)))
-        bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, BITS)
-        return np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2).tobytes()
+        votes, voters = np.zeros(BITS, np.uint32), 0
+        for shingles in _shingles(content, shingle_words):
+            hashes = b"".join(map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(SEED)))
+            bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, BITS)
+            votes += bits.sum(axis=0, dtype=np.uint32)
+            voters += len(bits)
+        return np.packbits(votes > voters // 2).tobytes()
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         contents = texts.cast(pa.large_binary()).to_pylist()
@@ -124,6 +128,17 @@ def link_fingerprints(
     )
 
 
+def _shingles(content: bytes, width: int) -> Iterator[Iterable[tuple[bytes, ...]]]:
+    """A text's shingles, one stretch at a time, so that a huge text takes little working memory."""
+    words = []
+    for stretch in _STRETCH.finditer(content):
+        if more := stretch[0].lower().split():
+            words = words[max(len(words) - width + 1, 0) :] + more
+            yield zip(*(words[skip:] for skip in range(width)))
+    if 0 < len(words) < width:
+        yield [tuple(words)]
+
+
 def _with_groups(rows: DataFrame, identity: Column, max_distance: int) -> DataFrame:
     """Each distinct `fingerprint` with the `first` identity of its rows, and with its `group`."""
     distinct = stash(rows.groupBy("fingerprint").agg(F.min(identity).alias("first")))

@@ -64,6 +64,13 @@ def test_links_connect_what_all_pairs_would(crowded, radius, segments, bucket_ro
     assert groups_of(values, edges) == groups_of(values, close_pairs(values, radius))
 
 
+def test_long_texts_gaps_and_words_vote_as_if_read_at_once(spark):
+    gap, word = " " * 300_000, "W" * 300_000
+    texts = [prose(6, 70_000), f"a{gap}b", f"a{gap}b{gap}c{gap}", f"a b c{gap}", f"a {word} b c"]
+    found = corpus(spark, texts).select("doc_id", simhash.fingerprint()).collect()
+    assert in_order(found) == list(enumerate(map(fingerprint_of, texts)))
+
+
 @pytest.fixture(scope="module")
 def grouped() -> list[tuple]:
     """Odd rows, copies and a chain of growing texts, each with its fingerprint and its group."""
