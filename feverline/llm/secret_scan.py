@@ -66,12 +66,13 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 def redact_secrets(documents: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
     """All rows, with one placeholder in `text` for each stretch that secrets cover.
 
-    `n_chars`, if there is such a column, follows a changed text. All else stays, null texts too.
+    An assignment keeps its name and loses its value. `n_chars`, if there is such a column, follows
+    a changed text. All else stays, null texts too.
     """
 
     def redact(text: str) -> str | None:
         kept, position = [], 0
-        for _, start, end in find_secrets(text):
+        for start, end in _hidden_stretches(text):
             if start > position or not kept:
                 kept.append(text[position:start])
             position = max(position, end)
@@ -87,15 +88,15 @@ def redact_secrets(documents: DataFrame, placeholder: str = PLACEHOLDER) -> Data
 def find_secrets(text: str, layers: int = _MAX_LAYERS) -> list[Span]:
     """The (kind, start, end) of each finding, in code points, by start and then as in `KINDS`.
 
-    - `assign`: a value of six or more characters that is given to a name such as `password`.
+    - `assign`: a name such as `password`, through the value of six or more characters given to it.
     - `access`: a cloud access key id. `hex`: 24 or more lower-case hexadecimal digits.
     - `private_key`: armoured text, base64 on one line or several, or hex that decodes to a
       well-formed private key, or to what a key's header says that a pass phrase has made of it.
     - `signed_token`: a JSON Web Token whose header and signature agree.
     - `encoded_secret`: base64 or hex, up to `layers` deep, of a text with a finding other than hex.
     """
-    values = (match.span(1) for match in _ASSIGNMENT.finditer(text))
-    spans = {("assign", start, end) for start, end in values if end - start >= _MIN_ASSIGNED}
+    assignments = _ASSIGNMENT.finditer(text)
+    spans = {("assign", *match.span()) for match in assignments if len(match[1]) >= _MIN_ASSIGNED}
     spans.update(("access", *match.span()) for match in _ACCESS_KEY.finditer(text))
     spans.update(("hex", *match.span()) for match in _LOWER_HEX.finditer(text))
     for match in _TOKEN.finditer(text):
@@ -110,6 +111,14 @@ def find_secrets(text: str, layers: int = _MAX_LAYERS) -> list[Span]:
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
+def _hidden_stretches(text: str) -> list[tuple[int, int]]:
+    """What redaction hides of each finding, by start: all of it, but for an assignment's name."""
+    return sorted(
+        _ASSIGNMENT.match(text, start).span(1) if kind == "assign" else (start, end)
+        for kind, start, end in find_secrets(text)
+    )
+
+
 def _for_suspects(texts: pa.Array, function: Callable, kind: pa.DataType) -> pa.Array:
     """Apply a function to the texts that may hold a secret. The others get null."""
     results = [None] * len(texts)

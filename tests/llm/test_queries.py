@@ -86,7 +86,7 @@ def test_secret_spans_are_listed_and_digested(results, texts):
             "hex": ("[0-9a-f]+", 0, 24),
         }
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (pattern, group, least) in patterns.items()
             for match in re.finditer(pattern, text)
             if len(match[group]) >= least

@@ -106,12 +106,12 @@ def confirmed(text: str) -> list[tuple[str, str]]:
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ('🙂 "API_Key" : "abc.def" token=short', [("assign", "abc.def")]),
-        ("secret=token=abcdef", [("assign", "token=abcdef")]),
+        ('🙂 "API_Key" : "abc.def" token=short', [("assign", 'API_Key" : "abc.def')]),
+        ("secret=token=abcdef", [("assign", "secret=token=abcdef")]),
         ("secret: token : abcdef", []),
         ("to\N{KELVIN SIGN}en=abcdef password=\tabcdef password=abcdéf", []),
         (f"AKIA{'X' * 15} AKIA{'X' * 16}", [("access", "AKIA" + "X" * 16)]),
-        (f"{'a' * 23} passwd={'b' * 24}", [("assign", "b" * 24), ("hex", "b" * 24)]),
+        (f"{'a' * 23} passwd={'b' * 24}", [("assign", "passwd=" + "b" * 24), ("hex", "b" * 24)]),
     ],
 )
 def test_plain_patterns(text, expected):
