@@ -20,12 +20,16 @@ from feverline.llm.tokenizing import token_count
 from feverline.session import get_session
 from feverline.sources.scratch import stash
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 << 20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a classifier, trained on the folder's labelled documents, finds toxic.
 
     Each row is judged by its text alone, null as empty, so repeated rows go or stay together.
     """
+    _limit_batches(spark)
     return toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
@@ -34,17 +38,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Repeated rows are such a group, and so are all texts that are null or have no words.
     """
+    _limit_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows whose text quotes an item of the benchmark. Null and empty texts stay."""
+    _limit_batches(spark)
     overlaps = decontamination.find_overlaps(docs, read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, overlaps)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret with a placeholder. All rows stay, and those without any unchanged."""
+    _limit_batches(spark)
     return secret_scan.redact_secrets(docs)
 
 
@@ -54,6 +61,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text is its end token alone. Near duplicates are gone by now, so the only
     clusters to keep apart are texts that redaction has made equal.
     """
+    _limit_batches(spark)
     measured = docs.select(
         "doc_id",
         "source",
@@ -63,6 +71,15 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_sequences(measured)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python `BATCH_BYTES` at a time from now on, unless the session names a size.
+
+    Each task holds several copies of a batch outside the heap, and its worker outlives the stage.
+    """
+    if BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
