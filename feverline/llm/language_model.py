@@ -266,7 +266,8 @@ def _score_texts(
     frequent: pa.Table, masses: np.ndarray, weights: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per text, all of its score but the counts of its rare tokens, which are listed instead."""
-    priors, log_masses = maxent.log_priors(masses), np.log10(masses.clip(min=1))
+    scorer = maxent.Scorer(weights, maxent.log_priors(masses))
+    log_masses = np.log10(masses.clip(min=1))
     ranked = frequent["token"].combine_chunks()
     log_counts = np.append(np.log10(frequent["count"].to_numpy() + 1), 0)
     for batch in batches:
@@ -275,7 +276,7 @@ def _score_texts(
             ranks, offsets = _ranks(tokens, ranked), offsets_of(lengths)
             outputs = _outputs(tokens, ranks)[numbers]
             chances = [
-                maxent.log_probabilities(weights, priors, decisions)
+                scorer.log_probabilities(decisions)
                 for decisions in maxent.decisions(outputs, lengths, len(weights))
             ]
             log_outputs = np.concatenate(chances) / math.log(10) - log_masses[outputs]

@@ -22,6 +22,7 @@ OUTPUTS = WIDTH * WIDTH
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 _BATCH_TOKENS = 1024
 _MAX_LOGIT = 60.0
+_PAIRS = WIDTH // 2
 
 
 class Decisions(NamedTuple):
@@ -64,11 +65,20 @@ def decisions(outputs: np.ndarray, lengths: np.ndarray, table_rows: int) -> Iter
         yield Decisions(nodes[:, tokens].ravel(), choices[:, tokens].ravel(), batch_rows)
 
 
-def log_probabilities(weights: np.ndarray, priors: np.ndarray, batch: Decisions) -> np.ndarray:
-    """The natural logarithm of the probability of each token's output."""
-    odds, totals = _odds(weights, priors, batch)
-    chosen = odds[np.arange(len(odds)), batch.choices] / totals
-    return np.log(chosen.astype(np.float64).clip(min=1e-300)).reshape(2, -1).sum(axis=0)
+class Scorer:
+    """Fixed weights, exponentiated once, so that a softmax takes only products."""
+
+    def __init__(self, weights: np.ndarray, priors: np.ndarray) -> None:
+        limit = _MAX_LOGIT / len(TEMPLATES)
+        self._factors, self._shares = np.exp(weights.clip(-limit, limit)), np.exp(priors)
+
+    def log_probabilities(self, batch: Decisions) -> np.ndarray:
+        """The natural logarithm of the probability of each token's output."""
+        odds = self._shares.take(batch.nodes, axis=0)
+        for rows in batch.rows:
+            odds *= self._factors.take(rows, axis=0)
+        chosen = odds[np.arange(len(odds)), batch.choices] / np.einsum("ij->i", odds)
+        return np.log(chosen.astype(np.float64).clip(min=1e-300)).reshape(2, -1).sum(axis=0)
 
 
 class Learner:
@@ -81,18 +91,20 @@ class Learner:
 
     def learn(self, batch: Decisions) -> None:
         """Take one step. For a row, it shrinks with the visits so far and in this batch."""
-        gradients, totals = _odds(self.weights, self._priors, batch)
-        gradients /= -totals[:, None]
-        gradients[np.arange(len(gradients)), batch.choices] += 1
+        # The gradient is `-errors / totals`. Dividing the steps instead saves a pass.
+        errors, totals = _odds(self.weights, self._priors, batch)
+        errors[np.arange(len(errors)), batch.choices] -= totals
+        columns = np.tile(np.arange(_PAIRS), len(errors))
         # Scattered additions cost the same for a complex number as for one weight, so pair them up.
         pairs = self.weights.view(np.complex64).ravel()
         for rows in batch.rows:
             repeats = np.bincount(rows - rows.min())[rows - rows.min()].astype(np.float32)
             self._visits[rows] = visits = self._visits[rows] + repeats
             steps = 1 / (1 / self._rate + np.sqrt(visits) / 2 + repeats)
-            places = rows[:, None] * (WIDTH // 2) + np.arange(WIDTH // 2)
-            changes = (gradients * steps[:, None]).view(np.complex64)
-            np.add.at(pairs, places.ravel(), changes.ravel())
+            places = np.repeat(rows * _PAIRS, _PAIRS)
+            places += columns
+            changes = errors * (-steps / totals)[:, None]
+            np.add.at(pairs, places, changes.view(np.complex64).ravel())
 
 
 def _odds(weights: np.ndarray, priors: np.ndarray, batch: Decisions) -> tuple[np.ndarray, ...]:

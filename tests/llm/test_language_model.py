@@ -79,10 +79,39 @@ def test_the_outputs_of_any_context_add_up_to_one():
     priors = maxent.log_priors(rng.integers(0, 9, maxent.OUTPUTS).astype(float))
     texts = np.array([[5, 900, 17, output] for output in range(maxent.OUTPUTS)])
     batches = maxent.decisions(texts.ravel(), np.full(len(texts), 4), len(weights))
-    chances = np.concatenate([maxent.log_probabilities(weights, priors, b) for b in batches])
+    chances = np.concatenate(list(map(maxent.Scorer(weights, priors).log_probabilities, batches)))
     assert np.exp(chances[3::4]).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_scores_and_a_step_equal_a_plain_softmax_and_its_gradient():
+    rng = np.random.default_rng(1)
+    weights = rng.normal(size=(64, maxent.WIDTH)).astype(np.float32)
+    priors = maxent.log_priors(rng.integers(1, 9, maxent.OUTPUTS).astype(float))
+    [batch] = maxent.decisions(rng.integers(0, maxent.OUTPUTS, 50), np.array([20, 30]), 64)
+
+    logs, stepped = [], weights.astype(float)
+    for node, choice, rows in zip(batch.nodes, batch.choices, batch.rows.T):
+        odds = np.exp(priors[node] + weights[rows].sum(axis=0, dtype=float))
+        logs.append(math.log(odds[choice] / odds.sum()))
+        gradient = np.eye(maxent.WIDTH)[choice] - odds / odds.sum()
+        for row in rows:
+            visits = (batch.rows == row).sum()
+            stepped[row] += gradient / (10 + math.sqrt(visits) / 2 + visits)
+
+    scores = maxent.Scorer(weights, priors).log_probabilities(batch)
+    assert scores == pytest.approx(np.add(logs[:50], logs[50:]), abs=1e-4)
+    learner = maxent.Learner(weights, priors, rate=0.1)
+    learner.learn(batch)
+    assert learner.weights == pytest.approx(stepped, abs=1e-5)
+
+
+def test_extreme_weights_give_finite_scores():
+    weights = np.tile(np.array([1e4, -1e4], np.float32), (64, maxent.WIDTH // 2))
+    [batch] = maxent.decisions(np.arange(100), np.array([100]), 64)
+    scorer = maxent.Scorer(weights, maxent.log_priors(np.ones(maxent.OUTPUTS)))
+    assert np.isfinite(scorer.log_probabilities(batch)).all()
+
+
 def test_context_does_not_reach_into_the_previous_text():
     def last_rows(outputs: list[int]) -> list:
         [batch] = maxent.decisions(np.array(outputs), np.array([2, 1]), 1024)
