@@ -8,6 +8,7 @@ of weights with one entry per choice. A token thus touches a few rows, whatever
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,6 +23,7 @@ OUTPUTS = WIDTH * WIDTH
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 _BATCH_TOKENS = 1024
 _MAX_LOGIT = 60.0
+_MAX_WEIGHT = _MAX_LOGIT / len(TEMPLATES)
 _PAIRS = WIDTH // 2
 
 
@@ -66,51 +68,58 @@ def decisions(outputs: np.ndarray, lengths: np.ndarray, table_rows: int) -> Iter
 
 
 class Scorer:
-    """Fixed weights, exponentiated once, so that a softmax takes only products."""
+    """Weights, held as their exponentials, so that a softmax takes only products."""
 
     def __init__(self, weights: np.ndarray, priors: np.ndarray) -> None:
-        limit = _MAX_LOGIT / len(TEMPLATES)
-        self._factors, self._shares = np.exp(weights.clip(-limit, limit)), np.exp(priors)
+        self._factors = np.exp(weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT))
+        self._shares = np.exp(priors)
 
     def log_probabilities(self, batch: Decisions) -> np.ndarray:
         """The natural logarithm of the probability of each token's output."""
+        odds, totals = self._odds(batch)
+        chosen = odds[np.arange(len(odds)), batch.choices] / totals
+        return np.log(chosen.astype(np.float64).clip(min=1e-300)).reshape(2, -1).sum(axis=0)
+
+    def _odds(self, batch: Decisions) -> tuple[np.ndarray, np.ndarray]:
+        """The softmax of each decision, as its numerators and their sum."""
         odds = self._shares.take(batch.nodes, axis=0)
         for rows in batch.rows:
             odds *= self._factors.take(rows, axis=0)
-        chosen = odds[np.arange(len(odds)), batch.choices] / np.einsum("ij->i", odds)
-        return np.log(chosen.astype(np.float64).clip(min=1e-300)).reshape(2, -1).sum(axis=0)
+        return odds, np.einsum("ij->i", odds)
 
 
-class Learner:
-    """Stochastic gradient ascent on the likelihood, from a copy of some weights."""
+class Learner(Scorer):
+    """Stochastic gradient ascent on the likelihood, from a copy of some weights.
+
+    A gradient step of `d` multiplies a weight's exponential by `1 + d`, which is `exp(d)` to first
+    order and far cheaper. Steps are sized so that `d` always lies strictly between -1 and 1.
+    """
 
     def __init__(self, weights: np.ndarray, priors: np.ndarray, rate: float) -> None:
-        self.weights = weights.copy()
-        self._priors, self._rate = priors, rate
-        self._visits = np.zeros(len(weights), np.float32)
+        super().__init__(weights, priors)
+        self._rate, self._visits = rate, np.zeros(len(weights), np.float32)
+
+    @property
+    def weights(self) -> np.ndarray:
+        """The weights after the steps so far."""
+        return np.log(self._factors.clip(math.exp(-_MAX_WEIGHT), math.exp(_MAX_WEIGHT)))
 
     def learn(self, batch: Decisions) -> None:
         """Take one step. For a row, it shrinks with the visits so far and in this batch."""
         # The gradient is `-errors / totals`. Dividing the steps instead saves a pass.
-        errors, totals = _odds(self.weights, self._priors, batch)
+        errors, totals = self._odds(batch)
         errors[np.arange(len(errors)), batch.choices] -= totals
-        columns = np.tile(np.arange(_PAIRS), len(errors))
         # Scattered additions cost the same for a complex number as for one weight, so pair them up.
-        pairs = self.weights.view(np.complex64).ravel()
+        pairs = self._factors.view(np.complex64).ravel()
+        columns = np.tile(np.arange(_PAIRS), len(errors))
         for rows in batch.rows:
-            repeats = np.bincount(rows - rows.min())[rows - rows.min()].astype(np.float32)
+            in_region = rows - rows.min()
+            repeats = np.bincount(in_region)[in_region].astype(np.float32)
             self._visits[rows] = visits = self._visits[rows] + repeats
             steps = 1 / (1 / self._rate + np.sqrt(visits) / 2 + repeats)
+            changes = self._factors.take(rows, axis=0)
+            changes *= errors
+            changes *= (-steps / totals)[:, None]
             places = np.repeat(rows * _PAIRS, _PAIRS)
             places += columns
-            changes = errors * (-steps / totals)[:, None]
             np.add.at(pairs, places, changes.view(np.complex64).ravel())
-
-
-def _odds(weights: np.ndarray, priors: np.ndarray, batch: Decisions) -> tuple[np.ndarray, ...]:
-    """The softmax of each decision, as its numerators and their sum."""
-    logits = priors.take(batch.nodes, axis=0)
-    for rows in batch.rows:
-        logits += weights.take(rows, axis=0)
-    odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-    return odds, np.einsum("ij->i", odds)

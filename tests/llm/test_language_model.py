@@ -89,20 +89,20 @@ def test_scores_and_a_step_equal_a_plain_softmax_and_its_gradient():
     priors = maxent.log_priors(rng.integers(1, 9, maxent.OUTPUTS).astype(float))
     [batch] = maxent.decisions(rng.integers(0, maxent.OUTPUTS, 50), np.array([20, 30]), 64)
 
-    logs, stepped = [], weights.astype(float)
+    logs, steps = [], np.zeros(weights.shape)
     for node, choice, rows in zip(batch.nodes, batch.choices, batch.rows.T):
         odds = np.exp(priors[node] + weights[rows].sum(axis=0, dtype=float))
         logs.append(math.log(odds[choice] / odds.sum()))
         gradient = np.eye(maxent.WIDTH)[choice] - odds / odds.sum()
         for row in rows:
             visits = (batch.rows == row).sum()
-            stepped[row] += gradient / (10 + math.sqrt(visits) / 2 + visits)
+            steps[row] += gradient / (10 + math.sqrt(visits) / 2 + visits)
 
     scores = maxent.Scorer(weights, priors).log_probabilities(batch)
     assert scores == pytest.approx(np.add(logs[:50], logs[50:]), abs=1e-4)
     learner = maxent.Learner(weights, priors, rate=0.1)
     learner.learn(batch)
-    assert learner.weights == pytest.approx(stepped, abs=1e-5)
+    assert learner.weights == pytest.approx(weights + np.log1p(steps), abs=1e-5)
 
 
 def test_extreme_weights_give_finite_scores():
