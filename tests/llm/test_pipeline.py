@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from tests.building import write_table
+from tests.building import new_session, write_table
 from tests.llm.building import in_order, odd_rows, prose, with_clashes
 
 DOCUMENTS = {
@@ -80,6 +80,16 @@ def test_every_remaining_row_is_packed(stages):
     assert in_order(first_pieces) == in_order(row[:1] for row in stages["secrets"])
 
 
+@pytest.mark.parametrize("named", [None, 1 << 26])
+def test_batches_are_limited_unless_the_session_names_a_size(spark, named):
+    session = new_session(spark)
+    if named:
+        session.conf.set(corpus_pipeline.BATCH_SETTING, named)
+    corpus_pipeline.redact_secrets(session, session.sql("SELECT 'words' AS text"), "")
+    size = session.conf.get(corpus_pipeline.BATCH_SETTING)
+    assert int(size) == (named or corpus_pipeline.BATCH_BYTES)
+
+
 def test_empty_tables_run_through(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_folder(tmp_path, [], [], []))
     assert packed.isEmpty() and "bin_id" in packed.columns
