@@ -16,14 +16,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.errors import MissingInputError
 from feverline.llm import maxent
-from feverline.llm.arrays import mix, offsets_of
+from feverline.llm.arrays import mix, offsets_of, portions
 from feverline.llm.documents import all_texts, binary_array, raw_bytes, text_portions
-from feverline.primitives.joins import lookup
+from feverline.primitives.joins import hashed_if_it_fits, lookup
 from feverline.schemas import ddl
 from feverline.sources.files import require_outside
 from feverline.sources.scratch import stash
@@ -34,7 +34,9 @@ OWN_OUTPUTS = maxent.OUTPUTS - SHARED_OUTPUTS
 _MAX_SENT_TOKEN_BYTES = 64
 _LOOKUP_BYTES = 1 << 22
 _COUNTING_BYTES = 1 << 24
+_SCORING_TOKENS = 1 << 13
 _UPDATE_BLOCKS = 64
+_DIGIT_BASE = 2.0**27
 _COUNT_TABLE = {"token": "string", "spelling": "int", "count": "bigint"}
 _PARAMETER_TABLE = {
     "total_tokens": "bigint",
@@ -69,24 +71,23 @@ class LanguageModel:
         scored = all_texts(documents).mapInArrow(
             partial(_score_texts, self.frequent, self.masses, self.weights),
             """doc_id bigint, n_tokens bigint, log_outputs double, log_counts double,
-            rare array<string>""",
+            n_rare bigint, rare array<string>""",
         )
         rows = stash(scored.withColumn("row", F.monotonically_increasing_id()))
         rare = rows.select("row", F.explode("rare").alias("token"))
-        # Decimals add up to the same sum in any order.
-        log_count = F.log10(F.col("count") + 1).cast("decimal(18, 15)")
+        counts = hashed_if_it_fits(self.counts.select("token", "count"), self.distinct_tokens)
         seen = (
-            lookup(rare, self.counts.select("token", "count"), ["token"], "inner")
+            lookup(rare, counts, ["token"], "inner")
             .groupBy("row")
-            .agg(F.count("*").alias("n_seen"), F.sum(log_count).cast("double").alias("log_seen"))
+            .agg(F.count("*").alias("n_seen"), _sum_of_logs(F.col("count") + 1).alias("log_seen"))
         )
-        summaries = rows.withColumn("rare", F.size("rare")).join(seen, "row", "left")
+        summaries = rows.drop("rare").join(seen, "row", "left")
         n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts") + F.col("log_seen")
         log_total = math.log10(self.total_tokens + self.distinct_tokens + 1)
         return summaries.fillna(0, ["n_seen", "log_seen"]).select(
             "doc_id",
             "n_tokens",
-            (n_tokens - F.col("rare") + F.col("n_seen")).alias("n_known"),
+            (n_tokens - F.col("n_rare") + F.col("n_seen")).alias("n_known"),
             (log_counts - n_tokens * log_total).alias("base_score"),
             (log_counts + F.col("log_outputs")).alias("score"),
         )
@@ -163,6 +164,17 @@ def train_language_model(
     return LanguageModel(counts, int(totals.sum()), int(distinct.sum()), frequent, masses, weights)
 
 
+def _sum_of_logs(count: Column) -> Column:
+    """The sum of the log10 of whole numbers, the same in any order.
+
+    Such a logarithm has at most 54 binary places, so two integers hold it exactly.
+    """
+    scaled = F.log10(count) * _DIGIT_BASE
+    high = F.floor(scaled)
+    low = F.floor((scaled - high) * _DIGIT_BASE)
+    return (F.sum(high) + F.sum(low) / _DIGIT_BASE) / _DIGIT_BASE
+
+
 def _by_frequency(counts: DataFrame) -> pa.Table:
     return counts.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
 
@@ -277,7 +289,12 @@ def _score_texts(
             outputs = _outputs(tokens, ranks)[numbers]
             chances = [
                 scorer.log_probabilities(decisions)
-                for decisions in maxent.decisions(outputs, lengths, len(weights))
+                for texts in portions(lengths, _SCORING_TOKENS)
+                for decisions in maxent.decisions(
+                    outputs[offsets[texts.start] : offsets[texts.stop]],
+                    lengths[texts],
+                    len(weights),
+                )
             ]
             log_outputs = np.concatenate(chances) / math.log(10) - log_masses[outputs]
             rare = np.flatnonzero((ranks < 0)[numbers])
@@ -288,6 +305,7 @@ def _score_texts(
                     "n_tokens": np.diff(offsets),
                     "log_outputs": np.add.reduceat(log_outputs, offsets[:-1]),
                     "log_counts": np.add.reduceat(log_counts[ranks][numbers], offsets[:-1]),
+                    "n_rare": np.diff(rare_offsets),
                     "rare": pa.ListArray.from_arrays(rare_offsets, tokens.take(numbers[rare])),
                 }
             )

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 
-from feverline.llm.arrays import expand_ranges, mix
+from feverline.llm.arrays import mix, offsets_of, runs
 
 # There are this many classes, and this many outputs in each.
 WIDTH = 32
@@ -22,9 +23,11 @@ OUTPUTS = WIDTH * WIDTH
 # A feature is made of the tokens at these distances back: a bigram, a trigram and two skips.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 _BATCH_TOKENS = 1024
+_BATCH_DECISIONS = 2 * _BATCH_TOKENS
 _MAX_LOGIT = 60.0
 _MAX_WEIGHT = _MAX_LOGIT / len(TEMPLATES)
 _PAIRS = WIDTH // 2
+_ROW = np.dtype((np.void, WIDTH * np.float32().itemsize))
 
 
 class Decisions(NamedTuple):
@@ -48,45 +51,81 @@ def decisions(outputs: np.ndarray, lengths: np.ndarray, table_rows: int) -> Iter
 
     Each template hashes into a region of its own, so that rare trigrams do not blur the bigrams.
     """
-    positions = expand_ranges(np.zeros_like(lengths), lengths)
-    classes, members = np.divmod(outputs, WIDTH)
+    classes = outputs // WIDTH
     nodes = np.stack([np.zeros_like(classes), 1 + classes])
-    choices = np.stack([classes, members])
+    choices = np.stack([classes, outputs - classes * WIDTH])
+    starts = offsets_of(lengths)[:-1][lengths > 0]
+    earlier = [outputs]
+    for _ in range(max(map(max, TEMPLATES))):
+        earlier.append(np.roll(earlier[-1], 1))
+        earlier[-1][starts] = OUTPUTS
     region = table_rows // len(TEMPLATES)
     rows = np.empty((len(TEMPLATES), *nodes.shape), np.int64)
-    for number, template in enumerate(TEMPLATES):
-        context = 0
-        for distance in template:
-            earlier = np.where(positions >= distance, np.roll(outputs, distance), OUTPUTS)
-            context = context * (OUTPUTS + 1) + earlier
-        hashes = mix(context * (WIDTH + 1) + nodes) >> 32
-        rows[number] = number * region + (hashes * region >> 32)
+    for number, (nearest, *others) in enumerate(TEMPLATES):
+        context = earlier[nearest]
+        for distance in others:
+            context = context * (OUTPUTS + 1) + earlier[distance]
+        features = context * (WIDTH + 1) + nodes
+        places = _places(features, region) if others else _one_token_places(region).take(features)
+        np.add(places, number * region, out=rows[number])
     for start in range(0, len(outputs), _BATCH_TOKENS):
         tokens = slice(start, start + _BATCH_TOKENS)
         batch_rows = rows[:, :, tokens].reshape(len(TEMPLATES), -1)
         yield Decisions(nodes[:, tokens].ravel(), choices[:, tokens].ravel(), batch_rows)
 
 
+def _places(features: np.ndarray, region: int) -> np.ndarray:
+    """The row of each feature within a region."""
+    return ((mix(features) >> 32) * region >> 32).view(np.int64)
+
+
+@lru_cache(maxsize=1)
+def _one_token_places(region: int) -> np.ndarray:
+    """The `_places` of all features of a single token, which are few enough to hash only once."""
+    return _places(np.arange((OUTPUTS + 1) * (WIDTH + 1)), region)
+
+
+def _chosen(batch: Decisions) -> np.ndarray:
+    """Where each decision's choice lies, if the choices of all decisions are laid end to end."""
+    return np.arange(0, len(batch.choices) * WIDTH, WIDTH) + batch.choices
+
+
+def _aligned_rows(count: int) -> np.ndarray:
+    """Rows of ones that begin where a cache line does, so that each lies in as few as it can."""
+    memory = np.ones((count + 1) * WIDTH, np.float32)
+    start = -memory.ctypes.data % _ROW.itemsize // memory.itemsize
+    return memory[start : start + count * WIDTH].reshape(count, WIDTH)
+
+
 class Scorer:
-    """Weights, held as their exponentials, so that a softmax takes only products."""
+    """Weights, held as their exponentials, so that a softmax takes only products.
+
+    Every batch is worked on in the same few arrays, which thus stay in the CPU's cache.
+    """
 
     def __init__(self, weights: np.ndarray, priors: np.ndarray) -> None:
-        self._factors = np.exp(weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT))
+        # The last row belongs to no feature, and takes what is written to be thrown away.
+        self._factors = _aligned_rows(len(weights) + 1)
+        np.exp(weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT), out=self._factors[:-1])
         self._shares = np.exp(priors)
+        self._products, self._taken = np.split(_aligned_rows(2 * _BATCH_DECISIONS), 2)
 
     def log_probabilities(self, batch: Decisions) -> np.ndarray:
         """The natural logarithm of the probability of each token's output."""
         odds, totals = self._odds(batch)
-        chosen = odds[np.arange(len(odds)), batch.choices] / totals
+        chosen = odds.take(_chosen(batch)) / totals
         return np.log(chosen.astype(np.float64).clip(min=1e-300)).reshape(2, -1).sum(axis=0)
 
     def _odds(self, batch: Decisions) -> tuple[np.ndarray, np.ndarray]:
         """The softmax of each decision, as its numerators and their sum."""
-        odds = self._shares.take(batch.nodes, axis=0)
+        odds = self._shares.take(batch.nodes, 0, self._products[: len(batch.nodes)], "clip")
         for rows in batch.rows:
-            odds *= self._factors.take(rows, axis=0)
+            odds *= self._take(rows)
         return odds, np.einsum("ij->i", odds)
 
+    def _take(self, rows: np.ndarray) -> np.ndarray:
+        return self._factors.take(rows, 0, self._taken[: len(rows)], "clip")
+
 
 class Learner(Scorer):
     """Stochastic gradient ascent on the likelihood, from a copy of some weights.
@@ -97,29 +136,49 @@ class Learner(Scorer):
 
     def __init__(self, weights: np.ndarray, priors: np.ndarray, rate: float) -> None:
         super().__init__(weights, priors)
-        self._rate, self._visits = rate, np.zeros(len(weights), np.float32)
+        self._rate, self._visits = rate, np.zeros(len(weights), np.uint32)
+        self._first_visits = np.zeros(len(weights), np.int16)
+        self._changes = _aligned_rows(_BATCH_DECISIONS)
+        self._columns = np.tile(np.arange(_PAIRS), _BATCH_DECISIONS)
 
     @property
     def weights(self) -> np.ndarray:
         """The weights after the steps so far."""
-        return np.log(self._factors.clip(math.exp(-_MAX_WEIGHT), math.exp(_MAX_WEIGHT)))
+        return np.log(self._factors[:-1].clip(math.exp(-_MAX_WEIGHT), math.exp(_MAX_WEIGHT)))
 
     def learn(self, batch: Decisions) -> None:
         """Take one step. For a row, it shrinks with the visits so far and in this batch."""
+        earlier = self._visits.take(batch.rows)
+        np.add.at(self._visits, batch.rows.ravel(), np.uint32(1))
+        visits = self._visits.take(batch.rows)
+        repeats = (visits - earlier).astype(np.float32)
+        steps = 1 / (1 / self._rate + np.sqrt(visits.astype(np.float32)) / 2 + repeats)
         # The gradient is `-errors / totals`. Dividing the steps instead saves a pass.
         errors, totals = self._odds(batch)
-        errors[np.arange(len(errors)), batch.choices] -= totals
+        errors.ravel()[_chosen(batch)] -= totals
+        steps /= -totals
+        # The rows that were read last are the likeliest to be still in the cache.
+        for rows, row_steps in zip(batch.rows[::-1], steps[::-1]):
+            self._update(rows, errors, row_steps)
+
+    def _update(self, rows: np.ndarray, errors: np.ndarray, steps: np.ndarray) -> None:
+        """Store each row whole after its first visit. Only later ones need scattered additions."""
+        turns = np.arange(len(rows), dtype=np.int16)
+        self._first_visits[rows] = len(rows)
+        np.minimum.at(self._first_visits, rows, turns)
+        [later] = (self._first_visits.take(rows) != turns).nonzero()
+        targets = rows.copy()
+        targets[later] = len(self._factors) - 1
+
+        factors = self._take(rows)
+        changes = np.multiply(factors, errors, out=self._changes[: len(rows)])
+        changes *= steps[:, None]
+        factors += changes
+        self._factors.view(_ROW).ravel()[targets] = factors.view(_ROW).ravel()
+
         # Scattered additions cost the same for a complex number as for one weight, so pair them up.
         pairs = self._factors.view(np.complex64).ravel()
-        columns = np.tile(np.arange(_PAIRS), len(errors))
-        for rows in batch.rows:
-            in_region = rows - rows.min()
-            repeats = np.bincount(in_region)[in_region].astype(np.float32)
-            self._visits[rows] = visits = self._visits[rows] + repeats
-            steps = 1 / (1 / self._rate + np.sqrt(visits) / 2 + repeats)
-            changes = self._factors.take(rows, axis=0)
-            changes *= errors
-            changes *= (-steps / totals)[:, None]
-            places = np.repeat(rows * _PAIRS, _PAIRS)
-            places += columns
-            np.add.at(pairs, places, changes.view(np.complex64).ravel())
+        places = (rows.take(later) * _PAIRS).repeat(_PAIRS)
+        places += self._columns[: len(places)]
+        changes = changes.take(later, 0, factors[: len(later)], "clip")
+        np.add.at(pairs, places, changes.view(np.complex64).ravel())

@@ -12,6 +12,7 @@ import pytest
 from feverline.errors import UnsafeOutputError
 from feverline.llm import maxent
 from feverline.llm.language_model import LanguageModel, train_language_model
+from feverline.primitives import joins
 from tests.llm.building import corpus, documents, in_order, lowered, odd_rows, prose, words_of
 
 
@@ -41,6 +42,20 @@ def test_base_scores_equal_a_plain_count_however_few_tokens_are_sent(crowded, fr
     assert all(-math.inf < row.score < 0 for row in result)
 
 
+def test_rare_tokens_are_sorted_only_if_their_counts_are_too_many_to_hash(crowded, monkeypatch):
+    def plan_of(scores) -> str:
+        return scores._jdf.queryExecution().executedPlan().toString()
+
+    texts = corpus(crowded, [prose(seed, 200) for seed in range(4)])
+    model = train_language_model(texts, frequent_tokens=5)
+    hashed = model.score(texts)
+    assert "ShuffledHashJoin" in plan_of(hashed) and "decimal" not in plan_of(hashed)
+    monkeypatch.setattr(joins, "_HASH_TABLE_BYTES", 1)
+    merged = model.score(texts)
+    assert "ShuffledHashJoin" not in plan_of(merged)
+    assert sorted(hashed.collect()) == sorted(merged.collect())
+
+
 def test_empty_tables(spark):
     model = train_language_model(corpus(spark, []))
     assert model.score(corpus(spark, [])).isEmpty()
