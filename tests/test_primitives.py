@@ -288,6 +288,27 @@ def test_neither_a_flood_of_copies_nor_an_absurd_value_widens_the_search(spark,
     assert found.count() == 5 * 90_000
 
 
+def test_a_search_is_sent_to_few_blocks(spark, monkeypatch):
+    def visit_and_note(blocks, searches):
+        noted.append(visits(blocks, searches))
+        return noted[-1]
+
+    visits, noted = neighbours._Blocks.visits, []
+    monkeypatch.setattr(neighbours._Blocks, "visits", visit_and_note)
+    axes = [f"hash(id, '{axis}') AS {axis}" for axis in "vwxyz"]
+    points = spark.range(20_000).selectExpr("id", *axes)
+    assert nearest_neighbours(points, "id", list("vwxyz"), [], 5).count() == 5 * 20_000
+    assert noted[-1].count() <= 3 * 20_000
+
+
+def test_copies_of_a_busy_block_find_the_same_neighbours(spark, monkeypatch):
+    points = mixed_points(200)
+    expected = neighbours_of(spark, points)
+    monkeypatch.setattr(neighbours, "_SAMPLE_STEP", 2)
+    monkeypatch.setattr(neighbours, "_TASK_SEARCHES", 10)
+    assert neighbours_of(spark, points) == expected
+
+
 def test_ties_among_neighbours_do_not_depend_on_the_layout(spark, crowded):
     points = mixed_points(200)
     assert neighbours_of(spark, points, 1) == neighbours_of(crowded, points[::-1], 5)
