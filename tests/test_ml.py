@@ -40,6 +40,21 @@ def planted(session, count: int = 600, districts: int = 6):
     return frame(session, EXAMPLE_COLUMNS, rows)
 
 
+def test_synthetic_rows_are_not_shuffled_to_find_their_neighbours_id(crowded):
+    table = prepare_features(planted(crowded, count=100), ["cases"])
+    synthetic = sampling.smote(table.rows, table.numeric)
+    assert len(synthetic.collect()) == sampling.synthetic_count(sampling.class_counts(table.rows))
+
+    def joins_above_the_draws(plan) -> int | None:
+        if plan.nodeName() == "Range":
+            return 0
+        children = plan.children()
+        below = (joins_above_the_draws(children.apply(i)) for i in range(children.size()))
+        return next((n + (plan.nodeName() == "Join") for n in below if n is not None), None)
+
+    assert joins_above_the_draws(synthetic._jdf.queryExecution().optimizedPlan()) == 2
+
+
 def auc(scored) -> float:
     return evaluation.roc_auc(experiments.Experiment(scored).held_out).first().auc
 
