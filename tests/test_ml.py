@@ -10,6 +10,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from feverline.errors import MissingInputError, UnsafeOutputError
@@ -234,6 +235,20 @@ class TestModels:
         assert experiment.top_features(3).first().feature == "cases"
         assert experiment.importances().agg(F.sum("importance")).first()[0] == pytest.approx(1)
 
+    @pytest.mark.parametrize("fit", [forest.fit_weighted, forest.fit_oversampled])
+    def test_scores_equal_sparks_own_without_building_vectors(self, spark, fit, monkeypatch):
+        noisy = F.expr("int(pmod(hash(record_id), 4) = 0)")
+        rows = planted(spark, count=1500, districts=14).withColumn("surge", noisy)
+        shape = ForestShape(trees=12, max_depth=12, min_leaf_rows=1)
+        model = fit(rows.where("district != 'd0'"), ["rainfall_mm", "cases"], shape)
+        assert model.forest.totalNumNodes > 128 * shape.trees
+
+        rows = rows.withColumn("cases", F.expr("if(record_id % 50 = 0, NULL, cases)"))
+        walked = model.forest.transform(model.encoder.encode(rows))
+        expected = dict(walked.select("record_id", vector_to_array("probability")[1]).collect())
+        monkeypatch.delattr(Encoder, "encode")
+        assert dict(model.score(rows).select("record_id", "probability").collect()) == expected
+
     def test_a_forest_does_not_depend_on_the_layout(self, model, table, split):
         shuffled = split.where("split = 'train'").orderBy(F.desc("cases")).repartition(3)
         again = forest.fit_weighted(shuffled, table.numeric, SMALL_FOREST)
