@@ -314,6 +314,13 @@ def test_ties_among_neighbours_do_not_depend_on_the_layout(spark, crowded):
     assert neighbours_of(spark, points, 1) == neighbours_of(crowded, points[::-1], 5)
 
 
+def test_a_key_is_not_converted_for_each_comparison_with_a_cut(crowded):
+    rows = crowded.range(600).selectExpr("id", "string(id % 7) AS place")
+    window = ordering.SlidingWindow(rows, ["place"], ["id"], before=1)
+    plan = executed_plan(window.add(rows, lambda ordered: {"last": F.lag("id").over(ordered)}))
+    assert "_key#" in plan and "cast(_key#" not in plan
+
+
 def test_fixed_layout_ignores_how_rows_arrive(spark):
     def layout(rows):
         return fixed_layout(rows, ["id"], 8).select("id", F.spark_partition_id()).collect()
